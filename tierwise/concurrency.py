@@ -1,0 +1,19 @@
+"""Running independent Spark actions at the same time."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run the steps side by side and give their results in order.
+
+    One step's last tasks and planning then overlap with the others' work. The threads keep the
+    caller's job group, and a failure is raised once all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
