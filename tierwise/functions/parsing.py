@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # A decimal number and nothing else. A bare cast would also take "12d", "nan" and padded text.
 DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_ZERO = r"\A[+-]?[0.]++(?:[eE]|\z)"
 
 # Every character with the Unicode White_Space property; trim() knows only the plain space.
 WHITE_SPACE = (
@@ -34,10 +35,14 @@ def parse_integer(text: Column, sql_type: str = "bigint") -> Column:
 
     Fractions, numbers that overflow ``sql_type`` and other text are null.
     """
-    exact = text.try_cast("decimal(38,18)")
-    whole = exact.try_cast("bigint")
-    lossless = (whole == exact) & (whole == text.try_cast("double"))
-    number = F.coalesce(text.try_cast("bigint"), F.when(lossless, whole))
+    magnitude = F.abs(text.try_cast("double"))
+    # The magnitude is checked first because a decimal cast takes very long on a huge exponent.
+    exact = F.when(magnitude.between(1, 1e19), text.try_cast("decimal(38,18)"))
+    number = F.coalesce(
+        text.try_cast("bigint"),
+        F.when(exact % 1 == 0, exact.try_cast("bigint")),
+        F.when(text.rlike(_ZERO), 0),
+    )
     return F.when(text.rlike(DECIMAL_NUMBER), number).try_cast(sql_type)
 
 

@@ -13,8 +13,9 @@ def name(column: str) -> str:
 
 
 def text(value: str) -> str:
-    """Quote a string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Quote a string literal. Dollar signs are escaped too, or Spark would expand ``${name}``."""
+    escaped = value.replace("\\", r"\\").replace("'", r"\'").replace("$", r"\u0024")
+    return f"'{escaped}'"
 
 
 def double(value: float | None) -> str:

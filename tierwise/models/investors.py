@@ -175,7 +175,11 @@ def odds_ratios(cohort: DataFrame) -> DataFrame:
     rows = checkpoint(cohort.select(LABEL, *EXPLAINED_TRAITS))
     rows = impute_median(rows, EXPLAINED_TRAITS)
     label, *traits = column_report(
-        rows, [LABEL, *EXPLAINED_TRAITS], n="count(*)", mean="avg({0})", spread="stddev_pop({0})"
+        rows,
+        [LABEL, *EXPLAINED_TRAITS],
+        n="count(*)",
+        mean="avg({0})",
+        spread="if(min({0}) < max({0}), stddev_pop({0}), 0)",
     ).collect()
     ratios = []
     if label.spread:

@@ -80,9 +80,9 @@ def class_separation(df: DataFrame, columns: Sequence[str], label: str) -> DataF
         .groupBy("series", "label")
         .agg(
             F.expr("count(*) AS size"),
-            # The mean of equal values must be that value exactly, or rounding passes for spread.
+            # Equal values are treated apart, or rounding would pass for spread.
             F.expr("if(min(value) = max(value), min(value), avg(value)) AS mean"),
-            F.expr("var_pop(value) * count(*) AS within"),
+            F.expr("if(min(value) = max(value), 0, var_pop(value) * count(*)) AS within"),
         )
     )
     overall = classes.groupBy("series").agg(
@@ -102,10 +102,14 @@ def class_separation(df: DataFrame, columns: Sequence[str], label: str) -> DataF
 
 
 def _pearson(points: DataFrame) -> DataFrame:
-    """Correlate ``x`` with ``y`` per series. ``corr`` itself fails on a constant column."""
+    """Correlate ``x`` with ``y`` per series; null if either is constant.
+
+    That is told from the extremes, because rounding can leave a constant with a tiny variance.
+    """
+    coefficient = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
     return points.groupBy("series").agg(
         F.expr("count(*) AS n_pairs"),
-        F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS correlation"),
+        F.expr(f"if(min(x) < max(x) AND min(y) < max(y), {coefficient}, NULL) AS correlation"),
     )
 
 
