@@ -43,6 +43,7 @@ def workbook(first_tab: str, shared: Sequence[str] = ()) -> bytes:
         )
         return f'<Relationships xmlns="{PACKAGE}">{"".join(entries)}</Relationships>'
 
+    strings = "".join(f"<si>{item}</si>" for item in shared)
     parts = {
         "_rels/.rels": links(("rId1", "officeDocument", "xl/workbook.xml")),
         "xl/_rels/workbook.xml.rels": links(
@@ -53,7 +54,7 @@ def workbook(first_tab: str, shared: Sequence[str] = ()) -> bytes:
         "xl/workbook.xml": f"""<workbook xmlns="{MAIN}" xmlns:r="{RELATIONS}"><sheets>
             <sheet name="Data" sheetId="2" r:id="rId2"/><sheet name="Old" sheetId="1" r:id="rId1"/>
             </sheets></workbook>""",
-        "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{"".join(f"<si>{s}</si>" for s in shared)}</sst>',
+        "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{strings}</sst>',
         "xl/worksheets/sheet1.xml": sheet(header("customer_id"), row(2, stored(-1))),
         "xl/worksheets/sheet2.xml": first_tab,
     }
@@ -65,7 +66,7 @@ def workbook(first_tab: str, shared: Sequence[str] = ()) -> bytes:
 
 
 def read_plainly(content: bytes) -> tuple[list[str], dict[int, dict[str, tuple[str, str]]]] | None:
-    """Give the headers and, per row, (kind, text) by header; None for a file that is no workbook."""
+    """Give the headers and, per row, (kind, text) by header; None if it is no workbook."""
     try:
         package = zipfile.ZipFile(io.BytesIO(content))
     except zipfile.BadZipFile:
@@ -84,7 +85,9 @@ def read_plainly(content: bytes) -> tuple[list[str], dict[int, dict[str, tuple[s
     for cell in elements(f"xl/{target}", "c"):
         letters, number = re.fullmatch(r"([A-Z]+)(\d+)", cell.getAttribute("r")).groups()
         kind = cell.getAttribute("t")
-        value = shared[int(_inner(cell, "v"))] if kind == "s" else _inner(cell, "v") + _inner(cell, "t")
+        value = _inner(cell, "v") + _inner(cell, "t")
+        if kind == "s":
+            value = shared[int(value)]
         if value and kind != "e":
             named = {"": "number", "n": "number", "b": "boolean"}.get(kind, "text")
             grid.setdefault(int(number), {})[letters] = named, value
@@ -101,7 +104,10 @@ def read_plainly(content: bytes) -> tuple[list[str], dict[int, dict[str, tuple[s
 
 def typed(cells: Mapping[str, tuple[str, str]], types: Mapping[str, str]) -> dict:
     """Convert one row of ``read_plainly`` with Python's exact arithmetic."""
-    return {name: _convert(cells[name][1], kind) if name in cells else None for name, kind in types.items()}
+    return {
+        name: _convert(cells[name][1], sql_type) if name in cells else None
+        for name, sql_type in types.items()
+    }
 
 
 def _convert(value: str, sql_type: str) -> object:

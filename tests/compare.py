@@ -46,8 +46,8 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [
-        (field.name, f"{field.type.value_type}[]" if pa.types.is_list(field.type) else str(field.type))
-        for field in table.schema
+        (name, f"{kind.value_type}[]" if pa.types.is_list(kind) else str(kind))
+        for name, kind in zip(table.schema.names, table.schema.types)
     ]
 
 

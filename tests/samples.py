@@ -114,7 +114,7 @@ def _awkward_row(dice: random.Random) -> dict:
         "spend_text": mostly(
             f" € {amount():,.2f} ", " € - ", "", "nan", "1e999", "Euro 5", "\xa01.234,5\t", "1 2"
         ),
-        **{column: mostly(dice.choice([0.0, 0.0, amount()]), math.nan) for column in schema.AMOUNTS},
+        **{name: mostly(dice.choice([0.0, 0.0, amount()]), math.nan) for name in schema.AMOUNTS},
         **{column: mostly(round(dice.random(), 2), math.nan) for column in schema.SCORES},
         "score_daily": mostly(0.1),
         "phase": mostly(float(dice.randrange(1, 7))),

@@ -63,7 +63,8 @@ def test_approximate_medians_fill_only_the_gaps(spark, folder, sheet, kept, capl
         fills = filled[column][~known].unique()
         assert len(fills) <= 1
         for fill in fills:
-            assert_near_quantile(fill, (given if column in ("age", "income") else sheet)[column], 0.5)
+            population = given if column in ("age", "income") else sheet
+            assert_near_quantile(fill, population[column], 0.5)
         assert f"{column} is filled with" in caplog.text
 
 

@@ -2,11 +2,13 @@
 
 import logging
 import math
+import time
 import zipfile
 from pathlib import Path
 from xml.dom import minidom
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
@@ -34,11 +36,11 @@ def test_difficult_texts_come_back(spark, tmp_path):
         "  padded\t",
         "a\r\nb\rc\n",
         "<b>&amp;\"'</b>]]><!-- </row>",
-        "\x00\x01\x0b\x1f￾￿",
+        "\x00\x01\x0b\x1f\ufffe\uffff",
         "_x000D_ _x005F_ __x0041__",
         "_x0041\r",
         "\r",
-        "é 単 😀\r😀 \x85 ",
+        "é 単 😀\r😀 \x85\u2028",
         "=1+1",
         "007",
     ]
@@ -49,7 +51,11 @@ def test_difficult_texts_come_back(spark, tmp_path):
 
 
 def test_difficult_numbers_come_back(spark, tmp_path):
-    rows = [(2**63 - 1, 5e-324, True), (-(2**63), -1.7976931348623157e308, False), (1, 0.1 + 0.2, None)]
+    rows = [
+        (2**63 - 1, 5e-324, True),
+        (-(2**63), -1.7976931348623157e308, False),
+        (1, 0.1 + 0.2, None),
+    ]
     df = small_table(spark, [*rows, (2, math.nan, True)], "id bigint, x double, held boolean")
     found = rows_of(export_workbooks(df, str(tmp_path)).read())
     assert sorted(found) == sorted([*rows, (2, None, True)])
@@ -92,6 +98,22 @@ def test_a_stopped_export_leaves_no_workbook_and_the_next_replaces_the_last(spar
     assert_rows(second.read(), [(7,), (8,)])
 
 
+def test_a_retried_task_doubles_no_workbook(spark, tmp_path):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            deadline = time.monotonic() + 20
+            while not list(tmp_path.rglob("*.pending")) and time.monotonic() < deadline:
+                time.sleep(0.05)
+            raise OSError("lost on purpose")
+
+    rows = spark.range(0, 100_000, 1, 2).mapInArrow(fail_first_attempt, "id bigint")
+    export = export_workbooks(rows, str(tmp_path), rows_per_workbook=10_000)
+    assert list(tmp_path.rglob("*.pending")), "the first attempt should have written something"
+    assert len(list(tmp_path.rglob("*.xlsx"))) == 10
+    assert sorted(rows_of(export.read())) == list(zip(range(100_000)))
+
+
 def test_what_a_workbook_cannot_hold_is_refused(spark, tmp_path):
     with pytest.raises(TypeError, match="flags"):
         export_workbooks(spark.range(1).select(F.array("id").alias("flags")), str(tmp_path))

@@ -23,14 +23,14 @@ def test_currency_text(spark):
         " €  3,406.15 ": (3406.15, "number"),
         "€ -12.50": (-12.5, "number"),
         "2.345,67 €": (2.34567, "number"),
-        "\xa0€ 5.　\n": (5.0, "number"),
+        "\xa0€ 5.\u3000\n": (5.0, "number"),
         "+.5e1": (5.0, "number"),
         " €   -  ": (0.0, "dash"),
         None: (0.0, "missing"),
         " €, ": (0.0, "missing"),
         "nan": (0.0, "missing"),
         **dict.fromkeys(
-            ["NaN", "inf", "1e999", "12d", "0x1p3", "(3.50)", "1 2", "- 5", "١٢", "euro 5", ".", "\x1f5"],
+            "NaN|inf|1e999|12d|0x1p3|(3.50)|1 2|- 5|١٢|euro 5|.|\x1f5".split("|"),
             (0.0, "unparsed"),
         ),
     }
@@ -137,7 +137,8 @@ def test_quoted_literals_parse_back(spark):
 
 
 @pytest.mark.parametrize(
-    "changes", [{"age_edges": (0, 30)}, {"age_edges": (0, 30, 30, 65, 120)}, {"tier_labels": ("A",)}]
+    "changes",
+    [{"age_edges": (0, 30)}, {"age_edges": (0, 30, 30, 65, 120)}, {"tier_labels": ("A",)}],
 )
 def test_inconsistent_rules_are_refused(changes):
     with pytest.raises(ValueError):

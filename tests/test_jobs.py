@@ -2,13 +2,14 @@
 
 import logging
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import samples
 from tests.books import header, row, sheet, stored, workbook
 from tests.compare import assert_rows, assert_same_table, run_sql
 from tests.samples import hours, make_sheet, make_updates
-from tierwise.jobs import portfolio, reports
+from tierwise.jobs import extracts, portfolio, reports
 from tierwise.jobs.controls import ControlError
 from tierwise.jobs.refresh import StoredPortfolio
 from tierwise.jobs.workbooks import enrich_workbooks
@@ -22,6 +23,7 @@ from tierwise.queries import (
     tiers_sql,
     young_sql,
 )
+from tierwise.sources.inputs import read_sheet
 from tierwise.sources.tables import Table
 
 ROWS = [
@@ -91,7 +93,7 @@ def test_only_the_first_workbook_can_be_enriched(spark, tmp_path, table, caplog)
         assert line in caplog.text
 
 
-def test_reports_resume_after_a_stop_and_start_over_on_new_input(spark, tmp_path, table, monkeypatch):
+def test_reports_resume_after_a_stop_and_redo_new_input(spark, tmp_path, table, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
@@ -117,6 +119,14 @@ def test_reports_resume_after_a_stop_and_start_over_on_new_input(spark, tmp_path
     assert all(table(shape.report).superseded() for shape in shapes)
 
 
+def test_the_call_list_reads_in_order_file_by_file(spark, awkward_dir, tmp_path, many_partitions):
+    calls = extracts.write_call_list(read_sheet(spark, awkward_dir), str(tmp_path))
+    files = sorted(tmp_path.rglob("*.parquet"))
+    places = [place for file in files for place in pq.read_table(file)["place"].to_pylist()]
+    assert len(files) > 1
+    assert places == list(range(1, calls.count() + 1))
+
+
 def test_merges_ignore_order_and_repeats_and_survive_a_stop(spark, tmp_path):
     store = StoredPortfolio(spark, str(tmp_path))
     store.start_from(make_sheet(spark, [{"customer_id": key, "wealth": 1.0} for key in (1, 2, 3)]))

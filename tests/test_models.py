@@ -3,13 +3,11 @@
 import logging
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_same_table, rows_of, run_sql
 from tests.samples import write_inputs
-from tierwise.concurrency import together
 from tierwise.jobs import campaigns
 from tierwise.models import clusters, investors
 from tierwise.operators.columns import nan_to_null
@@ -18,6 +16,7 @@ from tierwise.queries.common_sql import N_INVESTMENTS, SHEET, SHEET_AND_UPDATES
 from tierwise.queries.index import queries_of
 from tierwise.schema import SCORES
 from tierwise.sources.inputs import read_sheet, read_updates
+from tierwise.tasks import together
 
 
 def rows_in(folder, view):
@@ -140,7 +139,8 @@ def test_predicted_income_beats_the_median(spark, data_dir, caplog):
 
 def test_score_segments_are_tight_and_repeatable(spark, folder):
     placed, profile = clusters.score_segments(read_sheet(spark, folder))
-    rows = rows_in(folder, "kept").join(placed.drop("customer_id").toPandas().set_index("sheet_row"))
+    segments = placed.drop("customer_id").toPandas().set_index("sheet_row")
+    rows = rows_in(folder, "kept").join(segments)
     assert placed.count() == len(rows)
     assert rows.segment.isna().equals(rows[list(SCORES)].isna().any(axis=1))
 
@@ -176,7 +176,7 @@ def test_natural_tiers_equal_plain_k_means(spark, folder):
 @pytest.mark.parametrize("name", queries_of(queries))
 def test_models_cope_with_almost_no_data(spark, empty_dir, tmp_path, name):
     alike = [{"customer_id": key, "age": 20.0, **dict.fromkeys(SCORES, 0.5)} for key in range(12)]
-    mixed = [{**row, "inv_fund": row["customer_id"] % 2, "income": 5.0 + row["customer_id"]} for row in alike]
+    mixed = [{**row, "inv_fund": key % 2, "income": 5.0 + key} for key, row in enumerate(alike)]
     folders = (
         empty_dir,
         write_inputs(tmp_path / "alike", alike, alike),

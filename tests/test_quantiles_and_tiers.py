@@ -77,12 +77,13 @@ def test_tiers_by_cuts_and_by_rank_follow_the_definition(spark, values, parts):
     rows = list(zip(keys, values))
     df = small_table(spark, rows, "id bigint, value double")
     expected = expected_tiers(rows, parts)
-    assert_rows(tiers.with_next_tier(df, "value", parts, "id"), (r[:2] + r[3:] for r in expected))
+    stepped = df.transform(tiers.tier_steps(df, "value", parts, "id"))
+    assert_rows(stepped, (r[:2] + r[3:] for r in expected))
     assert_rows(tiers.global_rank(df, "value", parts, "id"), (r[:4] for r in expected))
 
 
 def test_a_dominant_value_spreads_over_tiers_in_tie_break_order(spark):
-    df = spark.range(-100_000, 100_001).select((F.col("id") * 2**45).alias("id"), F.lit(0).alias("x"))
+    df = spark.range(-100_000, 100_001).selectExpr(f"id * {2**45} AS id", "0 AS x")
     tier = tiers.quantile_tiers(df, ["x"], 4, "id")["x"]
     limits = df.groupBy(tier.alias("tier")).agg(F.count("*"), F.max("id") / 2**45)
     assert_rows(limits, [(1, 50_001, -5e4), (2, 50_000, 0.0), (3, 50_000, 5e4), (4, 50_000, 1e5)])

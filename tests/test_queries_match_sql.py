@@ -5,7 +5,6 @@ from functools import partial
 import pytest
 
 from tests.compare import assert_same_table, run_sql
-from tierwise.concurrency import together
 from tierwise.queries import (
     cleaning,
     cleaning_sql,
@@ -23,6 +22,7 @@ from tierwise.queries import (
     young_sql,
 )
 from tierwise.queries.index import queries_of
+from tierwise.tasks import together
 
 STATEMENTS = {
     cleaning: cleaning_sql,

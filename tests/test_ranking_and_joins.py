@@ -36,7 +36,7 @@ def test_numbering_is_global_and_partitions_follow_it(skewed):
 def test_running_total_equals_a_window(skewed):
     window = Window.partitionBy("desk").orderBy("id")
     assert_same_table(
-        ranking.running_total(skewed, ["desk"], ["id"], "x", "so_far"),
+        ranking.running_totals(skewed, ["desk"], ["id"], {"so_far": "x"}),
         skewed.withColumn("so_far", F.sum("x").over(window)),
     )
 

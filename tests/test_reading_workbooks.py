@@ -113,7 +113,7 @@ def test_damaged_files_give_no_rows_and_go_to_quarantine(spark, tmp_path, monkey
     damaged = {
         "cut.xlsx": workbook(sound)[:900],
         "late_fault.xlsx": workbook(sound.replace('<row r="4000">', '<row r="4000"><c>')),
-        "lost_string.xlsx": workbook(sheet(header("id"), row(2, stored(1)), row(3, stored(5, "s")))),
+        "no_string.xlsx": workbook(sheet(header("id"), row(2, stored(1)), row(3, stored(5, "s")))),
         "same_row.xlsx": workbook(sheet(header("id"), row(2, stored(1)), row(2, stored(1)))),
         "~$lock.xlsx": b"desk",
     }
@@ -125,7 +125,8 @@ def test_damaged_files_give_no_rows_and_go_to_quarantine(spark, tmp_path, monkey
     assert len(rows.columns) == 76
     expected = [("sound.xlsx", n, n * 7919 % 100_003) for n in range(2, 5002)]
     assert_rows(rows.select("file_name", "source_row", "customer_id"), expected)
-    assert_rows(Table(spark, f"{tmp_path}/unreadable_files").read().select("file_name"), zip(damaged))
+    quarantine = Table(spark, f"{tmp_path}/unreadable_files").read()
+    assert_rows(quarantine.select("file_name"), zip(damaged))
     assert "skipped 5 unreadable files" in caplog.text
     with pytest.raises(Exception, match=r"\.xlsx: "):
         workbooks.read_strictly(found, TYPES).count()
@@ -160,7 +161,15 @@ def test_types_are_inferred_across_files(spark, tmp_path):
         rows = load.rows.select(*names)
         kinds = ["bigint", "double", "double", "boolean", "bigint", "string", "string"]
         assert [sql_type for _, sql_type in rows.dtypes] == kinds
-        assert_rows(rows, [(1, 1.0, 1.0, True, 1, "1", None), (2000, 0.5, 2.0**63, False, 2, "2", None)])
+        expected = [(1, 1.0, 1.0, True, 1, "1", None), (2000, 0.5, 2.0**63, False, 2, "2", None)]
+        assert_rows(rows, expected)
+
+
+def test_headers_that_differ_only_in_case_stay_apart(spark, tmp_path):
+    content = sheet(header("age", "Age", "file_name"), row(2, stored(1), stored(2), stored(3)))
+    with workbooks.load(deliver(spark, tmp_path, {"a.xlsx": workbook(content)})) as load:
+        rows = load.rows.select("file_name", "Age", "age_", "file_name_")
+        assert_rows(rows, [("a.xlsx", 2, 1, 3)])
 
 
 def test_an_archived_name_cannot_leave_its_folder(spark, tmp_path):

@@ -116,7 +116,7 @@ def test_a_power_of_ten_opens_its_density_cell(spark):
 
 def test_auc_equals_the_share_of_winning_pairs(spark, many_partitions):
     dice = random.Random(2)
-    rows = [(label, dice.choice([None, 0, dice.randrange(30) + 5 * label])) for label in [0, 1] * 150]
+    rows = [(y, dice.choice([None, 0, dice.randrange(30) + 5 * y])) for y in [0, 1] * 150]
     scores = [[x for label, x in rows if label == side and x is not None] for side in (1, 0)]
     wins = [(a > b) + (a == b) / 2 for a, b in product(*scores)]
     assert_rows(

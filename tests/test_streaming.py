@@ -121,7 +121,8 @@ def test_enrichment_keeps_its_frozen_figures_and_quarantines_leavers(spark, tmp_
         send([{"update_id": update_id, "wealth": 1.0}, {"update_id": 9, "tenure": 9999}])
         stored_sheet = make_sheet(spark, [{"age": age, "wealth": 0.0}, {"wealth": age}])
         enriched = enrichment.run(update_stream(spark, inbox), stored_sheet, str(tmp_path))
-    assert_rows(enriched.read().select("update_id", "age", "gap"), [(1, 40.0, 39.0), (2, 40.0, 39.0)])
+    figures = enriched.read().select("update_id", "age", "gap")
+    assert_rows(figures, [(1, 40.0, 39.0), (2, 40.0, 39.0)])
     assert_rows(Table(spark, f"{tmp_path}/non_customer_updates").read().select("update_id"), [(9,)])
 
 
@@ -129,7 +130,8 @@ def test_enrichment_keeps_its_frozen_figures_and_quarantines_leavers(spark, tmp_
 def test_each_arriving_workbook_is_loaded_once(spark, tmp_path, inbox, stop_once, stopped_at):
     book = workbook(sheet(header("tenure", "wealth"), row(2, stored(9999), stored(2.5))))
     # The broken files are made up for the test.
-    files = {"a.xlsx": book, "cut.xlsx": book[:99], "_b.xlsx": book, "none.xlsx": b"", "c.txt": book}
+    files = dict.fromkeys(["a.xlsx", "_b.xlsx", "c.txt"], book)
+    files |= {"cut.xlsx": book[:99], "none.xlsx": b""}
     for name, content in files.items():
         (tmp_path / "inbox" / name).write_bytes(content)
     stop_once(stopped_at)

@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tierwise.jobs import campaigns, portfolio, reports
+from tierwise.jobs import campaigns, extracts, portfolio, reports
 from tierwise.jobs import workbooks as workbook_jobs
 from tierwise.jobs.refresh import StoredPortfolio
 from tierwise.models import investors
@@ -18,7 +18,7 @@ from tierwise.queries.index import all_queries
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.session import build_session
 from tierwise.sources.export import export_workbooks
-from tierwise.sources.inputs import read_sheet, read_updates
+from tierwise.sources.inputs import read_catalog, read_sheet, read_updates
 from tierwise.sources.tables import Table
 from tierwise.streaming import crossings, customers, enrichment, penetration, quality
 from tierwise.streaming import workbooks as arrivals
@@ -30,6 +30,9 @@ _SHEET_JOBS = {
     "validate": portfolio.validate_sheet,
     "clean": portfolio.clean_sheet,
     "enrich": portfolio.enrich_sheet,
+    "calls": extracts.write_call_list,
+    "young": extracts.write_young_cohort,
+    "segments": extracts.write_segments,
 }
 _UPDATE_STREAMS = {"quality": quality, "customers": customers, "penetration": penetration}
 _STREAMS_WITH_SHEET = {"enrich": enrichment, "crossings": crossings}
@@ -78,6 +81,10 @@ def _parser() -> argparse.ArgumentParser:
     job("clean", _sheet_job, "write the cleaned table")
     job("enrich", _sheet_job, "write the enriched table")
     job("reports", _reports, "write the enriched table and the main reports; resumes after a stop")
+    job("calls", _sheet_job, "write all customers in order of their gap to the next tier")
+    job("young", _sheet_job, "write the young cohort with its everyday products")
+    job("segments", _sheet_job, "write each customer's behavioural segment")
+    job("holdings", _holdings, "write a row per customer and product")
     job("merge", _merge, "merge the updates into the stored portfolio")
     job("train", _train, "train and save a model of who invests", kinds=investors.KINDS)
     job("leads", _leads, "rank updated customers with a saved model", kinds=investors.KINDS)
@@ -93,6 +100,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("output", nargs="?", help="folder for the result; shown if left out")
     query.add_argument("--format", choices=("parquet", "xlsx"), default="parquet")
     query.set_defaults(run=_query)
+    folders = commands.add_parser("folders", help="list a table's current and superseded folders")
+    folders.add_argument("table", help="folder of a table or an export")
+    folders.set_defaults(run=_folders)
     return parser
 
 
@@ -125,6 +135,11 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     reports.run_reports(spark, args.input, args.output, args.rules).show(truncate=False)
 
 
+def _holdings(spark: SparkSession, args: argparse.Namespace) -> None:
+    sheet, catalog = read_sheet(spark, args.input), read_catalog(spark, args.input)
+    extracts.write_holdings(sheet, catalog, args.output, args.rules)
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     stored = StoredPortfolio(spark, args.output)
     if not stored.versions.exists():
@@ -161,3 +176,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         export_workbooks(unpack(result), args.output)
     else:
         log.info("wrote %d rows", Table(spark, args.output).replace(result).count())
+
+
+def _folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    table = Table(spark, args.table)
+    for write in table.current_writes():
+        print("current", write.folder, sep="\t")
+    for folder in table.superseded():
+        print("superseded", folder, sep="\t")

@@ -30,6 +30,11 @@ def mask_where(columns: Sequence[str], test: str) -> Column:
     return F.expr(" | ".join(terms) or "0L")
 
 
+def held_mask(products: Sequence[str]) -> Column:
+    """Give the mask of the products that a row holds, which are those whose flag equals 1."""
+    return mask_where(products, "<=> 1")
+
+
 def mask_of(chosen: Iterable[str], columns: Sequence[str]) -> int:
     """Give the constant mask of some of the columns."""
     return sum(1 << columns.index(column) for column in set(chosen))

@@ -10,7 +10,7 @@ def value_to_null(column: Column, value: object) -> Column:
 
 
 def fill_constant(column: Column, value: object) -> Column:
-    """Replace nulls. A fractional ``value`` widens an integer column, where ``fillna`` truncates."""
+    """Replace nulls. A fractional ``value`` widens an integer column; ``fillna`` truncates."""
     return F.coalesce(column, F.lit(value))
 
 

@@ -14,7 +14,7 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
 
 
 def rounded_ratio(part: Column | str, whole: Column | str, digits: int, scale: int = 1) -> Column:
-    """Give ``ratio`` times ``scale`` to ``digits`` decimals, with halves going to the even digit."""
+    """Give ``ratio`` times ``scale`` to ``digits`` decimals, halves going to the even digit."""
     shift = 10.0**digits
     return F.rint(ratio(part, whole) * scale * shift) / shift
 
@@ -58,7 +58,7 @@ def tier_of_rank(rank: Column, n: Column, parts: int) -> Column:
 
 def label_of(number: Column, labels: Sequence[str]) -> Column:
     """Name a number counted from 1; null beyond the labels."""
-    return F.get(F.expr(sqltext.array(map(sqltext.text, labels))), number - 1)
+    return F.get(F.expr(sqltext.array(map(sqltext.text, labels))), number - 1).cast("string")
 
 
 def stable_uniform(seed: int, *key: Column | str) -> Column:

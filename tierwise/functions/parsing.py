@@ -1,5 +1,6 @@
 """Reading numbers and amounts of money from text."""
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 # A decimal number and nothing else. A bare cast would also take "12d", "nan" and padded text.
 DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DIGITS = r"\A[+-]?[0-9]++\z"
 _ZERO = r"\A[+-]?[0.]++(?:[eE]|\z)"
 
 # Every character with the Unicode White_Space property; trim() knows only the plain space.
@@ -26,8 +28,8 @@ MISSING_TEXTS = ("", "nan")
 
 def parse_double(text: Column) -> Column:
     """Read text that is exactly a finite decimal number; anything else is null."""
-    number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    number = F.regexp_substr(text, F.lit(DECIMAL_NUMBER)).try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_integer(text: Column, sql_type: str = "bigint") -> Column:
@@ -38,12 +40,12 @@ def parse_integer(text: Column, sql_type: str = "bigint") -> Column:
     magnitude = F.abs(text.try_cast("double"))
     # The magnitude is checked first because a decimal cast takes very long on a huge exponent.
     exact = F.when(magnitude.between(1, 1e19), text.try_cast("decimal(38,18)"))
-    number = F.coalesce(
-        text.try_cast("bigint"),
-        F.when(exact % 1 == 0, exact.try_cast("bigint")),
-        F.when(text.rlike(_ZERO), 0),
+    spelled_out = F.when(exact % 1 == 0, exact.try_cast("bigint")).when(text.rlike(_ZERO), 0)
+    return (
+        F.when(text.isin("0", "1") | text.rlike(_DIGITS), text.try_cast("bigint"))
+        .when(text.rlike(DECIMAL_NUMBER), spelled_out)
+        .try_cast(sql_type)
     )
-    return F.when(text.rlike(DECIMAL_NUMBER), number).try_cast(sql_type)
 
 
 def clean_text(text: Column, words: Sequence[str] = ()) -> Column:

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.concurrency import together
 from tierwise.models import investors
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.sources.tables import Table
+from tierwise.tasks import together
 
 
 def train_models(

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tierwise.jobs.controls import check_adds_up
 from tierwise.operators.columns import require_columns
+from tierwise.operators.frames import spread
 from tierwise.plans import cleaning, enrichment, quality, tiers
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import ROW_TYPES
 from tierwise.sources.tables import Table
+from tierwise.tasks import together
 
 log = logging.getLogger(__name__)
 
@@ -19,10 +21,13 @@ def validate_sheet(sheet: DataFrame, output: str, rules: Rules = DEFAULT_RULES)
     """Split the sheet into the tables ``sound_rows`` and ``faulty_rows``, and return the latter."""
     require_columns(sheet, ROW_TYPES)
     spark = sheet.sparkSession
-    marked = quality.with_faults(sheet, rules)
+    marked = quality.with_faults(spread(sheet), rules)
     is_sound = F.size("faults") == 0
-    faulty = Table(spark, f"{output}/faulty_rows").replace(marked.where(~is_sound))
-    sound = Table(spark, f"{output}/sound_rows").replace(marked.where(is_sound).drop("faults"))
+    faulty, sound = together(
+        spark,
+        lambda: Table(spark, f"{output}/faulty_rows").replace(marked.where(~is_sound)),
+        lambda: Table(spark, f"{output}/sound_rows").replace(marked.where(is_sound).drop("faults")),
+    )
     counts = {"sound": sound.count(), "faulty": faulty.count()}
     check_adds_up(sheet.count(), **counts)
     log.info("%(sound)d rows are sound and %(faulty)d are in quarantine", counts)
@@ -32,8 +37,12 @@ def validate_sheet(sheet: DataFrame, output: str, rules: Rules = DEFAULT_RULES)
 def clean_sheet(sheet: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write the tables ``cleaned`` and ``non_customers``, and return the former."""
     require_columns(sheet, ROW_TYPES)
-    removed = set_aside_non_customers(sheet, output, rules)
-    cleaned = Table(sheet.sparkSession, f"{output}/cleaned").replace(cleaning.clean(sheet, rules))
+    table = Table(sheet.sparkSession, f"{output}/cleaned")
+    cleaned, removed = together(
+        sheet.sparkSession,
+        lambda: table.replace(cleaning.clean(spread(sheet), rules)),
+        lambda: set_aside_non_customers(sheet, output, rules),
+    )
     check_adds_up(sheet.count(), kept=cleaned.count(), removed=removed)
     return cleaned
 
@@ -42,7 +51,7 @@ def enrich_sheet(sheet: DataFrame, output: str, rules: Rules = DEFAULT_RULES) ->
     """Write and return the table ``enriched``, logging its counts, tiers and remaining nulls."""
     require_columns(sheet, ROW_TYPES)
     table = Table(sheet.sparkSession, f"{output}/enriched")
-    enriched = table.replace(enrichment.enrich(sheet, rules))
+    enriched = table.replace(enrichment.enrich(spread(sheet), rules))
 
     kept = cleaning.is_customer(rules)
     loaded, removed, ids_before, ids_after = sheet.agg(
@@ -69,8 +78,12 @@ def set_aside_non_customers(sheet: DataFrame, output: str, rules: Rules = DEFAUL
 
 def log_audit(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
     """Log each tier's entry wealth and the columns that still hold nulls."""
-    for tier in tiers.tier_ladder(tiers.restore_tier(enriched, rules), rules).collect():
+    ladder, nulls = together(
+        enriched.sparkSession,
+        tiers.tier_ladder(tiers.restore_tier(enriched, rules), rules).collect,
+        enrichment.remaining_nulls(enriched).collect,
+    )
+    for tier in ladder:
         log.info("%s starts at %s and has %d rows", tier.tier_label, tier.threshold, tier.row_count)
-    nulls = enrichment.remaining_nulls(enriched).collect()
     listing = ", ".join(f"{row.column_name} ({row.null_count})" for row in nulls)
     log.info("columns that still hold nulls: %s", listing or "none")

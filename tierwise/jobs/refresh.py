@@ -20,7 +20,9 @@ class StoredPortfolio:
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.versions = KeyedTable(spark, f"{output}/portfolio", refresh.winning_versions)
-        self.quarantine = KeyedTable(spark, f"{output}/updates_without_id", lambda df: df.distinct())
+        self.quarantine = KeyedTable(
+            spark, f"{output}/updates_without_id", lambda updates: updates.distinct()
+        )
 
     def start_from(self, sheet: DataFrame) -> None:
         """Store each customer's last sheet row, in place of anything stored before."""
@@ -40,7 +42,8 @@ class StoredPortfolio:
 
 def by_sending_time(updates: DataFrame, batches: int) -> Iterator[DataFrame]:
     """Cut a backlog of updates into equal periods of ``sent_at``, oldest first."""
-    first, last = updates.selectExpr("unix_micros(min(sent_at))", "unix_micros(max(sent_at))").first()
+    sent = F.unix_micros("sent_at")
+    first, last = updates.agg(F.min(sent), F.max(sent)).first()
     if first is None:
         return
     period = (last - first) // batches + 1

@@ -8,10 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.concurrency import together
 from tierwise.jobs.controls import check_adds_up
 from tierwise.operators.columns import require_columns
-from tierwise.operators.frames import union_all
+from tierwise.operators.frames import spread, union_all
 from tierwise.operators.profiling import table_shape
 from tierwise.plans import distributions, enrichment, products, profiles, quality, tiers, young
 from tierwise.plans.layout import pack, unpack
@@ -19,6 +18,7 @@ from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import CATALOG_TYPES, ROW_TYPES
 from tierwise.sources.inputs import read_catalog, read_sheet
 from tierwise.sources.tables import Table
+from tierwise.tasks import together
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,8 @@ def run_reports(
     tables |= publish(_from_enriched(enriched, catalog, rules))
 
     return union_all(
-        table_shape(table).select(F.lit(name).alias("report"), "*") for name, table in tables.items()
+        table_shape(table).select(F.lit(name).alias("report"), "*")
+        for name, table in tables.items()
     )
 
 
@@ -58,7 +59,7 @@ def _from_sheet(sheet: DataFrame, rules: Rules) -> _Builders:
         "describe_table": lambda: pack(profiles.describe_table(sheet)),
         "null_profile": lambda: profiles.null_profile(sheet),
         "cleaning_control_totals": lambda: quality.control_totals(sheet, rules),
-        "enrich_portfolio": lambda: pack(enrichment.enrich(sheet, rules)),
+        "enrich_portfolio": lambda: pack(enrichment.enrich(spread(sheet), rules)),
     }
 
 
@@ -77,7 +78,9 @@ def _from_enriched(enriched: DataFrame, catalog: DataFrame, rules: Rules) -> _Bu
     }
 
 
-def _publish(spark: SparkSession, output: str, tag: str, builders: _Builders) -> dict[str, DataFrame]:
+def _publish(
+    spark: SparkSession, output: str, tag: str, builders: _Builders
+) -> dict[str, DataFrame]:
     """Write the tables that do not carry ``tag`` yet, and give all of them as read back."""
 
     def ensure(name: str) -> DataFrame:

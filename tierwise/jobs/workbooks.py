@@ -17,6 +17,7 @@ from tierwise.sources.export import Export, export_workbooks
 from tierwise.sources.storage import checkpoint
 from tierwise.sources.tables import Table
 from tierwise.sources.workbooks import Workbooks
+from tierwise.tasks import together
 
 log = logging.getLogger(__name__)
 
@@ -65,10 +66,13 @@ def enrich_workbooks(
     if first_only:
         found = found.first()
     loaded = ingest(found, output, headers)
-    removed = set_aside_non_customers(loaded, output, rules)
     enriched = enrich(as_one_sheet(loaded, found), rules).drop("sheet_row")
-    log_audit(enriched, rules)
-    export = export_workbooks(enriched, f"{output}/export")
+    export, removed, _ = together(
+        spark,
+        lambda: export_workbooks(enriched, f"{output}/export"),
+        lambda: set_aside_non_customers(loaded, output, rules),
+        lambda: log_audit(enriched, rules),
+    )
     check_adds_up(loaded.count(), exported=export.row_count(), removed=removed)
     return export
 

@@ -45,10 +45,12 @@ def score_segments(
     return placed.unionByName(unplaced, allowMissingColumns=True), profile
 
 
-def natural_tiers(sheet: DataFrame, rules: Rules = DEFAULT_RULES, max_passes: int = 20) -> DataFrame:
+def natural_tiers(
+    sheet: DataFrame, rules: Rules = DEFAULT_RULES, max_passes: int = 20
+) -> DataFrame:
     """Find tiers by k-means on the logarithm of positive wealth, instead of tiers of equal size.
 
-    Centres start in the middle of the equal-size tiers, which makes the result exact and repeatable.
+    Centres start in the middle of the equal-size tiers, so nothing is left to chance.
     Rows are counted per distinct wealth once, and each pass aggregates those counts.
     """
     owners = customers(sheet, rules).where("wealth > 0")
@@ -66,7 +68,7 @@ def natural_tiers(sheet: DataFrame, rules: Rules = DEFAULT_RULES, max_passes: in
 
 
 def _clusters(points: DataFrame, centres: Mapping[int, float | None]) -> DataFrame:
-    """Give each point to its nearest centre, the lowest-numbered on ties, and describe the groups."""
+    """Give each point to its nearest centre, the lowest-numbered on ties; describe the groups."""
     distances = {tier: f"abs(x - {sqltext.double(centre)})" for tier, centre in centres.items()}
     choices = " ".join(f"WHEN {distance} THEN {tier}" for tier, distance in distances.items())
     nearest = f"CASE least({', '.join(distances.values())}) {choices} END AS tier"

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +45,29 @@ def customer_split(seed: int) -> Column:
     return F.when(lot < TEST_SHARE, "test").otherwise("train")
 
 
-def feature_stages(train: DataFrame, traits: Traits) -> list[Transformer]:
+def repeatable(rows: DataFrame) -> DataFrame:
+    """Store rows in a layout that depends only on the rows themselves.
+
+    Spark ML draws its random numbers per partition and position. Without this, the same seed would
+    give another model on another cluster or after the input files were rearranged.
+    """
+    partitions = max(4, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    return checkpoint(rows.repartition(partitions, "sheet_row").sortWithinPartitions("sheet_row"))
+
+
+def fit(
+    train: DataFrame, traits: Traits, label: Column, learners: list[Estimator]
+) -> PipelineModel:
+    """Fit learners on ``features`` and ``label``, and give a pipeline that starts from sheet rows.
+
+    The vectors are built once and stored, as the learners go through them several times.
+    """
+    stages = _feature_stages(train, traits)
+    examples = PipelineModel(stages).transform(train).select("features", label.alias("label"))
+    return PipelineModel([*stages, *Pipeline(stages=learners).fit(checkpoint(examples)).stages])
+
+
+def _feature_stages(train: DataFrame, traits: Traits) -> list[Transformer]:
     """Make the pipeline stages that build ``features``, with gaps filled by the training means.
 
     The means are part of the stages, so they are saved with the model. Unlike ``Imputer``, this
@@ -53,20 +75,11 @@ def feature_stages(train: DataFrame, traits: Traits) -> list[Transformer]:
     """
     means = train.selectExpr(*(f"avg({sql})" for sql in traits.values())).first()
     columns = {
-        f"_trait_{name}": filled(sql, mean or 0.0) for (name, sql), mean in zip(traits.items(), means)
+        f"_trait_{name}": filled(sql, mean or 0.0)
+        for (name, sql), mean in zip(traits.items(), means)
     }
     listing = ", ".join(f"{sql} AS {column}" for column, sql in columns.items())
     return [
         SQLTransformer(statement=f"SELECT *, {listing} FROM __THIS__"),
         VectorAssembler(inputCols=list(columns), outputCol="features"),
     ]
-
-
-def repeatable(rows: DataFrame) -> DataFrame:
-    """Store rows in a layout that depends only on the rows themselves.
-
-    Spark ML draws its random numbers per partition and position. Without this, the same seed would
-    give another model on another cluster or after the input files were rearranged.
-    """
-    partitions = max(4, math.ceil(rows.count() / ROWS_PER_PARTITION))
-    return checkpoint(rows.repartition(partitions, "sheet_row").sortWithinPartitions("sheet_row"))

@@ -3,12 +3,12 @@
 import logging
 import math
 
-from pyspark.ml import Pipeline
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tierwise.models import features
+from tierwise.operators.frames import spread
 from tierwise.operators.quantiles import medians
 from tierwise.plans.cleaning import customers
 from tierwise.rules import DEFAULT_RULES, Rules
@@ -23,7 +23,7 @@ _AGE, _WEALTH = features.PROFILE_TRAITS["age"], features.PROFILE_TRAITS["wealth"
 TRAITS = {
     **features.PROFILE_TRAITS,
     **{f"years_from_{age}": f"abs({_AGE} - {age})" for age in (20, 35, 50, 65, 80)},
-    **{f"has_{amount}": f"int({amount} > 0)" for amount in ("wealth", "payroll_amount", "outflows")},
+    **{f"has_{name}": f"int({name} > 0)" for name in ("wealth", "payroll_amount", "outflows")},
     "wealth_squared": f"pow({_WEALTH}, 2)",
 }
 
@@ -34,7 +34,7 @@ def impute_income(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ``split`` is "fill" for rows without income, and "train" or "test" for the others.
     """
     split = F.when(F.col("income").isNull(), "fill").otherwise(features.customer_split(rules.seed))
-    rows = customers(sheet, rules).withColumn("split", split)
+    rows = customers(spread(sheet), rules).withColumn("split", split)
     columns = ("sheet_row", "customer_id", "income", "split", "predicted")
     imputed = checkpoint(_with_prediction(rows).select(*columns))
     error = held_out_error(imputed)
@@ -60,8 +60,7 @@ def _with_prediction(rows: DataFrame) -> DataFrame:
     least, greatest = train.agg(F.min("income"), F.max("income")).first()
     if least == greatest:
         return rows.withColumn("predicted", F.lit(least or 0.0))
-    learner = LinearRegression(labelCol="_log_income", regParam=0.001, solver="normal")
-    pipeline = Pipeline(stages=[*features.feature_stages(train, TRAITS), learner])
-    model = pipeline.fit(train.withColumn("_log_income", F.log("income")))
+    learner = LinearRegression(regParam=0.001, solver="normal")
+    model = features.fit(train, TRAITS, F.log("income"), [learner])
     bounded = F.least(F.greatest("prediction", F.lit(math.log(least))), F.lit(math.log(greatest)))
     return model.transform(rows).withColumn("predicted", F.exp(bounded))

@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -12,7 +12,6 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions import sqltext
 from tierwise.functions.numeric import ratio, threshold_flag
 from tierwise.models import features
 from tierwise.operators.association import roc_auc
@@ -83,7 +82,7 @@ def train(cohort: DataFrame, kind: str, seed: int = DEFAULT_RULES.seed) -> Pipel
         chance = 0.5 if rate is None else rate
         constant = f"SELECT *, array({1 - chance}D, {chance}D) AS _chances FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=constant)])
-    return Pipeline(stages=[*features.feature_stages(rows, TRAITS), *learners]).fit(rows)
+    return features.fit(rows, TRAITS, F.col(LABEL), learners)
 
 
 def with_probability(rows: DataFrame, model: PipelineModel, name: str = "probability") -> DataFrame:
@@ -167,7 +166,7 @@ def leads(updates: DataFrame, model: PipelineModel, rules: Rules = DEFAULT_RULES
 
 
 def odds_ratios(cohort: DataFrame) -> DataFrame:
-    """Give the factor on the odds of investing per standard deviation of a trait, others held equal.
+    """Give the factor on the odds of investing per standard deviation of a trait, others equal.
 
     Gaps are filled with medians. The fit minimises summed log loss plus half the squared
     coefficients, leaving the intercept free. It is empty unless investors and others both occur.
@@ -209,5 +208,5 @@ def _learners(kind: str, seed: int) -> list[Estimator]:
         ]
     else:
         raise ValueError(f"unknown model {kind!r}; choose from {', '.join(KINDS)}")
-    stages[-1].setLabelCol(LABEL).setProbabilityCol("_chances")
+    stages[-1].setProbabilityCol("_chances")
     return stages

@@ -8,38 +8,55 @@ from pyspark.sql import functions as F
 
 from tierwise.functions import sqltext
 from tierwise.operators.columns import to_long
-from tierwise.operators.frames import small_table
-from tierwise.operators.joins import lookup
+from tierwise.operators.frames import label_series
+from tierwise.operators.joins import lookup, measure
+from tierwise.operators.moments import PIECE_MOMENTS, pairwise_pearson, pool
 from tierwise.operators.ranking import mean_ranks
 from tierwise.sources.storage import checkpoint
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give Pearson's coefficient for every two columns, each pair over the rows that have both."""
-    pairs = list(combinations(sorted(columns), 2))
-    points = ", ".join(
-        f"{series}, double({sqltext.name(a)}), double({sqltext.name(b)})"
-        for series, (a, b) in enumerate(pairs)
-    )
-    long = df.selectExpr(f"stack({len(pairs)}, {points}) AS (series, x, y)")
-    return _labelled(_pearson(long.dropna()), pairs, "column_a string, column_b string")
+    columns = sorted(columns)
+    pairs = combinations(columns, 2)
+    return label_series(pairwise_pearson(df, columns), pairs, "column_a string, column_b string")
 
 
-def rank_correlations(df: DataFrame, measures: Sequence[str], target: str) -> DataFrame:
-    """Give Spearman's coefficient between each measure and ``target``; ties share their mean rank.
+def rank_correlations(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+    """Give Spearman's coefficient between each column and ``target``; ties share their mean rank.
 
-    Only distinct values are ranked, both sides of every measure in one range sort.
+    Only distinct values are ranked. Rows look up their rank in each column and are then summed per
+    value of the target, so the target's own ranks never have to be joined back.
     """
-    known = df.where(F.col(target).isNotNull())
-    points = to_long(known, measures, [F.col(target).cast("double").alias("target")])
-    counts = points.selectExpr("series", "posexplode(array(value, target)) AS (side, value)")
-    counts = counts.groupBy("series", "side", "value").count()
-    ranks = mean_ranks(counts, ["series", "side"], "value", "count")
-    for side, (key, rank) in enumerate((("value", "x"), ("target", "y"))):
-        of_side = ranks.where(F.col("side") == side)
-        table = of_side.selectExpr("series", f"value AS {key}", f"mean_rank AS {rank}")
-        points = lookup(points, table, ["series", key])
-    return _labelled(_pearson(points), [(measure,) for measure in measures], "measure string")
+    series = range(len(columns))
+    values = [f"value_{i}" for i in series]
+    rows = df.selectExpr(*(f"double({sqltext.name(column)})" for column in (target, *columns)))
+    rows = rows.toDF("target", *values).where("target IS NOT NULL")
+    sizes = rows.agg(*map(F.count, values)).first()
+    middle = sqltext.array(sqltext.double((size + 1) / 2) for size in sizes)
+
+    # x is a column's rank and y the target's, both counted from the middle rank.
+    counts = to_long(rows, values).groupBy("series", "value").count()
+    ranks = mean_ranks(counts, ["series"], "value", {"rank": "count"})
+    ranks = checkpoint(ranks.withColumn("x", F.expr(f"rank - {middle}[series]")))
+    for i in series:
+        table = ranks.where(f"series = {i}").selectExpr(f"value AS value_{i}", f"x AS x_{i}")
+        rows = lookup(rows, measure(table), [f"value_{i}"])
+    sums = (sql for i in series for sql in (f"count(x_{i}) AS n_{i}", f"sum(x_{i}) AS x_{i}"))
+    per_target = rows.groupBy("target").agg(*map(F.expr, sums))
+    long = ", ".join(f"{i}, n_{i}, x_{i}, rank_{i} - {middle}[{i}]" for i in series)
+    report = (
+        mean_ranks(per_target, [], "target", {f"rank_{i}": f"n_{i}" for i in series})
+        .selectExpr(f"stack({len(series)}, {long}) AS (series, n, x, y)")
+        .selectExpr("series", "n", "x * y AS xy", "n * y * y AS yy")
+        .unionByName(ranks.selectExpr("series", "count * x * x AS xx"), allowMissingColumns=True)
+        .groupBy("series")
+        .agg(
+            F.expr("sum(n) AS n_pairs"),
+            F.expr("try_divide(sum(xy), sqrt(sum(xx)) * sqrt(sum(yy))) AS correlation"),
+        )
+    )
+    return label_series(report, zip(columns), "measure string")
 
 
 def roc_auc(df: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
@@ -57,7 +74,7 @@ def roc_auc(df: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
         .agg(F.count("*").alias("size"), F.sum("label").alias("positives"))
     )
     figures = (
-        mean_ranks(counts, ["series"], "value", "size")
+        mean_ranks(counts, ["series"], "value", {"mean_rank": "size"})
         .groupBy("series")
         .agg(
             F.expr("sum(positives) AS positives"),
@@ -67,7 +84,7 @@ def roc_auc(df: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
         .withColumn("auc", F.expr("try_divide(positive_rank - (positives + 1) / 2, negatives)"))
         .drop("positive_rank")
     )
-    return _labelled(figures, [(score,) for score in scores], "score string")
+    return label_series(figures, zip(scores), "score string")
 
 
 def class_separation(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
@@ -75,47 +92,13 @@ def class_separation(df: DataFrame, columns: Sequence[str], label: str) -> DataF
 
     Rows without a class are left out, and a constant column has no share.
     """
-    classes = checkpoint(
-        to_long(df.where(F.col(label).isNotNull()), columns, [F.col(label).alias("label")])
-        .groupBy("series", "label")
-        .agg(
-            F.expr("count(*) AS size"),
-            # Equal values are treated apart, or rounding would pass for spread.
-            F.expr("if(min(value) = max(value), min(value), avg(value)) AS mean"),
-            F.expr("if(min(value) = max(value), 0, var_pop(value) * count(*)) AS within"),
-        )
-    )
-    overall = classes.groupBy("series").agg(
-        F.expr("if(min(mean) = max(mean), min(mean), sum(size * mean) / sum(size)) AS overall")
-    )
-    between = "sum(size * pow(mean - overall, 2))"
-    figures = (
-        classes.join(F.broadcast(overall), "series")
-        .groupBy("series")
-        .agg(
-            F.expr("sum(size) AS n_values"),
-            F.expr("count(*) AS n_classes"),
-            F.expr(f"try_divide({between}, {between} + sum(within)) AS separation"),
-        )
-    )
-    return _labelled(figures, [(column,) for column in columns], "column_name string")
-
-
-def _pearson(points: DataFrame) -> DataFrame:
-    """Correlate ``x`` with ``y`` per series; null if either is constant.
-
-    That is told from the extremes, because rounding can leave a constant with a tiny variance.
-    """
-    coefficient = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    return points.groupBy("series").agg(
-        F.expr("count(*) AS n_pairs"),
-        F.expr(f"if(min(x) < max(x) AND min(y) < max(y), {coefficient}, NULL) AS correlation"),
+    figures = ("count(*) AS size", "min(value) AS lo", "max(value) AS hi", *PIECE_MOMENTS)
+    values = to_long(df.where(F.col(label).isNotNull()), columns, [F.col(label).alias("label")])
+    classes = checkpoint(values.groupBy("series", "label").agg(*map(F.expr, figures)))
+    report = pool(classes).selectExpr(
+        "series",
+        "n_values",
+        "n_pieces AS n_classes",
+        "try_divide(between, within + between) AS separation",
     )
-
-
-def _labelled(figures: DataFrame, labels: Sequence[tuple], schema: str) -> DataFrame:
-    """Swap series numbers for labels. A series without data keeps a row, with counts of 0."""
-    numbered = [(series, *label) for series, label in enumerate(labels)]
-    report = small_table(figures.sparkSession, numbered, f"series int, {schema}")
-    counts = [column for column, sql_type in figures.dtypes if sql_type == "bigint"]
-    return report.join(F.broadcast(figures), "series", "left").fillna(0, counts).drop("series")
+    return label_series(report, zip(columns), "column_name string")

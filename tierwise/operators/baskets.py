@@ -12,15 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions import sqltext
-from tierwise.functions.flags import mask_names, mask_where, name_list
+from tierwise.functions.flags import held_mask, mask_names, mask_where, name_list
 from tierwise.functions.numeric import label_of
-from tierwise.operators.joins import lookup
+from tierwise.operators.frames import union_all, with_evaluated
+from tierwise.operators.joins import lookup, measure
 from tierwise.sources.storage import checkpoint
 
 
 def basket_counts(df: DataFrame, products: Sequence[str]) -> DataFrame:
     """Give each distinct ``basket`` with the ``count`` of its rows."""
-    return df.groupBy(mask_where(products, "= 1").alias("basket")).count()
+    return df.groupBy(held_mask(products).alias("basket")).count()
 
 
 def cross_holding(df: DataFrame, products: Sequence[str]) -> DataFrame:
@@ -54,35 +55,39 @@ def best_offers(df: DataFrame, products: Sequence[str], offers: Sequence[str]) -
     """Add the ``offer`` with the greatest ``confidence`` given a held product, ``because_of``.
 
     Only ``offers`` whose flag is 0 or null are open to a row; ties go by offer, then by the held
-    product. Rows with nothing to suggest are dropped. There is at most a rule per product and offer,
-    so the rules are written into the expression and the rows are not shuffled.
+    product. Rows with nothing to suggest are dropped. There is at most a rule per product and
+    offer, so the rules are written into the expression and the rows are not shuffled.
     """
     pairs = cross_holding(df, products).where(F.col("product_b").isin(*offers))
     rules = sorted(pairs.collect(), key=lambda r: (-r.confidence, r.product_b, r.product_a))
 
-    # Rules are numbered best first. Each held product proposes its first rule that is open.
-    proposals = []
-    for bit, product in enumerate(products):
-        steps = [
-            f"WHEN _taken & {1 << offers.index(rule.product_b)}L = 0 THEN {number}"
-            for number, rule in enumerate(rules)
-            if rule.product_a == product
-        ]
-        if steps:
-            proposals.append(f"if(_held & {1 << bit}L = 0, NULL, CASE {' '.join(steps)} END)")
-    best = f"least({', '.join([*proposals, 'int(NULL)', 'int(NULL)'])})"
-    outcomes = sqltext.array(
-        f"({sqltext.text(r.product_b)}, {sqltext.text(r.product_a)}, {sqltext.double(r.confidence)})"
-        for r in rules
+    # Rules are numbered best first. Each held product proposes the first of its own that is open.
+    own_rules = sqltext.array(
+        sqltext.array(str(number) for number, rule in enumerate(rules) if rule.product_a == product)
+        for product in products
     )
-    outcome = F.expr(outcomes).cast("array<struct<offer:string,because_of:string,confidence:double>>")
-    masks = {"_held": mask_where(products, "= 1"), "_taken": mask_where(offers, "!= 0")}
+    offer_bits = sqltext.array(str(offers.index(rule.product_b)) for rule in rules)
+    is_open = f"getbit(_taken, cast({offer_bits} AS array<int>)[rule]) = 0"
+    best = f"""array_min(transform(
+        filter(cast({own_rules} AS array<array<int>>), (own, bit) -> getbit(_held, bit) = 1),
+        own -> get(filter(own, rule -> {is_open}), 0)))"""
+    outcome = {
+        "offer": ("string", (sqltext.text(rule.product_b) for rule in rules)),
+        "because_of": ("string", (sqltext.text(rule.product_a) for rule in rules)),
+        "confidence": ("double", (sqltext.double(rule.confidence) for rule in rules)),
+    }
+    masked = with_evaluated(df, "_held", held_mask(products))
+    masked = with_evaluated(masked, "_taken", mask_where(offers, "!= 0"))
     return (
-        df.withColumns(masks)
-        .withColumn("_rule", F.explode(F.array_compact(F.array(F.expr(best)))))
-        .withColumn("_outcome", outcome[F.col("_rule")])
-        .select("*", "_outcome.*")
-        .drop(*masks, "_rule", "_outcome")
+        with_evaluated(masked, "_rule", F.expr(best))
+        .where("_rule IS NOT NULL")
+        .selectExpr(
+            *map(sqltext.name, df.columns),
+            *(
+                f"{sql_type}({sqltext.array(values)}[_rule]) AS {column}"
+                for column, (sql_type, values) in outcome.items()
+            ),
+        )
     )
 
 
@@ -97,24 +102,25 @@ def frequent_bundles(
     Returns:
         ``bundle``, ``n_products``, ``holders`` and ``support``, the holders' share of all rows.
     """
-    baskets = checkpoint(basket_counts(df, products))
+    baskets = checkpoint(basket_counts(df, products).select(_bits_held(products), "count"))
     all_rows = baskets.agg(F.sum("count")).first()[0] or 0
     needed = max(min_rows, math.ceil(min_support * all_rows))
 
     # A bundle takes only products beyond its last one, so a basket reaches each set just once.
-    further = F.filter(_bits_held(products), lambda bit: _one_bit(bit) > F.col("bundle"))
+    further = F.expr("filter(bits, bit -> shiftleft(1L, bit) > bundle)")
     held = baskets.withColumn("bundle", F.lit(0).cast("bigint"))
-    found = None
+    found = []
     for _ in products:
         held = held.withColumn("bit", F.explode(further))
-        held = held.withColumn("bundle", F.col("bundle") + _one_bit(F.col("bit"))).drop("bit")
+        held = held.withColumn("bundle", F.expr("bundle + shiftleft(1L, bit)")).drop("bit")
         holders = held.groupBy("bundle").agg(F.sum("count").alias("holders"))
-        frequent = checkpoint(holders.where(F.col("holders") >= needed))
-        found = frequent if found is None else found.unionByName(frequent)
-        if frequent.isEmpty():
+        frequent = measure(checkpoint(holders.where(F.col("holders") >= needed)))
+        found.append(frequent.df)
+        if not frequent.rows:
             break
         held = lookup(held, frequent, ["bundle"], "semi")
-    return found.where("bit_count(bundle) >= 2").select(
+    bundles = union_all(found).where("bit_count(bundle) >= 2")
+    return bundles.select(
         name_list(mask_names(F.col("bundle"), products)).alias("bundle"),
         F.bit_count("bundle").alias("n_products"),
         "holders",
@@ -123,8 +129,5 @@ def frequent_bundles(
 
 
 def _bits_held(products: Sequence[str]) -> Column:
-    return F.expr(f"filter(sequence(0, {len(products) - 1}), bit -> getbit(basket, bit) = 1)")
-
-
-def _one_bit(bit: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bits = f"sequence(0, {len(products) - 1})"
+    return F.expr(f"filter({bits}, bit -> getbit(basket, bit) = 1)").alias("bits")

@@ -48,7 +48,7 @@ def grouped_histogram(df: DataFrame, x: str, by: Sequence[str], max_bins: int =
         bin_from, bin_to = lo + (bin_number - 1) * width, lo + bin_number * width - 1
     else:
         span = float(hi - lo)
-        index = F.least(F.floor(max_bins * offset / span), F.lit(max_bins - 1)) if span else F.lit(0)
+        index = F.least(F.floor(max_bins * offset / (span or 1)), F.lit(max_bins - 1))
         bin_from, bin_to = (lo + edge * span / max_bins for edge in (bin_number - 1, bin_number))
     return (
         known.groupBy(*by, (index + 1).cast("int").alias("bin"))
@@ -62,8 +62,8 @@ def stratified_sample(
 ) -> DataFrame:
     """Draw exactly ``size`` rows of each group uniformly, or all of a smaller group.
 
-    Every row gets a lot from its unique ``key`` and the lowest lots win, so the draw does not depend
-    on partitioning. ``weight`` is the number of the group's rows that a drawn row stands for.
+    Every row gets a lot from its unique ``key`` and the lowest lots win, so partitioning has no
+    bearing on the draw. ``weight`` is the number of the group's rows that a drawn row stands for.
     """
     groups = df.groupBy(*by).agg(F.count("*").alias("_group_rows"))
     # Lots that cannot win are dropped before the sort. The margin is twelve standard deviations,

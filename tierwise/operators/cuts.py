@@ -18,27 +18,37 @@ from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.operators.columns import Measures, to_long
-from tierwise.operators.frames import small_table
-from tierwise.operators.joins import lookup
+from tierwise.operators.frames import small_table, union_all
+from tierwise.operators.joins import lookup, measure
 from tierwise.sources.storage import checkpoint
 
 SUBCELLS = 2**14
 
 # Cells are 0.2% wide and rise with the value. The 750 keeps the logarithm of the smallest double
 # positive. All doubles together span 1.5 million cells, and amounts of money about 10,000.
-_CELL = "if(value = 0, 0L, floor(signum(value) * (ln(abs(value)) + 750) * 512))"
-_SUBCELL = f"""if(lo < hi, floor((value - lo) / (hi - lo) * {SUBCELLS}),
-                  tie div (tie_hi div {SUBCELLS} - tie_lo div {SUBCELLS} + 1))"""
-
-# A search for one cut is a row: its cell holds `size` values between `lo` and `hi`, the cut comes
-# after the one at `position` among them, and `above` is the first value beyond the cell.
-_SEARCH = ("part", "n", "cell", "position", "size", "lo", "hi", "tie_lo", "tie_hi", "above")
-_SETTLED = "position = size - 1 OR (lo = hi AND tie_lo = tie_hi)"
-_NEXT_VALUE = "if(position = size - 1, above, hi)"
+_CELL = "if(value = 0, 0L, floor(signum(value) * (ln(abs(value)) + 750) * 512)) AS cell"
+
+# A cell with few rows is split into single rows. A fuller one is split into equal ranges of the
+# value or, if it has only one value, of the tie-break.
+_SUBCELL = (
+    f"""CASE WHEN size <= {SUBCELLS} OR lo = hi THEN value
+             ELSE floor((value - lo) / (hi - lo) * {SUBCELLS}) END AS sub""",
+    f"""CASE WHEN size <= {SUBCELLS} THEN tie
+             WHEN lo = hi THEN tie div (tie_hi div {SUBCELLS} - tie_lo div {SUBCELLS} + 1)
+             ELSE 0 END AS tie_sub""",
+)
+
+_FIGURES = (
+    "count(*) AS size",
+    "min(value) AS lo",
+    "max(value) AS hi",
+    "min(tie) AS tie_lo",
+    "max(tie) AS tie_hi",
+)
 
 
 class Cut(NamedTuple):
@@ -54,19 +64,38 @@ class Cut(NamedTuple):
     next_value: float | None
 
 
+def count_cells(
+    df: DataFrame, measures: Measures, tie_break: str | None = None, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Make the first pass: ``size``, ``lo`` and ``hi`` per ``series`` and ``cell``.
+
+    ``extra`` are further SQL aggregates of ``value``, for a caller that wants to share the pass.
+    """
+    return _describe(_in_cells(df, measures, tie_break), ["series", "cell"], extra)
+
+
 def column_cuts(
-    df: DataFrame, measures: Measures, parts: int, tie_break: str | None = None
+    df: DataFrame,
+    measures: Measures,
+    parts: int,
+    tie_break: str | None = None,
+    cells: DataFrame | None = None,
 ) -> dict[str, list[Cut]]:
     """Find the ``parts - 1`` cuts of each measure, in order; a measure without values has none.
 
-    ``tie_break`` is a unique, non-null integer column that orders equal values. All measures share
-    each pass, later passes read only those that are still open, and a pass returns a row per cut.
+    All measures share each pass, later passes read only those that are still open, and a pass
+    returns just a row per cut.
+
+    Args:
+        tie_break: A unique, non-null integer column that orders equal values.
+        cells: The result of ``count_cells``, if the caller has it already.
     """
-    keys = ["series"]
     names = list(measures)
     found: dict[str, list[Cut]] = {name: [] for name in names}
-    searches = _begin(_cells(df, measures, (), tie_break), keys, parts)
-    nearby = None
+    if cells is None:
+        cells = count_cells(df, measures, tie_break)
+    searches = _begin(cells, ["series"], parts)
+    values = None
     with ExitStack() as cleanup:
         while True:
             unsettled = []
@@ -80,17 +109,17 @@ def column_cuts(
                 return {name: sorted(cuts) for name, cuts in found.items()}
 
             open_cells = F.broadcast(small_table(df.sparkSession, unsettled, searches.schema))
-            if nearby is None:
-                nearby = _cells_of_series(df, measures, {r.series for r in unsettled}, tie_break)
-                if max(row.size for row in unsettled) > SUBCELLS:
-                    # Cells this full take further passes, which need not scan the table again.
-                    nearby = nearby.join(open_cells, [*keys, "cell"], "semi").persist()
-                    cleanup.callback(nearby.unpersist)
-            searches = _narrow(nearby.join(open_cells, [*keys, "cell"]), keys)
+            if values is None:
+                values = _some_in_cells(df, measures, {row.series for row in unsettled}, tie_break)
+                if tie_break and max(row.size for row in unsettled) > SUBCELLS:
+                    # Ties in cells this full take further passes, which need not scan the table.
+                    values = values.join(open_cells, ["series", "cell"], "semi").persist()
+                    cleanup.callback(values.unpersist)
+            searches = _narrow(values.join(open_cells, ["series", "cell"]), ["series"])
 
 
-def group_cuts(df: DataFrame, by: Sequence[str], measure: str, parts: int) -> DataFrame:
-    """Find the cuts of one measure within each group that has values.
+def group_cuts(df: DataFrame, by: Sequence[str], column: str, parts: int) -> DataFrame:
+    """Find the cuts of one column within each group that has values.
 
     Groups may be as many and as uneven as they like: the searches stay in a DataFrame.
 
@@ -98,83 +127,78 @@ def group_cuts(df: DataFrame, by: Sequence[str], measure: str, parts: int) -> Da
         ``by``, ``part``, ``n``, ``value`` and ``next_value``, as in ``Cut``.
     """
     keys = [f"group_{position}" for position in range(len(by))]
-    values = _cells(df, [measure], [F.col(c).alias(key) for c, key in zip(by, keys)], None)
-    searches = checkpoint(_begin(values, keys, parts))
-    settled = searches.where("settled")
-    while not (unsettled := searches.where("NOT settled")).isEmpty():
-        searches = checkpoint(_narrow(lookup(values, unsettled, [*keys, "cell"], "inner"), keys))
-        settled = settled.unionByName(searches.where("settled"))
-    groups = (F.col(key).alias(column) for column, key in zip(by, keys))
+    values = _in_cells(df, [column], keep=[F.col(name).alias(key) for name, key in zip(by, keys)])
+    passes = [checkpoint(_begin(_describe(values, [*keys, "cell"]), keys, parts))]
+    while (unsettled := measure(passes[-1].where("NOT settled"))).rows:
+        candidates = lookup(values, unsettled, [*keys, "cell"], "inner")
+        passes.append(checkpoint(_narrow(candidates, keys)))
+    groups = (F.col(key).alias(name) for name, key in zip(by, keys))
+    settled = union_all(passes).where("settled")
     return settled.select(*groups, "part", "n", F.col("hi").alias("value"), "next_value")
 
 
-def _cells(
-    df: DataFrame, measures: Measures, keep: Sequence[Column], tie_break: str | None
+def _in_cells(
+    df: DataFrame, measures: Measures, tie_break: str | None = None, keep: Sequence[Column] = ()
 ) -> DataFrame:
-    """Put every value in its first-pass cell."""
+    """Give every value with its ``series``, ``tie`` and first-pass ``cell``."""
     tie = (F.col(tie_break) if tie_break else F.lit(0)).cast("bigint").alias("tie")
-    return to_long(df, measures, [*keep, tie]).withColumn("cell", F.expr(_CELL))
+    return to_long(df, measures, [*keep, tie]).selectExpr("*", _CELL)
 
 
-def _cells_of_series(
+def _some_in_cells(
     df: DataFrame, measures: Measures, series: set[int], tie_break: str | None
 ) -> DataFrame:
     """Do the same for some of the measures only, which keep their series numbers."""
     chosen: Measures = [name for number, name in enumerate(measures) if number in series]
     if isinstance(measures, Mapping):
         chosen = {name: measures[name] for name in chosen}
-    numbers = ", ".join(map(str, sorted(series)))
-    return _cells(df, chosen, (), tie_break).withColumn("series", F.expr(f"array({numbers})[series]"))
+    renumbered = F.expr(f"array({', '.join(map(str, sorted(series)))})[series]")
+    return _in_cells(df, chosen, tie_break).withColumn("series", renumbered)
+
 
+def _describe(values: DataFrame, cell: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    return values.groupBy(*map(F.expr, cell)).agg(*map(F.expr, (*_FIGURES, *extra)))
 
-def _begin(values: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
+
+def _begin(cells: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
     """Start a search for each cut in the first-pass cell that holds it."""
     if parts < 2:
         raise ValueError("cutting needs at least two parts")
-    cells = _histogram(values, keys, "cell", ())
-    return _locate(
-        cells.withColumn("n", F.sum("size").over(Window.partitionBy(*keys)))
-        .selectExpr("*", "following AS above", f"explode(sequence(1, {parts - 1})) AS part")
-        .withColumn("position", F.expr(f"(n - 1) * part div {parts}")),
-        keys,
-    )
+    upward = f"PARTITION BY {', '.join(keys)} ORDER BY cell"
+    placed = cells.selectExpr(
+        "*",
+        f"sum(size) OVER ({upward} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS n",
+        f"sum(size) OVER ({upward} ROWS UNBOUNDED PRECEDING) - size AS earlier",
+        f"lead(lo) OVER ({upward}) AS above",
+    ).selectExpr("*", f"explode(sequence(1, {parts - 1})) AS part")
+    return _searches(placed, keys, f"(n - 1) * part div {parts} - earlier", "above")
 
 
 def _narrow(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Move each search, joined to the values of its first-pass cell, into a smaller cell."""
     inside = candidates.where("value BETWEEN lo AND hi AND tie BETWEEN tie_lo AND tie_hi")
-    inside = inside.withColumn("subcell", F.expr(_SUBCELL))
-    cells = _histogram(inside, [*keys, "part"], "subcell", ["n", "cell", "position", "above"])
-    return _locate(cells.withColumn("above", F.expr("coalesce(following, above)")), keys)
-
-
-def _histogram(
-    values: DataFrame, keys: Sequence[str], cell: str, carry: Sequence[str]
-) -> DataFrame:
-    """Describe each cell: its size and extremes, the count before it and the value following."""
-    figures = (
-        "count(*) AS size",
-        "min(value) AS lo",
-        "max(value) AS hi",
-        "min(tie) AS tie_lo",
-        "max(tie) AS tie_hi",
-    )
-    upward = f"PARTITION BY {', '.join(keys)} ORDER BY {cell}"
-    return (
-        values.groupBy(*keys, *carry, cell)
-        .agg(*map(F.expr, figures))
-        .selectExpr(
-            "*",
-            f"sum(size) OVER ({upward} ROWS UNBOUNDED PRECEDING) - size AS earlier",
-            f"lead(lo) OVER ({upward}) AS following",
-        )
+    cells = _describe(inside, [*keys, "part", "n", "cell", "position", "above", *_SUBCELL])
+    upward = f"PARTITION BY {', '.join(keys)}, part ORDER BY sub, tie_sub"
+    placed = cells.selectExpr(
+        "*",
+        f"sum(size) OVER ({upward} ROWS UNBOUNDED PRECEDING) - size AS earlier",
+        f"lead(lo) OVER ({upward}) AS following",
     )
+    return _searches(placed, keys, "position - earlier", "coalesce(following, above)")
 
 
-def _locate(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the one cell that holds each search's position."""
-    return (
-        cells.where("position >= earlier AND position < earlier + size")
-        .withColumn("position", F.expr("position - earlier"))
-        .selectExpr(*keys, *_SEARCH, f"{_SETTLED} AS settled", f"{_NEXT_VALUE} AS next_value")
+def _searches(cells: DataFrame, keys: Sequence[str], position: str, above: str) -> DataFrame:
+    """Keep the one cell that holds each cut.
+
+    The cut comes after the value at ``position`` among the cell's ``size`` values, and ``above`` is
+    the first value beyond the cell.
+    """
+    is_last = f"{position} = size - 1"
+    return cells.where(f"{position} >= 0 AND {position} < size").selectExpr(
+        *keys,
+        *("part", "n", "cell", "size", "lo", "hi", "tie_lo", "tie_hi"),
+        f"{position} AS position",
+        f"{above} AS above",
+        f"{is_last} OR (lo = hi AND tie_lo = tie_hi) AS settled",
+        f"if({is_last}, {above}, hi) AS next_value",
     )

@@ -6,7 +6,8 @@ from functools import reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,11 +27,32 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def label_series(figures: DataFrame, labels: Iterable[Sequence], schema: str) -> DataFrame:
+    """Swap the ``series`` numbers of a report for their labels, which ``schema`` describes.
+
+    A series without figures keeps a row, with 0 for its counts (the bigint columns).
+    """
+    numbered = [(series, *label) for series, label in enumerate(labels)]
+    report = small_table(figures.sparkSession, numbered, f"series int, {schema}")
+    counts = [column for column, sql_type in figures.dtypes if sql_type == "bigint"]
+    return report.join(F.broadcast(figures), "series", "left").fillna(0, counts).drop("series")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more DataFrames that have the same columns."""
     return reduce(lambda stacked, df: stacked.unionByName(df), frames)
 
 
+def with_evaluated(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is worked out once per row, however often later steps use it.
+
+    After ``withColumn``, Spark copies the expression into each filter and aggregate that refers to
+    it. One that spans dozens of columns then makes the generated code too long for the JVM to
+    compile. The result of a generator is never copied.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal the rows of a small input out to all cores before heavy work on each row.
 

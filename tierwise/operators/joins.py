@@ -1,6 +1,7 @@
 """Joins for a lookup table of unknown size and keys of unknown skew."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,20 @@ HOT_KEYS = 1000
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 
 
+class Measured(NamedTuple):
+    """A stored table with its number of rows, and the bytes it would take as a broadcast."""
+
+    df: DataFrame
+    rows: int
+    size: int
+
+
+def measure(stored: DataFrame) -> Measured:
+    """Measure a table that is cheap to read again and cannot change, such as a checkpoint."""
+    rows, size = stored.agg(F.count("*"), F.sum(_row_bytes(stored))).first()
+    return Measured(stored, rows, size or 0)
+
+
 def join_on(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on equally named columns, with null matching null, and keep the keys of ``rows``."""
     aliases = {column: f"_key_{position}" for position, column in enumerate(on)}
@@ -23,7 +38,9 @@ def join_on(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> D
     return joined.drop(*aliases.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Attach ``table``, which has one row or a few per key, to ``rows``. Null matches null.
 
     The table is computed once and measured, and broadcast only if it is small. Otherwise just the
@@ -32,8 +49,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
     ``how`` is "left", "inner", "semi" or "anti".
     """
-    table = checkpoint(table)
-    if (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= BROADCAST_BYTES:
+    table, _, size = table if isinstance(table, Measured) else measure(checkpoint(table))
+    if size <= BROADCAST_BYTES:
         return join_on(rows, F.broadcast(table), on, how)
 
     frequency = rows.groupBy(*on).agg(F.count("*").alias("_rows"))

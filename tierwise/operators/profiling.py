@@ -9,9 +9,12 @@ from tierwise.functions import sqltext
 from tierwise.functions.flags import MASK_BITS, mask_names, mask_where, name_list
 from tierwise.functions.numeric import ratio, rounded_ratio
 from tierwise.operators.columns import nan_to_null, numeric_columns, series_name, to_long
-from tierwise.operators.frames import small_table
+from tierwise.operators.cuts import count_cells
+from tierwise.operators.frames import label_series, with_evaluated
+from tierwise.operators.moments import PIECE_MOMENTS, pool
 from tierwise.operators.quantiles import SKETCH_ACCURACY, quantiles
 from tierwise.operators.ranking import number_rows
+from tierwise.sources.storage import checkpoint
 
 # The columns of ``describe`` and what ``describe_by_statistic`` calls them.
 STATISTICS = {
@@ -60,21 +63,14 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     Columns that are not numeric are skipped.
     """
     columns = numeric_columns(df, columns)
-    quartiles = small_table(
-        df.sparkSession,
-        [(column, *values) for column, values in quantiles(df, columns, 4).items()],
-        "column_name string, p25 double, p50 double, p75 double",
-    )
-    moments = _per_series(
-        quartiles,
-        to_long(df, columns),
-        columns,
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+    cells = checkpoint(count_cells(df, columns, extra=PIECE_MOMENTS))
+    quartiles = [(column, *values) for column, values in quantiles(df, columns, 4, cells).items()]
+    schema = "column_name string, p25 double, p50 double, p75 double"
+    return (
+        label_series(pool(cells), quartiles, schema)
+        .withColumn("std", F.expr("sqrt(try_divide(within + between, n_values - 1))"))
+        .select("column_name", *STATISTICS)
     )
-    return moments.select("column_name", *STATISTICS)
 
 
 def describe_by_statistic(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -96,18 +92,18 @@ def describe_by_statistic(df: DataFrame, columns: Sequence[str] | None = None) -
 def approx_describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give exact count and extremes with sketched quartiles, in a single pass."""
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], SKETCH_ACCURACY)
-    return _per_series(
-        small_table(df.sparkSession, [(column,) for column in columns], "column_name string"),
-        to_long(df, columns),
-        columns,
+    figures = (
+        F.count("*").alias("n_values"),
         F.min("value").alias("min_value"),
         *(quartiles[index].alias(name) for index, name in enumerate(("p25", "p50", "p75"))),
         F.max("value").alias("max_value"),
     )
+    report = to_long(df, columns).groupBy("series").agg(*figures)
+    return label_series(report, zip(columns), "column_name string")
 
 
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Give ``data_type``, ``null_count`` (NaN included) and the table's ``row_count`` per column."""
+    """Give ``null_count`` (NaN included), ``row_count`` and ``data_type`` for each column."""
     return column_report(
         nan_to_null(df),
         df.columns if columns is None else columns,
@@ -139,9 +135,11 @@ def missing_patterns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for start in range(0, len(columns), MASK_BITS)
     }
     names = F.concat(*(mask_names(F.col(mask), chunk) for mask, chunk in chunks.items()))
+    masked = nan_to_null(df)
+    for mask, chunk in chunks.items():
+        masked = with_evaluated(masked, mask, mask_where(chunk, "IS NULL"))
     return (
-        nan_to_null(df)
-        .groupBy(*(mask_where(chunk, "IS NULL").alias(mask) for mask, chunk in chunks.items()))
+        masked.groupBy(*chunks)
         .agg(F.count("*").alias("row_count"))
         .select(
             name_list(names).alias("missing_columns"),
@@ -177,24 +175,20 @@ def outliers(df: DataFrame, columns: Sequence[str], reach: float = 1.5) -> DataF
     ]
     below = f"value < {sqltext.array(sqltext.double(low) for _, low, _ in fences)}[series]"
     above = f"value > {sqltext.array(sqltext.double(high) for _, _, high in fences)}[series]"
-    return _per_series(
-        small_table(
-            df.sparkSession, fences, "column_name string, low_fence double, high_fence double"
-        ),
-        to_long(df, columns).where(f"{below} OR {above}").groupBy("series", "value").count(),
-        columns,
-        F.expr(f"sum(if({below}, count, 0)) AS n_below"),
-        F.expr(f"sum(if({above}, count, 0)) AS n_above"),
-        F.expr("max(struct(count, value)) AS commonest"),
-    ).selectExpr(
-        "column_name",
-        "low_fence",
-        "high_fence",
-        "coalesce(n_below, 0) AS n_below",
-        "coalesce(n_above, 0) AS n_above",
-        "commonest.value AS top_outlier",
-        "coalesce(commonest.count, 0) AS top_outlier_rows",
+    report = (
+        to_long(df, columns)
+        .where(f"{below} OR {above}")
+        .groupBy("series", "value")
+        .count()
+        .groupBy("series")
+        .agg(
+            F.expr(f"sum(if({below}, count, 0)) AS n_below"),
+            F.expr(f"sum(if({above}, count, 0)) AS n_above"),
+            F.expr("max_by(value, struct(count, value)) AS top_outlier"),
+            F.expr("max(count) AS top_outlier_rows"),
+        )
     )
+    return label_series(report, fences, "column_name string, low_fence double, high_fence double")
 
 
 def value_shares(df: DataFrame, columns: Sequence[str], digits: int = 3) -> DataFrame:
@@ -219,15 +213,6 @@ def value_shares(df: DataFrame, columns: Sequence[str], digits: int = 3) -> Data
     )
 
 
-def _per_series(
-    report: DataFrame, long: DataFrame, columns: Sequence[str], *aggregates: Column
-) -> DataFrame:
-    """Add ``n_values`` and aggregates of the long values to a report with a row per column."""
-    figures = long.groupBy("series").agg(F.count("*").alias("n_values"), *aggregates)
-    named = figures.withColumn("column_name", series_name(columns)).drop("series")
-    return report.join(F.broadcast(named), "column_name", "left").fillna(0, ["n_values"])
-
-
 def _data_type(df: DataFrame) -> Column:
     """Look up the type of the column that ``column_name`` names."""
     entries = ", ".join(sqltext.text(text) for pair in df.dtypes for text in pair)

@@ -12,11 +12,16 @@ from tierwise.operators.cuts import Cut, column_cuts, group_cuts
 SKETCH_ACCURACY = 5000
 
 
-def quantiles(df: DataFrame, measures: Measures, parts: int) -> dict[str, list[float | None]]:
-    """Give the exact quantiles 1/parts, 2/parts, ... of each measure; all None without values."""
+def quantiles(
+    df: DataFrame, measures: Measures, parts: int, cells: DataFrame | None = None
+) -> dict[str, list[float | None]]:
+    """Give the exact quantiles 1/parts, 2/parts, ... of each measure; all None without values.
+
+    ``cells`` is the result of ``count_cells``, if the caller has it already.
+    """
     return {
         name: [_interpolate(cut, parts) for cut in cuts] or [None] * (parts - 1)
-        for name, cuts in column_cuts(df, measures, parts).items()
+        for name, cuts in column_cuts(df, measures, parts, cells=cells).items()
     }
 
 

@@ -6,7 +6,7 @@ groups too, work within each slice and add what the earlier slices carry over. S
 limits from a sample, so the slices are checkpointed before anything is counted on them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,35 +66,45 @@ def number_rows(df: DataFrame, order: Order, name: str, total: str | None = None
     return sliced.withColumns(added).drop("_slice", "_id")
 
 
-def running_total(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], weight: str, name: str
+def running_totals(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
 ) -> DataFrame:
-    """Add up ``weight`` within each group, through the current row. ``order`` must not tie."""
+    """Add up columns within each group, through the current row. ``order`` must not tie.
+
+    ``totals`` maps each new column to the one it adds up, which must not hold nulls.
+    """
     sliced = df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
     sliced = checkpoint(sliced)
+    carries = {name: f"_carried_{position}" for position, name in enumerate(totals)}
 
     # Only the first group of a slice can have begun earlier, so there is at most a row per slice.
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy("_slice", *by)
-        .agg(F.sum(weight).alias("_carried"))
-        .withColumn("_carried", F.sum("_carried").over(earlier))
-        .where("_carried IS NOT NULL")
+        .agg(*(F.sum(totals[name]).alias(carry) for name, carry in carries.items()))
+        .withColumns({carry: F.sum(carry).over(earlier) for carry in carries.values()})
+        .dropna(subset=list(carries.values()))
     )
     so_far = (
         Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
-    return (
-        join_on(sliced, F.broadcast(carried), ["_slice", *by], "left")
-        .withColumn(name, F.sum(weight).over(so_far) + F.coalesce("_carried", F.lit(0)))
-        .drop("_slice", "_carried")
-    )
+    added = {
+        name: F.sum(totals[name]).over(so_far) + F.coalesce(carry, F.lit(0))
+        for name, carry in carries.items()
+    }
+    joined = join_on(sliced, F.broadcast(carried), ["_slice", *by], "left")
+    return joined.withColumns(added).drop("_slice", *carries.values())
 
 
-def mean_ranks(counts: DataFrame, by: Sequence[str], value: str, size: str) -> DataFrame:
-    """Add ``mean_rank`` to a table of distinct values: the rank that their ``size`` rows share."""
-    through = running_total(counts, by, [value], size, "mean_rank")
-    return through.withColumn("mean_rank", F.col("mean_rank") - (F.col(size) - 1) / 2)
+def mean_ranks(
+    counts: DataFrame, by: Sequence[str], value: str, ranks: Mapping[str, str]
+) -> DataFrame:
+    """Add to a table of distinct values the mean rank that the rows of each value share.
+
+    ``ranks`` maps each new column to a column that counts those rows.
+    """
+    shared = {rank: F.col(rank) - (F.col(size) - 1) / 2 for rank, size in ranks.items()}
+    return running_totals(counts, by, [value], ranks).withColumns(shared)
 
 
 def previous_value(

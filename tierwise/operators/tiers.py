@@ -4,7 +4,7 @@ Equal values are ordered by a tie-break column, so they may fall in different ti
 have no rank and no tier.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from tierwise.operators.cuts import Cut, column_cuts
 from tierwise.operators.joins import lookup
 from tierwise.operators.ranking import number_rows
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def quantile_tiers(
     df: DataFrame, measures: Sequence[str], parts: int, tie_break: str
@@ -28,23 +30,24 @@ def quantile_tiers(
     return {measure: _tier(measure, tie_break, cuts[measure]) for measure in measures}
 
 
-def with_next_tier(df: DataFrame, measure: str, parts: int, tie_break: str) -> DataFrame:
-    """Add ``tier``, ``next_tier``, ``next_threshold`` and ``gap``, without shuffling the rows.
+def tier_steps(df: DataFrame, measure: str, parts: int, tie_break: str) -> Transform:
+    """Find the tiers of ``df``, and give the transform that puts its rows on their ladder.
 
+    The transform adds ``tier``, ``next_tier``, ``next_threshold`` and ``gap`` without a shuffle.
     The next tier is the next one that has rows, and its threshold is its least value. The top tier
     has neither, and so no gap.
     """
     cuts = column_cuts(df, [measure], parts, tie_break)[measure]
     steps = [cut for cut in cuts if cut.next_value is not None]
-    next_tiers = F.expr(sqltext.array(str(_tier_after(cut, parts)) for cut in steps))
-    thresholds = F.expr(sqltext.array(sqltext.double(cut.next_value) for cut in steps))
-    rung = F.col("tier") - 1
-    return (
-        df.withColumn("tier", _tier(measure, tie_break, cuts))
-        .withColumn("next_tier", F.get(next_tiers.cast("array<int>"), rung))
-        .withColumn("next_threshold", F.get(thresholds.cast("array<double>"), rung))
-        .withColumn("gap", clipped_gap(F.col("next_threshold"), F.col(measure)))
-    )
+    next_tiers = sqltext.array(str(_tier_after(cut, parts)) for cut in steps)
+    thresholds = sqltext.array(sqltext.double(cut.next_value) for cut in steps)
+    threshold = F.expr(f"double(get({thresholds}, tier - 1))")
+    above = {
+        "next_tier": F.expr(f"int(get({next_tiers}, tier - 1))"),
+        "next_threshold": threshold,
+        "gap": clipped_gap(threshold, F.col(measure)),
+    }
+    return lambda rows: rows.withColumn("tier", _tier(measure, tie_break, cuts)).withColumns(above)
 
 
 def global_rank(df: DataFrame, measure: str, parts: int, tie_break: str) -> DataFrame:

@@ -26,7 +26,9 @@ def density_of(cleaned: DataFrame) -> DataFrame:
     return charts.density_grid(cleaned, "age", "wealth", x_width=5)
 
 
-def age_wealth_sample(sheet: DataFrame, rules: Rules = DEFAULT_RULES, size: int = 1000) -> DataFrame:
+def age_wealth_sample(
+    sheet: DataFrame, rules: Rules = DEFAULT_RULES, size: int = 1000
+) -> DataFrame:
     """Draw ``size`` customers with positive wealth from each age band, for a scatter chart."""
     eligible = (
         with_filled_age(sheet, rules)
@@ -77,7 +79,7 @@ def wealth_rank_correlation(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 
 
 def desk_separation(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Rank columns by how well they separate the portfolio codes: the case for tiering on wealth."""
+    """Rank columns by how well they separate the portfolio codes, to justify tiering on wealth."""
     kept = customers(sheet, rules)
     report = association.class_separation(kept, PROFILE_COLUMNS, "portfolio_code")
     return number_report(report, [nulls_last("separation", ascending=False), "column_name"])

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tierwise.functions.flags import row_sum
 from tierwise.functions.missing import fill_constant
 from tierwise.functions.numeric import band, label_of, threshold_flag
+from tierwise.operators.frames import with_evaluated
 from tierwise.operators.profiling import null_counts
-from tierwise.operators.tiers import with_next_tier
-from tierwise.plans.cleaning import clean
+from tierwise.operators.tiers import Transform, tier_steps
+from tierwise.plans.cleaning import clean, customers
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import INVESTMENTS
+from tierwise.tasks import together
 
 UNBANDED = "Unbanded"
 
@@ -22,20 +24,26 @@ def age_band(rules: Rules = DEFAULT_RULES, otherwise: str | None = None) -> Colu
 
 def with_investments(rows: DataFrame) -> DataFrame:
     """Add ``n_investments``, the sum of the investment flags, and ``has_investment``."""
-    counted = rows.withColumn("n_investments", row_sum(INVESTMENTS))
+    counted = with_evaluated(rows, "n_investments", row_sum(INVESTMENTS))
     return counted.withColumn("has_investment", threshold_flag(F.col("n_investments")))
 
 
-def with_wealth_tiers(kept: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add ``tier``, ``tier_label``, ``next_tier_label``, ``next_threshold`` and ``gap``."""
-    return with_next_tier(kept, "wealth", rules.n_tiers, "sheet_row").select(
-        kept["*"],
+def wealth_tiers(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> Transform:
+    """Tier the sheet's customers by wealth, ties going by ``sheet_row``.
+
+    Returns:
+        The transform that adds ``tier``, ``tier_label``, ``next_tier_label``, ``next_threshold``
+        and ``gap`` to their rows, cleaned or not.
+    """
+    with_steps = tier_steps(customers(sheet, rules), "wealth", rules.n_tiers, "sheet_row")
+    added = (
         "tier",
         label_of(F.col("tier"), rules.tier_labels).alias("tier_label"),
         label_of(F.col("next_tier"), rules.tier_labels).alias("next_tier_label"),
         "next_threshold",
         "gap",
     )
+    return lambda rows: with_steps(rows).select(rows["*"], *added)
 
 
 def enrich(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -44,8 +52,11 @@ def enrich(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     Medians and tier cuts are found first, from a few narrow columns. What is returned is then a
     plain filter and projection, so the wide rows are never shuffled.
     """
-    featured = with_investments(clean(sheet, rules)).withColumn("age_band", age_band(rules))
-    return with_wealth_tiers(featured, rules).drop("tier")
+    cleaned, with_tiers = together(
+        sheet.sparkSession, lambda: clean(sheet, rules), lambda: wealth_tiers(sheet, rules)
+    )
+    featured = with_investments(cleaned).withColumn("age_band", age_band(rules))
+    return with_tiers(featured).drop("tier")
 
 
 def remaining_nulls(enriched: DataFrame) -> DataFrame:

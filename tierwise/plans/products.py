@@ -1,8 +1,4 @@
-"""Who holds which products.
-
-Two counts are in use and differ on dirty flags: ``holders`` counts rows whose flag equals 1, while
-``total`` adds the flags up, so that a 2 counts twice.
-"""
+"""Who holds which products."""
 
 import logging
 from collections import defaultdict
@@ -13,21 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions import sqltext
-from tierwise.functions.flags import mask_of, mask_where, row_sum
-from tierwise.functions.numeric import format_percent, ratio
-from tierwise.operators import baskets
-from tierwise.operators.columns import existing_columns, family_columns
-from tierwise.operators.profiling import column_report
-from tierwise.operators.ranking import number_report, top_k
+from tierwise.functions.flags import held_mask, mask_of, row_sum
+from tierwise.functions.numeric import ratio
+from tierwise.operators import baskets, indicators
+from tierwise.operators.columns import existing_columns, family_columns, series_name
+from tierwise.operators.frames import with_evaluated
+from tierwise.operators.ranking import top_k
 from tierwise.plans.cleaning import customers
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import EVERYDAY_PRODUCTS, FLAGS, INVESTMENTS
 
 log = logging.getLogger(__name__)
 
-HOLDERS = "count_if(int({0}) = 1)"
-TOTAL = "coalesce(sum(int({0})), 0)"
-
 # The count of each product family, and how the names of its flags begin.
 FAMILY_PREFIXES = {
     "n_accounts": "acct_",
@@ -41,40 +34,22 @@ FAMILY_PREFIXES = {
 def product_penetration(
     sheet: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Give the holders of each product that the catalog asks for, as a percentage of customers.
-
-    Holders are rows and customers are distinct keys, so repeated keys can push it past 100%.
-    """
-    kept = customers(sheet, rules)
-    requested = _stocked(sheet, catalog.where("in_report"))
-    report = (
-        column_report(kept, list(requested), label="product", holders=HOLDERS)
-        .withColumn("customers", kept.agg(F.count_distinct("customer_id")).scalar())
-        .withColumn("percent_text", format_percent(ratio("holders", "customers")))
-    )
-    return number_report(report, [F.desc("holders"), "product"])
+    """Give the holders of each product that the catalog asks for, as a percentage of customers."""
+    requested = list(_stocked(sheet, catalog.where("in_report")))
+    return indicators.penetration(customers(sheet, rules), "customer_id", requested)
 
 
 def top_products(sheet: DataFrame, rules: Rules = DEFAULT_RULES, k: int = 10) -> DataFrame:
     """Give the ``k`` account, card and savings products with the greatest totals."""
-    products = existing_columns(sheet, EVERYDAY_PRODUCTS)
-    totals = column_report(customers(sheet, rules), products, label="product", total=TOTAL)
+    totals = indicator_totals(sheet, rules, EVERYDAY_PRODUCTS).select("product", "total")
     return top_k(totals, [F.desc("total"), "product"], k)
 
 
 def indicator_totals(
     sheet: DataFrame, rules: Rules = DEFAULT_RULES, products: Sequence[str] = FLAGS
 ) -> DataFrame:
-    """Set each flag's total beside its holders, with the odd values that explain a difference."""
-    return column_report(
-        customers(sheet, rules),
-        existing_columns(sheet, products),
-        label="product",
-        total=TOTAL,
-        holders=HOLDERS,
-        null_rows="count(*) - count({0})",
-        other_rows="count_if(int({0}) NOT IN (0, 1))",
-    )
+    """Reconcile each flag's total among the customers with its count of holders."""
+    return indicators.indicator_totals(customers(sheet, rules), products)
 
 
 def everyday_flags(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -98,11 +73,10 @@ def holdings(sheet: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES)
     """Reshape the flags into a row per customer row and product that is neither null nor 0."""
     # Products are unique, so this part of the catalog has at most a row per flag.
     families = catalog.where(F.col("product").isin(*FLAGS)).select("product", "product_family")
-    pairs = ", ".join(f"{sqltext.text(flag)}, int({flag})" for flag in FLAGS)
     return (
-        customers(sheet, rules)
-        .selectExpr("*", f"stack({len(FLAGS)}, {pairs}) AS (product, flag_value)")
+        _flag_rows(customers(sheet, rules))
         .where("flag_value != 0")
+        .withColumn("product", series_name(FLAGS))
         .join(F.broadcast(families), "product", "left")
         .select("sheet_row", "product", "customer_id", "flag_value", "product_family")
     )
@@ -127,10 +101,10 @@ def family_penetration(
     reach_type = "array<struct<product_family:string,holders:bigint,multi_holders:bigint>>"
     # At most a row per flag, however many families the catalog has.
     held = (
-        customers(sheet, rules)
+        with_evaluated(customers(sheet, rules), "basket", held_mask(products))
         .where("customer_id IS NOT NULL")
         .groupBy("customer_id")
-        .agg(F.bit_or(mask_where(products, "= 1")).alias("basket"))
+        .agg(F.bit_or("basket").alias("basket"))
         .agg(F.count("*").alias("customers"), F.expr(reach).cast(reach_type).alias("reach"))
         .select("customers", F.inline("reach"))
     )
@@ -154,22 +128,17 @@ def approx_reach_by_desk(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
     Only a sketch per code and product is shuffled, not the customer keys.
     """
+    sketch = F.hll_sketch_agg("customer_id", lgConfigK=13)
     return (
-        customers(sheet, rules)
-        .dropna(subset=["customer_id", "portfolio_code"])
-        .selectExpr("*", f"posexplode({sqltext.array(FLAGS)}) AS (flag, flag_value)")
-        .where("flag_value = 1")
-        .groupBy("portfolio_code", "flag")
+        _flag_rows(customers(sheet, rules))
+        .where("flag_value = 1 AND customer_id IS NOT NULL AND portfolio_code IS NOT NULL")
+        .groupBy("portfolio_code", "series")
         .agg(
+            series_name(FLAGS).alias("product"),
             F.count("*").alias("holder_rows"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 13)).alias("holders"),
-        )
-        .selectExpr(
-            "portfolio_code",
-            f"{sqltext.array(map(sqltext.text, FLAGS))}[flag] AS product",
-            "holder_rows",
-            "least(holders, holder_rows) AS holders",
+            F.least(F.hll_sketch_estimate(sketch), F.count("*")).alias("holders"),
         )
+        .drop("series")
     )
 
 
@@ -191,6 +160,12 @@ def frequent_bundles(
     return baskets.frequent_bundles(customers(sheet, rules), FLAGS, min_support)
 
 
+def _flag_rows(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every flag, with its ``series`` number and ``flag_value``."""
+    flags = sqltext.array(f"int({flag})" for flag in FLAGS)
+    return rows.selectExpr("*", f"posexplode({flags}) AS (series, flag_value)")
+
+
 def _stocked(sheet: DataFrame, catalog: DataFrame) -> dict[str, str | None]:
     """Map the catalog's products that are flags of the sheet to their family; warn of the others.
 

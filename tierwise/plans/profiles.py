@@ -29,7 +29,8 @@ def describe_table(sheet: DataFrame) -> DataFrame:
 
 def approx_quartiles(sheet: DataFrame) -> DataFrame:
     """Sketch the spread of tenure and every measured column in one pass."""
-    return profiling.approx_describe(spread(sheet), ("tenure", "age", "wealth", "income", *MEASURES))
+    columns = ("tenure", "age", "wealth", "income", *MEASURES)
+    return profiling.approx_describe(spread(sheet), columns)
 
 
 def null_profile(sheet: DataFrame, top: int = 20) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tierwise.functions import sqltext
 from tierwise.functions.flags import mask_where
 from tierwise.operators.columns import nan_to_null
+from tierwise.operators.frames import with_evaluated
 from tierwise.operators.joins import lookup
 from tierwise.plans.cleaning import customers, is_customer
 from tierwise.rules import DEFAULT_RULES, Rules
@@ -100,8 +101,7 @@ def with_faults(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def dormant_customers(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List customers with no products, funds or outflows, for the business to look into."""
     return (
-        customers(sheet, rules)
-        .withColumn("no_products", mask_where(FLAGS, "!= 0") == 0)
+        with_evaluated(customers(sheet, rules), "no_products", mask_where(FLAGS, "!= 0") == 0)
         .selectExpr(
             "sheet_row",
             "customer_id",

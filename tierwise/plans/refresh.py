@@ -60,8 +60,8 @@ def winning_versions(versions: DataFrame) -> DataFrame:
 
 
 def current_portfolio(winners: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Give the present customers, each with the ``origin`` of their row and the update behind it."""
-    origin = "CASE WHEN update_id IS NULL THEN 'sheet' WHEN in_sheet THEN 'updated' ELSE 'inserted' END"
+    """Give the present customers, with the ``origin`` of each row and the update behind it."""
+    origin = "if(update_id IS NULL, 'sheet', if(in_sheet, 'updated', 'inserted'))"
     present = winners.where(is_customer(rules))
     return present.selectExpr(*SHEET_COLUMNS, f"{origin} AS origin", "update_id")
 

@@ -12,7 +12,6 @@ from tierwise.operators.quantiles import group_quantiles, medians
 from tierwise.operators.tiers import quantile_tiers
 from tierwise.plans.cleaning import customers, stated_age, with_filled_age
 from tierwise.plans.enrichment import UNBANDED, age_band, with_investments
-from tierwise.plans.products import HOLDERS
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import FLAGS
 
@@ -68,7 +67,7 @@ def penetration_by_segment(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     """Give each product's holding rows over the distinct customers of every segment."""
     rows = _segmented(sheet, rules)
     return (
-        column_report(rows, FLAGS, label="product", by=_SEGMENT, holders=HOLDERS)
+        column_report(rows, FLAGS, label="product", by=_SEGMENT, holders="count_if({0} = 1)")
         .join(F.broadcast(_customer_counts(rows)), _SEGMENT)
         .select(_band_label(rules), "tier", "product", "holders", "customers")
         .withColumn("share", ratio("holders", "customers"))

@@ -14,7 +14,7 @@ from tierwise.operators import tiers
 from tierwise.operators.quantiles import approx_quantiles
 from tierwise.operators.ranking import nulls_last, number_rows, top_k, top_k_per_group
 from tierwise.plans.cleaning import customers
-from tierwise.plans.enrichment import with_wealth_tiers
+from tierwise.plans.enrichment import wealth_tiers
 from tierwise.rules import DEFAULT_RULES, Rules
 
 # The measures that are cut into deciles, and the column that each decile goes in.
@@ -28,7 +28,7 @@ DECILE_COLUMNS = {
 
 def tiered_customers(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give the customers with their tier and gap. Tiers need no cleaning, so none is done."""
-    return with_wealth_tiers(customers(sheet, rules), rules)
+    return customers(sheet, rules).transform(wealth_tiers(sheet, rules))
 
 
 def restore_tier(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

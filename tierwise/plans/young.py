@@ -12,7 +12,6 @@ from tierwise.operators.quantiles import group_quantiles
 from tierwise.operators.ranking import number_report
 from tierwise.plans.cleaning import with_filled_age
 from tierwise.plans.enrichment import with_investments
-from tierwise.plans.products import HOLDERS
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import EVERYDAY_PRODUCTS, INVESTMENTS, SCORES
 
@@ -55,7 +54,7 @@ def gateway_products(cohort: DataFrame) -> DataFrame:
         INVESTMENTS,
         label="product",
         investors="count(*)",
-        holders=HOLDERS,
+        holders="count_if({0} = 1)",
         sole_holders="count_if({0} = 1 AND has_one)",
     ).withColumn("share", ratio("holders", "investors"))
     return number_report(report, [F.desc("holders"), "product"])

@@ -42,13 +42,14 @@ SELECT * FROM (
 
 SENTINEL_ROWS = f"{SHEET} SELECT {_LEADING}, spend_text, {_TRAILING} FROM sheet WHERE tenure = 9999"
 
+_STAGES = {"loaded": "sheet", "removed": "sheet WHERE tenure = 9999", "kept": "kept"}
 CLEANING_CONTROL_TOTALS = SHEET + " UNION ALL ".join(
     f"""
     SELECT '{stage}' AS stage, count(*) AS row_count, count(customer_id) AS ids_present,
            count(DISTINCT customer_id) AS ids_distinct, avg(tenure) AS mean_tenure,
            min(tenure) AS min_tenure, coalesce(sum(wealth), 0) AS total_wealth
     FROM {rows}"""
-    for stage, rows in (("loaded", "sheet"), ("removed", "sheet WHERE tenure = 9999"), ("kept", "kept"))
+    for stage, rows in _STAGES.items()
 )
 
 REPEATED_CUSTOMER_IDS = f"""{SHEET},

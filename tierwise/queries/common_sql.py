@@ -59,7 +59,8 @@ kept AS (
 ),
 aged AS (
     SELECT *, {AGE_BAND} AS age_band FROM (
-        SELECT * REPLACE (coalesce(nullif(age, 0), (SELECT median(nullif(age, 0)) FROM kept)) AS age)
+        SELECT * REPLACE (
+            coalesce(nullif(age, 0), (SELECT median(nullif(age, 0)) FROM kept)) AS age)
         FROM kept
     )
 ),

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.jobs import campaigns
+from tierwise.jobs import campaigns, extracts
 from tierwise.models import clusters, income, investors
 from tierwise.plans.young import young_cohort
 from tierwise.sources.inputs import read_sheet, read_updates
 from tierwise.sources.storage import fresh_folder
-from tierwise.sources.tables import Table
 
 
 def young_investor_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,8 @@ def young_investor_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def young_investor_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freshly updated young customers who do not invest, ranked by the saved logistic model."""
     output = fresh_folder(spark, "leads")
-    campaigns.train_and_save(investors.split_cohort(read_sheet(spark, data_dir)), "logistic", output)
+    cohort = investors.split_cohort(read_sheet(spark, data_dir))
+    campaigns.train_and_save(cohort, "logistic", output)
     return campaigns.publish_leads(read_updates(spark, data_dir), "logistic", output)
 
 
@@ -56,9 +56,7 @@ def income_model_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's behavioural segment; the segments' sizes and mean scores are written too."""
-    placed, profile = clusters.score_segments(read_sheet(spark, data_dir))
-    Table(spark, fresh_folder(spark, "segment-profile")).replace(profile)
-    return placed
+    return extracts.write_segments(read_sheet(spark, data_dir), fresh_folder(spark, "segments"))
 
 
 def natural_wealth_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

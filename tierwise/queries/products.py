@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.jobs import extracts
 from tierwise.plans import products
 from tierwise.sources.inputs import read_catalog, read_sheet
 from tierwise.sources.storage import fresh_folder
-from tierwise.sources.tables import Table
 
 
 def product_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +40,8 @@ def product_family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_holdings_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdings table: a row per customer row and product, labelled with its family."""
-    holdings = products.holdings(read_sheet(spark, data_dir), read_catalog(spark, data_dir))
-    return Table(spark, fresh_folder(spark, "holdings")).replace(holdings)
+    sheet, catalog = read_sheet(spark, data_dir), read_catalog(spark, data_dir)
+    return extracts.write_holdings(sheet, catalog, fresh_folder(spark, "holdings"))
 
 
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:

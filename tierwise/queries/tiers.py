@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.jobs import extracts
 from tierwise.plans import tiers
 from tierwise.sources.inputs import read_sheet
 from tierwise.sources.storage import fresh_folder
-from tierwise.sources.tables import Table
 
 
 def upgrade_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +19,8 @@ def upgrade_candidates_per_portfolio_code(spark: SparkSession, data_dir: str) ->
 
 
 def sorted_upgrade_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole portfolio as a call list, written so that its files follow the order of the gaps."""
-    calls = tiers.call_list(_tiered(spark, data_dir))
-    return Table(spark, fresh_folder(spark, "call-list")).replace(calls)
+    """The whole portfolio as a call list, written so that its files follow the gaps upward."""
+    return extracts.write_call_list(read_sheet(spark, data_dir), fresh_folder(spark, "calls"))
 
 
 def upgrade_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ TIERS_WITHIN_PORTFOLIO_CODE = f"""{SHEET},
 desks AS (
     SELECT sheet_row, portfolio_code, wealth,
            CASE WHEN wealth IS NOT NULL THEN row_number() OVER (
-               PARTITION BY portfolio_code ORDER BY wealth NULLS LAST, sheet_row) END AS wealth_rank,
+               PARTITION BY portfolio_code ORDER BY wealth NULLS LAST, sheet_row)
+           END AS wealth_rank,
            {tier_of("wealth", 5, within="PARTITION BY portfolio_code")} AS tier
     FROM kept
 )
@@ -63,8 +64,11 @@ FROM desks
 """
 
 DECILES_BY_MEASURE = f"""{SHEET}
-SELECT sheet_row, {tier_of("income", 10)} AS income_decile, {tier_of("margin", 10)} AS margin_decile,
-       {tier_of("tenure", 10)} AS tenure_decile, {tier_of("mortgage_balance", 10)} AS mortgage_decile
+SELECT sheet_row,
+       {tier_of("income", 10)} AS income_decile,
+       {tier_of("margin", 10)} AS margin_decile,
+       {tier_of("tenure", 10)} AS tenure_decile,
+       {tier_of("mortgage_balance", 10)} AS mortgage_decile
 FROM kept
 """
 

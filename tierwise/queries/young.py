@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.jobs import extracts
 from tierwise.plans import young
 from tierwise.sources.inputs import read_sheet
 from tierwise.sources.storage import fresh_folder
-from tierwise.sources.tables import Table
 
 
 def young_investment_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +30,7 @@ def young_investment_mixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def young_cohort_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The young cohort with its account, card and savings flags, written as a campaign table."""
-    extract = young.campaign_extract(_cohort(spark, data_dir))
-    return Table(spark, fresh_folder(spark, "young-cohort")).replace(extract)
+    return extracts.write_young_cohort(read_sheet(spark, data_dir), fresh_folder(spark, "cohort"))
 
 
 def young_investor_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,16 +15,17 @@ from xml.sax.saxutils import escape
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BooleanType, FractionalType, NumericType, StructField
 
 from tierwise.functions import sqltext
 from tierwise.operators.frames import spread
 from tierwise.sources import storage, xlsx
-from tierwise.sources.files import open_folder, send_with_tasks
+from tierwise.sources.files import open_folder
 from tierwise.sources.tables import Table
 from tierwise.sources.workbooks import Workbooks, read_strictly
+from tierwise.tasks import send_with_tasks
 
 log = logging.getLogger(__name__)
 

@@ -1,23 +1,16 @@
 """Plain files as Python tasks see them: through ``pyarrow.fs``, given ``storage.full_uri``."""
 
 import re
-import sys
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tierwise.operators.frames import spread
 from tierwise.sources import storage
-
-
-def send_with_tasks(*module_names: str) -> None:
-    """Send the functions of these modules along with tasks, so executors need no installation."""
-    for module_name in module_names:
-        cloudpickle.register_pickle_by_value(sys.modules[module_name])
+from tierwise.tasks import send_with_tasks
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:

@@ -25,5 +25,10 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "workbook_files")
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Say where an input table lies."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{unglob(str(data_dir))}/{table}.parquet")
+    return spark.read.parquet(unglob(table_path(data_dir, table)))

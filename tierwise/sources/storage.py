@@ -44,7 +44,7 @@ def unglob(path: str) -> str:
 
 
 def matches_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """Give the paths that match a Hadoop pattern, last name first, fetching each only when asked."""
+    """Give the paths that match a Hadoop pattern, last name first, fetching each on demand."""
     statuses = _glob(spark, pattern)
     return (statuses[index].getPath().toString() for index in reversed(range(len(statuses))))
 

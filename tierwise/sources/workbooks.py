@@ -8,8 +8,7 @@ equal headers counts. Error cells and empty texts are empty, and a row of empty
 """
 
 import io
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import islice
@@ -26,10 +25,12 @@ from tierwise.functions.parsing import parse_double, parse_integer
 from tierwise.operators.joins import lookup
 from tierwise.operators.ranking import number_rows
 from tierwise.sources import storage, xlsx
-from tierwise.sources.files import open_folder, send_with_tasks
+from tierwise.sources.files import open_folder
+from tierwise.tasks import send_with_tasks
 
 SUFFIX = ".xlsx"
 MAX_COLUMNS = 16_384
+BYTES_PER_TASK = 32 * 2**20
 
 # A workbook that would hold up the whole job is shared between tasks. Each of them has to unzip
 # it again, so pieces are neither tiny nor many.
@@ -102,7 +103,7 @@ def names_and_sizes(binary_files: DataFrame) -> DataFrame:
 
 
 def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
-    """List the workbooks that Spark's file sources pass over: empty ones and hidden-looking names."""
+    """List the workbooks that Spark's file sources pass over: empty or hidden-looking ones."""
     uri = storage.full_uri(spark, folder)
 
     def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +132,7 @@ def load(workbooks: Workbooks, types: Mapping[str, str] | None = None) -> Iterat
 def read_strictly(workbooks: Workbooks, types: Mapping[str, str]) -> DataFrame:
     """Read just the declared columns, lazily, and fail on an unreadable file."""
     failure = F.raise_error(F.concat_ws(": ", "file_name", "problem"))
-    is_row = F.when(F.col("problem").isNotNull(), failure).otherwise(F.col("source_row").isNotNull())
+    is_row = F.when(F.expr("problem IS NULL"), F.expr("source_row IS NOT NULL")).otherwise(failure)
     records = _records(workbooks, _in_order(list(types)), pa.string())
     return _typed(records.where(is_row), types, [])
 
@@ -248,13 +249,15 @@ def _records(workbooks: Workbooks, lay_out: _Layout, cell_type: pa.DataType) ->
 
 
 def _shares(files: DataFrame) -> DataFrame:
-    """Deal the files out to tasks, cutting any that exceeds a core's share of the bytes in pieces."""
+    """Deal the files out to tasks, cutting any that would keep one core busy too long in pieces."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    total = files.agg(F.sum("size_bytes")).first()[0] or 0
+    count, total = files.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first()
     piece_bytes = max(MIN_PIECE_BYTES, total // (2 * cores))
-    tasks = cores * math.ceil(total / cores / 2**24 or 1)
+    tasks = cores * (1 + total // (cores * BYTES_PER_TASK))
     return (
-        files.withColumn("pieces", F.expr(f"least(1 + size_bytes div {piece_bytes}, {MAX_PIECES})"))
+        # Every partition deals its rows out in turn, which is even only if it has many of them.
+        files.coalesce(1 + count // (100 * tasks))
+        .withColumn("pieces", F.expr(f"least(1 + size_bytes div {piece_bytes}, {MAX_PIECES})"))
         .selectExpr("file_name", "pieces", "explode(sequence(0, pieces - 1)) AS piece")
         .repartition(tasks)
     )
@@ -285,12 +288,12 @@ def _summaries(records: DataFrame) -> DataFrame:
 
 
 def _typed(rows: DataFrame, types: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
-    """Turn ``cells`` into typed columns. Parsing a type's cells as one array keeps the plan small."""
+    """Turn ``cells`` into typed columns. One array per type keeps the plan small."""
     if unknown := set(types.values()) - set(_PARSERS):
         raise ValueError(f"cells cannot be read as {', '.join(sorted(unknown))}")
     cells: dict[str, list[str]] = {}
     columns = []
-    for position, (column, sql_type) in enumerate(types.items()):
+    for position, (column, sql_type) in enumerate(zip(_column_names(types, keep), types.values())):
         of_type = cells.setdefault(sql_type, [])
         columns.append(f"_{sql_type}[{len(of_type)}] AS {sqltext.name(column)}")
         of_type.append(f"cells[{position}]")
@@ -301,4 +304,14 @@ def _typed(rows: DataFrame, types: Mapping[str, str], keep: Sequence[str]) -> Da
     return rows.select(*keep, *parsed).selectExpr(*keep, *columns)
 
 
+def _column_names(headers: Iterable[str], reserved: Sequence[str]) -> Iterator[str]:
+    """Name columns after headers, with underscores added to those that differ only in case."""
+    taken = {name.lower() for name in reserved}
+    for name in headers:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        yield name
+
+
 send_with_tasks(__name__, xlsx.__name__)

@@ -24,9 +24,9 @@ DAMAGE = (BadZipFile, zlib.error, EOFError, ParseError, LookupError, ValueError,
 Cells = dict[int, tuple[str, str]]
 
 # The stored cell types. Errors ("e") are left out, and so read as empty.
-_KINDS = {"n": "number", "b": "boolean", "s": "text", "inlineStr": "text", "str": "text", "d": "text"}
+_KINDS = {"n": "number", "b": "boolean", **dict.fromkeys(("s", "inlineStr", "str", "d"), "text")}
 
-_BLOCK_BYTES = 2**15
+_BLOCK_BYTES = 2**13
 _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _SHEET_DATA = re.compile(rb"<((?:\w+:)?)sheetData\s*>")
 
@@ -166,7 +166,7 @@ def _rich_text(item: Element) -> str:
 
 
 def _unescape(text: str) -> str:
-    """Restore the characters that XML cannot hold, which are stored as UTF-16 units like _x000B_."""
+    """Restore the characters that XML cannot hold, stored as UTF-16 units such as _x000B_."""
     if "_x" not in text:
         return text
     units = _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)

@@ -1 +1 @@
-"""Structured Streaming jobs. Each takes in what has arrived, stops, and resumes on the next call."""
+"""Structured Streaming jobs. Each takes in what has arrived, stops, and goes on when next run."""

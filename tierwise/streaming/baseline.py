@@ -35,7 +35,8 @@ def frozen_ladder(sheet: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -
     table = Table(sheet.sparkSession, f"{output}/frozen_ladder")
     if not table.exists():
         table.replace(tiers.tier_ladder(tiers.tiered_customers(sheet, rules), rules))
-    return Ladder(tuple(sorted(table.read().select("tier", "threshold", "next_threshold").collect())))
+    rungs = table.read().select("tier", "threshold", "next_threshold").collect()
+    return Ladder(tuple(sorted(rungs)))
 
 
 def frozen_fills(sheet: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> cleaning.Fills:

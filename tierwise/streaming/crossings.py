@@ -30,12 +30,8 @@ def run(
     def record(batch: DataFrame, tag: str) -> None:
         # Crossings go first, because they need the history as it was before this batch.
         if not crossings.has(tag):
-            steps = batch.withColumn("is_new", F.lit(True))
-            if history.exists():
-                touched = batch.select("customer_id").distinct()
-                known = lookup(history.read(), touched, ["customer_id"], "semi")
-                steps = steps.unionByName(known.withColumn("is_new", F.lit(False)))
-            crossings.upsert(_revisions(steps), tag)
+            known = history.read() if history.exists() else None
+            crossings.upsert(_revisions(batch, known), tag)
         history.upsert(batch, tag)
 
     tiered = (
@@ -63,11 +59,23 @@ def standing(crossings: KeyedTable) -> DataFrame:
     )
 
 
-def _revisions(steps: DataFrame) -> DataFrame:
-    """Give new updates that change tier, and known ones that now follow a new update."""
+def _revisions(batch: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Give new updates that change tier, and known ones that now follow a new update.
+
+    Of a customer's history before the batch's earliest update only the last step matters, so all
+    of it shares one ``slot`` and is reduced to that step before the shuffle.
+    """
+    step = "struct(effective_at, update_id, tier, wealth) AS step"
+    steps = batch.selectExpr("customer_id", "update_id AS slot", step, "true AS is_new")
+    if known is not None:
+        touched = batch.groupBy("customer_id").agg(F.min("effective_at").alias("since"))
+        slot = "if(effective_at < since, NULL, update_id)"
+        relevant = lookup(known, touched, ["customer_id"], "inner")
+        steps = steps.union(relevant.selectExpr("customer_id", slot, step, "false"))
     distinct = (
-        steps.groupBy("customer_id", *RECENCY, "tier", "wealth")
-        .agg(F.bool_and("is_new").alias("is_new"))
+        steps.groupBy("customer_id", "slot")
+        .agg(F.max("step").alias("step"), F.bool_and("is_new").alias("is_new"))
+        .select("customer_id", "step.*", "is_new")
         .withColumn("step", F.struct(*RECENCY, "tier", "is_new"))
     )
     return (

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.concurrency import together
 from tierwise.plans import cleaning
 from tierwise.plans.enrichment import age_band, with_investments
 from tierwise.rules import DEFAULT_RULES, Rules
@@ -11,6 +10,7 @@ from tierwise.sources.tables import Table
 from tierwise.streaming.baseline import Ladder, frozen_fills, frozen_ladder
 from tierwise.streaming.feed import first_arrivals
 from tierwise.streaming.runner import drain
+from tierwise.tasks import together
 
 
 def enrich_updates(

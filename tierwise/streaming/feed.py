@@ -21,7 +21,9 @@ class Inbox:
     folder: str
     files_per_batch: int | None = None
 
-    def stream(self, spark: SparkSession, file_format: str, schema: str, **options: str) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, file_format: str, schema: str, **options: str
+    ) -> DataFrame:
         """Read each file of the folder once, however old it is."""
         reader = spark.readStream.format(file_format).schema(schema)
         if self.files_per_batch:
@@ -34,13 +36,18 @@ def update_stream(spark: SparkSession, inbox: Inbox) -> DataFrame:
     return inbox.stream(spark, "parquet", sqltext.ddl(UPDATE_TYPES))
 
 
-def replay(updates: DataFrame, folder: str, batches: int) -> DataFrame:
-    """Deliver a stored table of updates to a new folder, and stream it in about so many batches."""
-    rows_per_batch = math.ceil(updates.count() / batches)
-    updates.write.option("maxRecordsPerFile", rows_per_batch).parquet(folder)
-    spark = updates.sparkSession
-    files = storage.count_matches(spark, f"{storage.unglob(folder)}/*.parquet")
-    return update_stream(spark, Inbox(folder, math.ceil(files / batches)))
+def replay(spark: SparkSession, table: str, batches: int) -> DataFrame:
+    """Stream a stored Parquet table of updates in about so many batches.
+
+    It is read where it lies. Only a table with too few files is first copied into more of them.
+    """
+    files = storage.count_matches(spark, f"{storage.unglob(table)}/*.parquet")
+    if files < batches:
+        updates = spark.read.parquet(storage.unglob(table))
+        table = storage.fresh_folder(spark, "inbox")
+        files = max(batches, spark.sparkContext.defaultParallelism)
+        updates.repartition(files).write.parquet(table)
+    return update_stream(spark, Inbox(table, math.ceil(files / batches)))
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.flags import mask_where
+from tierwise.functions.flags import held_mask
 from tierwise.functions.numeric import ratio
 from tierwise.operators.frames import union_all
 from tierwise.operators.joins import lookup
@@ -41,7 +41,7 @@ def run(updates: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> Table:
             report.replace(revised(batch), tag)
         baskets.upsert(batch, tag)
 
-    basket = F.when(is_customer(rules), mask_where(FLAGS, "= 1")).alias("basket")
+    basket = F.when(is_customer(rules), held_mask(FLAGS)).alias("basket")
     stream = keyed_updates(updates).select("customer_id", *RECENCY, basket)
     drain(stream, f"{report.folder}/progress", publish)
     return report

@@ -24,9 +24,10 @@ def run(updates: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> KeyedT
         "n_no_income": "income IS NULL",
         "n_no_scores": f"coalesce({', '.join(SCORES)}) IS NULL",
     }
+    day_number = f"int(floor(unix_seconds(effective_at) / {SECONDS_PER_DAY}))"
     signs = with_effective_time(updates).selectExpr(
         "update_id",
-        f"date_from_unix_date(int(floor(unix_seconds(effective_at) / {SECONDS_PER_DAY}))) AS change_day",
+        f"date_from_unix_date({day_number}) AS change_day",
         *(f"if({test}, 1L, 0L) AS {count}" for count, test in counted.items()),
     )
 

@@ -4,15 +4,27 @@ After a stop Spark hands over the unfinished batch again, under the same number.
 their writes with that number, and tables skip a tag that they already have.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.sources import storage
 
+# Streams remember every update they have seen, so their state belongs on disk and not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 Handler = Callable[[DataFrame, str], None]
 """Takes a batch and the tag for its writes."""
 
+_starting = threading.Lock()
+
 
 def drain(stream: DataFrame, progress_folder: str, handle: Handler) -> None:
     """Process everything that has arrived, batch by batch, and stop.
@@ -24,15 +36,30 @@ def drain(stream: DataFrame, progress_folder: str, handle: Handler) -> None:
     def handle_batch(batch: DataFrame, number: int) -> None:
         # The whole batch is computed once, whether the handler reads it twice or skips it: the
         # stream's state advances only for the partitions that were computed.
-        batch.persist().count()
         try:
+            batch.persist().count()
             handle(batch, f"batch-{number}")
         finally:
             batch.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
-    query = writer.trigger(availableNow=True).start(checkpointLocation=progress_folder)
+    with _state_on_disk(stream.sparkSession):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=progress_folder)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend a starting query the state settings that the session leaves unset. It keeps a copy."""
+    with _starting:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

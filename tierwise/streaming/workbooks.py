@@ -6,7 +6,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.concurrency import together
 from tierwise.plans.cleaning import is_customer
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import SHEET_TYPES
@@ -15,6 +14,7 @@ from tierwise.sources.storage import checkpoint
 from tierwise.sources.tables import Table
 from tierwise.streaming.feed import Inbox
 from tierwise.streaming.runner import drain
+from tierwise.tasks import together
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,8 @@ def run(spark: SparkSession, inbox: Inbox, output: str, rules: Rules = DEFAULT_R
                 lambda: load_log.append(_log_lines(load, rules), tag),
             )
 
-    arrivals = inbox.stream(spark, "binaryFile", _BINARY_FILE, pathGlobFilter=f"*{workbooks.SUFFIX}")
+    pattern = f"*{workbooks.SUFFIX}"
+    arrivals = inbox.stream(spark, "binaryFile", _BINARY_FILE, pathGlobFilter=pattern)
     listing = workbooks.names_and_sizes(arrivals).where("size_bytes > 0")
     drain(listing, f"{load_log.folder}/progress", load_files)
 
@@ -59,7 +60,8 @@ def _log_lines(load: workbooks.Load, rules: Rules) -> DataFrame:
     if unreadable := load.files.where("problem IS NOT NULL").count():
         log.warning("%d new files are unreadable; the load log names them", unreadable)
     totals = load.rows.groupBy("file_name").agg(
-        F.count_if(~is_customer(rules)).alias("sentinel_rows"), F.sum("wealth").alias("total_wealth")
+        F.count_if(~is_customer(rules)).alias("sentinel_rows"),
+        F.sum("wealth").alias("total_wealth"),
     )
     return load.files.join(totals, "file_name", "left").selectExpr(
         "file_name",

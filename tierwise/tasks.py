@@ -1,10 +1,11 @@
-"""Running independent Spark actions at the same time."""
+"""Handing work to Spark: several actions at once, and Python code for its tasks."""
 
+import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -17,3 +18,9 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def send_with_tasks(*module_names: str) -> None:
+    """Send the functions of these modules along with tasks, so executors need no installation."""
+    for module_name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[module_name])
