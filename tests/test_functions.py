@@ -23,7 +23,7 @@ def test_currency_text(spark):
         " €  3,406.15 ": (3406.15, "number"),
         "€ -12.50": (-12.5, "number"),
         "2.345,67 €": (2.34567, "number"),
-        "\xa0€ 5.\u3000\n": (5.0, "number"),
+        "\xa0€\u20095.\u3000\n": (5.0, "number"),
         "+.5e1": (5.0, "number"),
         " €   -  ": (0.0, "dash"),
         None: (0.0, "missing"),

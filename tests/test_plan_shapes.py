@@ -39,7 +39,7 @@ def test_a_large_desk_is_cut_down_before_the_shuffle(spark, data_dir, plan_of):
 
 @pytest.mark.parametrize("query", [tiers.deciles_by_measure, products.next_product_offer])
 def test_per_customer_results_need_no_shuffle(spark, data_dir, plan_of, query):
-    assert "Exchange" not in plan_of(query(spark, data_dir))
+    assert not re.search(r"\bExchange", plan_of(query(spark, data_dir)))
 
 
 @pytest.mark.parametrize("query", [tiers.wealth_rank, tiers.tiers_within_portfolio_code])

@@ -92,6 +92,7 @@ def test_a_dominant_value_spreads_over_tiers_in_tie_break_order(spark):
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
 def test_groups_are_cut_on_their_own(spark, many_partitions, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "HOT_ROWS", 10)
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
     dice = random.Random(3)
     rows = [

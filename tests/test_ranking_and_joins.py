@@ -57,10 +57,14 @@ def test_missing_values_sort_last(spark, ascending, ids):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
-def test_lookup_equals_a_null_safe_join(spark, skewed, monkeypatch, how, broadcast_bytes):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
-    monkeypatch.setattr(joins, "HOT_KEYS", 3)
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"BROADCAST_BYTES": 0}, {"BROADCAST_BYTES": 0, "HOT_ROWS": 10, "HOT_KEYS": 3}],
+    ids=["small table", "large table", "large table and hot keys"],
+)
+def test_lookup_equals_a_null_safe_join(spark, skewed, monkeypatch, how, limits):
+    for limit, value in limits.items():
+        monkeypatch.setattr(joins, limit, value)
     labels = {None: "none", "hot": "busy", **{f"g{n}": f"desk {n}" for n in range(0, 60, 2)}}
     table = small_table(spark, labels.items(), "desk string, label string")
     rows = skewed.collect()
@@ -75,6 +79,7 @@ def test_lookup_equals_a_null_safe_join(spark, skewed, monkeypatch, how, broadca
 
 def test_lookup_measures_text_and_keeps_hot_keys_out_of_the_shuffle(spark, skewed, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(joins, "HOT_ROWS", 10)
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
     table = skewed.select("desk").distinct().withColumn("remark", F.repeat(F.lit("x"), 1000))
     joined = joins.lookup(skewed.repartition(8), table, ["desk"])

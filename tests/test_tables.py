@@ -10,7 +10,8 @@ from tests.compare import assert_rows
 from tierwise.operators.frames import small_table
 from tierwise.operators.rows import latest_per_key
 from tierwise.sources import storage
-from tierwise.sources.tables import KeyedTable, Table
+from tierwise.sources.keyed import KeyedTable
+from tierwise.sources.tables import Table
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
@@ -48,7 +49,7 @@ def test_upserts_survive_compaction(spark, tmp_path):
     def resolve(rows):
         return latest_per_key(rows, "id", ["version"], seen=F.sum("seen"))
 
-    table = KeyedTable(spark, str(tmp_path), resolve, compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), "id", resolve, compact_after=2)
     for version in (2, 5, 5, 1, 1, 4, 2):
         rows = [(0, version, 1), (version, version, 1)]
         table.upsert(small_table(spark, rows, "id int, version int, seen bigint"), f"v{version}")

@@ -28,8 +28,8 @@ MISSING_TEXTS = ("", "nan")
 
 def parse_double(text: Column) -> Column:
     """Read text that is exactly a finite decimal number; anything else is null."""
-    number = F.regexp_substr(text, F.lit(DECIMAL_NUMBER)).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    number = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_NUMBER) & (F.abs(number) < math.inf), number)
 
 
 def parse_integer(text: Column, sql_type: str = "bigint") -> Column:

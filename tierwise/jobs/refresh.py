@@ -9,7 +9,8 @@ from tierwise.operators.columns import require_columns
 from tierwise.plans import refresh
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import ROW_TYPES, UPDATE_TYPES
-from tierwise.sources.tables import KeyedTable
+from tierwise.sources.keyed import KeyedTable
+from tierwise.tasks import together
 
 
 class StoredPortfolio:
@@ -19,10 +20,10 @@ class StoredPortfolio:
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.versions = KeyedTable(spark, f"{output}/portfolio", refresh.winning_versions)
-        self.quarantine = KeyedTable(
-            spark, f"{output}/updates_without_id", lambda updates: updates.distinct()
+        self.versions = KeyedTable(
+            spark, f"{output}/portfolio", "customer_id", refresh.winning_versions
         )
+        self.quarantine = KeyedTable(spark, f"{output}/updates_without_id", "update_id")
 
     def start_from(self, sheet: DataFrame) -> None:
         """Store each customer's last sheet row, in place of anything stored before."""
@@ -32,8 +33,11 @@ class StoredPortfolio:
     def merge(self, updates: DataFrame) -> None:
         """Merge a batch. Batches may come in any order, overlap or come again."""
         require_columns(updates, UPDATE_TYPES)
-        self.quarantine.upsert(updates.where("customer_id IS NULL"))
-        self.versions.upsert(refresh.update_versions(updates))
+        together(
+            updates.sparkSession,
+            lambda: self.quarantine.upsert(updates.where("customer_id IS NULL")),
+            lambda: self.versions.upsert(refresh.update_versions(updates)),
+        )
 
     def customers(self, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """Read the present customers, one row each."""

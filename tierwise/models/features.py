@@ -25,13 +25,16 @@ def signed_log(column: str) -> str:
     return f"signum({column}) * log1p(abs({column}))"
 
 
+def plain(column: str) -> str:
+    """Give the SQL for a score or count as it is, taking an absurdly large one as missing."""
+    return f"if(abs(double({column})) <= 1E6, {column}, NULL)"
+
+
 PROFILE_TRAITS = {
     "age": "if(age > 0 AND age <= 120, age, NULL)",
-    "tenure": "tenure",
-    "income_level": "income_level",
-    **{amount: signed_log(amount) for amount in ("wealth", *AMOUNTS, "outflows")},
-    **{score: score for score in (*SCORES, "phase")},
-    "household_size": "household_size",
+    **{name: plain(name) for name in ("tenure", "income_level")},
+    **{name: signed_log(name) for name in ("wealth", *AMOUNTS, "outflows")},
+    **{name: plain(name) for name in (*SCORES, "phase", "household_size")},
 }
 
 
@@ -74,12 +77,13 @@ def _feature_stages(train: DataFrame, traits: Traits) -> list[Transformer]:
     accepts a trait that has no values at all, and makes it 0.
     """
     means = train.selectExpr(*(f"avg({sql})" for sql in traits.values())).first()
-    columns = {
-        f"_trait_{name}": filled(sql, mean or 0.0)
-        for (name, sql), mean in zip(traits.items(), means)
-    }
-    listing = ", ".join(f"{sql} AS {column}" for column, sql in columns.items())
+    raw = ", ".join(f"{sql} AS _raw_{name}" for name, sql in traits.items())
+    columns = {f"_trait_{name}": filled(f"_raw_{name}", m or 0.0) for name, m in zip(traits, means)}
+    complete = ", ".join(f"{sql} AS {column}" for column, sql in columns.items())
+    # The generators keep the generated code short enough to compile; see ``with_evaluated``.
+    statement = f"""SELECT *, inline(array(struct({complete})))
+                    FROM (SELECT *, inline(array(struct({raw}))) FROM __THIS__)"""
     return [
-        SQLTransformer(statement=f"SELECT *, {listing} FROM __THIS__"),
+        SQLTransformer(statement=statement),
         VectorAssembler(inputCols=list(columns), outputCol="features"),
     ]

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions import sqltext
@@ -19,76 +19,38 @@ from tierwise.operators.joins import lookup, measure
 from tierwise.sources.storage import checkpoint
 
 
-def basket_counts(df: DataFrame, products: Sequence[str]) -> DataFrame:
-    """Give each distinct ``basket`` with the ``count`` of its rows."""
-    return df.groupBy(held_mask(products).alias("basket")).count()
-
-
 def cross_holding(df: DataFrame, products: Sequence[str]) -> DataFrame:
-    """Give rows in common, confidence and lift for each ordered pair that is held together.
-
-    Each product keeps one counter per other product, so pairs appear only in the finished matrix.
-    """
-    counters = (f"sum(getbit(basket, {bit}) * count)" for bit in range(len(products)))
-    return (
-        basket_counts(df, products)
-        .withColumn("a", F.explode(_bits_held(products)))
-        .groupBy("a")
-        .agg(F.expr(sqltext.array(counters)).alias("with_others"))
-        .selectExpr("a", "with_others[a] AS a_rows", "posexplode(with_others) AS (b, both_rows)")
-        .withColumn("b_rows", F.expr("max(both_rows) OVER (PARTITION BY b)"))
-        .where("a != b AND both_rows > 0")
-        .withColumn("all_rows", df.agg(F.count("*")).scalar())
-        .select(
-            label_of(F.col("a") + 1, products).alias("product_a"),
-            label_of(F.col("b") + 1, products).alias("product_b"),
-            "both_rows",
-            "a_rows",
-            "b_rows",
-            F.expr("both_rows / a_rows AS confidence"),
-            F.expr("both_rows / a_rows / (b_rows / all_rows) AS lift"),
-        )
-    )
+    """Give rows in common, confidence and lift for each ordered pair that is held together."""
+    return _pairs(_count_baskets(df, products), products)
 
 
 def best_offers(df: DataFrame, products: Sequence[str], offers: Sequence[str]) -> DataFrame:
     """Add the ``offer`` with the greatest ``confidence`` given a held product, ``because_of``.
 
     Only ``offers`` whose flag is 0 or null are open to a row; ties go by offer, then by the held
-    product. Rows with nothing to suggest are dropped. There is at most a rule per product and
-    offer, so the rules are written into the expression and the rows are not shuffled.
+    product. Rows with nothing to suggest are dropped.
     """
-    pairs = cross_holding(df, products).where(F.col("product_b").isin(*offers))
-    rules = sorted(pairs.collect(), key=lambda r: (-r.confidence, r.product_b, r.product_a))
-
-    # Rules are numbered best first. Each held product proposes the first of its own that is open.
-    own_rules = sqltext.array(
-        sqltext.array(str(number) for number, rule in enumerate(rules) if rule.product_a == product)
-        for product in products
+    rows = with_evaluated(df, "taken", mask_where(offers, "!= 0"))
+    baskets = _count_baskets(rows, products, "taken")
+    offer_names = F.expr(sqltext.array(map(sqltext.text, offers)))
+    # There is at most one rule per product and offer.
+    rules = (
+        _pairs(baskets, products)
+        .selectExpr("product_b AS offer", "product_a AS because_of", "confidence")
+        .withColumn("offer_bit", F.array_position(offer_names, F.col("offer")).cast("int") - 1)
+        .where("offer_bit >= 0")
     )
-    offer_bits = sqltext.array(str(offers.index(rule.product_b)) for rule in rules)
-    is_open = f"getbit(_taken, cast({offer_bits} AS array<int>)[rule]) = 0"
-    best = f"""array_min(transform(
-        filter(cast({own_rules} AS array<array<int>>), (own, bit) -> getbit(_held, bit) = 1),
-        own -> get(filter(own, rule -> {is_open}), 0)))"""
-    outcome = {
-        "offer": ("string", (sqltext.text(rule.product_b) for rule in rules)),
-        "because_of": ("string", (sqltext.text(rule.product_a) for rule in rules)),
-        "confidence": ("double", (sqltext.double(rule.confidence) for rule in rules)),
-    }
-    masked = with_evaluated(df, "_held", held_mask(products))
-    masked = with_evaluated(masked, "_taken", mask_where(offers, "!= 0"))
-    return (
-        with_evaluated(masked, "_rule", F.expr(best))
-        .where("_rule IS NOT NULL")
-        .selectExpr(
-            *map(sqltext.name, df.columns),
-            *(
-                f"{sql_type}({sqltext.array(values)}[_rule]) AS {column}"
-                for column, (sql_type, values) in outcome.items()
-            ),
-        )
+    held = F.explode(mask_names(F.col("basket"), products))
+    best = (
+        baskets.withColumn("because_of", held)
+        .join(F.broadcast(rules), "because_of")
+        .where("shiftright(taken, offer_bit) & 1 = 0")
+        .groupBy("basket", "taken")
+        .agg(F.expr("min(struct(-confidence AS doubt, offer, because_of, confidence)) AS best"))
+        .select("basket", "taken", "best.offer", "best.because_of", "best.confidence")
     )
+    rows = with_evaluated(rows, "basket", held_mask(products))
+    return lookup(rows, best, ["basket", "taken"], "inner").drop("basket", "taken")
 
 
 def frequent_bundles(
@@ -102,13 +64,13 @@ def frequent_bundles(
     Returns:
         ``bundle``, ``n_products``, ``holders`` and ``support``, the holders' share of all rows.
     """
-    baskets = checkpoint(basket_counts(df, products).select(_bits_held(products), "count"))
+    baskets = _count_baskets(df, products)
     all_rows = baskets.agg(F.sum("count")).first()[0] or 0
     needed = max(min_rows, math.ceil(min_support * all_rows))
 
     # A bundle takes only products beyond its last one, so a basket reaches each set just once.
     further = F.expr("filter(bits, bit -> shiftleft(1L, bit) > bundle)")
-    held = baskets.withColumn("bundle", F.lit(0).cast("bigint"))
+    held = baskets.selectExpr("bits", "count", "0L AS bundle")
     found = []
     for _ in products:
         held = held.withColumn("bit", F.explode(further))
@@ -128,6 +90,32 @@ def frequent_bundles(
     )
 
 
-def _bits_held(products: Sequence[str]) -> Column:
-    bits = f"sequence(0, {len(products) - 1})"
-    return F.expr(f"filter({bits}, bit -> getbit(basket, bit) = 1)").alias("bits")
+def _count_baskets(df: DataFrame, products: Sequence[str], *by: str) -> DataFrame:
+    """Store each distinct ``basket`` with the ``count`` of its rows and a list of its ``bits``."""
+    counts = df.groupBy(held_mask(products).alias("basket"), *by).count()
+    bits = f"filter(sequence(0, {len(products) - 1}), bit -> getbit(basket, bit) = 1)"
+    return checkpoint(counts.withColumn("bits", F.expr(bits)))
+
+
+def _pairs(baskets: DataFrame, products: Sequence[str]) -> DataFrame:
+    """Keep a counter per other product for each product, so pairs appear only in the result."""
+    counters = (f"sum(getbit(basket, {bit}) * count)" for bit in range(len(products)))
+    return (
+        baskets.withColumn("a", F.explode("bits"))
+        .groupBy("a")
+        .agg(F.expr(sqltext.array(counters)).alias("with_others"))
+        .selectExpr("a", "with_others[a] AS a_rows", "posexplode(with_others) AS (b, both_rows)")
+        # No product shares more rows with b than b itself does.
+        .withColumn("b_rows", F.expr("max(both_rows) OVER (PARTITION BY b)"))
+        .where("a != b AND both_rows > 0")
+        .withColumn("all_rows", baskets.agg(F.sum("count")).scalar())
+        .select(
+            label_of(F.col("a") + 1, products).alias("product_a"),
+            label_of(F.col("b") + 1, products).alias("product_b"),
+            "both_rows",
+            "a_rows",
+            "b_rows",
+            F.expr("both_rows / a_rows AS confidence"),
+            F.expr("both_rows / a_rows / (b_rows / all_rows) AS lift"),
+        )
+    )

@@ -11,6 +11,9 @@ from tierwise.functions import sqltext
 from tierwise.sources.storage import checkpoint
 
 BROADCAST_BYTES = 32 * 2**20
+
+# Keys with more rows than this could hold up a shuffle, and so many of them are kept out of it.
+HOT_ROWS = 50_000
 HOT_KEYS = 1000
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
@@ -23,6 +26,10 @@ class Measured(NamedTuple):
     rows: int
     size: int
 
+    @property
+    def is_small(self) -> bool:
+        return self.size <= BROADCAST_BYTES
+
 
 def measure(stored: DataFrame) -> Measured:
     """Measure a table that is cheap to read again and cannot change, such as a checkpoint."""
@@ -44,21 +51,25 @@ def lookup(
     """Attach ``table``, which has one row or a few per key, to ``rows``. Null matches null.
 
     The table is computed once and measured, and broadcast only if it is small. Otherwise just the
-    entries of the ``HOT_KEYS`` most frequent keys are broadcast and the other rows are shuffled,
-    so no key in the shuffle holds more than a thousandth of the rows.
+    entries of the hottest keys are broadcast and the other rows are shuffled, so no key in the
+    shuffle has both more than ``HOT_ROWS`` rows and more than a thousandth of them all.
 
     ``how`` is "left", "inner", "semi" or "anti".
     """
-    table, _, size = table if isinstance(table, Measured) else measure(checkpoint(table))
-    if size <= BROADCAST_BYTES:
-        return join_on(rows, F.broadcast(table), on, how)
+    measured = table if isinstance(table, Measured) else measure(checkpoint(table))
+    if measured.is_small:
+        return join_on(rows, F.broadcast(measured.df), on, how)
 
+    shuffled = measured.df.hint("merge")
     frequency = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
-    hot_keys = F.broadcast(checkpoint(frequency.orderBy(F.desc("_rows")).limit(HOT_KEYS)))
-    hot_entries = F.broadcast(join_on(table, hot_keys, on, "semi"))
+    hottest = frequency.where(F.col("_rows") > HOT_ROWS).orderBy(F.desc("_rows")).limit(HOT_KEYS)
+    if (hottest := checkpoint(hottest)).isEmpty():
+        return join_on(rows, shuffled, on, how)
+
+    hot_keys = F.broadcast(hottest)
+    hot_entries = F.broadcast(join_on(measured.df, hot_keys, on, "semi"))
     hot = join_on(join_on(rows, hot_keys, on, "semi"), hot_entries, on, how)
-    others = join_on(join_on(rows, hot_keys, on, "anti"), table.hint("merge"), on, how)
-    return hot.unionByName(others)
+    return hot.unionByName(join_on(join_on(rows, hot_keys, on, "anti"), shuffled, on, how))
 
 
 def _row_bytes(df: DataFrame) -> Column:

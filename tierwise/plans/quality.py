@@ -84,18 +84,18 @@ def repeated_customer_ids(sheet: DataFrame) -> DataFrame:
 
 def with_faults(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``faults``, the assumptions of the analysis that a row breaks. Rows stay as delivered."""
-    age, wealth = F.col("age"), F.col("wealth")
+    age, wealth, flags = F.col("age"), F.col("wealth"), ", ".join(FLAGS)
     checks = {
         "no_id": F.col("customer_id").isNull(),
         "repeated_id": F.col("sheet_row") > F.col("_first_row"),
         "not_customer": ~is_customer(rules),
         "bad_age": ~F.isnan(age) & ~age.between(rules.age_edges[0], rules.age_edges[-1]),
         "no_wealth": wealth.isNull() | F.isnan(wealth),
-        "bad_flag": mask_where(FLAGS, "NOT BETWEEN 0 AND 1") != 0,
+        "bad_flag": F.expr(f"least({flags}) < 0 OR greatest({flags}) > 1"),
     }
-    faults = F.array_compact(F.array(*(F.when(fails, fault) for fault, fails in checks.items())))
+    verdicts = F.array(*(F.when(fails, fault).otherwise("") for fault, fails in checks.items()))
     marked = lookup(sheet, _repeated_ids(sheet), ["customer_id"])
-    return marked.withColumn("faults", faults).drop("_first_row")
+    return with_evaluated(marked, "faults", F.array_remove(verdicts, "")).drop("_first_row")
 
 
 def dormant_customers(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -8,6 +8,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # One job generates several hundred classes. Those that fall out of the cache are compiled, and
+    # then warmed up, all over again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site per Column costs more than planning does on a 75-column table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

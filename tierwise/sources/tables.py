@@ -7,7 +7,7 @@ deleted here: ``Table.superseded`` names the folders that a retention policy may
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -53,7 +53,7 @@ class Table:
         writes = self.current_writes()
         if not writes:
             raise FileNotFoundError(f"no complete table in {self.folder}")
-        return self.spark.read.parquet(*(storage.unglob(write.folder) for write in writes))
+        return self._read(writes)
 
     def exists(self) -> bool:
         """Tell whether any write is complete."""
@@ -89,6 +89,9 @@ class Table:
         yield f"{self.folder}/{name}"
         storage.touch(self.spark, f"{self.folder}/{name}/{MARKER}")
 
+    def _read(self, writes: Iterable[Write]) -> DataFrame:
+        return self.spark.read.parquet(*(storage.unglob(write.folder) for write in writes))
+
     def _write(self, df: DataFrame, kind: str, tag: str | None) -> DataFrame:
         with self.writing(kind, tag) as folder:
             df.write.parquet(folder)
@@ -101,34 +104,3 @@ class Table:
             folder = path.removesuffix(marker)
             if found := _FOLDER_NAME.fullmatch(folder.rpartition("/")[2]):
                 yield Write(int(found["number"]), found["kind"], found["tag"], folder)
-
-
-class KeyedTable(Table):
-    """A table with one row per key, kept current by upserts.
-
-    An upsert writes only its own rows, so it costs the size of the batch and not of the table.
-    ``resolve`` reduces stored versions to one row per key when the table is read, and the result
-    is written out whole once ``compact_after`` batches have piled up.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        resolve: Callable[[DataFrame], DataFrame],
-        compact_after: int = 16,
-    ) -> None:
-        super().__init__(spark, folder)
-        self.resolve = resolve
-        self.compact_after = compact_after
-
-    def upsert(self, changes: DataFrame, tag: str | None = None) -> None:
-        """Merge in a batch of changes, unless this tag is merged already."""
-        self.append(self.resolve(changes), tag)
-        if len(self.current_writes()) > self.compact_after:
-            self.replace(self.rows(), tag)
-
-    def rows(self) -> DataFrame:
-        """Read the current row of every key."""
-        stored = self.read()
-        return self.resolve(stored) if len(self.current_writes()) > 1 else stored

@@ -254,10 +254,11 @@ def _shares(files: DataFrame) -> DataFrame:
     count, total = files.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first()
     piece_bytes = max(MIN_PIECE_BYTES, total // (2 * cores))
     tasks = cores * (1 + total // (cores * BYTES_PER_TASK))
+    pieces = f"int(least(greatest(rint(size_bytes / {piece_bytes}), 1), {MAX_PIECES}))"
     return (
         # Every partition deals its rows out in turn, which is even only if it has many of them.
         files.coalesce(1 + count // (100 * tasks))
-        .withColumn("pieces", F.expr(f"least(1 + size_bytes div {piece_bytes}, {MAX_PIECES})"))
+        .withColumn("pieces", F.expr(pieces))
         .selectExpr("file_name", "pieces", "explode(sequence(0, pieces - 1)) AS piece")
         .repartition(tasks)
     )

@@ -147,6 +147,8 @@ def _cells(row: Element, strings: list[str], columns: dict[str, int]) -> Cells:
         stored, text = cell.get("t", "n"), cell.findtext(value_tag)
         if stored == "inlineStr":
             text = "".join(map(_rich_text, cell.findall(inline_tag)))
+        elif text and stored == "b":
+            text = "1" if text in ("1", "true") else "0"
         elif text and stored != "n":
             text = strings[int(text)] if stored == "s" else _unescape(text)
         if text and stored in _KINDS:

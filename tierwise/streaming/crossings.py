@@ -9,7 +9,7 @@ from tierwise.operators.rows import latest_per_key
 from tierwise.plans.cleaning import is_customer
 from tierwise.plans.refresh import RECENCY, keyed_updates
 from tierwise.rules import DEFAULT_RULES, Rules
-from tierwise.sources.tables import KeyedTable
+from tierwise.sources.keyed import KeyedTable
 from tierwise.streaming.baseline import frozen_ladder
 from tierwise.streaming.runner import drain
 
@@ -24,8 +24,8 @@ def run(
     """
     spark = updates.sparkSession
     ladder = frozen_ladder(sheet, output, rules)
-    crossings = KeyedTable(spark, f"{output}/tier_crossings", _last_revision)
-    history = KeyedTable(spark, f"{output}/tier_history", lambda steps: steps.distinct())
+    crossings = KeyedTable(spark, f"{output}/tier_crossings", "update_id", _last_revision)
+    history = KeyedTable(spark, f"{output}/tier_history", "update_id")
 
     def record(batch: DataFrame, tag: str) -> None:
         # Crossings go first, because they need the history as it was before this batch.

@@ -9,7 +9,7 @@ from tierwise.plans.cleaning import is_customer
 from tierwise.plans.refresh import RECENCY, keyed_updates
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import INVESTMENTS
-from tierwise.sources.tables import KeyedTable
+from tierwise.sources.keyed import KeyedTable
 from tierwise.streaming.feed import first_arrivals
 from tierwise.streaming.runner import drain
 
@@ -24,7 +24,8 @@ def run(updates: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> KeyedT
         "wealth",
         row_sum(INVESTMENTS).alias("n_investments"),
     )
-    table = KeyedTable(updates.sparkSession, f"{output}/customer_state", _latest_state)
+    spark = updates.sparkSession
+    table = KeyedTable(spark, f"{output}/customer_state", "customer_id", _latest_state)
     counted = first_arrivals(states).withColumn("n_updates", F.lit(1))
     drain(counted, f"{table.folder}/progress", table.upsert)
     return table

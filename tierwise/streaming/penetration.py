@@ -12,8 +12,9 @@ from tierwise.plans.cleaning import is_customer
 from tierwise.plans.refresh import RECENCY, keyed_updates
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import FLAGS
+from tierwise.sources.keyed import KeyedTable
 from tierwise.sources.storage import checkpoint
-from tierwise.sources.tables import KeyedTable, Table
+from tierwise.sources.tables import Table
 from tierwise.streaming.runner import drain
 
 
@@ -25,7 +26,7 @@ def run(updates: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> Table:
     """
     spark = updates.sparkSession
     report = Table(spark, f"{output}/live_penetration")
-    baskets = KeyedTable(spark, f"{output}/latest_baskets", _latest)
+    baskets = KeyedTable(spark, f"{output}/latest_baskets", "customer_id", _latest)
 
     def revised(batch: DataFrame) -> DataFrame:
         if not baskets.exists():

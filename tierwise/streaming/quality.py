@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tierwise.plans.refresh import with_effective_time
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import SCORES
-from tierwise.sources.tables import KeyedTable
+from tierwise.sources.keyed import KeyedTable
 from tierwise.streaming.feed import first_arrivals
 from tierwise.streaming.runner import drain
 
@@ -34,6 +34,6 @@ def run(updates: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> KeyedT
     def per_day(counts: DataFrame) -> DataFrame:
         return counts.groupBy("change_day").agg(*(F.sum(count).alias(count) for count in counted))
 
-    table = KeyedTable(updates.sparkSession, f"{output}/daily_quality", per_day)
+    table = KeyedTable(updates.sparkSession, f"{output}/daily_quality", "change_day", per_day)
     drain(first_arrivals(signs), f"{table.folder}/progress", table.upsert)
     return table
