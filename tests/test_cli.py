@@ -34,6 +34,21 @@ def test_a_folder_without_workbooks_is_an_error(spark, tmp_path, caplog):
     assert f"no .xlsx file in {tmp_path}" in caplog.text
 
 
+def test_a_missing_input_table_is_an_error(spark, tmp_path, caplog):
+    assert main(["clean", str(tmp_path), str(tmp_path / "out")]) == 1
+    assert f"no table portfolio_rows.parquet in {tmp_path}" in caplog.text
+
+
+def test_superseded_folders_are_listed(spark, tmp_path, capsys):
+    for _ in range(2):
+        Table(spark, str(tmp_path)).replace(spark.range(1))
+    assert main(["folders", str(tmp_path)]) == 0
+    assert capsys.readouterr().out.splitlines() == [
+        f"current\tfile:{tmp_path}/00000002-full",
+        f"superseded\tfile:{tmp_path}/00000001-full",
+    ]
+
+
 @pytest.mark.parametrize(
     "arguments", [["stream", "crossings", "in", "out"], ["clean", "in", "out", "--rules", "absent"]]
 )

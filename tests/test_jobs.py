@@ -93,6 +93,20 @@ def test_only_the_first_workbook_can_be_enriched(spark, tmp_path, table, caplog)
         assert line in caplog.text
 
 
+def test_an_export_in_order_is_one_workbook_that_follows_the_input(spark, tmp_path, caplog):
+    files = [f"{letter}.xlsx" for letter in "ABab"]
+    for name in files:
+        rows = (row(number, stored(-number)) for number in range(2, 12))
+        (tmp_path / name).write_bytes(workbook(sheet(header("Assets"), *rows)))
+    folder = str(tmp_path)
+    export = enrich_workbooks(spark, folder, folder, in_order=True, headers={"wealth": "Assets"})
+    assert export.manifest.count() == 1
+    found = export.read().select("file_name", "wealth").collect()
+    assert found == [(name, -number) for name in files for number in range(2, 12)]
+    assert "tenure is absent from 4 workbooks" in caplog.text
+    assert "wealth is absent" not in caplog.text
+
+
 def test_reports_resume_after_a_stop_and_redo_new_input(spark, tmp_path, table, monkeypatch):
     def stop(*_):
         raise InterruptedError

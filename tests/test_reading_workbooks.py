@@ -1,8 +1,9 @@
 """Finding, checking and loading workbooks. Their contents are made up, some damaged on purpose."""
 
-import io
+import random
 import re
 from collections import Counter
+from contextlib import suppress
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,8 +18,9 @@ from tierwise.plans.layout import unpack
 from tierwise.queries import workbooks as queries
 from tierwise.queries.cleaning_sql import ENRICH_PORTFOLIO
 from tierwise.schema import SHEET_COLUMNS, SHEET_TYPES
-from tierwise.sources import workbooks, xlsx
+from tierwise.sources import records, workbooks, xlsx
 from tierwise.sources.files import restore_archive
+from tierwise.sources.listing import find_workbooks
 from tierwise.sources.tables import Table
 
 TYPES = {"id": "bigint", "flag": "int", "amount": "double", "note": "string"}
@@ -28,7 +30,7 @@ def deliver(spark, folder, files):
     folder.mkdir(exist_ok=True)
     for name, content in files.items():
         (folder / name).write_bytes(content)
-    return workbooks.find_workbooks(spark, str(folder))
+    return find_workbooks(spark, str(folder))
 
 
 def long_sheet(count):
@@ -104,11 +106,11 @@ def test_every_name_ending_in_xlsx_is_found(spark, tmp_path):
 def test_a_folder_without_workbooks_fails_by_name(spark, tmp_path, name):
     (tmp_path / "note.txt").write_text("x")
     with pytest.raises(FileNotFoundError, match=re.escape(str(tmp_path / name))):
-        workbooks.find_workbooks(spark, str(tmp_path / name))
+        find_workbooks(spark, str(tmp_path / name))
 
 
 def test_damaged_files_give_no_rows_and_go_to_quarantine(spark, tmp_path, monkeypatch, caplog):
-    monkeypatch.setattr(workbooks, "MIN_PIECE_BYTES", 1000)
+    monkeypatch.setattr(records, "MIN_PIECE_BYTES", 1000)
     sound = long_sheet(5000)
     damaged = {
         "cut.xlsx": workbook(sound)[:900],
@@ -145,12 +147,25 @@ def test_damaged_files_give_no_rows_and_go_to_quarantine(spark, tmp_path, monkey
 )
 def test_pieces_of_a_sheet_add_up_to_it(rewrite):
     content = workbook(rewrite(long_sheet(6000)))
-    pieces = [list(xlsx.read_rows(io.BytesIO(content), piece, 3)) for piece in range(3)]
+    pieces = [list(xlsx.read_rows(content, piece, 3)) for piece in range(3)]
     assert all(piece[0] == (1, {1: ("text", "id")}) for piece in pieces)
     rows = sorted((number, cells[1][1]) for piece in pieces for number, cells in piece[1:])
     assert rows == [(n, str(n * 7919 % 100_003)) for n in range(2, 6002)]
 
 
+def test_random_damage_never_escapes_as_another_error():
+    dice = random.Random(4)
+    xml = sheet(header("id", "note"), row(2, stored(1, at="A2"), stored(0, "s", at="B2")))
+    for _ in range(4000):
+        package, markup = bytearray(workbook(xml, ["<t>x</t>"])), list(xml)
+        for _ in range(3):
+            package[dice.randrange(len(package))] = dice.choice([12, 14, dice.randrange(256)])
+        markup[dice.randrange(len(markup))] = dice.choice("<>/\"-9é& ")
+        for content in (package, workbook("".join(markup))):
+            with suppress(*xlsx.DAMAGE):
+                list(xlsx.read_rows(content))
+
+
 def test_types_are_inferred_across_files(spark, tmp_path):
     names = ("whole", "mixed", "huge", "truth", "either", "digits", "blank")
     first = row(2, stored("1.0"), stored(1), stored(1), stored(1, "b"), stored(1, "b"), stored(1))

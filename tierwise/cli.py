@@ -74,6 +74,9 @@ def _parser() -> argparse.ArgumentParser:
 
     whole = job("workbooks", _workbooks, "load, enrich and export workbooks", "folder of workbooks")
     whole.add_argument("--first-only", action="store_true", help="load only the first by name")
+    whole.add_argument(
+        "--in-order", action="store_true", help="export in input order, in few large workbooks"
+    )
     whole.add_argument(
         "--headers", type=_json, metavar="JSON_FILE", help="the header of each renamed sheet column"
     )
@@ -123,7 +126,13 @@ def _rules(file: str) -> Rules:
 
 def _workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     workbook_jobs.enrich_workbooks(
-        spark, args.input, args.output, args.rules, args.first_only, args.headers
+        spark,
+        args.input,
+        args.output,
+        args.rules,
+        first_only=args.first_only,
+        in_order=args.in_order,
+        headers=args.headers,
     )
 
 

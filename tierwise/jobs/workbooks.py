@@ -1,6 +1,7 @@
 """Jobs that start from a folder of delivered workbooks."""
 
 import logging
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +9,16 @@ from pyspark.sql import functions as F
 
 from tierwise.jobs.controls import check_adds_up
 from tierwise.jobs.portfolio import log_audit, set_aside_non_customers
+from tierwise.operators.columns import SchemaError
 from tierwise.operators.joins import lookup
 from tierwise.plans.enrichment import enrich
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import SHEET_COLUMNS, SHEET_TYPES
 from tierwise.sources import workbooks
-from tierwise.sources.export import Export, export_workbooks
+from tierwise.sources.export import ROWS_PER_WORKBOOK, Export, export_workbooks
+from tierwise.sources.listing import Workbooks, find_workbooks
 from tierwise.sources.storage import checkpoint
 from tierwise.sources.tables import Table
-from tierwise.sources.workbooks import Workbooks
 from tierwise.tasks import together
 
 log = logging.getLogger(__name__)
@@ -36,16 +38,15 @@ def ingest(found: Workbooks, output: str, headers: Mapping[str, str] | None = No
     each sheet column that the workbooks call by another name.
     """
     spark = found.files.sparkSession
-    if unknown := set(headers or ()) - set(SHEET_COLUMNS):
-        raise ValueError(f"not sheet columns: {', '.join(sorted(unknown))}")
-    types = {(headers or {}).get(column, column): kind for column, kind in SHEET_TYPES.items()}
+    types = _types_by_header(headers or {})
     with workbooks.load(found, types) as load:
         rows = load.rows.toDF("file_name", "source_row", *SHEET_COLUMNS)
-        loaded = Table(spark, f"{output}/loaded_rows").replace(rows)
-    quarantine = Table(spark, f"{output}/unreadable_files")
-    unreadable = load.files.where("problem IS NOT NULL").select("file_name", "problem")
-    if count := quarantine.replace(unreadable).count():
-        log.warning("skipped %d unreadable files, listed in %s", count, quarantine.folder)
+        loaded, *_ = together(
+            spark,
+            lambda: Table(spark, f"{output}/loaded_rows").replace(rows),
+            lambda: _quarantine(load.files, Table(spark, f"{output}/unreadable_files")),
+            lambda: _warn_of_absent_columns(workbooks.compare_headers(load.files, list(types))),
+        )
     return loaded
 
 
@@ -54,26 +55,38 @@ def enrich_workbooks(
     folder: str,
     output: str,
     rules: Rules = DEFAULT_RULES,
+    *,
     first_only: bool = False,
+    in_order: bool = False,
     headers: Mapping[str, str] | None = None,
 ) -> Export:
     """Load the workbooks of a folder as one portfolio, enrich it, and export it as workbooks.
 
     Besides ``export``, the output gets the tables ``loaded_rows``, ``unreadable_files`` and
-    ``non_customers``. ``first_only`` takes just the first workbook by name.
+    ``non_customers``.
+
+    Args:
+        first_only: Take just the first workbook by name.
+        in_order: Sort the rows back into their input order and fill few, large workbooks.
+        headers: See ``ingest``.
     """
-    found = workbooks.find_workbooks(spark, folder)
+    found = find_workbooks(spark, folder)
     if first_only:
         found = found.first()
     loaded = ingest(found, output, headers)
-    enriched = enrich(as_one_sheet(loaded, found), rules).drop("sheet_row")
+    n_loaded = loaded.count()
+    enriched = enrich(as_one_sheet(loaded, found), rules)
+    laid_out = enriched
+    if in_order:
+        files = max(1, math.ceil(n_loaded / ROWS_PER_WORKBOOK))
+        laid_out = enriched.repartitionByRange(files, "sheet_row").sortWithinPartitions("sheet_row")
     export, removed, _ = together(
         spark,
-        lambda: export_workbooks(enriched, f"{output}/export"),
+        lambda: export_workbooks(laid_out.drop("sheet_row"), f"{output}/export"),
         lambda: set_aside_non_customers(loaded, output, rules),
         lambda: log_audit(enriched, rules),
     )
-    check_adds_up(loaded.count(), exported=export.row_count(), removed=removed)
+    check_adds_up(n_loaded, exported=export.row_count(), removed=removed)
     return export
 
 
@@ -84,6 +97,21 @@ def as_one_sheet(loaded: DataFrame, found: Workbooks) -> DataFrame:
     return lookup(loaded, places, ["file_name"]).withColumn("sheet_row", position).drop("place")
 
 
+def _types_by_header(headers: Mapping[str, str]) -> dict[str, str]:
+    if unknown := set(headers) - set(SHEET_COLUMNS):
+        raise SchemaError(f"not sheet columns: {', '.join(sorted(unknown))}")
+    types = {headers.get(column, column): sql_type for column, sql_type in SHEET_TYPES.items()}
+    if len(types) < len(SHEET_TYPES):
+        raise SchemaError("two sheet columns are given the same header")
+    return types
+
+
+def _quarantine(files: DataFrame, table: Table) -> None:
+    unreadable = files.where("problem IS NOT NULL").select("file_name", "problem")
+    if count := table.replace(unreadable).count():
+        log.warning("skipped %d unreadable files, listed in %s", count, table.folder)
+
+
 def _warn_of_absent_columns(report: DataFrame) -> None:
     absences = report.selectExpr("explode(split(nullif(missing_columns, ''), ',')) AS column")
     for column, files in sorted(absences.groupBy("column").count().collect()):

@@ -18,8 +18,8 @@ from tierwise.sources.storage import checkpoint
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give Pearson's coefficient for every two columns, each pair over the rows that have both."""
     columns = sorted(columns)
-    pairs = combinations(columns, 2)
-    return label_series(pairwise_pearson(df, columns), pairs, "column_a string, column_b string")
+    pairs, schema = combinations(columns, 2), "column_a string, column_b string"
+    return label_series(pairwise_pearson(df, columns), pairs, schema, zero=["n_pairs"])
 
 
 def rank_correlations(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
@@ -56,7 +56,7 @@ def rank_correlations(df: DataFrame, columns: Sequence[str], target: str) -> Dat
             F.expr("try_divide(sum(xy), sqrt(sum(xx)) * sqrt(sum(yy))) AS correlation"),
         )
     )
-    return label_series(report, zip(columns), "measure string")
+    return label_series(report, zip(columns), "measure string", zero=["n_pairs"])
 
 
 def roc_auc(df: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
@@ -84,7 +84,7 @@ def roc_auc(df: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
         .withColumn("auc", F.expr("try_divide(positive_rank - (positives + 1) / 2, negatives)"))
         .drop("positive_rank")
     )
-    return label_series(figures, zip(scores), "score string")
+    return label_series(figures, zip(scores), "score string", zero=["positives", "negatives"])
 
 
 def class_separation(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
@@ -101,4 +101,4 @@ def class_separation(df: DataFrame, columns: Sequence[str], label: str) -> DataF
         "n_pieces AS n_classes",
         "try_divide(between, within + between) AS separation",
     )
-    return label_series(report, zip(columns), "column_name string")
+    return label_series(report, zip(columns), "column_name string", zero=["n_values", "n_classes"])

@@ -27,15 +27,16 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def label_series(figures: DataFrame, labels: Iterable[Sequence], schema: str) -> DataFrame:
+def label_series(
+    figures: DataFrame, labels: Iterable[Sequence], schema: str, zero: Sequence[str]
+) -> DataFrame:
     """Swap the ``series`` numbers of a report for their labels, which ``schema`` describes.
 
-    A series without figures keeps a row, with 0 for its counts (the bigint columns).
+    A series without figures keeps a row, with 0 in the ``zero`` columns and null in the others.
     """
     numbered = [(series, *label) for series, label in enumerate(labels)]
     report = small_table(figures.sparkSession, numbered, f"series int, {schema}")
-    counts = [column for column, sql_type in figures.dtypes if sql_type == "bigint"]
-    return report.join(F.broadcast(figures), "series", "left").fillna(0, counts).drop("series")
+    return report.join(F.broadcast(figures), "series", "left").fillna(0, zero).drop("series")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

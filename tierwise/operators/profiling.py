@@ -67,7 +67,7 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     quartiles = [(column, *values) for column, values in quantiles(df, columns, 4, cells).items()]
     schema = "column_name string, p25 double, p50 double, p75 double"
     return (
-        label_series(pool(cells), quartiles, schema)
+        label_series(pool(cells), quartiles, schema, zero=["n_values"])
         .withColumn("std", F.expr("sqrt(try_divide(within + between, n_values - 1))"))
         .select("column_name", *STATISTICS)
     )
@@ -78,14 +78,15 @@ def describe_by_statistic(df: DataFrame, columns: Sequence[str] | None = None) -
     columns = numeric_columns(df, columns)
     rows = (
         f"""struct({sqltext.text(label)} AS statistic,
-                   map_from_entries(collect_list(struct(column_name, double({figure})))) AS of)"""
+                   map_from_entries(collect_list((column_name, double({figure})))) AS figures)"""
         for figure, label in STATISTICS.items()
     )
+    per_column = (f"figures[{sqltext.text(name)}] AS {sqltext.name(name)}" for name in columns)
     return (
         describe(df, columns)
-        .agg(F.expr(sqltext.array(rows)).alias("rows"))
-        .select(F.inline("rows"))
-        .selectExpr("statistic", *(f"of[{sqltext.text(c)}] AS {sqltext.name(c)}" for c in columns))
+        .agg(F.expr(sqltext.array(rows)).alias("statistics"))
+        .select(F.inline("statistics"))
+        .selectExpr("statistic", *per_column)
     )
 
 
@@ -99,7 +100,7 @@ def approx_describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max("value").alias("max_value"),
     )
     report = to_long(df, columns).groupBy("series").agg(*figures)
-    return label_series(report, zip(columns), "column_name string")
+    return label_series(report, zip(columns), "column_name string", zero=["n_values"])
 
 
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -188,7 +189,8 @@ def outliers(df: DataFrame, columns: Sequence[str], reach: float = 1.5) -> DataF
             F.expr("max(count) AS top_outlier_rows"),
         )
     )
-    return label_series(report, fences, "column_name string, low_fence double, high_fence double")
+    schema = "column_name string, low_fence double, high_fence double"
+    return label_series(report, fences, schema, zero=["n_below", "n_above", "top_outlier_rows"])
 
 
 def value_shares(df: DataFrame, columns: Sequence[str], digits: int = 3) -> DataFrame:

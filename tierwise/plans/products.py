@@ -1,7 +1,6 @@
 """Who holds which products."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions import sqltext
-from tierwise.functions.flags import held_mask, mask_of, row_sum
+from tierwise.functions.flags import held_mask, mask_names, row_sum
 from tierwise.functions.numeric import ratio
 from tierwise.operators import baskets, indicators
 from tierwise.operators.columns import existing_columns, family_columns, series_name
@@ -18,6 +17,7 @@ from tierwise.operators.ranking import top_k
 from tierwise.plans.cleaning import customers
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import EVERYDAY_PRODUCTS, FLAGS, INVESTMENTS
+from tierwise.sources.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ def product_penetration(
     sheet: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Give the holders of each product that the catalog asks for, as a percentage of customers."""
-    requested = list(_stocked(sheet, catalog.where("in_report")))
+    requested = _stocked(sheet, catalog.where("in_report"))
     return indicators.penetration(customers(sheet, rules), "customer_id", requested)
 
 
@@ -71,13 +71,11 @@ def family_counts(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def holdings(sheet: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Reshape the flags into a row per customer row and product that is neither null nor 0."""
-    # Products are unique, so this part of the catalog has at most a row per flag.
-    families = catalog.where(F.col("product").isin(*FLAGS)).select("product", "product_family")
     return (
         _flag_rows(customers(sheet, rules))
         .where("flag_value != 0")
         .withColumn("product", series_name(FLAGS))
-        .join(F.broadcast(families), "product", "left")
+        .join(_families(catalog), "product", "left")
         .select("sheet_row", "product", "customer_id", "flag_value", "product_family")
     )
 
@@ -86,29 +84,27 @@ def family_penetration(
     sheet: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Count the distinct customers with one product, and with several, in each catalog family."""
-    members = defaultdict(list)
-    stocked = _stocked(sheet, catalog)
-    for product, family in stocked.items():
-        if family is not None:
-            members[family].append(product)
-    products = list(stocked)
-    reach = sqltext.array(
-        f"""({sqltext.text(family)},
-             count_if(bit_count(basket & {mask_of(chosen, products)}L) >= 1),
-             count_if(bit_count(basket & {mask_of(chosen, products)}L) >= 2))"""
-        for family, chosen in members.items()
-    )
-    reach_type = "array<struct<product_family:string,holders:bigint,multi_holders:bigint>>"
-    # At most a row per flag, however many families the catalog has.
-    held = (
+    products = _stocked(sheet, catalog)
+    has_column = F.col("product").isin(products)
+    basket_counts = checkpoint(
         with_evaluated(customers(sheet, rules), "basket", held_mask(products))
         .where("customer_id IS NOT NULL")
         .groupBy("customer_id")
         .agg(F.bit_or("basket").alias("basket"))
-        .agg(F.count("*").alias("customers"), F.expr(reach).cast(reach_type).alias("reach"))
-        .select("customers", F.inline("reach"))
+        .groupBy("basket")
+        .agg(F.count("*").alias("customers"))
+    )
+    reach = (
+        basket_counts.withColumn("product", F.explode(mask_names(F.col("basket"), products)))
+        .join(_families(catalog), "product")
+        .groupBy("product_family", "basket", "customers")
+        .agg(F.count("*").alias("held"))
+        .groupBy("product_family")
+        .agg(
+            F.sum("customers").alias("holders"),
+            F.sum(F.when(F.col("held") > 1, F.col("customers"))).alias("multi_holders"),
+        )
     )
-    has_column = F.col("product").isin(products)
     return (
         catalog.where("product_family IS NOT NULL")
         .groupBy("product_family")
@@ -116,10 +112,9 @@ def family_penetration(
             F.count_if(has_column).cast("int").alias("n_products"),
             F.count_if(~has_column).cast("int").alias("n_absent"),
         )
-        .join(F.broadcast(held), "product_family", "left")
+        .join(F.broadcast(reach), "product_family", "left")
         .fillna(0)
-        .withColumn("share", ratio("holders", "customers"))
-        .drop("customers")
+        .withColumn("share", ratio("holders", basket_counts.agg(F.sum("customers")).scalar()))
     )
 
 
@@ -166,18 +161,19 @@ def _flag_rows(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"posexplode({flags}) AS (series, flag_value)")
 
 
-def _stocked(sheet: DataFrame, catalog: DataFrame) -> dict[str, str | None]:
-    """Map the catalog's products that are flags of the sheet to their family; warn of the others.
+def _families(catalog: DataFrame) -> DataFrame:
+    """Give the family of each flag, to broadcast: products are unique, so it is a row each."""
+    flags = catalog.where(F.col("product").isin(*FLAGS))
+    return F.broadcast(flags.select("product", "product_family"))
 
-    Absent products are folded into one row, so at most a row per flag and that one are fetched.
-    """
+
+def _stocked(sheet: DataFrame, catalog: DataFrame) -> list[str]:
+    """Name the catalog's products that are flags of the sheet, and warn about the others."""
     is_flag = F.col("product").isin(sorted(set(FLAGS) & set(sheet.columns)))
-    groups = catalog.groupBy(F.when(is_flag, F.col("product")).alias("flag")).agg(
-        F.first("product_family").alias("family"), F.count("*").alias("products")
-    )
-    found = {row.flag: row for row in groups.collect()}
-    if absent := found.pop(None, None):
+    # All absent products share the null group, so however many there are, few rows are fetched.
+    found = dict(catalog.groupBy(F.when(is_flag, F.col("product"))).count().collect())
+    if absent := found.pop(None, 0):
         examples = catalog.where(~is_flag).select("product").orderBy("product").take(20)
         names = ", ".join(row.product for row in examples)
-        log.warning("skipping %d catalog products with no column: %s", absent.products, names)
-    return {flag: found[flag].family for flag in FLAGS if flag in found}
+        log.warning("skipping %d catalog products with no column: %s", absent, names)
+    return sorted(found)

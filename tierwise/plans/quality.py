@@ -3,57 +3,46 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions import sqltext
 from tierwise.functions.flags import mask_where
 from tierwise.operators.columns import nan_to_null
-from tierwise.operators.frames import with_evaluated
+from tierwise.operators.frames import label_series, with_evaluated
 from tierwise.operators.joins import lookup
 from tierwise.plans.cleaning import customers, is_customer
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import FLAGS, SHEET_COLUMNS
 
-# The stages of removing non-customers, and the rows of each.
-_STAGES = {"loaded": "true", "removed": "NOT kept", "kept": "kept"}
+STAGES = ("loaded", "removed", "kept")
 
 
 def control_totals(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give rows, keys, tenure and wealth of the loaded, the removed and the kept rows."""
-    marked = nan_to_null(sheet).withColumn("kept", is_customer(rules))
-    # Distinct keys are counted apart, so that the shuffle by key carries two flags and no totals.
-    distinct_ids = (
-        marked.where("customer_id IS NOT NULL")
-        .groupBy("customer_id")
-        .agg(F.expr("bool_or(kept) AS kept"), F.expr("bool_or(NOT kept) AS removed"))
-        .selectExpr(
-            "struct(count(*) AS loaded, count_if(removed) AS removed, count_if(kept) AS kept)"
-        )
-    )
+    loaded, removed, kept = map(F.lit, range(len(STAGES)))
+    fate = F.when(is_customer(rules), kept).otherwise(removed)
     totals = (
-        f"""struct(count_if({rows}) AS row_count,
-                   count(customer_id) FILTER (WHERE {rows}) AS ids_present,
-                   avg(tenure) FILTER (WHERE {rows}) AS mean_tenure,
-                   min(tenure) FILTER (WHERE {rows}) AS min_tenure,
-                   coalesce(sum(wealth) FILTER (WHERE {rows}), 0) AS total_wealth) AS {stage}"""
-        for stage, rows in _STAGES.items()
-    )
-    by_stage = sqltext.array(
-        f"struct('{stage}' AS stage, {stage} AS totals, ids.{stage} AS ids_distinct)"
-        for stage in _STAGES
-    )
-    return (
-        marked.selectExpr(*totals)
-        .withColumn("ids", distinct_ids.scalar())
-        .selectExpr(f"inline({by_stage})")
-        .select(
-            "stage",
-            "totals.row_count",
-            "totals.ids_present",
-            "ids_distinct",
-            "totals.mean_tenure",
-            "totals.min_tenure",
-            "totals.total_wealth",
+        nan_to_null(sheet)
+        .withColumn("series", F.explode(F.array(loaded, fate)))
+        .groupBy("series")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count("customer_id").alias("ids_present"),
+            F.avg("tenure").alias("mean_tenure"),
+            F.min("tenure").alias("min_tenure"),
+            F.sum("wealth").alias("total_wealth"),
         )
     )
+    # Distinct keys are counted apart, so that each is shuffled once and without the totals.
+    distinct = (
+        sheet.where("customer_id IS NOT NULL")
+        .groupBy("customer_id")
+        .agg(F.array_distinct(F.array(loaded, F.min(fate), F.max(fate))).alias("stages"))
+        .select(F.explode("stages").alias("series"))
+        .groupBy("series")
+        .agg(F.count("*").alias("ids_distinct"))
+    )
+    counts = ("row_count", "ids_present", "ids_distinct")
+    figures = totals.join(F.broadcast(distinct), "series", "left")
+    report = label_series(figures, zip(STAGES), "stage string", zero=[*counts, "total_wealth"])
+    return report.select("stage", *counts, "mean_tenure", "min_tenure", "total_wealth")
 
 
 def repeated_customer_ids(sheet: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
-"""Queries on workbooks. The archived delivery is first restored to a folder, as it once arrived."""
+"""Queries on workbooks. For jobs that read a folder, the archive is first restored to one."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.jobs import workbooks as jobs
+from tierwise.operators.frames import spread
 from tierwise.operators.profiling import null_counts
 from tierwise.plans.layout import pack
-from tierwise.sources import export, workbooks
+from tierwise.sources import export, listing, workbooks
 from tierwise.sources.files import restore_archive
 from tierwise.sources.inputs import read_archive, read_sheet
 from tierwise.sources.storage import checkpoint, fresh_folder
@@ -28,7 +29,7 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sheet, exported as workbooks and read back."""
-    sheet = read_sheet(spark, data_dir)
+    sheet = spread(read_sheet(spark, data_dir))
     return pack(export.export_workbooks(sheet, fresh_folder(spark, "export")).read())
 
 
@@ -39,17 +40,17 @@ def discover_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_workbook_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every header, inferred from the cells of all workbooks."""
-    return workbooks.infer_schema(_delivered(spark, data_dir))
+    return workbooks.infer_schema(_archived(spark, data_dir))
 
 
 def workbook_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook's absent and extra columns, to be looked at before loading it."""
-    return jobs.check_delivery(_delivered(spark, data_dir))
+    return jobs.check_delivery(_archived(spark, data_dir))
 
 
 def workbook_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and missing values of every delivered column, loaded without a declared schema."""
-    with workbooks.load(_delivered(spark, data_dir)) as load:
+    with workbooks.load(_archived(spark, data_dir)) as load:
         profile = null_counts(load.rows.drop("file_name", "source_row"))
         return checkpoint(profile.select("column_name", "data_type", "null_count", "row_count"))
 
@@ -61,12 +62,16 @@ def stream_ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.run(spark, inbox, fresh_folder(spark, "arrivals")).read()
 
 
+def _archived(spark: SparkSession, data_dir: str) -> listing.Workbooks:
+    return listing.archived_workbooks(read_archive(spark, data_dir))
+
+
 def _delivery(spark: SparkSession, data_dir: str) -> tuple[str, int]:
     """Restore the archive; gives the folder and the number of files in it."""
     folder = fresh_folder(spark, "delivery")
     return folder, restore_archive(read_archive(spark, data_dir), folder)
 
 
-def _delivered(spark: SparkSession, data_dir: str) -> workbooks.Workbooks:
+def _delivered(spark: SparkSession, data_dir: str) -> listing.Workbooks:
     folder, _ = _delivery(spark, data_dir)
-    return workbooks.find_workbooks(spark, folder)
+    return listing.find_workbooks(spark, folder)

@@ -8,6 +8,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One job generates several hundred classes. Those that fall out of the cache are compiled, and
     # then warmed up, all over again.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -21,4 +22,29 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("tierwise").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_where_unset(spark, single_machine_settings(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """Give a local session a task per core where Spark's hundreds would only slow it down."""
+    keys = (
+        "spark.sql.shuffle.partitions",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+    )
+    cores = str(spark.sparkContext.defaultParallelism)
+    return dict.fromkeys(keys, cores) if is_local(spark) else {}
+
+
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session has no value of its own for, and name them."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BooleanType, FractionalType, NumericType, StructField
 
 from tierwise.functions import sqltext
-from tierwise.operators.frames import spread
 from tierwise.sources import storage, xlsx
 from tierwise.sources.files import open_folder
+from tierwise.sources.listing import Workbooks
 from tierwise.sources.tables import Table
-from tierwise.sources.workbooks import Workbooks, read_strictly
+from tierwise.sources.workbooks import read_strictly
 from tierwise.tasks import send_with_tasks
 
 log = logging.getLogger(__name__)
@@ -70,12 +70,13 @@ def export_workbooks(
 ) -> Export:
     """Write all rows as workbooks with a header row, logging each file's rows and the total.
 
+    Each partition gives at least one workbook, and the files' names follow the order of the rows.
     Null, NaN, infinity and empty text become empty cells, and text is cut at a cell's limit.
     """
     if not 0 < rows_per_workbook <= xlsx.MAX_DATA_ROWS:
         raise ValueError(f"a workbook holds 1 to {xlsx.MAX_DATA_ROWS} data rows")
     spark = df.sparkSession
-    xml = spread(df).selectExpr(f"binary(concat({', '.join(map(_cell_xml, df.schema))})) AS cells")
+    xml = df.selectExpr(f"binary(concat({', '.join(map(_cell_xml, df.schema))})) AS cells")
     header = "".join(_TEXT_OPEN + escape(column) + _TEXT_CLOSE for column in df.columns).encode()
 
     with Table(spark, folder).writing() as target:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.sources.storage import unglob
+from tierwise.sources.storage import count_matches, unglob
 
 
 def read_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,4 +31,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(unglob(table_path(data_dir, table)))
+    path = unglob(table_path(data_dir, table))
+    if not count_matches(spark, path):
+        raise FileNotFoundError(f"no table {table}.parquet in {data_dir}")
+    return spark.read.parquet(path)

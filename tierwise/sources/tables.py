@@ -6,6 +6,7 @@ it, so a reader sees the earlier content until the moment the new one is whole.
 deleted here: ``Table.superseded`` names the folders that a retention policy may drop.
 """
 
+import logging
 import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.sources import storage
 
+log = logging.getLogger(__name__)
+
 MARKER = "_COMPLETE"
 _FOLDER_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|add)(?:-(?P<tag>[\w-]+))?")
 
@@ -86,8 +89,10 @@ class Table:
         name = f"{number:08d}-{kind}" + (f"-{tag}" if tag else "")
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"cannot name a folder after tag {tag!r}")
-        yield f"{self.folder}/{name}"
-        storage.touch(self.spark, f"{self.folder}/{name}/{MARKER}")
+        target = f"{self.folder}/{name}"
+        yield target
+        storage.touch(self.spark, f"{target}/{MARKER}")
+        log.info("published %s", target)
 
     def _read(self, writes: Iterable[Write]) -> DataFrame:
         return self.spark.read.parquet(*(storage.unglob(write.folder) for write in writes))

@@ -1,41 +1,21 @@
-"""Reading a folder of XLSX workbooks.
+"""Loading, checking and inferring the types of XLSX workbooks, from their unpacked records."""
 
-Tasks unpack the workbooks into records: one per data row, and a closing one per file that has its
-headers or the reason it is unreadable. Types, checks and counts are worked out from those by Spark.
-
-In every workbook the first tab is read, the texts in row 1 are the headers, and the leftmost of
-equal headers counts. Error cells and empty texts are empty, and a row of empty cells is no row.
-"""
-
-import io
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import islice
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierwise.functions import sqltext
 from tierwise.functions.flags import name_list
 from tierwise.functions.parsing import parse_double, parse_integer
 from tierwise.operators.joins import lookup
-from tierwise.operators.ranking import number_rows
-from tierwise.sources import storage, xlsx
-from tierwise.sources.files import open_folder
-from tierwise.tasks import send_with_tasks
+from tierwise.sources import storage
+from tierwise.sources.listing import Workbooks
+from tierwise.sources.records import all_cells, cells_under
 
-SUFFIX = ".xlsx"
 MAX_COLUMNS = 16_384
-BYTES_PER_TASK = 32 * 2**20
-
-# A workbook that would hold up the whole job is shared between tasks. Each of them has to unzip
-# it again, so pieces are neither tiny nor many.
-MIN_PIECE_BYTES = 2**17
-MAX_PIECES = 16
 
 # How cell text becomes each type that a column can be declared with.
 _PARSERS = {
@@ -45,26 +25,6 @@ _PARSERS = {
     "int": lambda text: parse_integer(text, "int"),
     "boolean": lambda text: parse_double(text) != 0,
 }
-_NAMED_CELL = pa.struct(dict.fromkeys(("column_name", "kind", "text"), pa.string()))
-
-_Layout = Callable[[Mapping[str, int], xlsx.Cells], list]
-
-
-@dataclass(frozen=True)
-class Workbooks:
-    """Some workbooks of one folder. ``files`` has ``file_name`` and ``size_bytes``."""
-
-    folder: str
-    files: DataFrame
-
-    def numbered(self) -> DataFrame:
-        """List the files with their ``place`` by name, marking the one that ``first`` takes."""
-        placed = number_rows(self.files, ["file_name"], "place")
-        return placed.withColumn("is_first", F.col("place") == 1)
-
-    def first(self) -> "Workbooks":
-        """Keep only the first workbook by name."""
-        return Workbooks(self.folder, self.files.orderBy("file_name").limit(1))
 
 
 @dataclass(frozen=True)
@@ -80,43 +40,6 @@ class Load:
     files: DataFrame
 
 
-def find_workbooks(spark: SparkSession, folder: str) -> Workbooks:
-    """Find the files whose name ends in ".xlsx", without looking inside them.
-
-    Raises:
-        FileNotFoundError: If there is none.
-    """
-    if storage.count_matches(spark, storage.unglob(folder)):
-        reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}")
-        listed = names_and_sizes(reader.load(storage.unglob(folder)))
-        files = storage.checkpoint(listed.union(overlooked_files(spark, folder)))
-        if not files.isEmpty():
-            return Workbooks(folder, files)
-    raise FileNotFoundError(f"no {SUFFIX} file in {folder}")
-
-
-def names_and_sizes(binary_files: DataFrame) -> DataFrame:
-    """Reduce the rows of Spark's binary file source to a listing, so no content is read."""
-    return binary_files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "length AS size_bytes"
-    )
-
-
-def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
-    """List the workbooks that Spark's file sources pass over: empty or hidden-looking ones."""
-    uri = storage.full_uri(spark, folder)
-
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = open_folder(uri)
-        for file in file_system.get_file_info(fs.FileSelector(root)):
-            name = file.base_name
-            hidden = name.startswith(".") or (name.startswith("_") and "=" not in name)
-            if file.is_file and name.endswith(SUFFIX) and (hidden or file.size == 0):
-                yield pa.record_batch({"file_name": [name], "size_bytes": [file.size]})
-
-    return spark.range(0, 1, 1, 1).mapInArrow(list_files, "file_name string, size_bytes bigint")
-
-
 @contextmanager
 def load(workbooks: Workbooks, types: Mapping[str, str] | None = None) -> Iterator[Load]:
     """Read workbooks once, for use within the block. An unreadable file gives no rows at all.
@@ -125,7 +48,7 @@ def load(workbooks: Workbooks, types: Mapping[str, str] | None = None) -> Iterat
     any order; other headers are ignored, and absent columns and cells of the wrong type are null.
     """
     types = infer_types(workbooks) if types is None else types
-    with _settled(_records(workbooks, _in_order(list(types)), pa.string())) as found:
+    with _settled(cells_under(workbooks, list(types))) as found:
         yield Load(_typed(found.rows, types, ["file_name", "source_row"]), found.files)
 
 
@@ -133,13 +56,13 @@ def read_strictly(workbooks: Workbooks, types: Mapping[str, str]) -> DataFrame:
     """Read just the declared columns, lazily, and fail on an unreadable file."""
     failure = F.raise_error(F.concat_ws(": ", "file_name", "problem"))
     is_row = F.when(F.expr("problem IS NULL"), F.expr("source_row IS NOT NULL")).otherwise(failure)
-    records = _records(workbooks, _in_order(list(types)), pa.string())
+    records = cells_under(workbooks, list(types))
     return _typed(records.where(is_row), types, [])
 
 
 def check_headers(workbooks: Workbooks, expected: Sequence[str]) -> DataFrame:
     """Give each file's ``status`` ("ok", "differs" or "unreadable") and what differs."""
-    return compare_headers(_summaries(_records(workbooks, _in_order([]), pa.string())), expected)
+    return compare_headers(_summaries(cells_under(workbooks, [])), expected)
 
 
 def compare_headers(files: DataFrame, expected: Sequence[str]) -> DataFrame:
@@ -159,10 +82,6 @@ def compare_headers(files: DataFrame, expected: Sequence[str]) -> DataFrame:
 
 def infer_schema(workbooks: Workbooks) -> DataFrame:
     """Count the files and the kinds of cells under each header, and give the type that fits all."""
-
-    def by_header(headers: Mapping[str, int], cells: xlsx.Cells) -> list:
-        return [(name, *cells[column]) for name, column in headers.items() if column in cells]
-
     kinds = {f"{kind}_cells": F.col("kind") == kind for kind in ("number", "boolean", "text")}
     counted = {"file_count": F.col("kind") == "header", **kinds}
     fractional = kinds["number_cells"] & parse_integer(F.col("text")).isNull()
@@ -172,7 +91,7 @@ def infer_schema(workbooks: Workbooks) -> DataFrame:
              WHEN number_cells = 0 THEN 'boolean'
              WHEN fractions = 0 THEN 'bigint'
              ELSE 'double' END"""
-    with _settled(_records(workbooks, by_header, _NAMED_CELL)) as found:
+    with _settled(all_cells(workbooks)) as found:
         headers = found.files.selectExpr("explode(headers) AS column_name", "'header' AS kind")
         return storage.checkpoint(
             found.rows.select(F.inline("cells"))
@@ -190,80 +109,10 @@ def infer_types(workbooks: Workbooks) -> dict[str, str]:
     """Give the inferred SQL type of every header, in name order. An empty column is text."""
     columns = infer_schema(workbooks).orderBy("column_name").take(MAX_COLUMNS + 1)
     if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"{workbooks.folder} has more than {MAX_COLUMNS} different headers")
+        raise ValueError(f"the workbooks have more than {MAX_COLUMNS} different headers")
     return {c.column_name: c.inferred_type.replace("empty", "string") for c in columns}
 
 
-def _in_order(columns: Sequence[str]) -> _Layout:
-    """Lay out a row as the texts of these columns."""
-
-    def texts(headers: Mapping[str, int], cells: xlsx.Cells) -> list:
-        return [cell and cell[1] for cell in map(cells.get, map(headers.get, columns))]
-
-    return texts
-
-
-def _records(workbooks: Workbooks, lay_out: _Layout, cell_type: pa.DataType) -> DataFrame:
-    """Unpack the workbooks. A closing record is one whose ``source_row`` is null."""
-    uri = storage.full_uri(workbooks.files.sparkSession, workbooks.folder)
-    schema = pa.schema(
-        {
-            "file_name": pa.string(),
-            "source_row": pa.int64(),
-            "cells": pa.list_(cell_type),
-            "headers": pa.list_(pa.string()),
-            "problem": pa.string(),
-        }
-    )
-
-    def unpack(file_name: str, content: bytes, piece: int, pieces: int) -> Iterator[tuple]:
-        headers: dict[str, int] = {}
-        try:
-            for number, cells in xlsx.read_rows(io.BytesIO(content), piece, pieces):
-                if number == 1:
-                    for column, (kind, text) in sorted(cells.items()):
-                        if kind == "text":
-                            headers.setdefault(text, column)
-                elif cells:
-                    yield file_name, number, lay_out(headers, cells), None, None
-        except xlsx.DAMAGE as error:
-            yield file_name, None, None, None, f"{type(error).__name__}: {error}"
-        else:
-            yield file_name, None, None, list(headers), None
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        file_system, root = open_folder(uri)
-        for batch in batches:
-            for share in batch.to_pylist():
-                # A storage error is no verdict on the file: it fails the task, which is retried.
-                with file_system.open_input_file(f"{root}/{share['file_name']}") as source:
-                    content = source.read()
-                yield from unpack(content=content, **share)
-
-    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = fetch(batches)
-        while chunk := list(islice(records, 1024)):
-            yield pa.record_batch(list(zip(*chunk)), schema=schema)
-
-    return _shares(workbooks.files).mapInArrow(in_batches, from_arrow_schema(schema))
-
-
-def _shares(files: DataFrame) -> DataFrame:
-    """Deal the files out to tasks, cutting any that would keep one core busy too long in pieces."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    count, total = files.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first()
-    piece_bytes = max(MIN_PIECE_BYTES, total // (2 * cores))
-    tasks = cores * (1 + total // (cores * BYTES_PER_TASK))
-    pieces = f"int(least(greatest(rint(size_bytes / {piece_bytes}), 1), {MAX_PIECES}))"
-    return (
-        # Every partition deals its rows out in turn, which is even only if it has many of them.
-        files.coalesce(1 + count // (100 * tasks))
-        .withColumn("pieces", F.expr(pieces))
-        .selectExpr("file_name", "pieces", "explode(sequence(0, pieces - 1)) AS piece")
-        .repartition(tasks)
-    )
-
-
 @contextmanager
 def _settled(records: DataFrame) -> Iterator[Load]:
     """Cache the records, and take back the rows of files that turned out damaged further on."""
@@ -313,6 +162,3 @@ def _column_names(headers: Iterable[str], reserved: Sequence[str]) -> Iterator[s
             name += "_"
         taken.add(name.lower())
         yield name
-
-
-send_with_tasks(__name__, xlsx.__name__)

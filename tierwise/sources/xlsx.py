@@ -4,10 +4,12 @@ This is only the container format. Cells come out as stored text and rows go in
 typing, validation and formatting are Spark expressions in ``workbooks`` and ``export``.
 """
 
+import io
 import posixpath
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from lzma import LZMAError
 from string import digits
 from typing import IO
 from xml.etree.ElementTree import Element, ParseError, fromstring
@@ -16,9 +18,12 @@ from zipfile import ZIP_DEFLATED, BadZipFile, ZipFile
 MAX_DATA_ROWS = 1_048_575
 MAX_TEXT_LENGTH = 32_767
 
-# What bytes that are not a sound workbook can raise. RuntimeError is how zipfile refuses an
-# encrypted entry or an unknown compression.
-DAMAGE = (BadZipFile, zlib.error, EOFError, ParseError, LookupError, ValueError, RuntimeError)
+# What bytes that are not a sound workbook can raise: from the archive and its decompressors
+# (RuntimeError for encryption, OSError from bzip2), and from the XML and what it refers to.
+DAMAGE = (
+    *(BadZipFile, EOFError, OverflowError, RuntimeError, zlib.error, LZMAError, OSError),
+    *(ParseError, LookupError, ValueError),
+)
 
 # The non-empty cells of a row: (kind, text as stored) by column number, counted from 1.
 Cells = dict[int, tuple[str, str]]
@@ -59,12 +64,12 @@ _PACKAGE = {
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 
 
-def read_rows(source: IO[bytes], piece: int = 0, pieces: int = 1) -> Iterator[tuple[int, Cells]]:
+def read_rows(content: bytes, piece: int = 0, pieces: int = 1) -> Iterator[tuple[int, Cells]]:
     """Stream the numbered rows of the first sheet in tab order. Formulas give their stored value.
 
     Several tasks can share a sheet, each taking one of its ``pieces``. All of them get row 1.
     """
-    with ZipFile(source) as package:
+    with ZipFile(io.BytesIO(content)) as package:
         sheet, strings = _first_sheet(package)
         columns: dict[str, int] = {}
         number = 0

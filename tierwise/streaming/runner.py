@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.session import set_where_unset, single_machine_settings
 from tierwise.sources import storage
 
 # Streams remember every update they have seen, so their state belongs on disk and not on the heap.
@@ -43,7 +44,7 @@ def drain(stream: DataFrame, progress_folder: str, handle: Handler) -> None:
             batch.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
-    with _state_on_disk(stream.sparkSession):
+    with _stream_settings(stream.sparkSession):
         query = writer.trigger(availableNow=True).start(checkpointLocation=progress_folder)
     try:
         query.awaitTermination()
@@ -52,12 +53,10 @@ def drain(stream: DataFrame, progress_folder: str, handle: Handler) -> None:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend a starting query the state settings that the session leaves unset. It keeps a copy."""
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend a starting query the settings that the session leaves unset. It keeps a copy."""
     with _starting:
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
+        unset = set_where_unset(spark, STATE_SETTINGS | single_machine_settings(spark))
         try:
             yield
         finally:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tierwise.plans.cleaning import is_customer
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import SHEET_TYPES
-from tierwise.sources import workbooks
+from tierwise.sources import listing, workbooks
 from tierwise.sources.storage import checkpoint
 from tierwise.sources.tables import Table
 from tierwise.streaming.feed import Inbox
@@ -29,17 +29,17 @@ def run(spark: SparkSession, inbox: Inbox, output: str, rules: Rules = DEFAULT_R
     rows, load_log = Table(spark, f"{output}/arrived_rows"), Table(spark, f"{output}/load_log")
 
     def load_files(files: DataFrame, tag: str) -> None:
-        with workbooks.load(workbooks.Workbooks(inbox.folder, files), SHEET_TYPES) as load:
+        with workbooks.load(listing.Workbooks(inbox.folder, files), SHEET_TYPES) as load:
             together(
                 spark,
                 lambda: rows.append(load.rows, tag),
                 lambda: load_log.append(_log_lines(load, rules), tag),
             )
 
-    pattern = f"*{workbooks.SUFFIX}"
+    pattern = f"*{listing.SUFFIX}"
     arrivals = inbox.stream(spark, "binaryFile", _BINARY_FILE, pathGlobFilter=pattern)
-    listing = workbooks.names_and_sizes(arrivals).where("size_bytes > 0")
-    drain(listing, f"{load_log.folder}/progress", load_files)
+    new_files = listing.names_and_sizes(arrivals).where("size_bytes > 0")
+    drain(new_files, f"{load_log.folder}/progress", load_files)
 
     # Spark's stream never shows empty files or hidden-looking names, so they are batches of their
     # own. Each list is stored before it is loaded, which lets a restart finish the very same batch.
@@ -47,7 +47,7 @@ def run(spark: SparkSession, inbox: Inbox, output: str, rules: Rules = DEFAULT_R
     for stored in lists.current_writes():
         if not (rows.has(stored.tag) and load_log.has(stored.tag)):
             load_files(lists.read(), stored.tag)
-    overlooked = workbooks.overlooked_files(spark, inbox.folder)
+    overlooked = listing.overlooked_files(spark, inbox.folder)
     if load_log.exists():
         overlooked = overlooked.join(load_log.read(), "file_name", "anti")
     if not (overlooked := checkpoint(overlooked)).isEmpty():
