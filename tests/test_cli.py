@@ -1,12 +1,15 @@
 """The command line."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_rows
 from tests.samples import write_inputs
 from tierwise.cli import main
+from tierwise.queries.index import all_queries
 from tierwise.sources.tables import Table
 
 
@@ -15,6 +18,12 @@ def test_queries_are_listed_with_their_purpose(capsys):
     assert "upgrade_candidates: The ten customers closest" in capsys.readouterr().out
 
 
+def test_the_documentation_describes_every_query():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    documented = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", page, re.MULTILINE))
+    assert documented == {name: query.__doc__ for name, query in all_queries().items()}
+
+
 def test_rules_come_from_a_file(spark, tmp_path):
     rules = tmp_path / "rules.json"
     rules.write_text(json.dumps({"tier_labels": ["Low", "High"]}))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_same_table, rows_of, run_sql
-from tests.samples import write_inputs
+from tests.samples import make_sheet, write_inputs
 from tierwise.jobs import campaigns
 from tierwise.models import clusters, investors
 from tierwise.operators.columns import nan_to_null
@@ -157,6 +157,13 @@ def test_score_segments_are_tight_and_repeatable(spark, folder):
     assert_same_table(clusters.score_segments(read_sheet(spark, folder).repartition(3))[0], placed)
 
 
+def test_all_segments_are_used_when_few_rows_differ(spark):
+    copies = {0.0: 3000, 1.0: 500, 0.1: 60, 0.01: 8, 0.001: 2, 0.0001: 1}
+    rows = [dict.fromkeys(SCORES, score) for score, count in copies.items() for _ in range(count)]
+    _, profile = clusters.score_segments(make_sheet(spark, rows))
+    assert_rows(profile.select("row_count"), zip(copies.values()))
+
+
 def test_natural_tiers_equal_plain_k_means(spark, folder):
     wealth = rows_in(folder, "kept").query("wealth > 0").wealth.to_numpy()
     x = np.log10(wealth)

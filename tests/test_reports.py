@@ -4,15 +4,16 @@ import math
 import random
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_same_table
 from tests.samples import make_sheet
 from tierwise import Rules
-from tierwise.operators import association, charts, columns, profiling
+from tierwise.operators import association, charts, columns, evaluation, joins, profiling
 from tierwise.operators.frames import small_table
-from tierwise.plans import cleaning, enrichment, layout, products, tiers
+from tierwise.plans import cleaning, distributions, enrichment, layout, products, tiers
 from tierwise.sources.inputs import read_sheet
 
 CATALOG_SCHEMA = "product string, product_family string, in_report boolean"
@@ -120,11 +121,30 @@ def test_auc_equals_the_share_of_winning_pairs(spark, many_partitions):
     scores = [[x for label, x in rows if label == side and x is not None] for side in (1, 0)]
     wins = [(a > b) + (a == b) / 2 for a, b in product(*scores)]
     assert_rows(
-        association.roc_auc(small_table(spark, rows, "label int, x int"), ["x"], "label"),
+        evaluation.roc_auc(small_table(spark, rows, "label int, x int"), ["x"], "label"),
         [("x", len(scores[0]), len(scores[1]), sum(wins) / len(wins))],
     )
 
 
+def test_spreads_and_correlations_survive_a_large_offset(spark):
+    dice = np.random.default_rng(3)
+    x = 1e10 + dice.integers(0, 1000, 30_000)
+    y = x + dice.integers(0, 1000, len(x))
+    df = small_table(spark, zip(x, y), "x double, y double").repartition(5)
+    (pair,) = association.correlations(df, ["x", "y"]).collect()
+    assert pair.correlation == pytest.approx(np.corrcoef(x, y)[0, 1], rel=1e-8)
+    assert profiling.describe(df, ["x"]).first().std == pytest.approx(x.std(ddof=1), rel=1e-8)
+
+
+def test_rank_correlation_is_the_same_without_broadcasts(spark, awkward_dir, monkeypatch):
+    sheet = read_sheet(spark, awkward_dir)
+    expected = distributions.wealth_rank_correlation(sheet).toArrow()
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_ROWS", 10)
+    rescaled = sheet.withColumn("wealth", F.cbrt("wealth"))
+    assert_same_table(distributions.wealth_rank_correlation(rescaled), expected)
+
+
 def test_all_schema_faults_are_named_at_once(spark):
     df = small_table(spark, [], "age string, tenure bigint")
     with pytest.raises(columns.SchemaError, match="age is string, not double; wealth is absent"):

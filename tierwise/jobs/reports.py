@@ -16,7 +16,8 @@ from tierwise.plans import distributions, enrichment, products, profiles, qualit
 from tierwise.plans.layout import pack, unpack
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import CATALOG_TYPES, ROW_TYPES
-from tierwise.sources.inputs import read_catalog, read_sheet
+from tierwise.sources.inputs import CATALOG, SHEET, read_catalog, read_sheet, table_path
+from tierwise.sources.storage import unglob
 from tierwise.sources.tables import Table
 from tierwise.tasks import together
 
@@ -39,7 +40,7 @@ def run_reports(
     sheet, catalog = read_sheet(spark, data_dir), read_catalog(spark, data_dir)
     require_columns(sheet, ROW_TYPES)
     require_columns(catalog, CATALOG_TYPES)
-    publish = partial(_publish, spark, output, _fingerprint(rules, sheet, catalog))
+    publish = partial(_publish, spark, output, _fingerprint(spark, data_dir, rules))
 
     tables = publish(_from_sheet(sheet, rules))
     enriched = unpack(tables["enrich_portfolio"])
@@ -94,9 +95,9 @@ def _publish(
     return dict(zip(builders, together(spark, *(partial(ensure, name) for name in builders))))
 
 
-def _fingerprint(rules: Rules, *inputs: DataFrame) -> str:
-    """Digest the rules with the path, size and time of every input file. No column is read."""
-    file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
-    files = union_all(df.selectExpr(f"{file} AS file") for df in inputs).distinct()
-    digest = files.agg(F.bit_xor("file")).first()[0]
+def _fingerprint(spark: SparkSession, data_dir: str, rules: Rules) -> str:
+    """Digest the rules with the path, size and time of every input file, without opening any."""
+    paths = [unglob(table_path(data_dir, table)) for table in (SHEET, CATALOG)]
+    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     return hashlib.sha256(f"{rules!r} {digest}".encode()).hexdigest()[:16]

@@ -28,15 +28,16 @@ def score_segments(
     kept = customers(sheet, rules).select("sheet_row", "customer_id", *SCORES)
     complete = " AND ".join(f"{score} IS NOT NULL" for score in SCORES)
     points = repeatable(kept.where(complete))
-    if points.isEmpty():
-        assigned = points.withColumn("segment", F.lit(1))
-    else:
-        points = points.withColumn("features", array_to_vector(F.expr(sqltext.array(SCORES))))
-        model = KMeans(k=k, seed=rules.seed, maxIter=25, tol=1e-3).fit(points)
-        assigned = model.transform(points).withColumn("segment", F.col("prediction") + 1)
+    means = [F.avg(score).alias(f"mean_{score}") for score in SCORES]
+    # Among many copies, quick seeding can find fewer than k centres. Only then is it made thorough.
+    for seeding_steps in (2, 3 * k):
+        learner = KMeans(k=k, seed=rules.seed, initSteps=seeding_steps, maxIter=25, tol=1e-3)
+        assigned = _with_segment(points, learner)
+        sizes = F.count("*").alias("row_count")
+        profile = checkpoint(assigned.groupBy("segment").agg(sizes, *means))
+        if profile.count() == k:
+            break
 
-    means = (F.avg(score).alias(f"mean_{score}") for score in SCORES)
-    profile = checkpoint(assigned.groupBy("segment").agg(F.count("*").alias("row_count"), *means))
     squares = " + ".join(f"pow({score} - mean_{score}, 2)" for score in SCORES)
     placed = assigned.join(F.broadcast(profile), "segment").selectExpr(
         "sheet_row", "customer_id", "segment", f"sqrt({squares}) AS distance"
@@ -67,6 +68,13 @@ def natural_tiers(
     return _clusters(points, centres)
 
 
+def _with_segment(points: DataFrame, learner: KMeans) -> DataFrame:
+    if points.isEmpty():
+        return points.withColumn("segment", F.lit(None).cast("int"))
+    vectors = points.withColumn("features", array_to_vector(F.expr(sqltext.array(SCORES))))
+    return learner.fit(vectors).transform(vectors).withColumn("segment", F.col("prediction") + 1)
+
+
 def _clusters(points: DataFrame, centres: Mapping[int, float | None]) -> DataFrame:
     """Give each point to its nearest centre, the lowest-numbered on ties; describe the groups."""
     distances = {tier: f"abs(x - {sqltext.double(centre)})" for tier, centre in centres.items()}

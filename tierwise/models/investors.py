@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -12,9 +11,9 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.numeric import ratio, threshold_flag
+from tierwise.functions.numeric import threshold_flag
 from tierwise.models import features
-from tierwise.operators.association import roc_auc
+from tierwise.operators.evaluation import THRESHOLD, classification_report
 from tierwise.operators.frames import small_table
 from tierwise.operators.imputation import impute_median
 from tierwise.operators.profiling import column_report
@@ -97,51 +96,16 @@ def with_probability(rows: DataFrame, model: PipelineModel, name: str = "probabi
 def predictions(cohort: DataFrame, model: PipelineModel) -> DataFrame:
     """Score the whole cohort, training and test rows alike."""
     scored = with_probability(cohort, model)
-    predicted = threshold_flag(F.col("probability"), 0.5).alias("predicted")
+    predicted = threshold_flag(F.col("probability"), THRESHOLD).alias("predicted")
     return scored.select("sheet_row", "customer_id", LABEL, "split", "probability", predicted)
 
 
 def compare(cohort: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
     """Give confusion counts, precision, recall, F1 and exact ROC AUC on the test rows."""
-    scored = reduce(
-        lambda rows, name: with_probability(rows, models[name], name),
-        models,
-        cohort.where("split = 'test'"),
-    )
-    return classification_report(checkpoint(scored.select(LABEL, *models)), list(models))
-
-
-def classification_report(scored: DataFrame, names: list[str]) -> DataFrame:
-    """Report on probability columns, a row per column and label; above 0.5 predicts label 1."""
-    confusion = column_report(
-        scored,
-        names,
-        label="model",
-        hits=f"count_if({LABEL} = 1 AND {{0}} > 0.5)",
-        misses=f"count_if({LABEL} = 1 AND {{0}} <= 0.5)",
-        false_alarms=f"count_if({LABEL} = 0 AND {{0}} > 0.5)",
-        rejections=f"count_if({LABEL} = 0 AND {{0}} <= 0.5)",
-    )
-    per_label = """stack(2, 0, rejections, misses, false_alarms, 1, hits, false_alarms, misses)
-                   AS (label, true_pos, false_pos, false_neg)"""
-    auc = roc_auc(scored, names, LABEL).selectExpr("score AS model", "auc AS roc_auc")
-    support, predicted = F.expr("true_pos + false_neg"), F.expr("true_pos + false_pos")
-    return (
-        confusion.selectExpr("model", per_label)
-        .join(F.broadcast(auc), "model")
-        .select(
-            "model",
-            "label",
-            support.alias("support"),
-            "true_pos",
-            "false_pos",
-            "false_neg",
-            ratio("true_pos", predicted).alias("precision"),
-            ratio("true_pos", support).alias("recall"),
-            ratio(2 * F.col("true_pos"), support + predicted).alias("f1"),
-            "roc_auc",
-        )
-    )
+    scored = cohort.where("split = 'test'")
+    for name, model in models.items():
+        scored = with_probability(scored, model, name)
+    return classification_report(checkpoint(scored.select(LABEL, *models)), list(models), LABEL)
 
 
 def trait_importance(spark: SparkSession, models: Mapping[str, PipelineModel]) -> DataFrame:

@@ -59,34 +59,6 @@ def rank_correlations(df: DataFrame, columns: Sequence[str], target: str) -> Dat
     return label_series(report, zip(columns), "measure string", zero=["n_pairs"])
 
 
-def roc_auc(df: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
-    """Give the exact chance that a row labelled 1 outscores one labelled 0, ties counting half.
-
-    It is computed from rank sums, so no pairs of rows are formed. Each score uses the rows where it
-    is known, and ``auc`` is null unless both labels occur among them.
-
-    Returns:
-        ``score`` (the column's name), ``positives``, ``negatives`` and ``auc``.
-    """
-    counts = (
-        to_long(df, scores, [F.col(label).alias("label")])
-        .groupBy("series", "value")
-        .agg(F.count("*").alias("size"), F.sum("label").alias("positives"))
-    )
-    figures = (
-        mean_ranks(counts, ["series"], "value", {"mean_rank": "size"})
-        .groupBy("series")
-        .agg(
-            F.expr("sum(positives) AS positives"),
-            F.expr("sum(size - positives) AS negatives"),
-            F.expr("try_divide(sum(positives * mean_rank), sum(positives)) AS positive_rank"),
-        )
-        .withColumn("auc", F.expr("try_divide(positive_rank - (positives + 1) / 2, negatives)"))
-        .drop("positive_rank")
-    )
-    return label_series(figures, zip(scores), "score string", zero=["positives", "negatives"])
-
-
 def class_separation(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Give the share of each column's variance that lies between the classes of ``label``.
 

@@ -14,6 +14,7 @@ from tierwise.plans.cleaning import customers, stated_age, with_filled_age
 from tierwise.plans.enrichment import UNBANDED, age_band, with_investments
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import FLAGS
+from tierwise.tasks import together
 
 UNTIERED = "Untiered"
 ALL = "All"
@@ -96,10 +97,14 @@ def child_account_band_shift(sheet: DataFrame, rules: Rules = DEFAULT_RULES) ->
 
 def _segmented(sheet: DataFrame, rules: Rules) -> DataFrame:
     """Give the customers with the numbers of their ``band`` and ``tier``."""
-    aged = with_filled_age(sheet, rules)
+    aged, tiers = together(
+        sheet.sparkSession,
+        lambda: with_filled_age(sheet, rules),
+        lambda: quantile_tiers(customers(sheet, rules), ["wealth"], rules.n_tiers, "sheet_row"),
+    )
     numbers = {
         "band": band(F.col("age"), rules.age_edges, range(1, len(rules.age_edges))),
-        "tier": quantile_tiers(aged, ["wealth"], rules.n_tiers, "sheet_row")["wealth"],
+        "tier": tiers["wealth"],
     }
     return aged.withColumns({name: fill_constant(number, 0) for name, number in numbers.items()})
 

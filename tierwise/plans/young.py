@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.flags import mask_names, mask_where, name_list
 from tierwise.functions.numeric import ratio, rounded_ratio
-from tierwise.operators.association import roc_auc
 from tierwise.operators.charts import grouped_histogram
+from tierwise.operators.evaluation import roc_auc
 from tierwise.operators.profiling import column_report
 from tierwise.operators.quantiles import group_quantiles
 from tierwise.operators.ranking import number_report

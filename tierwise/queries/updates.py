@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.jobs.refresh import StoredPortfolio, by_sending_time
 from tierwise.plans import refresh
 from tierwise.plans.layout import pack
-from tierwise.sources.inputs import read_sheet, read_updates, table_path
+from tierwise.sources.inputs import UPDATES, read_sheet, read_updates, table_path
 from tierwise.sources.storage import fresh_folder
 from tierwise.streaming import crossings, customers, enrichment, penetration, quality
 from tierwise.streaming.feed import replay
@@ -55,4 +55,4 @@ def stream_tier_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(spark, table_path(data_dir, "portfolio_updates"), BATCHES)
+    return replay(spark, table_path(data_dir, UPDATES), BATCHES)

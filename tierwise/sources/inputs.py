@@ -4,25 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.sources.storage import count_matches, unglob
 
+SHEET = "portfolio_rows"
+UPDATES = "portfolio_updates"
+CATALOG = "product_catalog"
+ARCHIVE = "workbook_files"
+
 
 def read_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the customer sheet as delivered, with each row's position in ``sheet_row``."""
-    return _read(spark, data_dir, "portfolio_rows")
+    return _read(spark, data_dir, SHEET)
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the customer rows that were sent again after a change."""
-    return _read(spark, data_dir, "portfolio_updates")
+    return _read(spark, data_dir, UPDATES)
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the products, their families and whether the penetration report asks for them."""
-    return _read(spark, data_dir, "product_catalog")
+    return _read(spark, data_dir, CATALOG)
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the archive of delivered files, which has a row with the bytes of each."""
-    return _read(spark, data_dir, "workbook_files")
+    return _read(spark, data_dir, ARCHIVE)
 
 
 def table_path(data_dir: str, table: str) -> str:

@@ -13,7 +13,7 @@ from tierwise.sources import listing, workbooks
 from tierwise.sources.storage import checkpoint
 from tierwise.sources.tables import Table
 from tierwise.streaming.feed import Inbox
-from tierwise.streaming.runner import drain
+from tierwise.streaming.runner import Handler, drain
 from tierwise.tasks import together
 
 log = logging.getLogger(__name__)
@@ -29,6 +29,8 @@ def run(spark: SparkSession, inbox: Inbox, output: str, rules: Rules = DEFAULT_R
     rows, load_log = Table(spark, f"{output}/arrived_rows"), Table(spark, f"{output}/load_log")
 
     def load_files(files: DataFrame, tag: str) -> None:
+        if rows.has(tag) and load_log.has(tag):
+            return
         with workbooks.load(listing.Workbooks(inbox.folder, files), SHEET_TYPES) as load:
             together(
                 spark,
@@ -40,20 +42,23 @@ def run(spark: SparkSession, inbox: Inbox, output: str, rules: Rules = DEFAULT_R
     arrivals = inbox.stream(spark, "binaryFile", _BINARY_FILE, pathGlobFilter=pattern)
     new_files = listing.names_and_sizes(arrivals).where("size_bytes > 0")
     drain(new_files, f"{load_log.folder}/progress", load_files)
+    _load_overlooked(inbox.folder, Table(spark, f"{output}/overlooked_files"), load_log, load_files)
+    return load_log
+
+
+def _load_overlooked(folder: str, lists: Table, load_log: Table, load_files: Handler) -> None:
+    """Load the files that Spark's stream never shows, as a batch of their own.
 
-    # Spark's stream never shows empty files or hidden-looking names, so they are batches of their
-    # own. Each list is stored before it is loaded, which lets a restart finish the very same batch.
-    lists = Table(spark, f"{output}/overlooked_files")
+    Each list is stored before it is loaded, which lets a restart finish the very same batch.
+    """
     for stored in lists.current_writes():
-        if not (rows.has(stored.tag) and load_log.has(stored.tag)):
-            load_files(lists.read(), stored.tag)
-    overlooked = listing.overlooked_files(spark, inbox.folder)
+        load_files(lists.read(), stored.tag)
+    overlooked = listing.overlooked_files(lists.spark, folder)
     if load_log.exists():
         overlooked = overlooked.join(load_log.read(), "file_name", "anti")
     if not (overlooked := checkpoint(overlooked)).isEmpty():
         tag = f"overlooked-{uuid.uuid4().hex}"
         load_files(lists.replace(overlooked, tag), tag)
-    return load_log
 
 
 def _log_lines(load: workbooks.Load, rules: Rules) -> DataFrame:
