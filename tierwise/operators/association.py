@@ -28,31 +28,23 @@ def rank_correlations(df: DataFrame, columns: Sequence[str], target: str) -> Dat
     Only distinct values are ranked. Rows look up their rank in each column and are then summed per
     value of the target, so the target's own ranks never have to be joined back.
     """
-    series = range(len(columns))
-    values = [f"value_{i}" for i in series]
+    values = [f"value_{series}" for series in range(len(columns))]
     rows = df.selectExpr(*(f"double({sqltext.name(column)})" for column in (target, *columns)))
     rows = rows.toDF("target", *values).where("target IS NOT NULL")
     sizes = rows.agg(*map(F.count, values)).first()
-    middle = sqltext.array(sqltext.double((size + 1) / 2) for size in sizes)
 
-    # x is a column's rank and y the target's, both counted from the middle rank.
+    # x is a column's rank and y the target's. Both are counted from the middle rank, their mean.
+    centred = f"rank - {sqltext.array(sqltext.double((size + 1) / 2) for size in sizes)}[series]"
     counts = to_long(rows, values).groupBy("series", "value").count()
-    ranks = mean_ranks(counts, ["series"], "value", {"rank": "count"})
-    ranks = checkpoint(ranks.withColumn("x", F.expr(f"rank - {middle}[series]")))
-    for i in series:
-        table = ranks.where(f"series = {i}").selectExpr(f"value AS value_{i}", f"x AS x_{i}")
-        rows = lookup(rows, measure(table), [f"value_{i}"])
-    sums = (sql for i in series for sql in (f"count(x_{i}) AS n_{i}", f"sum(x_{i}) AS x_{i}"))
-    per_target = rows.groupBy("target").agg(*map(F.expr, sums))
-    long = ", ".join(f"{i}, n_{i}, x_{i}, rank_{i} - {middle}[{i}]" for i in series)
+    x_ranks = mean_ranks(counts, ["series"], "value", {"rank": "count"})
+    x_ranks = checkpoint(x_ranks.withColumn("x", F.expr(centred)))
+    y_ranks = _target_ranks(rows, x_ranks, len(columns)).withColumn("y", F.expr(centred))
     report = (
-        mean_ranks(per_target, [], "target", {f"rank_{i}": f"n_{i}" for i in series})
-        .selectExpr(f"stack({len(series)}, {long}) AS (series, n, x, y)")
-        .selectExpr("series", "n", "x * y AS xy", "n * y * y AS yy")
-        .unionByName(ranks.selectExpr("series", "count * x * x AS xx"), allowMissingColumns=True)
+        y_ranks.selectExpr("series", "count", "x_sum * y AS xy", "count * y * y AS yy")
+        .unionByName(x_ranks.selectExpr("series", "count * x * x AS xx"), allowMissingColumns=True)
         .groupBy("series")
         .agg(
-            F.expr("sum(n) AS n_pairs"),
+            F.expr("sum(count) AS n_pairs"),
             F.expr("try_divide(sum(xy), sqrt(sum(xx)) * sqrt(sum(yy))) AS correlation"),
         )
     )
@@ -71,6 +63,24 @@ def class_separation(df: DataFrame, columns: Sequence[str], label: str) -> DataF
         "series",
         "n_values",
         "n_pieces AS n_classes",
-        "try_divide(between, within + between) AS separation",
+        "try_divide(squares_between, squares) AS separation",
     )
     return label_series(report, zip(columns), "column_name string", zero=["n_values", "n_classes"])
+
+
+def _target_ranks(rows: DataFrame, x_ranks: DataFrame, n_series: int) -> DataFrame:
+    """Give per ``series`` and target value its ``rank``, and its rows' ``count`` and ``x_sum``.
+
+    The series stay side by side until the end, so that the target is shuffled and sorted once.
+    """
+    series = range(n_series)
+    for i in series:
+        ranks = x_ranks.where(f"series = {i}").selectExpr(f"value AS value_{i}", f"x AS x_{i}")
+        rows = lookup(rows, measure(ranks), [f"value_{i}"])
+    per_target = rows.groupBy("target").agg(
+        *(F.count(f"x_{i}").alias(f"count_{i}") for i in series),
+        *(F.sum(f"x_{i}").alias(f"x_sum_{i}") for i in series),
+    )
+    ranked = mean_ranks(per_target, [], "target", {f"rank_{i}": f"count_{i}" for i in series})
+    stacked = ", ".join(f"{i}, rank_{i}, count_{i}, x_sum_{i}" for i in series)
+    return ranked.selectExpr(f"stack({n_series}, {stacked}) AS (series, rank, count, x_sum)")

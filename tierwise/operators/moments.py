@@ -24,11 +24,11 @@ def pool(pieces: DataFrame) -> DataFrame:
     """Pool stored pieces, such as cells or classes, into a row per ``series``.
 
     Returns:
-        ``n_values``, ``n_pieces``, ``mean``, ``min_value``, ``max_value``, and the sums of squares
-        ``within`` and ``between`` the pieces.
+        ``n_values``, ``n_pieces``, ``mean``, ``min_value``, ``max_value``, the sum of ``squares``
+        about the mean, and ``squares_between``, the part of it that lies between the pieces.
     """
     overall = pieces.groupBy("series").agg(F.expr("sum(size * mean) / sum(size) AS overall"))
-    varies = "min(lo) < max(hi)"
+    varies, between = "min(lo) < max(hi)", "sum(size * pow(mean - overall, 2))"
     return (
         pieces.join(F.broadcast(overall), "series")
         .groupBy("series")
@@ -38,8 +38,8 @@ def pool(pieces: DataFrame) -> DataFrame:
             F.expr(f"if({varies}, max(overall), min(lo)) AS mean"),
             F.expr("min(lo) AS min_value"),
             F.expr("max(hi) AS max_value"),
-            F.expr(f"if({varies}, sum(squares), 0) AS within"),
-            F.expr(f"if({varies}, sum(size * pow(mean - overall, 2)), 0) AS between"),
+            F.expr(f"if({varies}, sum(squares) + {between}, 0) AS squares"),
+            F.expr(f"if({varies}, {between}, 0) AS squares_between"),
         )
     )
 

@@ -42,14 +42,12 @@ def column_report(
     ``holders="count_if({0} = 1)"``. Without ``by``, every column has a row even if ``df`` is empty.
     """
 
-    def entry(column: str, source: str) -> str:
-        fields = (f"{sql.format(source)} AS {figure}" for figure, sql in figures.items())
+    def entry(column: str) -> str:
+        fields = (f"{sql.format(sqltext.name(column))} AS {name}" for name, sql in figures.items())
         return f"struct({sqltext.text(column)} AS {label}, {', '.join(fields)})"
 
-    entries = [entry(column, sqltext.name(column)) for column in columns]
-    aggregate = F.expr(sqltext.array(entries or [entry("", "0")])).alias("_entries")
-    report = df.groupBy(*by).agg(aggregate).select(*by, F.inline("_entries"))
-    return report if columns else report.limit(0)
+    entries = F.expr(sqltext.array(map(entry, columns))).alias("_entries")
+    return df.groupBy(*by).agg(entries).select(*by, F.inline("_entries"))
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -68,7 +66,7 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     schema = "column_name string, p25 double, p50 double, p75 double"
     return (
         label_series(pool(cells), quartiles, schema, zero=["n_values"])
-        .withColumn("std", F.expr("sqrt(try_divide(within + between, n_values - 1))"))
+        .withColumn("std", F.expr("sqrt(try_divide(squares, n_values - 1))"))
         .select("column_name", *STATISTICS)
     )
 
