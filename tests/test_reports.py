@@ -13,7 +13,7 @@ from tests.samples import make_sheet
 from tierwise import Rules
 from tierwise.operators import association, charts, columns, evaluation, joins, profiling
 from tierwise.operators.frames import small_table
-from tierwise.plans import cleaning, distributions, enrichment, layout, products, tiers
+from tierwise.plans import cleaning, distributions, enrichment, layout, products, segments, tiers
 from tierwise.sources.inputs import read_sheet
 
 CATALOG_SCHEMA = "product string, product_family string, in_report boolean"
@@ -64,6 +64,14 @@ def test_rules_change_the_enriched_table(spark):
     assert_rows(ladder.select("tier", "next_tier_label"), [(1, "High"), (2, None)])
 
 
+def test_segment_totals_count_a_customer_once_however_many_tiers_there_are(spark):
+    rules = Rules(tier_labels=tuple(f"T{number}" for number in range(1, 41)))
+    rows = [{"customer_id": n % 3, "age": 20.0 + n // 2, "wealth": float(n)} for n in range(160)]
+    summary = segments.segment_summary(make_sheet(spark, rows), rules).collect()
+    assert len(summary) > 80
+    assert all(row.customers == min(row.row_count, 3) for row in summary)
+
+
 def test_penetration_counts_rows_equal_to_one_while_totals_add_up(spark, caplog):
     rows = [
         {"customer_id": 1, "acct_child": 1, "card_plus": 2},

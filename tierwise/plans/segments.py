@@ -1,12 +1,15 @@
 """The commercial segments: age band by wealth tier."""
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.functions import sqltext
 from tierwise.functions.missing import fill_constant
 from tierwise.functions.numeric import band, label_of, ratio
+from tierwise.operators.frames import with_evaluated
 from tierwise.operators.profiling import column_report
 from tierwise.operators.quantiles import group_quantiles, medians
 from tierwise.operators.tiers import quantile_tiers
@@ -46,10 +49,8 @@ def segment_summary(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
     wealth = _with_totals(rows.select(*_SEGMENT, "wealth"))
     median_wealth = group_quantiles(wealth, _SEGMENT, "wealth", ["median_wealth"])
-    # Once a customer's few distinct segments share a task, the totals need no further shuffle.
-    members = rows.select(*_SEGMENT, "customer_id").distinct().repartition("customer_id")
     return (
-        figures.join(F.broadcast(_customer_counts(_with_totals(members))), _SEGMENT)
+        figures.join(F.broadcast(_customer_counts(rows, rules)), _SEGMENT)
         .join(F.broadcast(median_wealth), _SEGMENT, "left")
         .select(
             _band_label(rules),
@@ -69,7 +70,7 @@ def penetration_by_segment(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     rows = _segmented(sheet, rules)
     return (
         column_report(rows, FLAGS, label="product", by=_SEGMENT, holders="count_if({0} = 1)")
-        .join(F.broadcast(_customer_counts(rows)), _SEGMENT)
+        .join(F.broadcast(_customer_counts(rows, rules)), _SEGMENT)
         .select(_band_label(rules), "tier", "product", "holders", "customers")
         .withColumn("share", ratio("holders", "customers"))
     )
@@ -116,8 +117,30 @@ def _with_totals(df: DataFrame) -> DataFrame:
     return df
 
 
-def _customer_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_SEGMENT).agg(F.count_distinct("customer_id").alias("customers"))
+def _customer_counts(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Count the distinct customers of every segment and total, with one shuffle of their keys.
+
+    Each customer is reduced to a bitmap of the segments that their rows are in. Few bitmaps differ,
+    so the rest is work on a small table.
+    """
+    width = rules.n_tiers + 1
+    n_segments = len(rules.age_edges) * width
+    words = (
+        f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0L))"
+        for word in range(math.ceil(n_segments / 64))
+    )
+    memberships = (
+        with_evaluated(rows, "bit", F.col("band") * width + F.col("tier"))
+        .groupBy("customer_id")
+        .agg(F.expr(sqltext.array(words)).alias("bitmap"))
+        .groupBy("bitmap")
+        .agg(F.count("customer_id").alias("customers"))
+        .withColumn("bit", F.expr(f"explode(sequence(0, {n_segments - 1}))"))
+        .where("getbit(bitmap[int(bit div 64)], bit % 64) = 1")
+        .selectExpr("bitmap", "customers", f"bit div {width} AS band", f"bit % {width} AS tier")
+    )
+    once_each = _with_totals(memberships).distinct()
+    return once_each.groupBy(*_SEGMENT).agg(F.sum("customers").alias("customers"))
 
 
 def _band_label(rules: Rules) -> Column:
