@@ -2,11 +2,14 @@
 
 import io
 import math
+import posixpath
 import re
 import zipfile
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from string import ascii_uppercase
 from xml.dom import minidom
+from xml.sax.saxutils import escape
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -65,6 +68,23 @@ def workbook(first_tab: str, shared: Sequence[str] = ()) -> bytes:
     return content.getvalue()
 
 
+def workbook_of(headers: Sequence[str], rows: Sequence[Mapping]) -> bytes:
+    """Make a workbook from values by header. Null is an omitted cell, and NaN an error cell."""
+    letters = [first + second for first in ("", "A", "B", "C") for second in ascii_uppercase]
+
+    def cell(value: object, at: str) -> str:
+        if isinstance(value, str):
+            return text(escape(value, {"\r": "&#13;"}), at)
+        return stored("#N/A", "e", at) if math.isnan(value) else stored(value, at=at)
+
+    grid = [headers, *([values.get(name) for name in headers] for values in rows)]
+    lines = (
+        row(number, *(cell(v, f"{at}{number}") for at, v in zip(letters, values) if v is not None))
+        for number, values in enumerate(grid, 1)
+    )
+    return workbook(sheet(*lines))
+
+
 def read_plainly(content: bytes) -> tuple[list[str], dict[int, dict[str, tuple[str, str]]]] | None:
     """Give the headers and, per row, (kind, text) by header; None if it is no workbook."""
     try:
@@ -82,7 +102,7 @@ def read_plainly(content: bytes) -> tuple[list[str], dict[int, dict[str, tuple[s
     shared = [_inner(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
 
     grid: dict[int, dict[str, tuple[str, str]]] = {}
-    for cell in elements(f"xl/{target}", "c"):
+    for cell in elements(posixpath.join("/xl", target)[1:], "c"):
         letters, number = re.fullmatch(r"([A-Z]+)(\d+)", cell.getAttribute("r")).groups()
         kind = cell.getAttribute("t")
         value = _inner(cell, "v") + _inner(cell, "t")

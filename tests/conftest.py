@@ -65,7 +65,9 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return samples.write_inputs(tmp_path_factory.mktemp("awkward"), *samples.awkward_inputs())
+    folder = tmp_path_factory.mktemp("awkward")
+    samples.write_awkward_archive(folder)
+    return samples.write_inputs(folder, *samples.awkward_inputs())
 
 
 @pytest.fixture(scope="session")

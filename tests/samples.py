@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.books import workbook_of
 from tierwise import schema
 
 START = datetime(2025, 1, 1, tzinfo=UTC)
@@ -97,6 +98,20 @@ def awkward_inputs(size: int = 400) -> tuple[list[dict], list[dict]]:
     return [{**row, "sheet_row": at} for row, at in zip(rows, positions)], updates
 
 
+def write_awkward_archive(folder: Path) -> None:
+    """Add an archive of the awkward rows, with shuffled, absent, extra and repeated headers."""
+    dice, (rows, _) = random.Random(8), awkward_inputs()
+    files = {"in order.xlsx": workbook_of(schema.SHEET_COLUMNS, rows[:150])}
+    for number in range(5):
+        headers = [*dice.sample(schema.SHEET_COLUMNS, 70), "wealth", "Wealth", "remarks"]
+        files[f"{'aZ'[number % 2]} [{number}].xlsx"] = workbook_of(headers, rows[150 + number :: 5])
+    files["copy.xlsx"] = files["ignored.XLSX"] = files["a [0].xlsx"]
+    files["cut.xlsx"] = files["copy.xlsx"][:500]
+    files["header only.xlsx"] = workbook_of(["age"], [])
+    archive = pa.table({"file_name": list(files), "content": list(files.values())})
+    pq.write_table(archive, folder / "workbook_files.parquet")
+
+
 def _awkward_row(dice: random.Random) -> dict:
     def mostly(usual, *odd):
         return dice.choice([None, *odd]) if dice.random() < 0.2 else usual

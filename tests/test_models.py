@@ -1,20 +1,21 @@
 """Models, checked on held-out customers or against the same fit done in NumPy."""
 
 import logging
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_same_table, rows_of, run_sql
-from tests.samples import make_sheet, write_inputs
+from tests.samples import awkward_inputs, make_sheet, write_inputs
 from tierwise.jobs import campaigns
 from tierwise.models import clusters, investors
 from tierwise.operators.columns import nan_to_null
 from tierwise.queries import models as queries
 from tierwise.queries.common_sql import N_INVESTMENTS, SHEET, SHEET_AND_UPDATES
 from tierwise.queries.index import queries_of
-from tierwise.schema import SCORES
+from tierwise.schema import INVESTMENTS, SCORES
 from tierwise.sources.inputs import read_sheet, read_updates
 from tierwise.tasks import together
 
@@ -61,6 +62,21 @@ def test_investor_model_beats_the_best_single_score(data_dir, cohort, trained, k
     assert pairwise_auc(test.probability, test.has_investment) > baseline
 
 
+def test_models_find_a_planted_rule_among_awkward_rows(spark, tmp_path):
+    rows = awkward_inputs(2000)[0]
+    for row in rows:
+        saves = (row["score_savings"] or 0) > 0.7
+        row |= {**dict.fromkeys(INVESTMENTS), "inv_fund": int(saves)}
+        row["income"] = row["income"] and (60_000.0 if saves else 20_000.0)
+    folder = write_inputs(tmp_path, rows)
+    names = ["income_model_imputation", *(f"young_investor_{kind}" for kind in investors.KINDS)]
+    results = together(spark, *(partial(getattr(queries, name), spark, folder) for name in names))
+    incomes, *scored = (result.where("split = 'test'").toPandas() for result in results)
+    assert pairwise_auc(incomes.predicted, incomes.income > 20_000) > 0.95
+    for test in scored:
+        assert pairwise_auc(test.probability, test.has_investment) > 0.95
+
+
 def test_models_depend_neither_on_layout_nor_on_test_rows(spark, data_dir, cohort, trained):
     rearranged = investors.split_cohort(read_sheet(spark, data_dir).repartition(3))
     spoiled = {

@@ -37,10 +37,15 @@ def long_sheet(count):
     return sheet(header("id"), *(row(n, stored(n * 7919 % 100_003)) for n in range(2, count + 2)))
 
 
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
+def inputs(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def delivered(data_dir):
+def delivered(inputs):
     """The delivered workbooks' bytes by name."""
-    archive = pq.read_table(f"{data_dir}/workbook_files.parquet").to_pylist()
+    archive = pq.read_table(f"{inputs}/workbook_files.parquet").to_pylist()
     files = {file["file_name"]: file["content"] for file in archive}
     return {name: files[name] for name in sorted(files) if name.endswith(".xlsx")}
 
@@ -194,32 +199,32 @@ def test_an_archived_name_cannot_leave_its_folder(spark, tmp_path):
     assert not (tmp_path / "out.xlsx").exists()
 
 
-def test_delivery_listing(spark, data_dir, delivered):
+def test_delivery_listing(spark, inputs, delivered):
     expected = [(name, len(delivered[name]), n, n == 1) for n, name in enumerate(delivered, 1)]
-    assert_rows(queries.discover_workbooks(spark, data_dir), expected)
+    assert_rows(queries.discover_workbooks(spark, inputs), expected)
 
 
-def test_delivered_rows(spark, data_dir, loaded):
-    rows = unpack(queries.ingest_workbooks(spark, data_dir)).select(*loaded[0])
+def test_delivered_rows(spark, inputs, loaded):
+    rows = unpack(queries.ingest_workbooks(spark, inputs)).select(*loaded[0])
     assert_rows(rows, [tuple(values.values()) for values in loaded])
 
 
-def test_delivered_headers(spark, data_dir, opened, caplog):
+def test_delivered_headers(spark, inputs, opened, caplog):
     expected = [(name, "unreadable", None, None, None) for name, book in opened.items() if not book]
     for name, book in opened.items():
         if book:
             wanted, found = set(SHEET_COLUMNS), set(book[0])
             lists = (",".join(sorted(names)) for names in (wanted - found, found - wanted))
             expected.append((name, "ok" if wanted == found else "differs", *lists, len(book[1])))
-    assert_rows(queries.workbook_header_check(spark, data_dir), expected)
+    assert_rows(queries.workbook_header_check(spark, inputs), expected)
     for column in {column for line in expected if line[2] for column in line[2].split(",")}:
         assert f"{column} is absent" in caplog.text
 
 
-def test_delivered_schema_and_column_profile(spark, data_dir, opened, loaded):
+def test_delivered_schema_and_column_profile(spark, inputs, opened, loaded):
     readable = [book for book in opened.values() if book]
     schema, profile = [], []
-    for name, files in Counter(name for headers, _ in readable for name in headers).items():
+    for name, files in sorted(Counter(name for names, _ in readable for name in names).items()):
         cells = [cells[name] for _, rows in readable for cells in rows.values() if name in cells]
         kinds = Counter(kind for kind, _ in cells)
         whole = all(float(value).is_integer() for kind, value in cells if kind == "number")
@@ -232,23 +237,24 @@ def test_delivered_schema_and_column_profile(spark, data_dir, opened, loaded):
         inferred = next((sql_type for sql_type, applies in rules.items() if applies), "double")
         schema.append((name, files, kinds["number"], kinds["boolean"], kinds["text"], inferred))
         loaded_as = "string" if inferred == "empty" else inferred
-        profile.append((name, loaded_as, len(loaded) - len(cells), len(loaded)))
-    assert_rows(queries.infer_workbook_schema(spark, data_dir), schema)
-    assert_rows(queries.workbook_column_profile(spark, data_dir), profile)
+        clashes = sum(earlier[0].lower() == name.lower() for earlier in schema[:-1])
+        profile.append((name + "_" * clashes, loaded_as, len(loaded) - len(cells), len(loaded)))
+    assert_rows(queries.infer_workbook_schema(spark, inputs), schema)
+    assert_rows(queries.workbook_column_profile(spark, inputs), profile)
 
 
-def test_delivery_load_log(spark, data_dir, opened, loaded):
+def test_delivery_load_log(spark, inputs, opened, loaded):
     expected = []
     for name, book in opened.items():
         rows = [values for values in loaded if values["file_name"] == name]
         sentinels = sum(values["tenure"] == 9999 for values in rows)
         wealth = sum((values["wealth"] or 0 for values in rows), 0.0)
         expected.append((name, "loaded" if book else "unreadable", len(rows), sentinels, wealth))
-    assert_rows(queries.stream_ingest_workbooks(spark, data_dir), expected)
+    assert_rows(queries.stream_ingest_workbooks(spark, inputs), expected)
 
 
-def test_whole_job_equals_enriching_the_files_as_one_sheet(spark, data_dir, loaded, tmp_path):
+def test_whole_job_equals_enriching_the_files_as_one_sheet(spark, inputs, loaded, tmp_path):
     enriched = rows_of(run_sql(ENRICH_PORTFOLIO, write_inputs(tmp_path, loaded)))
     origins = {n: (values["file_name"], values["source_row"]) for n, values in enumerate(loaded, 1)}
     expected = [(*origins[sheet_row], *values) for sheet_row, *values in enriched]
-    assert_rows(queries.workbooks_to_enriched_export(spark, data_dir), expected)
+    assert_rows(queries.workbooks_to_enriched_export(spark, inputs), expected)

@@ -148,3 +148,19 @@ def test_each_arriving_workbook_is_loaded_once(spark, tmp_path, inbox, stop_once
         + [(name, "unreadable", 0, 0, 0.0) for name in ("cut.xlsx", "none.xlsx")],
     )
     assert_rows(Table(spark, f"{tmp_path}/arrived_rows").read().select("file_name"), zip(sound))
+
+
+def test_names_that_look_like_patterns_double_nothing(spark, tmp_path):
+    names = ["plain", "square [1]", "curly {2}", "star*"]
+    for kind in ("books", "updates"):
+        (tmp_path / kind).mkdir()
+    for number, name in enumerate(names):
+        book = workbook(sheet(header("tenure"), row(2, stored(number))))
+        (tmp_path / "books" / f"{name}.xlsx").write_bytes(book)
+        update = samples.update_table([{"update_id": number}])
+        pq.write_table(update, tmp_path / "updates" / f"{name}.parquet")
+
+    workbooks.run(spark, Inbox(f"{tmp_path}/books"), str(tmp_path))
+    assert_rows(Table(spark, f"{tmp_path}/arrived_rows").read().select("tenure"), zip(range(4)))
+    daily = quality.run(update_stream(spark, Inbox(f"{tmp_path}/updates")), str(tmp_path))
+    assert_rows(daily.rows().select("n_updates"), [(4,)])

@@ -17,7 +17,7 @@ class Rules:
         zero_age_is_missing: Fill age 0 like a missing age. If false, it stays as a child account.
         currency_words: Words removed from spending text besides the euro sign, such as "euro".
         income_by_level: Fill income from the customer's income level and add ``income_missing``,
-            instead of filling it with one median.
+            instead of filling it with one median. Streams always use the one median.
         label_unknown_households: Turn the household columns into text, with "unknown" for null.
         seed: Makes samples, train/test splits and models repeatable.
     """

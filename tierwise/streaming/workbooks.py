@@ -31,7 +31,9 @@ def run(spark: SparkSession, inbox: Inbox, output: str, rules: Rules = DEFAULT_R
     def load_files(files: DataFrame, tag: str) -> None:
         if rows.has(tag) and load_log.has(tag):
             return
-        with workbooks.load(listing.Workbooks(inbox.folder, files), SHEET_TYPES) as load:
+        # Spark repeats a batch's files if any name has a pattern character, such as a bracket.
+        arrived = listing.Workbooks(inbox.folder, files.distinct())
+        with workbooks.load(arrived, SHEET_TYPES) as load:
             together(
                 spark,
                 lambda: rows.append(load.rows, tag),
