@@ -3,13 +3,37 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.llm import mixing, sharding, token_counts
-from tierwise.llm.inputs import read_documents
+from tierwise.llm import (
+    embedding_dedup,
+    minhash_dedup,
+    mixing,
+    pieces,
+    pivot_search,
+    sharding,
+    suffix_dedup,
+    token_counts,
+    toxicity,
+)
+from tierwise.llm.inputs import read_documents, read_embeddings, read_labels
+from tierwise.llm.shingles import Similarity
 from tierwise.llm.vocabularies import tokenizer_file
 
 BYTE_BPE = "byte_bpe_50k.json"
+PIECE_BPE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 1024
 SOURCE_WEIGHTS = (1, 2, 3)
+TOXIC_FROM = 0.3
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a held-out quarter."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = toxicity.fit(docs, read_labels(spark, data_dir).where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +62,49 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group among those of its label, at a cosine of 0.93 or more."""
+    return embedding_dedup.near_duplicates(read_embeddings(spark, data_dir), threshold=0.93)
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, at a Jaccard similarity of 0.8 or more on four-word shingles."""
+    similarity = Similarity(words=4, threshold=0.8)
+    return minhash_dedup.near_duplicates(read_documents(spark, data_dir), similarity)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses and keeps when every repeated string of 400 bytes is removed."""
+    marked = suffix_dedup.find_repeats(read_documents(spark, data_dir), min_bytes=400)
+    return marked.select(
+        "doc_id",
+        _n_bytes(),
+        F.expr("aggregate(repeats, 0L, (n, span) -> n + span.stop - span.start) AS n_removed"),
+        F.size("repeats").cast("bigint").alias("n_spans"),
+        F.sha2(suffix_dedup.kept_bytes(F.col("text"), F.col("repeats")), 256).alias("kept_sha256"),
+    )
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids, and of the text that they decode to."""
+    model = tokenizer_file(PIECE_BPE)
+    encoded = pieces.encode(read_documents(spark, data_dir), model)
+    return pieces.decode(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the twenty other quantised embeddings of highest inner product."""
+    vector = pivot_search.quantize(F.col("embedding"), scale=64)
+    vectors = read_embeddings(spark, data_dir).select("vec_id", vector.alias("vector"))
+    index = pivot_search.build_index(vectors)
+    return pivot_search.search(index, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def _text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
