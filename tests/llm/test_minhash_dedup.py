@@ -24,7 +24,9 @@ def brute_force(rows, width):
     sets = [(doc_id, shingles(text, width)) for doc_id, text in rows]
     linkable = [(doc_id, own) for doc_id, own in sets if own and doc_id is not None]
     links = [
-        (a, b) for (a, x), (b, y) in combinations(linkable, 2) if 100 * len(x & y) >= 80 * len(x | y)
+        (a, b)
+        for (a, x), (b, y) in combinations(linkable, 2)
+        if 100 * len(x & y) >= 80 * len(x | y)
     ]
     least = least_connected((doc_id for doc_id, _ in rows), links)
     return [(doc_id, len(own), least[doc_id], least[doc_id] == doc_id) for doc_id, own in sets]

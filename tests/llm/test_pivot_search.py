@@ -43,7 +43,9 @@ def test_bounds_hold_and_rule_out_most_annuli_of_clustered_data(spark):
     index = pivot_search.build_index(small_table(spark, rows, SCHEMA), annulus_rows=10)
     annuli, queries = index.annuli.toArrow(), np.array([vector for _, vector in rows])
     bounds = pivot_search.Shells.of(annuli).reach(queries, index.pivots)[1]
-    best = np.array([(queries @ np.array(v).T).max(axis=1) for v in annuli["vectors"].to_pylist()]).T
+    best = np.array(
+        [(queries @ np.array(v).T).max(axis=1) for v in annuli["vectors"].to_pylist()]
+    ).T
     assert np.all(bounds >= best)
     assert np.mean(bounds < best.max(axis=1, keepdims=True)) > 0.6
 

@@ -89,7 +89,9 @@ def test_repeats_of_every_kind_match_brute_force(spark, many_partitions):
     ]
     repeated_row = (900, prose(dice, 100))
     shared_ids = [(None, passage), (None, prose(dice, 100)), (900, prose(dice, 100))]
-    assert_like_brute_force(spark, [*enumerate(texts), repeated_row, repeated_row, *shared_ids], 400)
+    assert_like_brute_force(
+        spark, [*enumerate(texts), repeated_row, repeated_row, *shared_ids], 400
+    )
 
 
 def test_groups_too_large_for_a_task_give_the_same_result(spark):

@@ -31,8 +31,8 @@ class ChatTemplate:
     """A turn is ``turn_start``, the role, ``role_end``, the text and ``turn_end``.
 
     Where a role or text holds one of these markers or a ``reserved`` string, a backslash goes after
-    its first character, and backslashes are doubled. So no text can forge a turn, and every text can
-    be restored.
+    its first character, and backslashes are doubled. So no text can forge a turn, and every text
+    can be restored.
     """
 
     turn_start: str = "<s>"
@@ -46,7 +46,9 @@ class ChatTemplate:
                 raise ValueError(f"{control!r} needs two characters or more, and no backslash")
         for marker in self.markers:
             tails = [marker[cut:] for cut in range(1, len(marker))]
-            if any(m.startswith(tail) or tail.startswith(m) for m in self.markers for tail in tails):
+            if any(
+                m.startswith(tail) or tail.startswith(m) for m in self.markers for tail in tails
+            ):
                 raise ValueError(f"{marker!r} could be formed by a text's end and the next marker")
 
     @property
@@ -92,8 +94,8 @@ def fold_events(events: DataFrame, part_turns: int = 512) -> DataFrame:
     """Replay a log into its final messages: ``conv_id``, ``part``, ``turn``, ``role``, ``text``.
 
     Events apply in the order of ``seq``, null first, and ties in that of kind, role and text. One
-    that was logged twice counts once, and those of a null or unknown kind are ignored. A message has
-    the last role that an event gave it. Null roles and texts are empty. A null ``conv_id`` or
+    that was logged twice counts once, and those of a null or unknown kind are ignored. A message
+    has the last role that an event gave it. Null roles and texts are empty. A null ``conv_id`` or
     ``message_id`` is an id like any other, and messages with a null turn form a last, null part.
     Other columns play no part.
     """
@@ -115,11 +117,15 @@ def fold_events(events: DataFrame, part_turns: int = 512) -> DataFrame:
     # The state says where the current version begins, so that its deltas are joined only once.
     def apply(state: Column, position: Column) -> Column:
         event = F.element_at(log, position)
-        since = F.when(event.kind.isin(*_RESTARTS), position).when(event.kind == "delta", state.since)
+        since = F.when(event.kind.isin(*_RESTARTS), position).when(
+            event.kind == "delta", state.since
+        )
         return F.struct(F.coalesce(event.role, state.role).alias("role"), since.alias("since"))
 
     unstarted = F.struct(F.lit(""), F.lit(1)).cast("struct<role: string, since: int>")
-    folded = logs.withColumn("state", F.aggregate(F.sequence(F.lit(1), F.size(log)), unstarted, apply))
+    folded = logs.withColumn(
+        "state", F.aggregate(F.sequence(F.lit(1), F.size(log)), unstarted, apply)
+    )
     text = F.array_join(F.slice(log.text, F.col("state.since"), F.size(log)), "")
     return folded.where("state.since IS NOT NULL").select(
         *_PART, "turn", "state.role", text.alias("text")
@@ -131,8 +137,9 @@ def render(
 ) -> DataFrame:
     """Render folded messages as ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
 
-    The spans give the ``start`` (from 0) and ``length``, in code points, of the escaped text of each
-    turn of ``loss_role``. Messages that share a turn are all kept, in the order of role and text.
+    The spans give the ``start`` (from 0) and ``length``, in code points, of the escaped text of
+    each turn of ``loss_role``. Messages that share a turn are all kept, in the order of role and
+    text.
     """
     head = F.concat(
         F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end)

@@ -75,7 +75,9 @@ def near_duplicates(
     distinct = settle(
         rows.where(usable)
         .groupBy("fingerprint", "label")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .agg(
+            F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+        )
     )
 
     meetings = _meetings(distinct, block_values).groupBy("label", "lower", "upper")
@@ -119,7 +121,9 @@ def _compare(meeting: pa.Table, threshold: float) -> pa.Table:
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         roots = least_reachable(len(ids), roots[left], roots[right])[roots]
-    tally = {"fingerprint": meeting["fingerprint"], "links": links, "node": ids, "parent": ids[roots]}
+    tally = {
+        "fingerprint": meeting["fingerprint"], "links": links, "node": ids, "parent": ids[roots]
+    }
     return pa.table(tally).filter(links > 0)
 
 
@@ -140,7 +144,8 @@ def linked_pairs(
             if lows.max() - highs.min() > reach:
                 continue
             left, right = _contenders(rotated, left_tile, right_tile, threshold)
-            linked = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right]) >= threshold
+            cosines = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right])
+            linked = cosines >= threshold
             if left_tile[0] == right_tile[0]:
                 linked &= left[:, None] < right
             rows, columns = np.nonzero(linked)
@@ -153,7 +158,9 @@ def _rotate(units: np.ndarray) -> _Rotated:
     axes = np.linalg.svd(np.linalg.qr(units, mode="r"), full_matrices=False)[2]
     steps = [units @ some.T for some in np.array_split(axes, min(_STEPS, len(axes)))]
     energies = np.stack([np.square(step).sum(axis=1) for step in steps])
-    return _Rotated(steps, [np.sqrt(energies[done + 1 :].sum(axis=0)) for done in range(len(steps))])
+    return _Rotated(
+        steps, [np.sqrt(energies[done + 1 :].sum(axis=0)) for done in range(len(steps))]
+    )
 
 
 def _tiles(order: np.ndarray, chosen: np.ndarray) -> list[np.ndarray]:

@@ -22,7 +22,7 @@ def whole_row() -> Column:
 
 
 def unpack_row(df: DataFrame, added: Mapping[str, Column]) -> DataFrame:
-    """Give the columns packed by ``whole_row`` and then ``added``, which replace their namesakes."""
+    """Give the columns packed by ``whole_row`` and then ``added``, which replace namesakes."""
     kept = [name for name in df.schema["row"].dataType.names if name.lower() not in added]
     return df.select(
         *(F.col("row")[name].alias(name) for name in kept),

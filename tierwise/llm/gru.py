@@ -67,7 +67,9 @@ def forward(weights: Weights, inputs: np.ndarray, for_training: bool = False) ->
     attention = np.exp(relevance - relevance.max(axis=0))
     attention /= attention.sum(axis=0)
     pooled = np.einsum("tb,tfb->fb", attention, states)
-    return Pass(weights["output"] @ pooled + weights["bias"], states, keys, attention, pooled, steps)
+    return Pass(
+        weights["output"] @ pooled + weights["bias"], states, keys, attention, pooled, steps
+    )
 
 
 def backward(weights: Weights, done: Pass, d_logits: np.ndarray) -> tuple[Weights, np.ndarray]:

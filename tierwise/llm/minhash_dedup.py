@@ -47,8 +47,8 @@ def near_duplicates(
     A tile holds about ``tile_shingles`` shingles, which bounds a task's memory but not the result.
 
     Null and blank texts, and rows with a null id, link with nothing and are kept. Texts of any
-    length are used whole. Repeated rows each get a row, and rows that share an id share a component.
-    Other columns play no part.
+    length are used whole. Repeated rows each get a row, and rows that share an id share a
+    component. Other columns play no part.
     """
     texts = docs.select(
         column(id_column).cast("bigint").alias("id"),
@@ -65,7 +65,8 @@ def near_duplicates(
     tiles = members.groupBy("leader").agg(F.ceil(F.sum("size") / tile_shingles).alias("tiles"))
     large = measure(settle(tiles.where("tiles > 1")))
     stars = F.collect_list(F.struct("leader", F.coalesce("tiles", F.lit(1)).alias("tiles")))
-    wanted = lookup(members, large, ["leader"]).groupBy(*_TEXT_KEY, "size").agg(stars.alias("stars"))
+    members = lookup(members, large, ["leader"])
+    wanted = members.groupBy(*_TEXT_KEY, "size").agg(stars.alias("stars"))
     candidates = settle(texts.dropDuplicates(_TEXT_KEY).join(wanted.hint("merge"), _TEXT_KEY))
 
     links = _verify(_with_leader(candidates), similarity)
@@ -121,7 +122,7 @@ def _star_members(distinct: DataFrame) -> DataFrame:
 
 def _with_leader(candidates: DataFrame) -> DataFrame:
     """Deal each star into its tiles, and put the leader into all of them."""
-    tiles = F.when(F.col("id") == F.col("leader"), _every("tiles")).otherwise(F.array(_own("tiles")))
+    tiles = F.when(F.expr("id = leader"), _every("tiles")).otherwise(F.array(_own("tiles")))
     return (
         candidates.select(*_TEXT_KEY, "text", F.inline("stars"))
         .withColumn("tile", F.explode(tiles))
@@ -135,13 +136,18 @@ def _unsettled(
     """Find the members of large stars that could still link with another component."""
     leaders = F.filter("stars", lambda star: star.tiles > 1)["leader"]
     crowd = candidates.withColumn("leaders", leaders).where(F.size("leaders") > 0).drop("stars")
-    crowd = settle(with_components(crowd, forest).withColumn("owner", F.monotonically_increasing_id()))
+    crowd = settle(
+        with_components(crowd, forest).withColumn("owner", F.monotonically_increasing_id())
+    )
     parts = math.ceil(crowd.agg(F.sum("size")).first()[0] / part_shingles)
 
     postings = crowd.select("owner", "component_id", "text").mapInArrow(
-        lambda batches: _post_shingles(batches, similarity.words, parts), "group bigint, postings binary"
+        lambda batches: _post_shingles(batches, similarity.words, parts),
+        "group bigint, postings binary",
+    )
+    private = map_groups(
+        postings, _count_private, "owner bigint, private bigint", "postings", _BATCH_BYTES
     )
-    private = map_groups(postings, _count_private, "owner bigint, private bigint", "postings", _BATCH_BYTES)
     private = private.groupBy("owner").agg(F.sum("private").alias("private"))
     needed, out_of = similarity.ratio
     counted = crowd.join(private.hint("merge"), "owner", "left").fillna(0, ["private"])

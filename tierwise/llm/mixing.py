@@ -65,7 +65,9 @@ class Mix:
         """
         holds_middle = "size div 2 BETWEEN first_word AND first_word + words - 1"
         times = self._taken_excerpts().where(holds_middle).groupBy(*_DOCUMENT).count()
-        taken = join_on(self.rows.dropDuplicates(_DOCUMENT), times.hint("merge"), _DOCUMENT, "inner")
+        taken = join_on(
+            self.rows.dropDuplicates(_DOCUMENT), times.hint("merge"), _DOCUMENT, "inner"
+        )
         return unpack_row(taken.select("row", F.explode(F.sequence(F.lit(1), "count"))), {})
 
     def _taken_excerpts(self) -> DataFrame:
@@ -153,7 +155,9 @@ def source_targets(
     sources = join_on(sources, weights, ["source"], "left").fillna(0, ["weight"])
     cap = F.when(F.col("weight") > 0, F.col("source_size") * max_epochs).otherwise(0)
     sources = checkpoint(sources.withColumn("cap", cap))
-    words, weight = (total or 0 for total in sources.agg(F.sum("source_size"), F.sum("weight")).first())
+    words, weight = (
+        total or 0 for total in sources.agg(F.sum("source_size"), F.sum("weight")).first()
+    )
 
     weighted = sources.where("weight > 0").withColumn("fills_at", F.expr("cap / weight"))
     filled = running_totals(weighted, [], ["fills_at", "source"], {"caps": "cap", "used": "weight"})

@@ -1,10 +1,10 @@
 """SentencePiece encoding through a table of distinct chunks, and decoding.
 
-Where no piece can cross a whitespace marker, a text's ids are those of its marked words in turn, and
-each distinct word of the corpus needs segmenting only once:
+Where no piece can cross a whitespace marker, a text's ids are those of its marked words in turn,
+and each distinct word of the corpus needs segmenting only once:
 
-1. A task normalises a block of texts and cuts it into chunks. It stores the block's distinct chunks,
-   and for every position the number of its chunk.
+1. A task normalises a block of texts and cuts it into chunks. It stores the block's distinct
+   chunks, and for every position the number of its chunk.
 2. The distinct chunks of all blocks are dealt into buckets by hash. A bucket segments each of its
    chunks once, and answers every block that asked.
 3. The answers are joined to their block, which looks up the ids position by position.
@@ -59,9 +59,13 @@ def encode(
     content = Path(model_path).read_bytes()
     may_cut = cut_table(SentencePieceProcessor(model_proto=content))
     shipped = docs.sparkSession.sparkContext.broadcast(content)
-    texts = docs.select(column(id_column).cast("bigint").alias("id"), column(text_column).alias("text"))
+    texts = docs.select(
+        column(id_column).cast("bigint").alias("id"), column(text_column).alias("text")
+    )
     # A bucket gets at most as many chunks as a quarter of a block's text has.
-    buckets = math.ceil(4 * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
+    buckets = math.ceil(
+        4 * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes
+    )
 
     def split(batches: Batches) -> Batches:
         model = SentencePieceProcessor(model_proto=shipped.value)
@@ -72,7 +76,9 @@ def encode(
         model = SentencePieceProcessor(model_proto=shipped.value + _NO_NORMALIZER)
         return _segment_bucket(questions, model)
 
-    blocks = settle(texts.mapInArrow(split, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
+    blocks = settle(
+        texts.mapInArrow(split, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
+    )
     answers = (
         blocks.select("block", F.inline("questions"))
         .groupBy("bucket")
@@ -113,7 +119,7 @@ def cut_table(model: SentencePieceProcessor) -> np.ndarray:
         raise ValueError("this model has pieces that cross whitespace markers")
     cuts = ~is_marker[:, None] & is_marker
     if model.is_byte(model.piece_to_id("<0x00>")):
-        is_sign = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)]) & ~is_marker
+        is_sign = ~is_marker & [byte < 128 and not chr(byte).isalnum() for byte in range(256)]
         cuts |= (is_sign[:, None] | is_sign) & ~joined
     return cuts
 
@@ -134,7 +140,9 @@ def _chunks(
 def _split_block(
     block: pa.RecordBatch, model: SentencePieceProcessor, may_cut: np.ndarray, buckets: int
 ) -> pa.RecordBatch:
-    slices = (_chunks(rows["text"], model, may_cut) for rows in by_bytes([block], "text", _SLICE_BYTES))
+    slices = (
+        _chunks(rows["text"], model, may_cut) for rows in by_bytes([block], "text", _SLICE_BYTES)
+    )
     chunks, chunk_counts = zip(*slices)
     coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
     # Giving the frequent chunks the small numbers makes the positions compress well.
@@ -169,7 +177,9 @@ def _segment_bucket(questions: pa.Table, model: SentencePieceProcessor) -> pa.Ta
         for question in questions.to_pylist()
     ]
     coded = pa.concat_arrays(asked).dictionary_encode()
-    table = pa.array(model.encode(coded.dictionary.to_pylist(), num_threads=1), pa.list_(pa.int32()))
+    table = pa.array(
+        model.encode(coded.dictionary.to_pylist(), num_threads=1), pa.list_(pa.int32())
+    )
     borders = np.cumsum([len(chunks) for chunks in asked])[:-1]
     answers = [table.take(codes) for codes in np.split(coded.indices.to_numpy(), borders)]
     return pa.table(
@@ -183,7 +193,9 @@ def _segment_bucket(questions: pa.Table, model: SentencePieceProcessor) -> pa.Ta
 
 
 def _assemble(batches: Batches) -> Batches:
-    for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
+    for block in (
+        batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))
+    ):
         answers = sorted(block["answers"] or (), key=lambda answer: answer["bucket"])
         lengths, ids = (
             np.concatenate([np.zeros(0, np.int32), *(_unpack(answer[name]) for answer in answers)])
@@ -197,7 +209,9 @@ def _assemble(batches: Batches) -> Batches:
         for rows in balanced_slices(counts, _SLICE_BYTES // 4):
             edges = borders[rows.start : rows.stop + 1]
             by_position = table.take(codes[edges[0] : edges[-1]])
-            lists = pa.ListArray.from_arrays(by_position.offsets.take(edges - edges[0]), by_position.values)
+            lists = pa.ListArray.from_arrays(
+                by_position.offsets.take(edges - edges[0]), by_position.values
+            )
             yield pa.record_batch({"id": docs[rows], "ids": lists})
 
 

@@ -39,7 +39,7 @@ _LONG_MAX = 2**63 - 1
 
 
 class Shells(NamedTuple):
-    """Sets of vectors that lie between two radii around a pivot, and are no longer than ``norm``."""
+    """Sets of vectors between two radii around a pivot, none of them longer than ``norm``."""
 
     pivot: np.ndarray
     inner: np.ndarray
@@ -90,8 +90,8 @@ def build_index(
 ) -> PivotIndex:
     """Index every row of a table of integer vectors, about ``shard_values`` components to a shard.
 
-    The pivots are k-means centres of at most ``sample_rows`` rows. A row takes no part, here or as a
-    query, if its id or vector is null, a component is null, or its length is 2^31 or more, where
+    The pivots are k-means centres of at most ``sample_rows`` rows. A row takes no part, here or as
+    a query, if its id or vector is null, a component is null, or its length is 2^31 or more, where
     scores could overflow. Shorter and empty vectors are padded with zeros.
     """
     rows = settle(_usable(vectors, id_column, vector_column))
@@ -104,7 +104,9 @@ def build_index(
             matrix = to_matrix(batch["vector"], centres.shape[1]).astype(np.float64)
             distances = _distances(matrix, centres)
             keys = distances.argmin(axis=1), distances.min(axis=1), np.linalg.norm(matrix, axis=1)
-            yield pa.record_batch([*batch.columns, *keys], [*batch.schema.names, "pivot", "radius", "norm"])
+            yield pa.record_batch(
+                [*batch.columns, *keys], [*batch.schema.names, "pivot", "radius", "norm"]
+            )
 
     def cut_annuli(batches: Batches) -> Batches:
         return (_annuli(batch, annulus_rows) for batch in batches)
@@ -112,7 +114,9 @@ def build_index(
     keyed = "id bigint, vector array<bigint>, pivot bigint, radius double, norm double"
     annuli = settle(
         rows.mapInArrow(add_keys, keyed)
-        .repartitionByRange(math.ceil(count * (width or 1) / shard_values) or 1, "pivot", "radius", "id")
+        .repartitionByRange(
+            math.ceil(count * (width or 1) / shard_values) or 1, "pivot", "radius", "id"
+        )
         .sortWithinPartitions("pivot", "radius")
         .mapInArrow(cut_annuli, _ANNULI)
         .withColumn("shard", F.spark_partition_id())
@@ -209,7 +213,9 @@ def _visit(index: PivotIndex, queries: DataFrame, k: int, blocks: int, home: boo
     def route(batches: Batches) -> Batches:
         for batch in batches if len(directory.value) else ():
             for start in range(0, len(batch), _QUERIES_AT_ONCE):
-                yield from _route(batch.slice(start, _QUERIES_AT_ONCE), directory.value, pivots, home)
+                yield from _route(
+                    batch.slice(start, _QUERIES_AT_ONCE), directory.value, pivots, home
+                )
 
     def search_shard(visitors: pa.Table, annuli: pa.Table) -> pa.Table:
         hits = [
@@ -245,7 +251,9 @@ def _route(
     rows, columns = np.nonzero(visited)
     for start in range(0, len(rows), 2**13):
         some = slice(start, start + 2**13)
-        yield queries.take(rows[some]).add_column(4, "shard", pa.array(shards[starts][columns[some]]))
+        yield queries.take(rows[some]).add_column(
+            4, "shard", pa.array(shards[starts][columns[some]])
+        )
 
 
 def _expand_annuli(queries: pa.Table, annuli: pa.Table, pivots: np.ndarray, k: int) -> pa.Table:

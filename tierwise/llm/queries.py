@@ -37,7 +37,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document when sources weigh 1, 2, 3, 1..., in up to three epochs."""
+    """The words taken from each document in up to three epochs, when sources weigh 1, 2, 3, 1..."""
     docs = read_documents(spark, data_dir)
     return mixing.plan_mix(docs, mixing.cycling_weights(docs, SOURCE_WEIGHTS)).usage()
 

@@ -53,7 +53,9 @@ class CirculantMinHash:
         self.band_rows = similarity.band_rows
         self.coordinates = similarity.bands * similarity.band_rows
         self.scatter = dice.permutation(_UNIVERSE).astype(np.int32)
-        circle = np.resize(dice.permutation(_UNIVERSE).astype(np.int32), _UNIVERSE + self.coordinates)
+        circle = np.resize(
+            dice.permutation(_UNIVERSE).astype(np.int32), _UNIVERSE + self.coordinates
+        )
         self.shifted = sliding_window_view(circle, self.coordinates)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:

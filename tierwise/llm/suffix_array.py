@@ -57,7 +57,7 @@ def repeated_windows(text: np.ndarray, is_window: np.ndarray, length: int) -> np
     left, right = windows[:-1], windows[1:]
     equal = pointer[left] == pointer[right]
 
-    # Refinement may have looked further than needed and parted equal windows, but they stay adjacent.
+    # Refinement may look further than needed and part equal windows, but they stay adjacent.
     grams, last = eight_grams(text), length - _GRAM
     ends_agree = (grams[left] == grams[right]) & (grams[left + last] == grams[right + last])
     unsure = np.flatnonzero(ends_agree & ~equal)

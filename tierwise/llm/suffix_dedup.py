@@ -5,8 +5,9 @@ window could be equal, so they are partitioned by content:
 
 1. A window's *anchor* is the place of its least 8-gram hash, and its *group* is a hash of the bytes
    there. Equal windows have equal groups. Consecutive windows with one anchor form a *stretch*.
-2. Stretches are counted by digest. One that occurs twice repeats in all its windows, and one that is
-   alone in its group in none. Only the groups that remain open fetch their bytes, a copy per digest.
+2. Stretches are counted by digest. One that occurs twice repeats in all its windows, and one that
+   is alone in its group in none. Only the groups that remain open fetch their bytes, a copy per
+   digest.
 3. A task sorts the suffixes of such groups by bucket-pointer refinement, and equal windows turn up
    side by side.
 4. A group too large for a task is split by more of its windows' bytes, and goes back to step 2. At
@@ -52,9 +53,9 @@ def find_repeats(
 ) -> DataFrame:
     """Add ``repeats``: the maximal runs of bytes covered by a string that also starts elsewhere.
 
-    Strings have ``min_bytes`` UTF-8 bytes, lie within one text, and may overlap or recur in the same
-    text. Every occurrence is marked, the first too. Runs are sorted, with ``start`` (from 0) and
-    ``stop`` (exclusive). ``group_bytes`` bounds what a task sorts at once, not the result.
+    Strings have ``min_bytes`` UTF-8 bytes, lie within one text, and may overlap or recur in the
+    same text. Every occurrence is marked, the first too. Runs are sorted, with ``start`` (from 0)
+    and ``stop`` (exclusive). ``group_bytes`` bounds what a task sorts at once, not the result.
 
     Null, empty and shorter texts have no repeats. Repeated rows repeat each other, and ids may be
     null or shared. All rows and columns are kept, but for an earlier ``repeats``.
@@ -63,7 +64,9 @@ def find_repeats(
         raise ValueError("repeats must have at least 8 bytes")
     text = column(text_column)
     keys = column(id_column).cast("bigint").alias("id"), F.xxhash64(text).alias("text_hash")
-    texts = docs.where(F.octet_length(text) >= min_bytes).select(*keys, text.cast("binary").alias("text"))
+    texts = docs.where(F.octet_length(text) >= min_bytes).select(
+        *keys, text.cast("binary").alias("text")
+    )
     spans = settle(_merge(_repeated_spans(texts, min_bytes, group_bytes)))
     marked = join_on(docs.select(whole_row(), *keys), spans.hint("merge"), _TEXT_KEY, "left")
     return unpack_row(marked, {"repeats": F.coalesce("repeats", F.array())})
@@ -106,7 +109,9 @@ def _repeated_spans(texts: DataFrame, length: int, group_bytes: int) -> DataFram
         whole, unsettled = _count_copies(stretches, length)
         if "bytes" not in unsettled.columns:
             cut = F.expr(f"substr(text, start + 1, windows + {length - 1})")
-            fetched = join_on(texts.dropDuplicates(_TEXT_KEY), unsettled.hint("merge"), _TEXT_KEY, "inner")
+            fetched = join_on(
+                texts.dropDuplicates(_TEXT_KEY), unsettled.hint("merge"), _TEXT_KEY, "inner"
+            )
             unsettled = fetched.withColumn("bytes", cut).drop("text")
         unsettled = settle(unsettled)
         fits = F.col("load") <= group_bytes if lead_range > 1 else F.lit(True)
@@ -161,7 +166,7 @@ def _stretches(data: np.ndarray, borders: np.ndarray, length: int) -> tuple[np.n
 
 
 def _least_gram_ahead(data: np.ndarray, width: int) -> np.ndarray:
-    """Find, for each position, the first place of the least 8-gram hash among the next ``width``."""
+    """Find for each position the first place of the least 8-gram hash in the next ``width``."""
     hashes = eight_grams(data) * np.uint64(0x9E3779B97F4A7C15)
     least = (hashes & np.uint64(0xFFFFFFFF00000000)).view(np.int64) + np.arange(len(data))
     covered = 1
@@ -179,7 +184,9 @@ def _count_copies(stretches: DataFrame, length: int) -> tuple[DataFrame, DataFra
     """
     kind = ["group", "digest"]
     details = F.struct(*(name for name in stretches.columns if name not in (*kind, "copies")))
-    kinds = stretches.groupBy(*kind).agg(F.sum("copies").alias("total"), F.min(details).alias("first"))
+    kinds = stretches.groupBy(*kind).agg(
+        F.sum("copies").alias("total"), F.min(details).alias("first")
+    )
     kinds = settle(kinds.select(*kind, "total", "first.*"))
     whole = stretches.join(kinds.where("total > 1").select(*kind).hint("merge"), kind, "semi")
     stop = F.expr(f"int(start + copies * windows + {length - 1}) AS stop")
@@ -228,10 +235,14 @@ def _sort(stretches: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
 def _merge(spans: DataFrame) -> DataFrame:
     """Merge the spans of each text where they overlap or touch."""
-    earlier = Window.partitionBy(*_TEXT_KEY).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*_TEXT_KEY).orderBy("start").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     opens = F.expr("reach IS NULL OR start > reach")
     starts = F.sort_array(F.collect_list(F.when(opens, F.col("start"))))
-    stops = F.array_append(F.sort_array(F.collect_list(F.when(opens, F.col("reach")))), F.max("stop"))
+    stops = F.array_append(
+        F.sort_array(F.collect_list(F.when(opens, F.col("reach")))), F.max("stop")
+    )
     return (
         spans.distinct()
         .withColumn("reach", F.max("stop").over(earlier))

@@ -39,9 +39,13 @@ def fit(
     and empty texts. A document labelled both ways is toxic, and repeated rows count once.
     """
     text = column(text_column)
-    texts = docs.select(column(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    texts = docs.select(
+        column(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text")
+    )
     marks = (
-        labels.select(column(id_column).alias("id"), column(label_column).cast("int").alias("label"))
+        labels.select(
+            column(id_column).alias("id"), column(label_column).cast("int").alias("label")
+        )
         .where("label IN (0, 1)")
         .groupBy("id")
         .agg(F.max("label").alias("label"))

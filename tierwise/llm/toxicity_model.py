@@ -101,7 +101,9 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Settings) -> ToxicityMo
     evidence, unseen = weigh_evidence(tokens, labels, folds)
     model = ToxicityModel(settings, evidence, embeddings, weights)
     windows = overlapping_windows(tokens.per_text, settings.window, settings.stride)
-    lessons = _Lessons(model, tokens, windows, labels[windows.text], folds[windows.text], np.stack(unseen))
+    lessons = _Lessons(
+        model, tokens, windows, labels[windows.text], folds[windows.text], np.stack(unseen)
+    )
     optimiser, steps = gru.Adam(weights), settings.rounds * settings.steps
     for done in range(settings.rounds):
         worst = lessons.worst_windows(by_network=done > 0)
@@ -137,7 +139,7 @@ class _Lessons:
         return order[is_first(self.windows.text[order])]
 
     def learn_from(self, chosen: np.ndarray) -> gru.Weights:
-        """Move the embeddings against the log loss of some windows, and give its other gradients."""
+        """Move the embeddings against some windows' log loss, and give its other gradients."""
         model, settings = self.model, self.model.settings
         codes = self.windows.codes(self.tokens, chosen, settings.window)
         real = codes >= 0

@@ -103,7 +103,8 @@ def weigh_evidence(
         ]
         share = (per_word[1].sum() + 1) / (np.sum(per_word) + 2)
         against, in_favour = (
-            np.bincount(features.ravel(), np.repeat(counts, features.shape[1])) for counts in per_word
+            np.bincount(features.ravel(), np.repeat(counts, features.shape[1]))
+            for counts in per_word
         )
         # A feature's first sighting is free, as most rare words are seen just once.
         ratio = np.log1p(np.maximum(in_favour - 1, 0) / share) - np.log1p(against / (1 - share))
@@ -111,7 +112,9 @@ def weigh_evidence(
 
     overall = ratios(np.ones(len(labels), bool))
     evidence = Evidence(coded.dictionary.to_numpy()[overall > 0], overall[overall > 0])
-    return evidence, [_strongest(ratios(folds != fold)[features]) for fold in range(folds.max() + 1)]
+    return evidence, [
+        _strongest(ratios(folds != fold)[features]) for fold in range(folds.max() + 1)
+    ]
 
 
 def _strongest(ratios: np.ndarray) -> np.ndarray:
@@ -123,7 +126,8 @@ def _in_word(data: np.ndarray) -> np.ndarray:
     in_word = _IS_WORD_BYTE[data]
     latin_signs = np.flatnonzero(data[:-1] == 0xC2)
     punctuation = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
-    in_word[latin_signs[:, None] + np.arange(2)] = in_word[punctuation[:, None] + np.arange(3)] = False
+    in_word[latin_signs[:, None] + np.arange(2)] = False
+    in_word[punctuation[:, None] + np.arange(3)] = False
     return in_word
 
 

@@ -10,7 +10,7 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
-    """The words of several texts, in order: where each lies in ``data``, and how many a text has."""
+    """The words of several texts: where each lies in ``data``, and how many a text has."""
 
     data: np.ndarray
     starts: np.ndarray
