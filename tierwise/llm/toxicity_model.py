@@ -33,15 +33,15 @@ _UNTRAINED_LOGIT = -2.0
 class Settings:
     """The shape of the network and the length of its training."""
 
-    window: int = 48
-    stride: int = 36
+    window: int = 128
+    stride: int = 96
     embedding: int = 6
     hidden: int = 8
     rounds: int = 2
-    steps: int = 150
-    batch: int = 64
+    steps: int = 100
+    batch: int = 48
     rate: float = 0.02
-    embedding_rate: float = 0.5
+    embedding_rate: float = 0.05
     seed: int = 0
 
     def __post_init__(self) -> None:

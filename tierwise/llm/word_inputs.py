@@ -10,10 +10,13 @@ from tierwise.llm.arrays import balanced_slices, eight_grams, ranges, scramble,
 from tierwise.llm.batches import byte_lengths, text_bytes
 from tierwise.llm.words import Words, find_words, sequence_hashes
 
-# A word's features are hashes of itself, and of its first and of its last 1, 2... 8 bytes.
+# A word's features are hashes of itself, and of its first and of its last 3 to 8 bytes.
 _LONGEST_GRAM = 8
-_FEATURE_GROUPS = [0, 1, 1 + _LONGEST_GRAM]
+_GRAM_LENGTHS = 6
+_FEATURE_GROUPS = [0, 1, 1 + _GRAM_LENGTHS]
 EVIDENCE_INPUTS = len(_FEATURE_GROUPS)
+# Log-count ratios up to this arise by chance all the time.
+_NOISE = 1.0
 
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
@@ -66,7 +69,7 @@ def tokenize(texts: pa.Array) -> Tokens:
     example = np.empty(len(coded.dictionary), np.int64)
     example[codes] = np.arange(len(codes))
     ends = np.concatenate(features)[example]
-    dropped_bits = 8 * np.arange(_LONGEST_GRAM, dtype=np.uint64)
+    dropped_bits = 8 * np.arange(_GRAM_LENGTHS, dtype=np.uint64)
     grams = np.hstack([ends[:, :1] >> dropped_bits, ends[:, 1:] << dropped_bits])
     grams = scramble(scramble(grams) + np.arange(grams.shape[1], dtype=np.uint64))
     return Tokens(codes, np.concatenate(per_text), np.column_stack([coded.dictionary, grams]))
@@ -108,7 +111,7 @@ def weigh_evidence(
         )
         # A feature's first sighting is free, as most rare words are seen just once.
         ratio = np.log1p(np.maximum(in_favour - 1, 0) / share) - np.log1p(against / (1 - share))
-        return np.maximum(ratio, 0).astype(np.float32)
+        return np.maximum(ratio - _NOISE, 0).astype(np.float32)
 
     overall = ratios(np.ones(len(labels), bool))
     evidence = Evidence(coded.dictionary.to_numpy()[overall > 0], overall[overall > 0])
