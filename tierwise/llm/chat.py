@@ -17,6 +17,7 @@ turns, so one that never ends is neither gathered in one task nor rendered into
 
 import re
 from dataclasses import dataclass
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +45,8 @@ class ChatTemplate:
         for control in self.controls:
             if len(control) < 2 or "\\" in control:
                 raise ValueError(f"{control!r} needs two characters or more, and no backslash")
+        if any(first in second for first, second in permutations(self.markers, 2)):
+            raise ValueError("no marker may contain another")
         for marker in self.markers:
             tails = [marker[cut:] for cut in range(1, len(marker))]
             if any(
