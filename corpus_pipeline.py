@@ -15,8 +15,8 @@ from tierwise.llm.shingles import Similarity
 from tierwise.llm.vocabularies import tokenizer_file
 from tierwise.sources.storage import fresh_folder, unglob
 
-# Fifty words take more bytes than this even if they are short, and a stock phrase takes fewer.
-PASSAGE_BYTES = 200
+# Fifty short words with their spaces. Stock phrases and licence lines are shorter.
+PASSAGE_BYTES = 250
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
