@@ -15,9 +15,16 @@ MASK_BITS = 63
 
 
 def row_sum(columns: Sequence[str]) -> Column:
-    """Add up integer or boolean flags as a bigint, counting nulls as 0."""
-    terms = (f"coalesce(bigint({sqltext.name(column)}), 0L)" for column in columns)
-    return F.expr(" + ".join(terms) or "0L")
+    """Add up flags as a bigint, counting null and NaN as 0. A fraction is an error."""
+
+    def term(column: str) -> str:
+        flag, fault = sqltext.name(column), sqltext.text(f"flag {column} is no whole number")
+        # The type is known when the query is planned, so whole-number flags pay nothing for this.
+        fractional = f"typeof({flag}) RLIKE 'double|float|decimal'"
+        return f"""if({fractional} AND nanvl(double({flag}), 0) % 1 != 0,
+                      raise_error({fault}), coalesce(try_cast({flag} AS bigint), 0L))"""
+
+    return F.expr(" + ".join(map(term, columns)) or "0L")
 
 
 def mask_where(columns: Sequence[str], test: str) -> Column:

@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_known(number: Column) -> Column:
+    """Tell, never with null, whether a number is neither null nor NaN."""
+    return number.isNotNull() & ~F.isnan(number.try_cast("double"))
+
+
 def value_to_null(column: Column, value: object) -> Column:
     """Treat a placeholder, such as age 0, as missing."""
     return F.when(column != value, column)

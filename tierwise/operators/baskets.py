@@ -1,21 +1,22 @@
 """Which products are held together. A row holds a product if its flag equals 1.
 
-A row's basket is a bit mask. Rows are first counted per distinct basket, in one pass, and all the
-combinatorial work is done on those counts, which grow far more slowly than the table.
+A row's basket is a bit mask. Rows are first counted per distinct basket, in one pass, and the work
+on pairs is done on those counts, which grow far more slowly than the table.
 """
 
 import math
 from collections.abc import Sequence
 from fractions import Fraction
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions import sqltext
 from tierwise.functions.flags import held_mask, mask_names, mask_where, name_list
 from tierwise.functions.numeric import label_of
-from tierwise.operators.frames import union_all, with_evaluated
-from tierwise.operators.joins import lookup, measure
+from tierwise.operators.frames import with_evaluated
+from tierwise.operators.joins import lookup
 from tierwise.sources.storage import checkpoint
 
 
@@ -58,35 +59,26 @@ def frequent_bundles(
 ) -> DataFrame:
     """Find every set of two or more products that enough rows hold in full.
 
-    Sets grow by one product per step, and only from sets that proved frequent, which loses nothing
-    because no set has more holders than its subsets.
+    FP-growth merges equal baskets into prefix trees inside each task, so no basket is ever expanded
+    into its subsets.
 
     Returns:
         ``bundle``, ``n_products``, ``holders`` and ``support``, the holders' share of all rows.
     """
-    baskets = _count_baskets(df, products)
-    all_rows = baskets.agg(F.sum("count")).first()[0] or 0
-    needed = max(min_rows, math.ceil(min_support * all_rows))
-
-    # A bundle takes only products beyond its last one, so a basket reaches each set just once.
-    further = F.expr("filter(bits, bit -> shiftleft(1L, bit) > bundle)")
-    held = baskets.selectExpr("bits", "count", "0L AS bundle")
-    found = []
-    for _ in products:
-        held = held.withColumn("bit", F.explode(further))
-        held = held.withColumn("bundle", F.expr("bundle + shiftleft(1L, bit)")).drop("bit")
-        holders = held.groupBy("bundle").agg(F.sum("count").alias("holders"))
-        frequent = measure(checkpoint(holders.where(F.col("holders") >= needed)))
-        found.append(frequent.df)
-        if not frequent.rows:
-            break
-        held = lookup(held, frequent, ["bundle"], "semi")
-    bundles = union_all(found).where("bit_count(bundle) >= 2")
+    baskets = checkpoint(df.select(held_mask(products).alias("basket")))
+    has_bundle = F.bit_count("basket") >= 2
+    all_rows, bundle_rows = baskets.agg(F.count("*"), F.count_if(has_bundle)).first()
+    needed = max(min_rows, math.ceil(min_support * all_rows), 1)
+
+    # Spark turns the share back into rows by rounding up, so half a row less keeps it exact.
+    miner = FPGrowth(minSupport=(needed - 0.5) / max(bundle_rows, needed))
+    items = baskets.where(has_bundle).select(mask_names(F.col("basket"), products).alias("items"))
+    bundles = miner.fit(items).freqItemsets.where(f"size(items) >= 2 AND freq >= {needed}")
     return bundles.select(
-        name_list(mask_names(F.col("bundle"), products)).alias("bundle"),
-        F.bit_count("bundle").alias("n_products"),
-        "holders",
-        (F.col("holders") / all_rows).alias("support"),
+        name_list(F.col("items")).alias("bundle"),
+        F.size("items").alias("n_products"),
+        F.col("freq").alias("holders"),
+        (F.col("freq") / all_rows).alias("support"),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tierwise.functions.missing import is_known
 from tierwise.functions.numeric import stable_uniform
 from tierwise.operators.joins import lookup
 from tierwise.operators.ranking import top_k_per_group
@@ -22,7 +23,7 @@ def density_grid(df: DataFrame, x: str, y: str, x_width: int) -> DataFrame:
     """
     x_from = F.floor(F.col(x) / x_width).cast("double") * x_width
     return (
-        df.where(F.col(x).isNotNull() & (F.col(y) > 0))
+        df.where(is_known(F.col(x)) & is_known(F.col(y)) & (F.col(y) > 0))
         .groupBy(
             F.floor(x_from).alias(f"{x}_from"),
             F.floor(F.log10(y)).cast("int").alias(f"{y}_power"),
@@ -32,14 +33,14 @@ def density_grid(df: DataFrame, x: str, y: str, x_width: int) -> DataFrame:
 
 
 def grouped_histogram(df: DataFrame, x: str, by: Sequence[str], max_bins: int = 25) -> DataFrame:
-    """Count the non-null values of ``x`` per group, in equal bins that all groups share.
+    """Count the known values of ``x`` per group, in equal bins that all groups share.
 
     An integer column gets bins of whole width, with ``bin_to`` the last number inside the bin.
 
     Returns:
         ``by``, ``bin`` (from 1), ``bin_from``, ``bin_to`` and ``row_count``.
     """
-    known = df.where(F.col(x).isNotNull())
+    known = df.where(is_known(F.col(x)))
     lo, hi = (extreme or 0 for extreme in known.agg(F.min(x), F.max(x)).first())
     offset, bin_number = F.col(x) - lo, F.col("bin")
     if isinstance(df.schema[x].dataType, IntegralType):

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from tierwise.functions import sqltext
 from tierwise.functions.numeric import format_percent, ratio
@@ -18,14 +19,18 @@ from tierwise.operators.ranking import number_report
 def indicator_totals(df: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Give each ``product`` its ``total`` and ``holders``, and the odd values behind a difference.
 
-    Those are ``null_rows``, which includes text that is no whole number, and ``other_rows``.
+    Those are ``null_rows``, which includes NaN and text that is no number, and ``other_rows``.
+    Totals are doubles if any flag has a fractional type, and whole numbers otherwise.
     """
     flags = existing_columns(df, flags)
-    values = sqltext.array(f"try_cast({sqltext.name(flag)} AS bigint)" for flag in flags)
+    fractional = any(isinstance(df.schema[flag].dataType, FractionalType) for flag in flags)
+    sql_type = "double" if fractional else "bigint"
+    numbers = (f"try_cast({sqltext.name(flag)} AS {sql_type})" for flag in flags)
+    values = sqltext.array(f"nanvl({number}, NULL)" if fractional else number for number in numbers)
     # Zeros, which most flags are, add to no figure. One per product is enough to give it a row.
     zeros = df.sparkSession.range(0, len(flags), 1, 1).selectExpr("int(id)", "0L")
     return (
-        df.selectExpr(f"posexplode(cast({values} AS array<bigint>)) AS (series, flag)")
+        df.selectExpr(f"posexplode(cast({values} AS array<{sql_type}>)) AS (series, flag)")
         .where("flag IS DISTINCT FROM 0")
         .union(zeros)
         .groupBy("series")

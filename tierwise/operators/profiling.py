@@ -192,10 +192,11 @@ def outliers(df: DataFrame, columns: Sequence[str], reach: float = 1.5) -> DataF
 
 
 def value_shares(df: DataFrame, columns: Sequence[str], digits: int = 3) -> DataFrame:
-    """Count every non-null value of each column, with its share and its place, commonest first."""
+    """Count every known value of each column, with its share and its place, commonest first."""
     texts = sqltext.array(f"string({sqltext.name(column)})" for column in columns)
     counts = (
-        df.selectExpr(f"posexplode({texts}) AS (series, category)")
+        nan_to_null(df)
+        .selectExpr(f"posexplode({texts}) AS (series, category)")
         .where("category IS NOT NULL")
         .groupBy("series", "category")
         .agg(F.count("*").alias("row_count"))

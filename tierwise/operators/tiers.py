@@ -1,6 +1,6 @@
 """Tiers of near-equal size by rank, and the ladder from each tier to the next.
 
-Equal values are ordered by a tie-break column, so they may fall in different tiers. Null values
+Equal values are ordered by a tie-break column, so they may fall in different tiers. Null and NaN
 have no rank and no tier.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions import sqltext
+from tierwise.functions.missing import is_known
 from tierwise.functions.numeric import clipped_gap, tier_of_rank
 from tierwise.operators.cuts import Cut, column_cuts
 from tierwise.operators.joins import lookup
@@ -52,7 +53,7 @@ def tier_steps(df: DataFrame, measure: str, parts: int, tie_break: str) -> Trans
 
 def global_rank(df: DataFrame, measure: str, parts: int, tie_break: str) -> DataFrame:
     """Add each row's exact ``rank`` from 1, ascending, and the ``tier`` that follows from it."""
-    known = F.col(measure).isNotNull()
+    known = is_known(F.col(measure))
     ranked = number_rows(df.where(known), [measure, tie_break], "rank", total="_n")
     tiered = ranked.withColumn("tier", tier_of_rank(F.col("rank"), F.col("_n"), parts))
     return tiered.drop("_n").unionByName(df.where(~known), allowMissingColumns=True)
@@ -87,7 +88,7 @@ def tiers_within(
     All groups are numbered in one range sort, which spreads a large group over many tasks. A row's
     rank is its distance from the first row of its group.
     """
-    known = F.col(measure).isNotNull()
+    known = is_known(F.col(measure))
     numbered = number_rows(df.where(known), [*by, measure, tie_break], "_position")
     groups = numbered.groupBy(*by).agg(F.min("_position").alias("_first"), F.count("*").alias("_n"))
     tiered = (
