@@ -21,20 +21,14 @@ Traits = Mapping[str, str]
 
 
 def signed_log(column: str) -> str:
-    """Give the SQL that shrinks the long tail of an amount and keeps its sign."""
+    """Give the SQL that shrinks a long tail or an absurd value, and keeps sign and order."""
     return f"signum({column}) * log1p(abs({column}))"
 
 
-def plain(column: str) -> str:
-    """Give the SQL for a score or count as it is, taking an absurdly large one as missing."""
-    return f"if(abs(double({column})) <= 1E6, {column}, NULL)"
-
-
 PROFILE_TRAITS = {
     "age": "if(age > 0 AND age <= 120, age, NULL)",
-    **{name: plain(name) for name in ("tenure", "income_level")},
-    **{name: signed_log(name) for name in ("wealth", *AMOUNTS, "outflows")},
-    **{name: plain(name) for name in (*SCORES, "phase", "household_size")},
+    **{name: signed_log(name) for name in ("tenure", "income_level", "wealth", *AMOUNTS)},
+    **{name: signed_log(name) for name in ("outflows", *SCORES, "phase", "household_size")},
 }
 
 

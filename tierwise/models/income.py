@@ -3,12 +3,13 @@
 import logging
 import math
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tierwise.models import features
-from tierwise.operators.frames import spread
 from tierwise.operators.quantiles import medians
 from tierwise.plans.cleaning import customers
 from tierwise.rules import DEFAULT_RULES, Rules
@@ -34,7 +35,7 @@ def impute_income(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ``split`` is "fill" for rows without income, and "train" or "test" for the others.
     """
     split = F.when(F.col("income").isNull(), "fill").otherwise(features.customer_split(rules.seed))
-    rows = customers(spread(sheet), rules).withColumn("split", split)
+    rows = customers(sheet, rules).withColumn("split", split)
     columns = ("sheet_row", "customer_id", "income", "split", "predicted")
     imputed = checkpoint(_with_prediction(rows).select(*columns))
     error = held_out_error(imputed)
@@ -51,16 +52,34 @@ def held_out_error(imputed: DataFrame) -> Row:
 
 
 def _with_prediction(rows: DataFrame) -> DataFrame:
-    """Add ``predicted``, from a ridge regression on log income that is solved in one pass.
+    """Add ``predicted``: the median income of such a customer, which keeps absolute errors low.
 
-    On that scale the fit aims at the typical income and not the mean, which is what keeps absolute
-    errors low. Predictions stay within the range of incomes seen in training.
+    A logistic regression on all training rows gives the chance of having no income, and a ridge
+    regression on log income the typical income of those who have one. The median of both together
+    is 0 from an even chance on, and otherwise a quantile of the second. Predictions never exceed
+    the greatest income seen in training.
     """
-    train = rows.where("split = 'train' AND income > 0")
-    least, greatest = train.agg(F.min("income"), F.max("income")).first()
-    if least == greatest:
-        return rows.withColumn("predicted", F.lit(least or 0.0))
-    learner = LinearRegression(regParam=0.001, solver="normal")
-    model = features.fit(train, TRAITS, F.log("income"), [learner])
-    bounded = F.least(F.greatest("prediction", F.lit(math.log(least))), F.lit(math.log(greatest)))
-    return model.transform(rows).withColumn("predicted", F.exp(bounded))
+    train, earns = rows.where("split = 'train'"), F.col("income") > 0
+    earned = F.when(earns, F.col("income"))
+    least, greatest, without = train.agg(F.min(earned), F.max(earned), F.count_if(~earns)).first()
+    if greatest is None:
+        return rows.withColumn("predicted", F.lit(0.0))
+
+    scored = rows.withColumn("_none", F.lit(0.0))
+    if without:
+        learner = LogisticRegression(regParam=0.0001, maxIter=30, tol=1e-4)
+        chances = features.fit(train, TRAITS, (~earns).cast("int"), [learner]).transform(rows)
+        scored = chances.select(
+            *rows.columns, vector_to_array(F.col("probability"))[1].alias("_none")
+        )
+
+    typical, spread = F.lit(greatest), 0.0
+    if least < greatest:
+        learner = LinearRegression(regParam=0.001, solver="normal")
+        model = features.fit(train.where(earns), TRAITS, F.log("income"), [learner])
+        scored, spread = model.transform(scored), model.stages[-1].summary.rootMeanSquaredError
+        typical = F.least(F.greatest(F.exp("prediction"), F.lit(least)), F.lit(greatest))
+
+    # With logistic errors of this spread, the quantile (0.5 - p) / (1 - p) has a closed form.
+    lowered = typical * F.pow(1 - 2 * F.col("_none"), spread * math.sqrt(3) / math.pi)
+    return scored.withColumn("predicted", F.when(F.col("_none") < 0.5, lowered).otherwise(0.0))

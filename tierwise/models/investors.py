@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping
+from itertools import product
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -11,10 +12,11 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.numeric import threshold_flag
+from tierwise.functions.numeric import ratio, threshold_flag, tier_of_rank
 from tierwise.models import features
+from tierwise.operators.columns import to_long
 from tierwise.operators.evaluation import THRESHOLD, classification_report
-from tierwise.operators.frames import small_table
+from tierwise.operators.frames import label_series, small_table
 from tierwise.operators.imputation import impute_median
 from tierwise.operators.profiling import column_report
 from tierwise.operators.ranking import number_rows
@@ -102,10 +104,39 @@ def predictions(cohort: DataFrame, model: PipelineModel) -> DataFrame:
 
 def compare(cohort: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
     """Give confusion counts, precision, recall, F1 and exact ROC AUC on the test rows."""
-    scored = cohort.where("split = 'test'")
-    for name, model in models.items():
-        scored = with_probability(scored, model, name)
-    return classification_report(checkpoint(scored.select(LABEL, *models)), list(models), LABEL)
+    return classification_report(_scored_test_rows(cohort, models), list(models), LABEL)
+
+
+def gains(cohort: DataFrame, models: Mapping[str, PipelineModel], parts: int = 10) -> DataFrame:
+    """Rank the test rows by each model, and give the share of investors in every ``decile``.
+
+    ``cumulative_lift`` says how many times more investors a campaign down to that decile reaches
+    than one of the same size at random.
+    """
+    names = list(models)
+    scores = to_long(_scored_test_rows(cohort, models), names, ["sheet_row", LABEL])
+    placed = number_rows(scores, ["series", F.desc("value"), "sheet_row"], "place", total="total")
+    n_rows = F.expr(f"total div {len(names)}")
+    decile = tier_of_rank(F.col("place") - F.col("series") * n_rows, n_rows, parts)
+    figures = placed.groupBy((F.col("series") * parts + decile - 1).alias("series")).agg(
+        F.count("*").alias("row_count"),
+        F.sum(LABEL).alias("investors"),
+        F.min("value").alias("min_probability"),
+    )
+    counts = ["row_count", "investors"]
+    report = label_series(
+        figures, product(names, range(1, parts + 1)), "model string, decile int", counts
+    )
+
+    model = Window.partitionBy("model")
+    called, reached = (
+        ratio(F.sum(count).over(model.orderBy("decile")), F.sum(count).over(model))
+        for count in counts
+    )
+    gain = ratio("investors", F.sum("investors").over(model))
+    return report.withColumns(
+        {"gain": gain, "cumulative_gain": reached, "cumulative_lift": ratio(reached, called)}
+    )
 
 
 def trait_importance(spark: SparkSession, models: Mapping[str, PipelineModel]) -> DataFrame:
@@ -152,7 +183,7 @@ def odds_ratios(cohort: DataFrame) -> DataFrame:
         )
         # Spark averages the loss over the rows, so the penalty has to be divided likewise.
         learner = LogisticRegression(
-            labelCol=LABEL, regParam=1 / label.n, standardization=False, tol=1e-15, maxIter=500
+            labelCol=LABEL, regParam=1 / label.n, standardization=False, tol=1e-13, maxIter=40
         )
         fit = learner.fit(rows.withColumn("features", array_to_vector(F.array(*standardised))))
         effects = {**dict(zip(EXPLAINED_TRAITS, fit.coefficients)), "intercept": fit.intercept}
@@ -160,6 +191,13 @@ def odds_ratios(cohort: DataFrame) -> DataFrame:
     return small_table(cohort.sparkSession, ratios, "feature string, odds_ratio double")
 
 
+def _scored_test_rows(cohort: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
+    scored = cohort.where("split = 'test'")
+    for name, model in models.items():
+        scored = with_probability(scored, model, name)
+    return checkpoint(scored.select("sheet_row", LABEL, *models))
+
+
 def _learners(kind: str, seed: int) -> list[Estimator]:
     if kind == "logistic":
         scaler = StandardScaler(inputCol="features", outputCol="_standardised", withMean=True)
