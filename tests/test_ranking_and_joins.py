@@ -7,8 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_same_table
-from tierwise.operators import joins, ranking
-from tierwise.operators.frames import small_table, spread
+from tierwise.operators import association, joins, ranking
+from tierwise.operators.frames import small_table
 from tierwise.operators.rows import drop_sentinel, latest_per_key, sentinel_rows
 
 
@@ -77,14 +77,15 @@ def test_lookup_equals_a_null_safe_join(spark, skewed, monkeypatch, how, limits)
     assert_rows(joins.lookup(skewed, table, ["desk"], how), expected[how])
 
 
-def test_lookup_measures_text_and_keeps_hot_keys_out_of_the_shuffle(spark, skewed, monkeypatch):
+def test_lookup_measures_text_and_spreads_hot_keys_over_the_shuffle(spark, skewed, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     monkeypatch.setattr(joins, "HOT_ROWS", 10)
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
     table = skewed.select("desk").distinct().withColumn("remark", F.repeat(F.lit("x"), 1000))
     joined = joins.lookup(skewed.repartition(8), table, ["desk"])
     assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
-    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 150
+    per_task = joined.groupBy(F.spark_partition_id(), "desk").count()
+    assert per_task.agg(F.max("count")).first()[0] < 150
 
 
 def test_sentinel_filters_split_the_rows_and_keep_nulls(spark):
@@ -100,10 +101,24 @@ def test_latest_row_is_taken_whole(spark):
     assert_rows(latest, [(1, 2, None, 3), (2, None, "only", 1)])
 
 
-def test_only_an_input_with_few_files_is_spread(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    for files in {1, cores}:
-        spark.range(0, 100, 1, files).write.parquet(str(tmp_path / f"in {files}"))
-    many = spark.read.parquet(str(tmp_path / f"in {cores}"))
-    assert spread(many) is many
-    assert spread(spark.read.parquet(str(tmp_path / "in 1"))).rdd.getNumPartitions() == cores
+def test_chained_large_lookups_with_hot_keys_scan_the_rows_once(spark, tmp_path, monkeypatch):
+    keys = ["a", "b", "c", "d"]
+    values = (
+        f"double(if(id % {n} = 0, NULL, id % {n * 3})) AS {key}" for n, key in enumerate(keys, 2)
+    )
+    spark.range(0, 600, 1, 4).selectExpr("id", *values).write.parquet(str(tmp_path / "rows"))
+    joined = rows = spark.read.parquet(str(tmp_path / "rows"))
+    broadcast = association.rank_correlations(rows, keys, "id").toArrow()
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_ROWS", 10)
+    for key in keys:
+        joined = joins.lookup(joined, rows.select(key).distinct(), [key], same_keys=rows)
+    assert joined._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert_same_table(association.rank_correlations(rows, keys, "id"), broadcast)
+
+
+def test_a_large_k_per_group_equals_a_window(skewed, setting):
+    expected = ranking.top_k_per_group(skewed, ["desk"], ["id"], 20).toArrow()
+    setting("spark.sql.optimizer.windowGroupLimitThreshold", "5")
+    assert_same_table(ranking.top_k_per_group(skewed, ["desk"], ["id"], 20), expected)

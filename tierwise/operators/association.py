@@ -73,11 +73,11 @@ def _target_ranks(rows: DataFrame, x_ranks: DataFrame, n_series: int) -> DataFra
 
     The series stay side by side until the end, so that the target is shuffled and sorted once.
     """
-    series = range(n_series)
+    series, with_ranks = range(n_series), rows
     for i in series:
         ranks = x_ranks.where(f"series = {i}").selectExpr(f"value AS value_{i}", f"x AS x_{i}")
-        rows = lookup(rows, measure(ranks), [f"value_{i}"])
-    per_target = rows.groupBy("target").agg(
+        with_ranks = lookup(with_ranks, measure(ranks), [f"value_{i}"], same_keys=rows)
+    per_target = with_ranks.groupBy("target").agg(
         *(F.count(f"x_{i}").alias(f"count_{i}") for i in series),
         *(F.sum(f"x_{i}").alias(f"x_sum_{i}") for i in series),
     )

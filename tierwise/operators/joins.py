@@ -12,7 +12,7 @@ from tierwise.sources.storage import checkpoint
 
 BROADCAST_BYTES = 32 * 2**20
 
-# Keys with more rows than this could hold up a shuffle, and so many of them are kept out of it.
+# Keys with more rows than this could hold up a shuffle, and so many of them are salted.
 HOT_ROWS = 50_000
 HOT_KEYS = 1000
 
@@ -46,13 +46,18 @@ def join_on(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> D
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    on: Sequence[str],
+    how: str = "left",
+    same_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Attach ``table``, which has one row or a few per key, to ``rows``. Null matches null.
 
-    The table is computed once and measured, and broadcast only if it is small. Otherwise just the
-    entries of the hottest keys are broadcast and the other rows are shuffled, so no key in the
-    shuffle has both more than ``HOT_ROWS`` rows and more than a thousandth of them all.
+    The table is computed once and measured, and broadcast only if it is small. Otherwise both sides
+    are shuffled once, and the hottest keys are salted: their rows are spread by the partition they
+    come from, and their entries repeated. Hot keys are counted in ``same_keys``, if some table with
+    the keys of ``rows`` is cheaper to read.
 
     ``how`` is "left", "inner", "semi" or "anti".
     """
@@ -60,16 +65,20 @@ def lookup(
     if measured.is_small:
         return join_on(rows, F.broadcast(measured.df), on, how)
 
-    shuffled = measured.df.hint("merge")
-    frequency = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
-    hottest = frequency.where(F.col("_rows") > HOT_ROWS).orderBy(F.desc("_rows")).limit(HOT_KEYS)
-    if (hottest := checkpoint(hottest)).isEmpty():
-        return join_on(rows, shuffled, on, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = rows if same_keys is None else same_keys
+    frequency = keys.groupBy(*on).agg(F.count("*").alias("_n"))
+    hottest = frequency.where(F.col("_n") > HOT_ROWS).orderBy(F.desc("_n")).limit(HOT_KEYS)
+    salts = F.least(F.ceil(F.col("_n") / HOT_ROWS), F.lit(partitions))
+    hot = F.broadcast(checkpoint(hottest.withColumn("_salts", salts).drop("_n")))
 
-    hot_keys = F.broadcast(hottest)
-    hot_entries = F.broadcast(join_on(measured.df, hot_keys, on, "semi"))
-    hot = join_on(join_on(rows, hot_keys, on, "semi"), hot_entries, on, how)
-    return hot.unionByName(join_on(join_on(rows, hot_keys, on, "anti"), shuffled, on, how))
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = join_on(side, hot, on, "left").fillna(1, ["_salts"])
+        return marked.withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    entries = salted(measured.df, "explode(sequence(0, _salts - 1))").hint("merge")
+    spread = salted(rows, "spark_partition_id() % _salts")
+    return join_on(spread, entries, [*on, "_salt"], how).drop("_salt")
 
 
 def _row_bytes(df: DataFrame) -> Column:

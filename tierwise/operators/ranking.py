@@ -7,6 +7,7 @@ limits from a sample, so the slices are checkpointed before anything is counted
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,11 +37,25 @@ def top_k(df: DataFrame, order: Order, k: int) -> DataFrame:
 def top_k_per_group(df: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:
     """Keep the first ``k`` rows of each group, numbered in ``place``.
 
-    Spark cuts every group to ``k`` rows inside each task before the shuffle, so a large group is
-    never gathered. It does so up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000).
+    Every task's share of a group is cut to ``k`` rows first, so a large group is never gathered.
+    For a small ``k`` Spark does that by itself, before the shuffle.
     """
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return df.withColumn("place", place).where(F.col("place") <= k)
+
+    def first_k(rows: DataFrame, *keys: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("place", place).where(F.col("place") <= k)
+
+    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        df = first_k(df.withColumn("_task", F.spark_partition_id()), "_task", *by).drop("_task")
+    return first_k(df, *by)
+
+
+def rows_before(sizes: Mapping[int, int], partition: str) -> Column:
+    """Count the rows of all partitions before a row's own, given the size of each that has any."""
+    before = accumulate(
+        (sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0
+    )
+    return F.expr(f"{sqltext.array(f'{rows}L' for rows in before)}[{sqltext.name(partition)}]")
 
 
 def number_rows(df: DataFrame, order: Order, name: str, total: str | None = None) -> DataFrame:

@@ -18,13 +18,16 @@ def drop_sentinel(df: DataFrame, column: str, sentinel: object) -> DataFrame:
     return df.where(~F.col(column).eqNullSafe(sentinel))
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[str], **extra: Column) -> DataFrame:
+def latest_per_key(
+    df: DataFrame, key: str | Sequence[str], order: Sequence[str], **extra: Column
+) -> DataFrame:
     """Keep the whole row that is greatest in ``order`` (nulls least) for each key.
 
     ``extra`` names aggregates over all of a key's rows, which replace columns of the same name.
     Each task reduces its own rows first, so a very busy key sends one row per task to the shuffle.
     """
-    others = [sqltext.name(column) for column in df.columns if column not in (key, *extra)]
+    keys = [key] if isinstance(key, str) else key
+    others = [sqltext.name(column) for column in df.columns if column not in (*keys, *extra)]
     latest = F.max_by(F.expr(f"struct({', '.join(others)})"), F.struct(*order)).alias("_latest")
     aggregates = (value.alias(column) for column, value in extra.items())
-    return df.groupBy(key).agg(latest, *aggregates).select(key, "_latest.*", *extra)
+    return df.groupBy(*keys).agg(latest, *aggregates).select(*keys, "_latest.*", *extra)
