@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pytest
 
+from tests.books import header, row, sheet, stored, workbook
 from tests.compare import assert_rows
 from tests.samples import write_inputs
 from tierwise.cli import main
 from tierwise.queries.index import all_queries
+from tierwise.sources.published import Published
 from tierwise.sources.tables import Table
 
 
@@ -29,13 +31,29 @@ def test_rules_come_from_a_file(spark, tmp_path):
     rules.write_text(json.dumps({"tier_labels": ["Low", "High"]}))
     folder = write_inputs(tmp_path / "in", [{"wealth": 1.0}, {"wealth": 2.0}])
     assert main(["enrich", folder, str(tmp_path), "--rules", str(rules)]) == 0
-    enriched = Table(spark, f"{tmp_path}/enriched").read()
+    enriched = Published(spark, f"{tmp_path}/enriched").read()
     assert_rows(enriched.select("tier_label"), [("Low",), ("High",)])
+    assert main(["query", "tier_ladder", folder, f"{tmp_path}/ladder", "--rules", str(rules)]) == 0
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/ladder").select("tier_label"), [("Low",), ("High",)]
+    )
+    with pytest.raises(SystemExit, match="2"):
+        main(["query", "null_profile", folder, "--rules", str(rules)])
+
+
+def test_other_header_names_reach_the_workbook_stream(spark, tmp_path, caplog):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.xlsx").write_bytes(workbook(sheet(header("Assets"), row(2, stored(5)))))
+    (tmp_path / "headers.json").write_text(json.dumps({"wealth": "Assets"}))
+    folders = [f"{tmp_path}/in", str(tmp_path)]
+    assert main(["stream", "workbooks", *folders, "--headers", f"{tmp_path}/headers.json"]) == 0
+    assert_rows(Table(spark, f"{tmp_path}/arrived_rows").read().select("wealth"), [(5.0,)])
+    assert "tenure is absent" in caplog.text
 
 
 def test_a_query_result_can_be_exported_as_workbooks(spark, awkward_dir, tmp_path):
     assert main(["query", "sentinel_rows", awkward_dir, str(tmp_path), "--format", "xlsx"]) == 0
-    assert list(tmp_path.glob("*/*.xlsx"))
+    assert list(tmp_path.glob("*.xlsx"))
 
 
 def test_a_folder_without_workbooks_is_an_error(spark, tmp_path, caplog):

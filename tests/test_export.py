@@ -2,8 +2,11 @@
 
 import logging
 import math
+import re
 import time
 import zipfile
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from xml.dom import minidom
 
@@ -16,9 +19,10 @@ from tierwise.operators.columns import nan_to_null
 from tierwise.operators.frames import small_table
 from tierwise.plans.layout import pack
 from tierwise.queries import workbooks as queries
+from tierwise.sources import storage
 from tierwise.sources.export import export_workbooks
 from tierwise.sources.inputs import read_sheet
-from tierwise.sources.tables import Table
+from tierwise.sources.published import Published
 
 
 @pytest.mark.parametrize("inputs", ["data_dir", "awkward_dir", "blank_dir", "empty_dir"])
@@ -82,20 +86,48 @@ def test_workbooks_are_bounded_well_formed_and_reported(spark, tmp_path, caplog)
     assert "exported 25 rows" in caplog.text
 
 
-def test_a_stopped_export_leaves_no_workbook_and_the_next_replaces_the_last(spark, tmp_path):
-    def current():
-        return Path(Table(spark, str(tmp_path)).current_writes()[-1].folder).name
+def ids_in_all_workbooks(folder):
+    sheets = (zipfile.Path(file, "xl/worksheets/sheet1.xml") for file in folder.rglob("*.xlsx"))
+    return sorted(int(n) for sheet in sheets for n in re.findall(r"<v>(\d+)", sheet.read_text()))
 
-    first = export_workbooks(spark.range(0, 3, 1, 1), str(tmp_path))
-    stopping = spark.range(0, 40_000, 1, 2).where(F.expr("assert_true(id < 39999, 'stop') IS NULL"))
+
+def test_a_failed_export_leaves_nothing_and_the_next_replaces_the_last(spark, tmp_path):
+    export_workbooks(spark.range(0, 3, 1, 3), str(tmp_path))
+    stopping = spark.range(0, 40_000, 1, 1).where(F.expr("assert_true(id < 39999, 'stop') IS NULL"))
     with pytest.raises(Exception, match="stop"):
         export_workbooks(stopping, str(tmp_path), rows_per_workbook=3000)
-    assert current() == Path(first.folder).name
-    assert [file.parent.name for file in tmp_path.rglob("*.xlsx")] == [current()]
+    assert ids_in_all_workbooks(tmp_path) == [0, 1, 2]
+    assert not list(tmp_path.rglob("*.pending"))
+
+    assert_rows(export_workbooks(spark.range(7, 9), str(tmp_path)).read(), [(7,), (8,)])
+    assert ids_in_all_workbooks(tmp_path) == [7, 8]
+
+
+@pytest.mark.parametrize("moves", [0, 3, 7, 9], ids=lambda moves: f"after {moves} moves")
+def test_a_rerun_after_a_kill_has_each_row_once(spark, tmp_path, monkeypatch, moves):
+    @contextmanager
+    def never_cleaned_up(spark, parent):
+        storage.make_folder(spark, f"{parent}/killed")
+        yield f"{parent}/killed"
+
+    def kill(*_):
+        raise InterruptedError
+
+    def move_some(spark, files, *target, move_all=storage.move_all):
+        for file in files:
+            step = move_all if next(moved) < moves else kill
+            step(spark, [file], *target)
 
-    second = export_workbooks(spark.range(7, 9), str(tmp_path))
-    assert current() == Path(second.folder).name
-    assert_rows(second.read(), [(7,), (8,)])
+    rows, moved = spark.range(0, 9, 1, 3), count()
+    export_workbooks(rows, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "scratch_folder", never_cleaned_up)
+        patch.setattr(storage, "move_all", move_some)
+        patch.setattr(storage, "touch", kill)
+        export_workbooks(rows, str(tmp_path))
+    assert Published(spark, str(tmp_path)).exists() == (moves == 0)
+    export_workbooks(rows, str(tmp_path))
+    assert ids_in_all_workbooks(tmp_path) == list(range(9))
 
 
 def test_a_retried_task_doubles_no_workbook(spark, tmp_path):
@@ -105,11 +137,14 @@ def test_a_retried_task_doubles_no_workbook(spark, tmp_path):
             deadline = time.monotonic() + 20
             while not list(tmp_path.rglob("*.pending")) and time.monotonic() < deadline:
                 time.sleep(0.05)
+            if list(tmp_path.rglob("*.pending")):
+                (tmp_path / "first attempt wrote").touch()
             raise OSError("lost on purpose")
 
     rows = spark.range(0, 100_000, 1, 2).mapInArrow(fail_first_attempt, "id bigint")
     export = export_workbooks(rows, str(tmp_path), rows_per_workbook=10_000)
-    assert list(tmp_path.rglob("*.pending")), "the first attempt should have written something"
+    assert (tmp_path / "first attempt wrote").exists()
+    assert not list(tmp_path.rglob("*.pending"))
     assert len(list(tmp_path.rglob("*.xlsx"))) == 10
     assert sorted(rows_of(export.read())) == list(zip(range(100_000)))
 

@@ -11,8 +11,9 @@ from tests.compare import assert_rows, assert_same_table, run_sql
 from tests.samples import hours, make_sheet, make_updates
 from tierwise.jobs import extracts, portfolio, reports
 from tierwise.jobs.controls import ControlError
-from tierwise.jobs.refresh import StoredPortfolio
-from tierwise.jobs.workbooks import enrich_workbooks
+from tierwise.jobs.history import StoredHistory, write_month_ends
+from tierwise.jobs.refresh import StoredPortfolio, republish
+from tierwise.jobs.workbooks import enrich_workbooks, report_on_workbooks
 from tierwise.operators.columns import SchemaError
 from tierwise.plans import cleaning, products
 from tierwise.queries import (
@@ -23,8 +24,9 @@ from tierwise.queries import (
     tiers_sql,
     young_sql,
 )
-from tierwise.sources.inputs import read_sheet
-from tierwise.sources.tables import Table
+from tierwise.rules import Rules
+from tierwise.sources.inputs import read_catalog, read_sheet
+from tierwise.sources.published import Published
 
 ROWS = [
     {"customer_id": 1, "tenure": 5, "age": 20.0, "wealth": 10.0},
@@ -35,7 +37,7 @@ ROWS = [
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return lambda name: Table(spark, f"{tmp_path}/{name}")
+    return lambda name: Published(spark, f"{tmp_path}/{name}")
 
 
 @pytest.mark.parametrize(
@@ -64,7 +66,7 @@ def test_cleaning_sets_non_customers_aside(spark, tmp_path, table):
 
 
 def test_lost_rows_fail_the_job(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cleaning, "clean", lambda rows, rules: rows.limit(1))
+    monkeypatch.setattr(cleaning, "clean_with", lambda rows, *_: rows.where("sheet_row = 1"))
     with pytest.raises(ControlError, match="do not add up to the 3"):
         portfolio.clean_sheet(make_sheet(spark, ROWS), str(tmp_path))
 
@@ -165,3 +167,58 @@ def test_merges_ignore_order_and_repeats_and_survive_a_stop(spark, tmp_path):
         [(2, None, "updated", 6), (3, 1.0, "sheet", None), (4, 2.0, "inserted", 9)],
     )
     assert_rows(store.quarantine.rows().select("update_id"), [(7,)])
+
+
+def test_one_job_takes_workbooks_to_all_reports(spark, tmp_path, table, awkward_dir):
+    for name, first in (("a.xlsx", 3), ("B.xlsx", 1)):
+        rows = row(2, stored(first)), row(7, stored(first + 1)), row(8, stored(9), stored(9999))
+        (tmp_path / name).write_bytes(workbook(sheet(header("Assets", "tenure"), *rows)))
+    folder, rules = str(tmp_path), Rules(tier_labels=("Low", "High"))
+    catalog = read_catalog(spark, awkward_dir)
+    for headers in ({}, {"wealth": "Assets"}):
+        totals = report_on_workbooks(folder, catalog, folder, rules, headers).collect()
+
+    totals = {report: figures for report, *figures in totals}
+    assert len(totals) == 13
+    assert totals["tier_ladder"] == [2, 1.0 + 3.0]
+    assert totals["enrich_portfolio"] == [4, 2.0 + 1.0]
+    assert totals["upgrade_candidates"] == [4, 1 + 2 + 4 + 5]
+    assert pq.read_table(tmp_path / "enrich_portfolio").num_rows == 4
+    loaded = read_sheet(spark, folder)
+    assert loaded.dtypes == read_sheet(spark, awkward_dir).dtypes
+    assert_rows(loaded.select("sheet_row", "wealth"), enumerate([1.0, 2.0, 9.0, 3.0, 4.0, 9.0], 1))
+
+
+def test_other_tools_find_only_the_latest_edition(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "tierwise")
+    stored_sheet = make_sheet(spark, [{"customer_id": key, "wealth": 1.0} for key in (1, 2, 3)])
+    updates = make_updates(spark, [{"customer_id": 2, "tenure": 9999}, {"customer_id": 3}])
+    for _ in range(2):
+        republish(stored_sheet, updates, str(tmp_path))
+        for found in (pq.read_table(tmp_path), spark.read.parquet(str(tmp_path))):
+            assert_rows(found.select(["customer_id", "origin"]), [(1, "sheet"), (3, "updated")])
+    assert sum(pq.read_table(file).num_rows for file in tmp_path.rglob("*.parquet")) == 2
+    assert "first edition has 3 rows" in caplog.text and "refreshed edition has 2" in caplog.text
+
+
+def test_a_late_update_revives_a_state_that_had_changed_nothing(spark, tmp_path):
+    def after(hour, wealth):
+        update = {"update_id": hour, "customer_id": 1, "changed_at": hours(hour), "wealth": wealth}
+        history.add(make_updates(spark, [update]))
+        return history.versions().select("version", "update_id", "valid_to", "changed_columns")
+
+    history = StoredHistory(spark, str(tmp_path))
+    history.start_from(make_sheet(spark, [{"customer_id": 1, "wealth": 1.0}]))
+    assert_rows(after(9, 1.0), [(1, None, None, None)])
+    expected = [(1, None, hours(5), None), (2, 5, hours(9), "wealth"), (3, 9, None, "wealth")]
+    assert_rows(after(5, 2.0), expected)
+    assert_rows(after(5, 2.0), expected)
+
+
+def test_a_month_can_be_read_alone_and_a_rerun_replaces_it(spark, tmp_path):
+    updates = [{"customer_id": 2}, {"customer_id": 3, "changed_at": hours(24 * 70)}]
+    for _ in range(2):
+        write_month_ends(make_sheet(spark, ROWS), make_updates(spark, updates), str(tmp_path))
+    months = sorted((tmp_path / "month_ends").iterdir())
+    customers = [sorted(pq.read_table(month)["customer_id"].to_pylist()) for month in months]
+    assert customers == [[2], [2, 3]]

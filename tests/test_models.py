@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, assert_same_table, rows_of, run_sql
 from tests.samples import awkward_inputs, make_sheet, write_inputs
 from tierwise.jobs import campaigns
-from tierwise.models import clusters, investors
+from tierwise.models import clusters, income, investors
 from tierwise.operators.columns import nan_to_null
 from tierwise.queries import models as queries
 from tierwise.queries.common_sql import N_INVESTMENTS, SHEET, SHEET_AND_UPDATES
@@ -153,6 +153,31 @@ def test_predicted_income_beats_the_median(spark, data_dir, caplog):
     assert "by the median" in caplog.text
 
 
+def test_income_model_beats_the_median_when_most_incomes_are_zero(spark, data_dir):
+    no_income = F.expr("if(income >= 0 AND score_engagement < 0.45, 0, income)")
+    imputed = income.impute_income(read_sheet(spark, data_dir).withColumn("income", no_income))
+    assert imputed.where("split = 'train'").agg(F.median("income")).first()[0] == 0
+    error = income.held_out_error(imputed)
+    assert error.model < 0.5 * error.median
+
+
+def test_gains_follow_from_each_models_ranking(cohort, trained):
+    expected = []
+    for kind, model in trained.items():
+        test = investors.predictions(cohort, model).where("split = 'test'").toPandas()
+        test = test.sort_values(["probability", "sheet_row"], ascending=[False, True])
+        deciles = np.maximum(1, -(-10 * np.arange(len(test)) // (len(test) - 1)))
+        for decile in range(1, 11):
+            own, called = test[deciles == decile], test[deciles <= decile]
+            gain, so_far = (
+                rows.has_investment.sum() / test.has_investment.sum() for rows in (own, called)
+            )
+            counts = len(own), int(own.has_investment.sum())
+            lift = so_far * len(test) / len(called)
+            expected.append((kind, decile, *counts, own.probability.min(), gain, so_far, lift))
+    assert_rows(investors.gains(cohort, trained), expected)
+
+
 def test_score_segments_are_tight_and_repeatable(spark, folder):
     placed, profile = clusters.score_segments(read_sheet(spark, folder))
     segments = placed.drop("customer_id").toPandas().set_index("sheet_row")
@@ -207,7 +232,7 @@ def test_models_cope_with_almost_no_data(spark, empty_dir, tmp_path, name):
     )
     query = queries_of(queries)[name]
     results = together(spark, *(lambda f=folder: query(spark, f).toPandas() for folder in folders))
-    assert len(results[0]) == (6 if name.endswith("report") else 0)
+    assert len(results[0]) == {"report": 6, "gains": 30}.get(name.rpartition("_")[2], 0)
     for result in results[1:]:
         assert "sheet_row" not in result or len(result) == 12
         assert result.filter(["probability", "predicted", "odds_ratio"]).notna().all(axis=None)

@@ -3,10 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tierwise.plans import enrichment
-from tierwise.queries import products, profiles, tiers
-from tierwise.sources.inputs import read_sheet
+from tierwise.operators import joins
+from tierwise.queries import cleaning, products, profiles, tiers, workbooks
 
 
 @pytest.fixture
@@ -20,9 +20,37 @@ def plan_of(capsys, setting):
     return explain
 
 
-def test_enriching_neither_shuffles_rows_nor_calls_python(spark, data_dir, plan_of):
-    plan = plan_of(enrichment.enrich(read_sheet(spark, data_dir)))
-    assert not re.search("Exchange|Join|Python|Arrow|Window", plan)
+@pytest.fixture
+def written(monkeypatch, plan_of):
+    """The plans of all Parquet tables that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+@pytest.mark.parametrize("query", [cleaning.enrich_portfolio, cleaning.clean_portfolio])
+def test_enriching_neither_shuffles_rows_nor_calls_python(spark, data_dir, written, query):
+    query(spark, data_dir)
+    assert written and not re.search("Exchange|Join|Python|Arrow|Window", "".join(written))
+
+
+def test_only_file_names_are_shuffled_on_the_way_to_the_export(
+    spark, data_dir, written, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    workbooks.workbooks_to_enriched_export(spark, data_dir)
+    assert "Join" not in "".join(written)
+    assert re.findall(r"Exchange (\w+\(\w+)", "".join(written)) == ["rangepartitioning(file_name"]
+
+
+def test_archived_workbooks_are_unpacked_where_they_are_scanned(spark, data_dir, plan_of):
+    plan = plan_of(workbooks.infer_workbook_schema(spark, data_dir))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan.partition("MapInArrow")[2]
 
 
 def test_upgrade_candidates_read_four_columns_and_keep_ten_rows_per_task(spark, data_dir, plan_of):

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from contextlib import suppress
 
@@ -14,14 +15,14 @@ from tests.compare import assert_rows, rows_of, run_sql
 from tests.samples import write_inputs
 from tierwise.jobs import workbooks as jobs
 from tierwise.operators.frames import small_table
-from tierwise.plans.layout import unpack
+from tierwise.plans.layout import BY_TYPE, unpack
 from tierwise.queries import workbooks as queries
 from tierwise.queries.cleaning_sql import ENRICH_PORTFOLIO
 from tierwise.schema import SHEET_COLUMNS, SHEET_TYPES
-from tierwise.sources import records, workbooks, xlsx
+from tierwise.sources import listing, workbooks, xlsx
 from tierwise.sources.files import restore_archive
 from tierwise.sources.listing import find_workbooks
-from tierwise.sources.tables import Table
+from tierwise.sources.published import Published
 
 TYPES = {"id": "bigint", "flag": "int", "amount": "double", "note": "string"}
 
@@ -77,20 +78,21 @@ def test_cells_of_every_kind(spark, tmp_path):
         f"<row>{text('only under no header', at='AA8')}</row>",
     )
     found = deliver(spark, tmp_path, {"a.xlsx": workbook(content, shared)})
-    with workbooks.load(found, {**TYPES, "absent": "double"}) as load:
-        assert_rows(
-            load.rows.drop("file_name"),
-            [
-                (2, 2**53 + 1, 1, 1.5, " rich é ", None),
-                (3, 12, None, 4.0, "1.50E+3", None),
-                (5, None, None, None, "a\n&_x000A_", None),
-                (7, None, 1, None, None, None),
-                (8, None, None, None, None, None),
-            ],
-        )
-
-
-def test_every_name_ending_in_xlsx_is_found(spark, tmp_path):
+    load = workbooks.load(found, {**TYPES, "absent": "double"})
+    assert_rows(
+        load.rows.drop("file_name"),
+        [
+            (2, 2**53 + 1, 1, 1.5, " rich é ", None),
+            (3, 12, None, 4.0, "1.50E+3", None),
+            (5, None, None, None, "a\n&_x000A_", None),
+            (7, None, 1, None, None, None),
+            (8, None, None, None, None, None),
+        ],
+    )
+
+
+def test_every_name_ending_in_xlsx_is_found(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "FILES_PER_PAGE", 3)
     book = workbook(long_sheet(1))
     sound = ["B.xlsx", "a [1] {2} %41 +#?.xlsx", "_a.xlsx", "_k=v.xlsx", ".a.xlsx", "é.xlsx"]
     files = dict.fromkeys([*sound, "c.XLSX", "d.xlsx.bak"], book) | {"empty.xlsx": b""}
@@ -100,11 +102,11 @@ def test_every_name_ending_in_xlsx_is_found(spark, tmp_path):
     found = deliver(spark, folder, files)
 
     names = sorted([*sound, "empty.xlsx"])
-    listing = [(name, len(files[name]), place, place == 1) for place, name in enumerate(names, 1)]
-    assert_rows(found.numbered(), listing)
-    assert_rows(found.first().files, [listing[0][:2]])
-    with workbooks.load(found, TYPES) as load:
-        assert_rows(load.rows.select("file_name"), zip(sound))
+    listed = [(name, len(files[name]), place, place == 1) for place, name in enumerate(names, 1)]
+    assert_rows(found.numbered(), listed)
+    assert_rows(found.first().files, [listed[0][:2]])
+    load = workbooks.load(found, TYPES)
+    assert_rows(load.rows.select("file_name"), zip(sound))
 
 
 @pytest.mark.parametrize("name", ["", "absent"])
@@ -114,8 +116,7 @@ def test_a_folder_without_workbooks_fails_by_name(spark, tmp_path, name):
         find_workbooks(spark, str(tmp_path / name))
 
 
-def test_damaged_files_give_no_rows_and_go_to_quarantine(spark, tmp_path, monkeypatch, caplog):
-    monkeypatch.setattr(records, "MIN_PIECE_BYTES", 1000)
+def test_damaged_files_give_no_rows_and_go_to_quarantine(spark, tmp_path, caplog):
     sound = long_sheet(5000)
     damaged = {
         "cut.xlsx": workbook(sound)[:900],
@@ -128,11 +129,11 @@ def test_damaged_files_give_no_rows_and_go_to_quarantine(spark, tmp_path, monkey
     for _ in range(2):
         jobs.ingest(found, str(tmp_path), headers={"customer_id": "id"})
 
-    rows = Table(spark, f"{tmp_path}/loaded_rows").read()
+    rows = Published(spark, f"{tmp_path}/loaded_rows").read()
     assert len(rows.columns) == 76
     expected = [("sound.xlsx", n, n * 7919 % 100_003) for n in range(2, 5002)]
     assert_rows(rows.select("file_name", "source_row", "customer_id"), expected)
-    quarantine = Table(spark, f"{tmp_path}/unreadable_files").read()
+    quarantine = Published(spark, f"{tmp_path}/unreadable_files").read()
     assert_rows(quarantine.select("file_name"), zip(damaged))
     assert "skipped 5 unreadable files" in caplog.text
     with pytest.raises(Exception, match=r"\.xlsx: "):
@@ -150,12 +151,53 @@ def test_damaged_files_give_no_rows_and_go_to_quarantine(spark, tmp_path, monkey
     ],
     ids=["plain", "unnumbered rows", "prefixed", "indented", "comments"],
 )
-def test_pieces_of_a_sheet_add_up_to_it(rewrite):
-    content = workbook(rewrite(long_sheet(6000)))
-    pieces = [list(xlsx.read_rows(content, piece, 3)) for piece in range(3)]
-    assert all(piece[0] == (1, {1: ("text", "id")}) for piece in pieces)
-    rows = sorted((number, cells[1][1]) for piece in pieces for number, cells in piece[1:])
-    assert rows == [(n, str(n * 7919 % 100_003)) for n in range(2, 6002)]
+def test_any_markup_is_streamed_in_little_memory(rewrite):
+    content = workbook(rewrite(long_sheet(12_000)))
+    expected = ((n, "id" if n == 1 else str(n * 7919 % 100_003)) for n in range(1, 12_002))
+    tracemalloc.start()
+    try:
+        for (number, cells), wanted in zip(xlsx.read_rows(content), expected, strict=True):
+            assert (number, cells[1][1]) == wanted
+        assert tracemalloc.get_traced_memory()[1] < 2**20
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("neighbours", [0, 3, 16])
+def test_a_file_fares_the_same_whatever_lies_beside_it(spark, tmp_path, neighbours):
+    xml = long_sheet(30_000)
+    files = {f"sound {number}.xlsx": workbook(xml) for number in range(neighbours)}
+    files["repeated.xlsx"] = workbook(xml.replace('<row r="20001">', '<row r="20000">'))
+    load = workbooks.load(deliver(spark, tmp_path, files), TYPES)
+    assert_rows(load.files.where("problem IS NOT NULL").select("file_name"), [("repeated.xlsx",)])
+    assert load.rows.count() == 30_000 * neighbours
+
+
+def test_sheet_rows_follow_the_file_names_without_gaps(spark, tmp_path):
+    sizes = {f"{letter}{number}.xlsx": number % 4 for letter in "aBé" for number in range(12)}
+    files = {name: workbook(long_sheet(size)) for name, size in sizes.items()}
+    load = workbooks.load(deliver(spark, tmp_path, files | {"a5 cut.xlsx": b"PK"}), TYPES)
+    origins = [(name, row + 2) for name in sorted(sizes) for row in range(sizes[name])]
+    expected = [(place, *origin) for place, origin in enumerate(origins, 1)]
+    assert_rows(load.sheet.select("sheet_row", "file_name", "source_row"), expected)
+
+
+def test_converting_keeps_the_sheets_column_order_at_a_fixed_path(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "tierwise")
+    files = {
+        "a.xlsx": workbook(sheet(header("new one", "z"), row(2, stored(1, "b"), stored("2.50")))),
+        "B.xlsx": workbook(sheet(header("z", "m.x", "blank"), row(2, text("hi"), stored(7)))),
+        "cut.xlsx": b"PK",
+    }
+    deliver(spark, tmp_path / "in", files)
+    for _ in range(2):
+        jobs.convert_workbooks(spark, str(tmp_path / "in"), str(tmp_path))
+    converted = pq.read_table(tmp_path / "converted")
+    assert converted.column_names == ["file_name", "source_row", "z", "m.x", "blank", "new one"]
+    assert_rows(
+        converted, [("B.xlsx", 2, "hi", 7, None, None), ("a.xlsx", 2, "2.50", None, None, True)]
+    )
+    assert "new one: boolean" in caplog.text and "skipped 1 unreadable" in caplog.text
 
 
 def test_random_damage_never_escapes_as_another_error():
@@ -177,19 +219,19 @@ def test_types_are_inferred_across_files(spark, tmp_path):
     second = row(2, stored("2E3"), stored(0.5), stored(2**63), stored(0, "b"), stored(2), text("2"))
     files = {"a.xlsx": sheet(header(*names), first), "b.xlsx": sheet(header(*names), second)}
     found = deliver(spark, tmp_path, {name: workbook(xml) for name, xml in files.items()})
-    with workbooks.load(found) as load:
-        rows = load.rows.select(*names)
-        kinds = ["bigint", "double", "double", "boolean", "bigint", "string", "string"]
-        assert [sql_type for _, sql_type in rows.dtypes] == kinds
-        expected = [(1, 1.0, 1.0, True, 1, "1", None), (2000, 0.5, 2.0**63, False, 2, "2", None)]
-        assert_rows(rows, expected)
+    load = workbooks.load(found)
+    rows = load.rows.select(*names)
+    kinds = ["bigint", "double", "double", "boolean", "bigint", "string", "string"]
+    assert [sql_type for _, sql_type in rows.dtypes] == kinds
+    expected = [(1, 1.0, 1.0, True, 1, "1", None), (2000, 0.5, 2.0**63, False, 2, "2", None)]
+    assert_rows(rows, expected)
 
 
 def test_headers_that_differ_only_in_case_stay_apart(spark, tmp_path):
     content = sheet(header("age", "Age", "file_name"), row(2, stored(1), stored(2), stored(3)))
-    with workbooks.load(deliver(spark, tmp_path, {"a.xlsx": workbook(content)})) as load:
-        rows = load.rows.select("file_name", "Age", "age_", "file_name_")
-        assert_rows(rows, [("a.xlsx", 2, 1, 3)])
+    load = workbooks.load(deliver(spark, tmp_path, {"a.xlsx": workbook(content)}))
+    assert load.rows.columns == ["file_name", "source_row", "age", "Age_", "file_name_"]
+    assert_rows(load.rows, [("a.xlsx", 2, 1, 2, 3)])
 
 
 def test_an_archived_name_cannot_leave_its_folder(spark, tmp_path):
@@ -224,7 +266,7 @@ def test_delivered_headers(spark, inputs, opened, caplog):
 def test_delivered_schema_and_column_profile(spark, inputs, opened, loaded):
     readable = [book for book in opened.values() if book]
     schema, profile = [], []
-    for name, files in sorted(Counter(name for names, _ in readable for name in names).items()):
+    for name, files in Counter(name for names, _ in readable for name in names).items():
         cells = [cells[name] for _, rows in readable for cells in rows.values() if name in cells]
         kinds = Counter(kind for kind, _ in cells)
         whole = all(float(value).is_integer() for kind, value in cells if kind == "number")
@@ -258,3 +300,15 @@ def test_whole_job_equals_enriching_the_files_as_one_sheet(spark, inputs, loaded
     origins = {n: (values["file_name"], values["source_row"]) for n, values in enumerate(loaded, 1)}
     expected = [(*origins[sheet_row], *values) for sheet_row, *values in enriched]
     assert_rows(queries.workbooks_to_enriched_export(spark, inputs), expected)
+
+
+def test_converted_rows_hold_every_delivered_cell(spark, inputs, opened):
+    expected = [
+        (name, number, len(cells))
+        for name, book in opened.items()
+        if book
+        for number, cells in book[1].items()
+    ]
+    filled = " + ".join(f"size(array_compact({array}))" for array in BY_TYPE)
+    converted = queries.convert_workbooks(spark, inputs)
+    assert_rows(converted.selectExpr("file_name", "source_row", filled), expected)

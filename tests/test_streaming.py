@@ -15,7 +15,7 @@ from tierwise.sources import storage
 from tierwise.sources.inputs import read_sheet
 from tierwise.sources.tables import Table
 from tierwise.streaming import crossings, customers, enrichment, penetration, quality, workbooks
-from tierwise.streaming.feed import Inbox, update_stream
+from tierwise.streaming.feed import Inbox, replay, update_stream
 
 # How to run each stream and read its result, and the SQL that states it.
 STREAMS = {
@@ -116,6 +116,38 @@ def test_a_late_update_changes_and_withdraws_crossings(spark, tmp_path, inbox, s
     assert_rows(after((5, 20.0), (27, 30.0)), [(10, 2, 1), (15, 1, 3), (25, 3, 5), (27, 5, 3)])
 
 
+def test_updates_on_time_never_open_the_history(spark, tmp_path, inbox, send, monkeypatch):
+    def read(table, unwatched=Table.read):
+        assert not table.folder.endswith("tier_history")
+        return unwatched(table)
+
+    monkeypatch.setattr(Table, "read", read)
+    ladder = make_sheet(spark, [{"wealth": 10.0 * tier} for tier in range(1, 6)])
+    for hour in (1, 2, 3):
+        send(
+            [
+                {
+                    "customer_id": 1,
+                    "update_id": hour,
+                    "changed_at": hours(hour),
+                    "wealth": 10.0 * hour,
+                }
+            ]
+        )
+        table = crossings.run(update_stream(spark, inbox), ladder, str(tmp_path))
+    assert_rows(crossings.standing(table).select("from_tier", "to_tier"), [(1, 2), (2, 3)])
+
+
+def test_a_table_in_subfolders_is_replayed_where_it_lies(spark, tmp_path, monkeypatch):
+    for number in range(3):
+        (folder := tmp_path / "table" / f"day={number}").mkdir(parents=True)
+        pq.write_table(samples.update_table([{"update_id": number}]), folder / "part.parquet")
+    monkeypatch.delattr(storage, "fresh_folder")
+    daily = quality.run(replay(spark, str(tmp_path / "table"), batches=3), str(tmp_path))
+    assert len(daily.current_writes()) == 3
+    assert_rows(daily.rows().select("n_updates"), [(3,)])
+
+
 def test_enrichment_keeps_its_frozen_figures_and_quarantines_leavers(spark, tmp_path, inbox, send):
     for update_id, age in ((1, 40.0), (2, 70.0)):
         send([{"update_id": update_id, "wealth": 1.0}, {"update_id": 9, "tenure": 9999}])
@@ -124,6 +156,8 @@ def test_enrichment_keeps_its_frozen_figures_and_quarantines_leavers(spark, tmp_
     figures = enriched.read().select("update_id", "age", "gap")
     assert_rows(figures, [(1, 40.0, 39.0), (2, 40.0, 39.0)])
     assert_rows(Table(spark, f"{tmp_path}/non_customer_updates").read().select("update_id"), [(9,)])
+    state = spark.read.format("statestore").load(f"{enriched.folder}/progress")
+    assert state.select("key.*").columns == ["update_id"]
 
 
 @pytest.mark.parametrize("stopped_at", ["batch-1", "add-overlooked"])

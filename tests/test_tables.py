@@ -3,6 +3,7 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tierwise.operators.frames import small_table
 from tierwise.operators.rows import latest_per_key
 from tierwise.sources import storage
 from tierwise.sources.keyed import KeyedTable
+from tierwise.sources.published import Published
 from tierwise.sources.tables import Table
 
 
@@ -30,14 +32,38 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     assert Path(table.current_writes()[0].folder).name not in superseded
 
 
-def test_replacing_leaves_other_files_alone(spark, tmp_path):
-    note = tmp_path / "note.txt"
+@pytest.mark.parametrize("kind", [Table, Published])
+def test_replacing_leaves_other_files_alone(spark, tmp_path, kind):
+    note = tmp_path / "part-of-a-note.txt"
     note.write_text("keep")
     for size in (1, 2):
-        Table(spark, str(tmp_path)).replace(spark.range(size))
+        kind(spark, str(tmp_path)).replace(spark.range(size))
     assert note.read_text() == "keep"
 
 
+def test_a_published_edition_survives_a_failure_and_is_kept_when_replaced(spark, tmp_path):
+    published = Published(spark, str(tmp_path / "odd [name] {1} %20"))
+    published.replace(spark.range(0, 2, 1, 1), "first")
+    with pytest.raises(Exception, match="stopped"):
+        published.replace(spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped").isNull()))
+    assert published.has("first")
+    assert_rows(published.read(), [(0,), (1,)])
+
+    published.replace(spark.range(5, 6), "second")
+    assert not published.has("first")
+    assert_rows(published.read(), [(5,)])
+    kept = [pq.ParquetFile(file).read() for file in tmp_path.rglob("edition-*.parquet.*.old")]
+    assert [table["id"].to_pylist() for table in kept] == [[0, 1]]
+
+
+def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", compact_after=2)
+    table.replace(spark.range(50_000))
+    for key in range(3):
+        table.upsert(spark.range(key, key + 1))
+    assert not table.superseded()
+
+
 def test_a_tag_is_appended_once(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     for number in (11, 1, 1):

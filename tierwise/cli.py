@@ -10,15 +10,18 @@ from pyspark.sql import SparkSession
 
 from tierwise.jobs import campaigns, extracts, portfolio, reports
 from tierwise.jobs import workbooks as workbook_jobs
-from tierwise.jobs.refresh import StoredPortfolio
+from tierwise.jobs.history import StoredHistory, write_month_ends
+from tierwise.jobs.refresh import StoredPortfolio, republish
 from tierwise.models import investors
 from tierwise.operators.columns import SchemaError
 from tierwise.plans.layout import unpack
-from tierwise.queries.index import all_queries
+from tierwise.queries.index import all_queries, takes_rules
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.session import build_session
 from tierwise.sources.export import export_workbooks
 from tierwise.sources.inputs import read_catalog, read_sheet, read_updates
+from tierwise.sources.published import Published
+from tierwise.sources.storage import unglob
 from tierwise.sources.tables import Table
 from tierwise.streaming import crossings, customers, enrichment, penetration, quality
 from tierwise.streaming import workbooks as arrivals
@@ -48,6 +51,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if args.command == "stream" and args.kind in _STREAMS_WITH_SHEET and not args.sheet:
         parser.error(f"stream {args.kind} needs --sheet")
+    if args.command == "query" and args.rules and not takes_rules(all_queries()[args.name]):
+        parser.error(f"{args.name} does not depend on the rules")
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
@@ -77,9 +82,9 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument(
         "--in-order", action="store_true", help="export in input order, in few large workbooks"
     )
-    whole.add_argument(
-        "--headers", type=_json, metavar="JSON_FILE", help="the header of each renamed sheet column"
-    )
+    analysis = job("analyse", _analyse, "write all reports from workbooks", "folder of workbooks")
+    analysis.add_argument("--catalog", required=True, help="Parquet table of the products")
+    job("convert", _convert, "turn workbooks of any layout into one table", "folder of workbooks")
     job("validate", _sheet_job, "split the sheet into sound and faulty rows")
     job("clean", _sheet_job, "write the cleaned table")
     job("enrich", _sheet_job, "write the enriched table")
@@ -89,12 +94,19 @@ def _parser() -> argparse.ArgumentParser:
     job("segments", _sheet_job, "write each customer's behavioural segment")
     job("holdings", _holdings, "write a row per customer and product")
     job("merge", _merge, "merge the updates into the stored portfolio")
+    job("refresh", _refresh, "merge the updates, re-tier and publish at the output path itself")
+    job("history", _history, "add the updates to the stored versions of every customer")
+    job("months", _months, "write the enriched portfolio as of each month's end")
     job("train", _train, "train and save a model of who invests", kinds=investors.KINDS)
     job("leads", _leads, "rank updated customers with a saved model", kinds=investors.KINDS)
     streams = ("workbooks", *_UPDATE_STREAMS, *_STREAMS_WITH_SHEET)
     stream = job("stream", _stream, "take in new files and stop", "folder they arrive in", streams)
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--sheet", help="folder of input tables to freeze medians and tiers from")
+    for command in (whole, analysis, stream):
+        command.add_argument(
+            "--headers", type=_json, metavar="JSON_FILE", help="the header of each renamed column"
+        )
 
     commands.add_parser("list", help="list the queries")
     query = commands.add_parser("query", help="run one query")
@@ -102,8 +114,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("input", help="folder of input tables")
     query.add_argument("output", nargs="?", help="folder for the result; shown if left out")
     query.add_argument("--format", choices=("parquet", "xlsx"), default="parquet")
+    query.add_argument("--rules", type=_rules, metavar="JSON_FILE")
     query.set_defaults(run=_query)
-    folders = commands.add_parser("folders", help="list a table's current and superseded folders")
+    folders = commands.add_parser("folders", help="list what is current and what is superseded")
     folders.add_argument("table", help="folder of a table or an export")
     folders.set_defaults(run=_folders)
     return parser
@@ -136,6 +149,18 @@ def _workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
+    catalog = spark.read.parquet(unglob(args.catalog))
+    totals = workbook_jobs.report_on_workbooks(
+        args.input, catalog, args.output, args.rules, args.headers
+    )
+    totals.show(truncate=False)
+
+
+def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
+    workbook_jobs.convert_workbooks(spark, args.input, args.output)
+
+
 def _sheet_job(spark: SparkSession, args: argparse.Namespace) -> None:
     _SHEET_JOBS[args.command](read_sheet(spark, args.input), args.output, args.rules)
 
@@ -156,6 +181,24 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     stored.merge(read_updates(spark, args.input))
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    sheet, updates = read_sheet(spark, args.input), read_updates(spark, args.input)
+    republish(sheet, updates, args.output, args.rules)
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    stored = StoredHistory(spark, args.output)
+    if not stored.states.exists():
+        stored.start_from(read_sheet(spark, args.input))
+    stored.add(read_updates(spark, args.input))
+
+
+def _months(spark: SparkSession, args: argparse.Namespace) -> None:
+    sheet, updates = read_sheet(spark, args.input), read_updates(spark, args.input)
+    trend = write_month_ends(sheet, updates, args.output, args.rules)
+    Published(spark, f"{args.output}/month_end_trend").replace(trend)
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     cohort = investors.split_cohort(read_sheet(spark, args.input), args.rules)
     model = campaigns.train_and_save(cohort, args.kind, args.output, args.rules)
@@ -174,22 +217,23 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         updates, sheet = update_stream(spark, inbox), read_sheet(spark, args.sheet)
         _STREAMS_WITH_SHEET[args.kind].run(updates, sheet, args.output, args.rules)
     else:
-        arrivals.run(spark, inbox, args.output, args.rules)
+        arrivals.run(spark, inbox, args.output, args.rules, args.headers)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = all_queries()[args.name](spark, args.input)
+    options = {"rules": args.rules} if args.rules else {}
+    result = all_queries()[args.name](spark, args.input, **options)
     if not args.output:
         result.show(50)
     elif args.format == "xlsx":
         export_workbooks(unpack(result), args.output)
     else:
-        log.info("wrote %d rows", Table(spark, args.output).replace(result).count())
+        log.info("wrote %d rows", Published(spark, args.output).replace(result).count())
 
 
 def _folders(spark: SparkSession, args: argparse.Namespace) -> None:
     table = Table(spark, args.table)
     for write in table.current_writes():
         print("current", write.folder, sep="\t")
-    for folder in table.superseded():
+    for folder in (*table.superseded(), *Published(spark, args.table).superseded()):
         print("superseded", folder, sep="\t")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.models import investors
 from tierwise.rules import DEFAULT_RULES, Rules
+from tierwise.sources.published import Published
 from tierwise.sources.tables import Table
 from tierwise.tasks import together
 
@@ -43,4 +44,4 @@ def publish_leads(
     """Score updated customers with a saved model, and write and return the table ``leads``."""
     spark = updates.sparkSession
     ranked = investors.leads(updates, load_model(spark, kind, output), rules)
-    return Table(spark, f"{output}/leads").replace(ranked)
+    return Published(spark, f"{output}/leads").replace(ranked)

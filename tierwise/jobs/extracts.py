@@ -5,19 +5,19 @@ from pyspark.sql import DataFrame
 from tierwise.models import clusters
 from tierwise.plans import products, tiers, young
 from tierwise.rules import DEFAULT_RULES, Rules
-from tierwise.sources.tables import Table
+from tierwise.sources.published import Published
 
 
 def write_call_list(sheet: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write ``call_list``, whose files, read in name order, go from the smallest gap up."""
     calls = tiers.call_list(tiers.tiered_customers(sheet, rules))
-    return Table(sheet.sparkSession, f"{output}/call_list").replace(calls)
+    return Published(sheet.sparkSession, f"{output}/call_list").replace(calls)
 
 
 def write_young_cohort(sheet: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write ``young_cohort``: the young customers with their account, card and savings flags."""
     cohort = young.campaign_extract(young.young_cohort(sheet, rules))
-    return Table(sheet.sparkSession, f"{output}/young_cohort").replace(cohort)
+    return Published(sheet.sparkSession, f"{output}/young_cohort").replace(cohort)
 
 
 def write_holdings(
@@ -25,11 +25,11 @@ def write_holdings(
 ) -> DataFrame:
     """Write ``holdings``: a row per customer row and product, labelled with its family."""
     holdings = products.holdings(sheet, catalog, rules)
-    return Table(sheet.sparkSession, f"{output}/holdings").replace(holdings)
+    return Published(sheet.sparkSession, f"{output}/holdings").replace(holdings)
 
 
 def write_segments(sheet: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write ``segments``, a row per customer, and ``segment_profile``, a row per segment."""
     placed, profile = clusters.score_segments(sheet, rules)
-    Table(sheet.sparkSession, f"{output}/segment_profile").replace(profile)
-    return Table(sheet.sparkSession, f"{output}/segments").replace(placed)
+    Published(sheet.sparkSession, f"{output}/segment_profile").replace(profile)
+    return Published(sheet.sparkSession, f"{output}/segments").replace(placed)

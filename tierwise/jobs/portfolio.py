@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tierwise.jobs.controls import check_adds_up
 from tierwise.operators.columns import require_columns
-from tierwise.operators.frames import spread
 from tierwise.plans import cleaning, enrichment, quality, tiers
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import ROW_TYPES
-from tierwise.sources.tables import Table
+from tierwise.sources.published import Published
 from tierwise.tasks import together
 
 log = logging.getLogger(__name__)
@@ -21,12 +20,14 @@ def validate_sheet(sheet: DataFrame, output: str, rules: Rules = DEFAULT_RULES)
     """Split the sheet into the tables ``sound_rows`` and ``faulty_rows``, and return the latter."""
     require_columns(sheet, ROW_TYPES)
     spark = sheet.sparkSession
-    marked = quality.with_faults(spread(sheet), rules)
+    marked = quality.with_faults(sheet, rules)
     is_sound = F.size("faults") == 0
     faulty, sound = together(
         spark,
-        lambda: Table(spark, f"{output}/faulty_rows").replace(marked.where(~is_sound)),
-        lambda: Table(spark, f"{output}/sound_rows").replace(marked.where(is_sound).drop("faults")),
+        lambda: Published(spark, f"{output}/faulty_rows").replace(marked.where(~is_sound)),
+        lambda: Published(spark, f"{output}/sound_rows").replace(
+            marked.where(is_sound).drop("faults")
+        ),
     )
     counts = {"sound": sound.count(), "faulty": faulty.count()}
     check_adds_up(sheet.count(), **counts)
@@ -37,10 +38,10 @@ def validate_sheet(sheet: DataFrame, output: str, rules: Rules = DEFAULT_RULES)
 def clean_sheet(sheet: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write the tables ``cleaned`` and ``non_customers``, and return the former."""
     require_columns(sheet, ROW_TYPES)
-    table = Table(sheet.sparkSession, f"{output}/cleaned")
+    table = Published(sheet.sparkSession, f"{output}/cleaned")
     cleaned, removed = together(
         sheet.sparkSession,
-        lambda: table.replace(cleaning.clean(spread(sheet), rules)),
+        lambda: table.replace(cleaning.clean(sheet, rules)),
         lambda: set_aside_non_customers(sheet, output, rules),
     )
     check_adds_up(sheet.count(), kept=cleaned.count(), removed=removed)
@@ -50,8 +51,8 @@ def clean_sheet(sheet: DataFrame, output: str, rules: Rules = DEFAULT_RULES) ->
 def enrich_sheet(sheet: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write and return the table ``enriched``, logging its counts, tiers and remaining nulls."""
     require_columns(sheet, ROW_TYPES)
-    table = Table(sheet.sparkSession, f"{output}/enriched")
-    enriched = table.replace(enrichment.enrich(spread(sheet), rules))
+    table = Published(sheet.sparkSession, f"{output}/enriched")
+    enriched = table.replace(enrichment.enrich(sheet, rules))
 
     kept = cleaning.is_customer(rules)
     loaded, removed, ids_before, ids_after = sheet.agg(
@@ -70,7 +71,7 @@ def enrich_sheet(sheet: DataFrame, output: str, rules: Rules = DEFAULT_RULES) ->
 
 def set_aside_non_customers(sheet: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> int:
     """Write the rows that cleaning removes to the table ``non_customers``, and count them."""
-    table = Table(sheet.sparkSession, f"{output}/non_customers")
+    table = Published(sheet.sparkSession, f"{output}/non_customers")
     removed = table.replace(cleaning.non_customers(sheet, rules)).count()
     log.info("set aside %d rows with tenure %d", removed, rules.non_customer_tenure)
     return removed

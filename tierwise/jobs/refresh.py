@@ -1,5 +1,6 @@
 """Keeping a stored portfolio current by merging batches of updates into it."""
 
+import logging
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,12 @@ from tierwise.plans import refresh
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import ROW_TYPES, UPDATE_TYPES
 from tierwise.sources.keyed import KeyedTable
+from tierwise.sources.published import Published
+from tierwise.sources.storage import stash
 from tierwise.tasks import together
 
+log = logging.getLogger(__name__)
+
 
 class StoredPortfolio:
     """The tables ``portfolio`` and ``updates_without_id`` in an output folder.
@@ -44,6 +49,27 @@ class StoredPortfolio:
         return refresh.current_portfolio(self.versions.rows(), rules)
 
 
+def republish(
+    sheet: DataFrame, updates: DataFrame, path: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Publish at ``path`` the portfolio after all updates, cleaned and tiered afresh.
+
+    If nothing is published there yet, the sheet's own customers go out first, so that readers have
+    an edition while the updates are merged.
+    """
+    require_columns(sheet, ROW_TYPES)
+    require_columns(updates, UPDATE_TYPES)
+    published = Published(sheet.sparkSession, path)
+    starting = stash(refresh.sheet_versions(sheet), "starting-portfolio")
+    if not published.exists():
+        first = published.replace(refresh.enrich_by_customer(refresh.with_origin(starting), rules))
+        log.info("the first edition has %d rows", first.count())
+    merged = refresh.winning_versions(starting.unionByName(refresh.update_versions(updates)))
+    refreshed = published.replace(refresh.enriched_portfolio(stash(merged, "merged"), rules))
+    log.info("the refreshed edition has %d rows", refreshed.count())
+    return refreshed
+
+
 def by_sending_time(updates: DataFrame, batches: int) -> Iterator[DataFrame]:
     """Cut a backlog of updates into equal periods of ``sent_at``, oldest first."""
     sent = F.unix_micros("sent_at")

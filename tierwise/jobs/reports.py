@@ -10,19 +10,36 @@ from pyspark.sql import functions as F
 
 from tierwise.jobs.controls import check_adds_up
 from tierwise.operators.columns import require_columns
-from tierwise.operators.frames import spread, union_all
+from tierwise.operators.frames import union_all
 from tierwise.operators.profiling import table_shape
 from tierwise.plans import distributions, enrichment, products, profiles, quality, tiers, young
 from tierwise.plans.layout import pack, unpack
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import CATALOG_TYPES, ROW_TYPES
 from tierwise.sources.inputs import CATALOG, SHEET, read_catalog, read_sheet, table_path
+from tierwise.sources.published import Published
 from tierwise.sources.storage import unglob
-from tierwise.sources.tables import Table
 from tierwise.tasks import together
 
 log = logging.getLogger(__name__)
 
+# The column of each table that its control total adds up.
+CONTROL_COLUMNS = {
+    "describe_key_columns": "p50",
+    "describe_table": "wealth",
+    "null_profile": "null_count",
+    "cleaning_control_totals": "ids_distinct",
+    "enrich_portfolio": "gap",
+    "tier_ladder": "threshold",
+    "upgrade_candidates": "sheet_row",
+    "remaining_nulls": "null_count",
+    "product_penetration": "holders",
+    "top_products": "total",
+    "age_wealth_density": "row_count",
+    "young_investment_share": "row_count",
+    "young_investment_histogram": "row_count",
+}
+
 _Builders = Mapping[str, Callable[[], DataFrame]]
 
 
@@ -38,29 +55,48 @@ def run_reports(
         A row per table, with its name in ``report`` and its shape as read back.
     """
     sheet, catalog = read_sheet(spark, data_dir), read_catalog(spark, data_dir)
+    tables = write_reports(sheet, catalog, output, _fingerprint(spark, data_dir, rules), rules)
+    return union_all(
+        table_shape(table).select(F.lit(name).alias("report"), "*")
+        for name, table in tables.items()
+    )
+
+
+def write_reports(
+    sheet: DataFrame, catalog: DataFrame, output: str, tag: str, rules: Rules = DEFAULT_RULES
+) -> dict[str, DataFrame]:
+    """Publish those of the thirteen tables that do not carry ``tag`` yet, and give all by name."""
     require_columns(sheet, ROW_TYPES)
     require_columns(catalog, CATALOG_TYPES)
-    publish = partial(_publish, spark, output, _fingerprint(spark, data_dir, rules))
+    publish = partial(_publish, sheet.sparkSession, output, tag)
 
     tables = publish(_from_sheet(sheet, rules))
     enriched = unpack(tables["enrich_portfolio"])
     totals = dict(tables["cleaning_control_totals"].select("stage", "row_count").collect())
     check_adds_up(totals["loaded"], enriched=enriched.count(), removed=totals["removed"])
-    tables |= publish(_from_enriched(enriched, catalog, rules))
+    key_columns = partial(profiles.key_columns_of, unpack(tables["describe_table"]))
+    derived = {"describe_key_columns": key_columns, **_from_enriched(enriched, catalog, rules)}
+    return tables | publish(derived)
 
+
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Give each ``report`` its ``row_count`` and a ``control_total``, to compare runs by."""
     return union_all(
-        table_shape(table).select(F.lit(name).alias("report"), "*")
+        table.agg(
+            F.lit(name).alias("report"),
+            F.count("*").alias("row_count"),
+            F.expr(f"coalesce(sum(double({CONTROL_COLUMNS[name]})), 0) AS control_total"),
+        )
         for name, table in tables.items()
     )
 
 
 def _from_sheet(sheet: DataFrame, rules: Rules) -> _Builders:
     return {
-        "describe_key_columns": lambda: profiles.describe_key_columns(sheet),
         "describe_table": lambda: pack(profiles.describe_table(sheet)),
         "null_profile": lambda: profiles.null_profile(sheet),
         "cleaning_control_totals": lambda: quality.control_totals(sheet, rules),
-        "enrich_portfolio": lambda: pack(enrichment.enrich(spread(sheet), rules)),
+        "enrich_portfolio": lambda: pack(enrichment.enrich(sheet, rules)),
     }
 
 
@@ -85,8 +121,8 @@ def _publish(
     """Write the tables that do not carry ``tag`` yet, and give all of them as read back."""
 
     def ensure(name: str) -> DataFrame:
-        table = Table(spark, f"{output}/{name}")
-        if [write.tag for write in table.current_writes()] == [tag]:
+        table = Published(spark, f"{output}/{name}")
+        if table.has(tag):
             log.info("%s is up to date", name)
             return table.read()
         log.info("writing %s", name)

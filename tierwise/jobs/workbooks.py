@@ -2,23 +2,24 @@
 
 import logging
 import math
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tierwise.jobs import reports
 from tierwise.jobs.controls import check_adds_up
 from tierwise.jobs.portfolio import log_audit, set_aside_non_customers
-from tierwise.operators.columns import SchemaError
-from tierwise.operators.joins import lookup
+from tierwise.operators.columns import SchemaError, require_columns
 from tierwise.plans.enrichment import enrich
 from tierwise.rules import DEFAULT_RULES, Rules
-from tierwise.schema import SHEET_COLUMNS, SHEET_TYPES
+from tierwise.schema import CATALOG_TYPES, SHEET_COLUMNS, SHEET_TYPES
 from tierwise.sources import workbooks
 from tierwise.sources.export import ROWS_PER_WORKBOOK, Export, export_workbooks
+from tierwise.sources.inputs import SHEET, table_path
 from tierwise.sources.listing import Workbooks, find_workbooks
-from tierwise.sources.storage import checkpoint
-from tierwise.sources.tables import Table
+from tierwise.sources.published import Published
+from tierwise.sources.storage import checkpoint, stash
 from tierwise.tasks import together
 
 log = logging.getLogger(__name__)
@@ -31,23 +32,61 @@ def check_delivery(found: Workbooks) -> DataFrame:
     return report
 
 
-def ingest(found: Workbooks, output: str, headers: Mapping[str, str] | None = None) -> DataFrame:
-    """Load workbooks into the table ``loaded_rows`` and return it.
+def load_sheets(found: Workbooks, headers: Mapping[str, str] | None = None) -> workbooks.Load:
+    """Load workbooks with the sheet's columns and types, warning about absent columns.
 
-    Files that cannot be read are listed in ``unreadable_files``. ``headers`` gives the header of
-    each sheet column that the workbooks call by another name.
+    ``headers`` gives the header of each sheet column that the workbooks call by another name.
     """
-    spark = found.files.sparkSession
     types = _types_by_header(headers or {})
-    with workbooks.load(found, types) as load:
-        rows = load.rows.toDF("file_name", "source_row", *SHEET_COLUMNS)
-        loaded, *_ = together(
-            spark,
-            lambda: Table(spark, f"{output}/loaded_rows").replace(rows),
-            lambda: _quarantine(load.files, Table(spark, f"{output}/unreadable_files")),
-            lambda: _warn_of_absent_columns(workbooks.compare_headers(load.files, list(types))),
-        )
-    return loaded
+    load = workbooks.load(found, types)
+    _warn_of_absent_columns(workbooks.compare_headers(load.files, list(types)))
+    sheet = load.sheet.toDF("sheet_row", *workbooks.ORIGIN, *SHEET_COLUMNS)
+    return workbooks.Load(sheet, load.files)
+
+
+def ingest(found: Workbooks, output: str, headers: Mapping[str, str] | None = None) -> DataFrame:
+    """Load workbooks into the table ``loaded_rows``, and return its rows with their ``sheet_row``.
+
+    Files that cannot be read are listed in ``unreadable_files``.
+    """
+    spark, load = found.files.sparkSession, load_sheets(found, headers)
+    together(
+        spark,
+        lambda: Published(spark, f"{output}/loaded_rows").replace(load.rows),
+        lambda: _quarantine(load.files, output),
+    )
+    return load.sheet
+
+
+def convert_workbooks(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Publish and return ``converted``: every delivered column, typed by its cells, in order."""
+    load = workbooks.load(find_workbooks(spark, folder))
+    _quarantine(load.files, output)
+    converted = Published(spark, f"{output}/converted").replace(load.rows)
+    for column, sql_type in converted.dtypes:
+        log.info("%s: %s", column, sql_type)
+    return converted
+
+
+def report_on_workbooks(
+    folder: str,
+    catalog: DataFrame,
+    output: str,
+    rules: Rules = DEFAULT_RULES,
+    headers: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Load a folder as one sheet, write the thirteen reports, and give their control totals.
+
+    The sheet is published as ``portfolio_rows.parquet``, so ``output`` is an input folder for the
+    other jobs.
+    """
+    require_columns(catalog, CATALOG_TYPES)
+    spark = catalog.sparkSession
+    load = load_sheets(find_workbooks(spark, folder), headers)
+    _quarantine(load.files, output)
+    sheet = Published(spark, table_path(output, SHEET)).replace(load.sheet.drop(*workbooks.ORIGIN))
+    tables = reports.write_reports(sheet, catalog, output, uuid.uuid4().hex, rules)
+    return reports.control_totals(tables)
 
 
 def enrich_workbooks(
@@ -68,14 +107,14 @@ def enrich_workbooks(
     Args:
         first_only: Take just the first workbook by name.
         in_order: Sort the rows back into their input order and fill few, large workbooks.
-        headers: See ``ingest``.
+        headers: See ``load_sheets``.
     """
     found = find_workbooks(spark, folder)
     if first_only:
         found = found.first()
     loaded = ingest(found, output, headers)
     n_loaded = loaded.count()
-    enriched = enrich(as_one_sheet(loaded, found), rules)
+    enriched = stash(enrich(loaded, rules), "enriched")
     laid_out = enriched
     if in_order:
         files = max(1, math.ceil(n_loaded / ROWS_PER_WORKBOOK))
@@ -90,13 +129,6 @@ def enrich_workbooks(
     return export
 
 
-def as_one_sheet(loaded: DataFrame, found: Workbooks) -> DataFrame:
-    """Add a ``sheet_row`` that orders loaded rows by file name and then by their own row."""
-    places = found.numbered().select("file_name", "place")
-    position = F.expr("shiftleft(place, 31) + source_row")
-    return lookup(loaded, places, ["file_name"]).withColumn("sheet_row", position).drop("place")
-
-
 def _types_by_header(headers: Mapping[str, str]) -> dict[str, str]:
     if unknown := set(headers) - set(SHEET_COLUMNS):
         raise SchemaError(f"not sheet columns: {', '.join(sorted(unknown))}")
@@ -106,7 +138,8 @@ def _types_by_header(headers: Mapping[str, str]) -> dict[str, str]:
     return types
 
 
-def _quarantine(files: DataFrame, table: Table) -> None:
+def _quarantine(files: DataFrame, output: str) -> None:
+    table = Published(files.sparkSession, f"{output}/unreadable_files")
     unreadable = files.where("problem IS NOT NULL").select("file_name", "problem")
     if count := table.replace(unreadable).count():
         log.warning("skipped %d unreadable files, listed in %s", count, table.folder)

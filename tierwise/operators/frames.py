@@ -1,9 +1,7 @@
 """Small helpers for making and laying out DataFrames."""
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tierwise.sources import storage
-
-# A Parquet file is read by at most one task per row group, and this is a typical row group.
-ROW_GROUP_BYTES = 64 * 2**20
-
 
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
@@ -52,18 +45,3 @@ def with_evaluated(df: DataFrame, name: str, value: Column) -> DataFrame:
     compile. The result of a generator is never copied.
     """
     return df.withColumn(name, F.explode(F.array(value)))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows of a small input out to all cores before heavy work on each row.
-
-    An input whose files keep every core busy anyway, as any large one does, is not shuffled.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if not files or 2 * len(files) > cores:
-        return df
-    sizes = (storage.file_size(spark, unquote(file)) for file in files)
-    splits = sum(math.ceil(size / ROW_GROUP_BYTES) for size in sizes)
-    return df.repartition(cores) if 0 < 2 * splits <= cores else df

@@ -11,7 +11,7 @@ from tierwise.functions.flags import mask_where
 from tierwise.functions.missing import unknown_category, value_to_null
 from tierwise.functions.parsing import currency_status, parse_currency
 from tierwise.operators.columns import nan_to_null
-from tierwise.operators.frames import small_table, spread
+from tierwise.operators.frames import small_table
 from tierwise.operators.imputation import fill_nulls, impute_by_group
 from tierwise.operators.profiling import column_report
 from tierwise.operators.quantiles import medians
@@ -145,7 +145,7 @@ def imputation_impact(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def approx_imputation(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Fill the same columns as ``clean`` from single-pass estimates, counting each row's gaps."""
-    fills = fill_values(spread(sheet), rules, exact=False)
+    fills = fill_values(sheet, rules, exact=False)
     for column, fill in fills.items():
         log.info("%s is filled with %s", column, fill)
     kept = customers(sheet, rules).withColumn("age", stated_age(rules))

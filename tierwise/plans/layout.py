@@ -1,11 +1,14 @@
 """The compact layout of a customer table, with its long runs of like columns held in arrays."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tierwise.functions import sqltext
 from tierwise.schema import FLAGS, HOUSEHOLD_COUNTS, MEASURES
 
 ARRAYS = {"measures": MEASURES, "flags": FLAGS, "household_counts": HOUSEHOLD_COUNTS}
+BY_TYPE = {"integers": "bigint", "doubles": "double", "booleans": "boolean", "texts": "string"}
 
 
 def pack(df: DataFrame) -> DataFrame:
@@ -15,6 +18,16 @@ def pack(df: DataFrame) -> DataFrame:
     return df.selectExpr(*(arrays.get(c, sqltext.name(c)) for c in df.columns if c not in absorbed))
 
 
+def pack_by_type(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Put all columns but ``keep`` into an array per type, for a table of unknown layout."""
+
+    def array_of(wanted: str) -> str:
+        columns = (c for c, sql_type in df.dtypes if sql_type == wanted and c not in keep)
+        return f"cast({sqltext.array(map(sqltext.name, columns))} AS array<{wanted}>)"
+
+    return df.selectExpr(*keep, *(f"{array_of(kind)} AS {name}" for name, kind in BY_TYPE.items()))
+
+
 def unpack(df: DataFrame) -> DataFrame:
     """Turn the arrays back into named columns."""
     selection = []

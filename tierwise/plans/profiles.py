@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tierwise.functions.flags import row_sum
 from tierwise.functions.numeric import rounded_ratio
 from tierwise.operators import profiling
-from tierwise.operators.frames import spread
 from tierwise.operators.ranking import top_k
 from tierwise.plans.cleaning import customers
 from tierwise.rules import DEFAULT_RULES, Rules
@@ -24,13 +23,24 @@ def describe_key_columns(sheet: DataFrame) -> DataFrame:
 
 def describe_table(sheet: DataFrame) -> DataFrame:
     """Describe every numeric column, with a row per statistic."""
-    return profiling.describe_by_statistic(spread(sheet), SHEET_COLUMNS)
+    return profiling.describe_by_statistic(sheet, SHEET_COLUMNS)
+
+
+def key_columns_of(described: DataFrame) -> DataFrame:
+    """Take ``describe_key_columns`` from the result of ``describe_table``, without another pass."""
+    columns = [column for column in KEY_COLUMNS if column in described.columns]
+    figures = {
+        figure: f"max(if(statistic = '{label}', {{0}}, NULL))"
+        for figure, label in profiling.STATISTICS.items()
+    }
+    report = profiling.column_report(described, columns, **figures)
+    return report.withColumn("n_values", F.col("n_values").cast("bigint"))
 
 
 def approx_quartiles(sheet: DataFrame) -> DataFrame:
     """Sketch the spread of tenure and every measured column in one pass."""
     columns = ("tenure", "age", "wealth", "income", *MEASURES)
-    return profiling.approx_describe(spread(sheet), columns)
+    return profiling.approx_describe(sheet, columns)
 
 
 def null_profile(sheet: DataFrame, top: int = 20) -> DataFrame:

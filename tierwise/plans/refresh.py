@@ -12,6 +12,7 @@ from tierwise.operators.columns import nan_to_null
 from tierwise.operators.rows import latest_per_key
 from tierwise.operators.tiers import quantile_tiers
 from tierwise.plans.cleaning import is_customer
+from tierwise.plans.enrichment import enrich
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import SHEET_COLUMNS
 from tierwise.sources.storage import checkpoint
@@ -59,11 +60,27 @@ def winning_versions(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, "customer_id", RECENCY, in_sheet=F.max("in_sheet"))
 
 
-def current_portfolio(winners: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Give the present customers, with the ``origin`` of each row and the update behind it."""
+def with_origin(winners: DataFrame) -> DataFrame:
+    """Give each stored row's sheet columns, its ``origin`` and the update behind it."""
     origin = "if(update_id IS NULL, 'sheet', if(in_sheet, 'updated', 'inserted'))"
-    present = winners.where(is_customer(rules))
-    return present.selectExpr(*SHEET_COLUMNS, f"{origin} AS origin", "update_id")
+    return winners.selectExpr(*SHEET_COLUMNS, f"{origin} AS origin", "update_id")
+
+
+def current_portfolio(winners: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Do so for the present customers."""
+    return with_origin(winners.where(is_customer(rules)))
+
+
+def enriched_portfolio(winners: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Clean and tier the present customers afresh. Those who left count in no median."""
+    return enrich_by_customer(current_portfolio(winners, rules), rules)
+
+
+def enrich_by_customer(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Enrich the result of ``with_origin``, ties going by ``customer_id``."""
+    enriched = enrich(rows.withColumn("sheet_row", F.col("customer_id")), rules)
+    last = ("origin", "update_id")
+    return enriched.select(*enriched.drop("sheet_row", *last).columns, *last)
 
 
 def tier_migration(sheet: DataFrame, updates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -17,6 +17,7 @@ from tierwise.plans.cleaning import customers, stated_age, with_filled_age
 from tierwise.plans.enrichment import UNBANDED, age_band, with_investments
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import FLAGS
+from tierwise.sources.storage import checkpoint
 from tierwise.tasks import together
 
 UNTIERED = "Untiered"
@@ -29,7 +30,8 @@ _SEGMENT = ["band", "tier"]
 
 def segment_summary(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Profile each segment, with subtotals per band and per tier and a grand total."""
-    rows = with_investments(_segmented(sheet, rules))
+    needed = (*_SEGMENT, "customer_id", "wealth", "tenure", "has_investment")
+    rows = checkpoint(with_investments(_segmented(sheet, rules)).select(*needed))
     sums = rows.groupBy(*_SEGMENT).agg(
         F.count("*").alias("rows"),
         F.sum("wealth").alias("wealth"),

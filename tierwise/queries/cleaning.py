@@ -7,38 +7,47 @@ from tierwise.jobs import portfolio, reports
 from tierwise.operators.columns import nan_to_null
 from tierwise.plans import cleaning, enrichment, quality
 from tierwise.plans.layout import pack
+from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.sources.inputs import read_sheet
 from tierwise.sources.storage import fresh_folder
 
 
-def portfolio_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_reports_run(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The shape of each of the thirteen tables that the whole analysis writes."""
-    return reports.run_reports(spark, data_dir, fresh_folder(spark, "reports"))
+    return reports.run_reports(spark, data_dir, fresh_folder(spark, "reports"), rules)
 
 
-def clean_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_portfolio(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The customers with scores, income and age filled and spending parsed."""
-    return pack(portfolio.clean_sheet(read_sheet(spark, data_dir), fresh_folder(spark, "clean")))
+    return pack(
+        portfolio.clean_sheet(read_sheet(spark, data_dir), fresh_folder(spark, "clean"), rules)
+    )
 
 
-def enrich_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_portfolio(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The cleaned customers with investment count, age band, wealth tier and gap."""
-    return pack(portfolio.enrich_sheet(read_sheet(spark, data_dir), fresh_folder(spark, "enrich")))
+    return pack(
+        portfolio.enrich_sheet(read_sheet(spark, data_dir), fresh_folder(spark, "enrich"), rules)
+    )
 
 
-def remaining_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def remaining_nulls(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The columns that still hold nulls after cleaning and enrichment."""
-    return enrichment.remaining_nulls(enrichment.enrich(read_sheet(spark, data_dir)))
+    return enrichment.remaining_nulls(enrichment.enrich(read_sheet(spark, data_dir), rules))
 
 
-def sentinel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentinel_rows(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The whole rows that cleaning removes as non-customers, for checking before they go."""
-    return pack(nan_to_null(cleaning.non_customers(read_sheet(spark, data_dir))))
+    return pack(nan_to_null(cleaning.non_customers(read_sheet(spark, data_dir), rules)))
 
 
-def cleaning_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_control_totals(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Rows, keys, tenure and wealth of the loaded, removed and kept rows."""
-    return quality.control_totals(read_sheet(spark, data_dir))
+    return quality.control_totals(read_sheet(spark, data_dir), rules)
 
 
 def repeated_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,15 +55,21 @@ def repeated_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_customer_ids(read_sheet(spark, data_dir))
 
 
-def validate_portfolio_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_portfolio_rows(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every fault of every row that validation puts in quarantine."""
-    faulty = portfolio.validate_sheet(read_sheet(spark, data_dir), fresh_folder(spark, "validate"))
+    faulty = portfolio.validate_sheet(
+        read_sheet(spark, data_dir), fresh_folder(spark, "validate"), rules
+    )
     return faulty.select("sheet_row", F.explode("faults").alias("fault"), "customer_id")
 
 
-def dormant_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dormant_customers(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The customers with no products, no funds or no outflows."""
-    return quality.dormant_customers(read_sheet(spark, data_dir))
+    return quality.dormant_customers(read_sheet(spark, data_dir), rules)
 
 
 def parse_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,21 +77,29 @@ def parse_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.spend_parsing(read_sheet(spark, data_dir))
 
 
-def imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def imputation_impact(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The median that fills each column, and how far that moves its mean and spread."""
-    return cleaning.imputation_impact(read_sheet(spark, data_dir))
+    return cleaning.imputation_impact(read_sheet(spark, data_dir), rules)
 
 
-def approx_median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_median_imputation(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Scores, phase, income and age, filled with medians estimated in a single pass."""
-    return cleaning.approx_imputation(read_sheet(spark, data_dir))
+    return cleaning.approx_imputation(read_sheet(spark, data_dir), rules)
 
 
-def impute_income_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_income_by_level(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Income filled with the median of the customer's income level, and flagged."""
-    return cleaning.income_by_level(read_sheet(spark, data_dir))
+    return cleaning.income_by_level(read_sheet(spark, data_dir), rules)
 
 
-def household_unknown_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def household_unknown_category(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The household columns as categories, with "unknown" for missing data."""
-    return cleaning.household_categories(read_sheet(spark, data_dir))
+    return cleaning.household_categories(read_sheet(spark, data_dir), rules)

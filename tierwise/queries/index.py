@@ -34,6 +34,11 @@ def queries_of(module: ModuleType) -> dict[str, Query]:
     }
 
 
+def takes_rules(query: Query) -> bool:
+    """Tell whether a query depends on ``Rules``, which it then takes as a third argument."""
+    return "rules" in inspect.signature(query).parameters
+
+
 def all_queries() -> dict[str, Query]:
     """Give every query."""
     return {name: query for module in MODULES for name, query in queries_of(module).items()}

@@ -5,66 +5,97 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.jobs import campaigns, extracts
 from tierwise.models import clusters, income, investors
 from tierwise.plans.young import young_cohort
+from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.sources.inputs import read_sheet, read_updates
 from tierwise.sources.storage import fresh_folder
 
 
-def young_investor_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def young_investor_logistic(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The young cohort, scored for investing by a logistic regression."""
-    return _scored_cohort(spark, data_dir, "logistic")
+    return _scored_cohort(spark, data_dir, "logistic", rules)
 
 
-def young_investor_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def young_investor_forest(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The young cohort, scored for investing by a random forest."""
-    return _scored_cohort(spark, data_dir, "forest")
+    return _scored_cohort(spark, data_dir, "forest", rules)
 
 
-def young_investor_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def young_investor_boosted(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The young cohort, scored for investing by gradient-boosted trees."""
-    return _scored_cohort(spark, data_dir, "boosted")
+    return _scored_cohort(spark, data_dir, "boosted", rules)
 
 
-def young_investor_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def young_investor_model_report(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The three investor models, compared on the same held-out customers."""
-    cohort = investors.split_cohort(read_sheet(spark, data_dir))
-    return investors.compare(cohort, campaigns.train_models(cohort, investors.KINDS))
+    cohort = investors.split_cohort(read_sheet(spark, data_dir), rules)
+    return investors.compare(cohort, campaigns.train_models(cohort, investors.KINDS, rules))
 
 
-def young_investor_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def young_investor_gains(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The share of held-out investors in each tenth of the young, as ranked by each model."""
+    cohort = investors.split_cohort(read_sheet(spark, data_dir), rules)
+    return investors.gains(cohort, campaigns.train_models(cohort, investors.KINDS, rules))
+
+
+def young_investor_feature_importance(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The traits that the forest and the boosted trees rely on, most important first."""
-    cohort = investors.split_cohort(read_sheet(spark, data_dir))
-    return investors.trait_importance(spark, campaigns.train_models(cohort, investors.TREE_KINDS))
+    cohort = investors.split_cohort(read_sheet(spark, data_dir), rules)
+    return investors.trait_importance(
+        spark, campaigns.train_models(cohort, investors.TREE_KINDS, rules)
+    )
 
 
-def young_investor_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def young_investor_odds_ratios(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The effect of each trait on investing among the young, with the others held equal."""
-    return investors.odds_ratios(young_cohort(read_sheet(spark, data_dir)))
+    return investors.odds_ratios(young_cohort(read_sheet(spark, data_dir), rules))
 
 
-def young_investor_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def young_investor_leads(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Freshly updated young customers who do not invest, ranked by the saved logistic model."""
     output = fresh_folder(spark, "leads")
-    cohort = investors.split_cohort(read_sheet(spark, data_dir))
-    campaigns.train_and_save(cohort, "logistic", output)
-    return campaigns.publish_leads(read_updates(spark, data_dir), "logistic", output)
+    cohort = investors.split_cohort(read_sheet(spark, data_dir), rules)
+    campaigns.train_and_save(cohort, "logistic", output, rules)
+    return campaigns.publish_leads(read_updates(spark, data_dir), "logistic", output, rules)
 
 
-def income_model_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_model_imputation(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Missing incomes, predicted from the rest of each customer's profile."""
-    return income.impute_income(read_sheet(spark, data_dir))
+    return income.impute_income(read_sheet(spark, data_dir), rules)
 
 
-def score_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_segments(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each customer's behavioural segment; the segments' sizes and mean scores are written too."""
-    return extracts.write_segments(read_sheet(spark, data_dir), fresh_folder(spark, "segments"))
+    return extracts.write_segments(
+        read_sheet(spark, data_dir), fresh_folder(spark, "segments"), rules
+    )
 
 
-def natural_wealth_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def natural_wealth_tiers(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Five wealth tiers that follow the data's own groupings."""
-    return clusters.natural_tiers(read_sheet(spark, data_dir))
+    return clusters.natural_tiers(read_sheet(spark, data_dir), rules)
 
 
-def _scored_cohort(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    cohort = investors.split_cohort(read_sheet(spark, data_dir))
-    model = campaigns.train_and_save(cohort, kind, fresh_folder(spark, "models"))
+def _scored_cohort(spark: SparkSession, data_dir: str, kind: str, rules: Rules) -> DataFrame:
+    cohort = investors.split_cohort(read_sheet(spark, data_dir), rules)
+    model = campaigns.train_and_save(cohort, kind, fresh_folder(spark, "models"), rules)
     return investors.predictions(cohort, model)

@@ -4,61 +4,84 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.jobs import extracts
 from tierwise.plans import products
+from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.sources.inputs import read_catalog, read_sheet
 from tierwise.sources.storage import fresh_folder
 
 
-def product_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_penetration(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How many customers hold each product that the catalog asks for, most held first."""
-    return products.product_penetration(read_sheet(spark, data_dir), read_catalog(spark, data_dir))
+    return products.product_penetration(
+        read_sheet(spark, data_dir), read_catalog(spark, data_dir), rules
+    )
 
 
-def family_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_penetration(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How many distinct customers hold anything in each product family."""
-    return products.family_penetration(read_sheet(spark, data_dir), read_catalog(spark, data_dir))
+    return products.family_penetration(
+        read_sheet(spark, data_dir), read_catalog(spark, data_dir), rules
+    )
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ten most held account, card and savings products."""
-    return products.top_products(read_sheet(spark, data_dir))
+    return products.top_products(read_sheet(spark, data_dir), rules)
 
 
-def indicator_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_totals(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every flag's total, reconciled with its count of holders."""
-    return products.indicator_totals(read_sheet(spark, data_dir))
+    return products.indicator_totals(read_sheet(spark, data_dir), rules)
 
 
-def everyday_product_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def everyday_product_flags(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every customer's key with just the account, card and savings flags."""
-    return products.everyday_flags(read_sheet(spark, data_dir))
+    return products.everyday_flags(read_sheet(spark, data_dir), rules)
 
 
-def product_family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_family_counts(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each customer's number of products in the five families."""
-    return products.family_counts(read_sheet(spark, data_dir))
+    return products.family_counts(read_sheet(spark, data_dir), rules)
 
 
-def product_holdings_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_holdings_long(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The holdings table: a row per customer row and product, labelled with its family."""
     sheet, catalog = read_sheet(spark, data_dir), read_catalog(spark, data_dir)
-    return extracts.write_holdings(sheet, catalog, fresh_folder(spark, "holdings"))
+    return extracts.write_holdings(sheet, catalog, fresh_folder(spark, "holdings"), rules)
 
 
-def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_product_reach(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The estimated distinct customers behind every product, for each desk."""
-    return products.approx_reach_by_desk(read_sheet(spark, data_dir))
+    return products.approx_reach_by_desk(read_sheet(spark, data_dir), rules)
 
 
-def product_cross_holding(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_cross_holding(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Confidence and lift of every pair of products that is held together."""
-    return products.cross_holding(read_sheet(spark, data_dir))
+    return products.cross_holding(read_sheet(spark, data_dir), rules)
 
 
-def next_product_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_product_offer(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The investment to suggest to each customer, and the product that points to it."""
-    return products.next_offers(read_sheet(spark, data_dir))
+    return products.next_offers(read_sheet(spark, data_dir), rules)
 
 
-def frequent_product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_bundles(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """All product bundles that at least 0.5% of the customers hold."""
-    return products.frequent_bundles(read_sheet(spark, data_dir))
+    return products.frequent_bundles(read_sheet(spark, data_dir), rules)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.plans import profiles
 from tierwise.plans.layout import pack
+from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.sources.inputs import read_sheet
 
 
@@ -47,6 +48,6 @@ def outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.outlier_profile(read_sheet(spark, data_dir))
 
 
-def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_shares(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The share of each value of the category columns, largest first."""
-    return profiles.value_shares(read_sheet(spark, data_dir))
+    return profiles.value_shares(read_sheet(spark, data_dir), rules)

@@ -3,54 +3,71 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.plans import distributions, segments
+from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.sources.inputs import read_sheet
 
 
-def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_summary(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The profile of each age band and wealth tier, with subtotals and a grand total."""
-    return segments.segment_summary(read_sheet(spark, data_dir))
+    return segments.segment_summary(read_sheet(spark, data_dir), rules)
 
 
-def penetration_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def penetration_by_segment(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each product's penetration within every age band and wealth tier."""
-    return segments.penetration_by_segment(read_sheet(spark, data_dir))
+    return segments.penetration_by_segment(read_sheet(spark, data_dir), rules)
 
 
-def child_account_band_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def child_account_band_shift(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How age bands and their investors change when age 0 is kept as a child account."""
-    return segments.child_account_band_shift(read_sheet(spark, data_dir))
+    return segments.child_account_band_shift(read_sheet(spark, data_dir), rules)
 
 
-def age_wealth_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_wealth_density(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The chart of age against wealth on a logarithmic axis, as counts per cell."""
-    return distributions.age_wealth_density(read_sheet(spark, data_dir))
+    return distributions.age_wealth_density(read_sheet(spark, data_dir), rules)
 
 
-def age_wealth_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_wealth_scatter_sample(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """A weighted sample of 1,000 customers per age band, for the same chart as points."""
-    return distributions.age_wealth_sample(read_sheet(spark, data_dir))
+    return distributions.age_wealth_sample(read_sheet(spark, data_dir), rules)
 
 
-def income_histogram_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_histogram_by_age_band(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Comparable histograms of known income for the age bands."""
-    return distributions.income_histogram(read_sheet(spark, data_dir))
+    return distributions.income_histogram(read_sheet(spark, data_dir), rules)
 
 
-def wealth_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def wealth_by_age(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Quartiles and total of wealth by decade of age."""
-    return distributions.wealth_by_age(read_sheet(spark, data_dir))
+    return distributions.wealth_by_age(read_sheet(spark, data_dir), rules)
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_matrix(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Pearson's coefficient for every two profile columns."""
-    return distributions.correlation_matrix(read_sheet(spark, data_dir))
+    return distributions.correlation_matrix(read_sheet(spark, data_dir), rules)
 
 
-def wealth_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def wealth_rank_correlation(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Spearman's coefficient between wealth and age, tenure, income and engagement."""
-    return distributions.wealth_rank_correlation(read_sheet(spark, data_dir))
+    return distributions.wealth_rank_correlation(read_sheet(spark, data_dir), rules)
 
 
-def portfolio_code_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_code_separation(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The numeric columns, ranked by how well they separate the portfolio codes."""
-    return distributions.desk_separation(read_sheet(spark, data_dir))
+    return distributions.desk_separation(read_sheet(spark, data_dir), rules)

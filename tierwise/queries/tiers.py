@@ -4,64 +4,83 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.jobs import extracts
 from tierwise.plans import tiers
+from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.sources.inputs import read_sheet
 from tierwise.sources.storage import fresh_folder
 
 
-def upgrade_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def upgrade_candidates(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The ten customers closest to their next wealth tier."""
-    return tiers.upgrade_candidates(_tiered(spark, data_dir))
+    return tiers.upgrade_candidates(_tiered(spark, data_dir, rules))
 
 
-def upgrade_candidates_per_portfolio_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def upgrade_candidates_per_portfolio_code(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each desk's ten customers closest to the next portfolio-wide tier."""
-    return tiers.upgrade_candidates_per_desk(_tiered(spark, data_dir))
+    return tiers.upgrade_candidates_per_desk(_tiered(spark, data_dir, rules))
 
 
-def sorted_upgrade_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def sorted_upgrade_list(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The whole portfolio as a call list, written so that its files follow the gaps upward."""
-    return extracts.write_call_list(read_sheet(spark, data_dir), fresh_folder(spark, "calls"))
+    return extracts.write_call_list(
+        read_sheet(spark, data_dir), fresh_folder(spark, "calls"), rules
+    )
 
 
-def upgrade_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def upgrade_reach(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many customers lie within reach of the next tier, and what would move them up."""
-    return tiers.upgrade_reach(_tiered(spark, data_dir))
+    return tiers.upgrade_reach(_tiered(spark, data_dir, rules))
 
 
-def tier_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_ladder(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each tier's size and entry wealth, with the tier above it."""
-    return tiers.tier_ladder(_tiered(spark, data_dir))
+    return tiers.tier_ladder(_tiered(spark, data_dir, rules), rules)
 
 
-def tier_mix_by_portfolio_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_mix_by_portfolio_code(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How well the tiers line up with the bank's own portfolio codes."""
-    return tiers.tier_mix_by_desk(_tiered(spark, data_dir))
+    return tiers.tier_mix_by_desk(_tiered(spark, data_dir, rules))
 
 
-def wealth_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def wealth_rank(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every customer's exact position by wealth, and the tier that follows from it."""
-    return tiers.wealth_rank(read_sheet(spark, data_dir))
+    return tiers.wealth_rank(read_sheet(spark, data_dir), rules)
 
 
-def tiers_within_portfolio_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def tiers_within_portfolio_code(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every customer's rank, tier and gap among the others of the same desk."""
-    return tiers.tiers_within_desk(read_sheet(spark, data_dir))
+    return tiers.tiers_within_desk(read_sheet(spark, data_dir), rules)
 
 
-def deciles_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+def deciles_by_measure(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every customer's decile by income, margin, tenure and mortgage."""
-    return tiers.deciles(read_sheet(spark, data_dir))
+    return tiers.deciles(read_sheet(spark, data_dir), rules)
 
 
-def wealth_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def wealth_concentration(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How unevenly wealth is spread, percentile by percentile."""
-    return tiers.wealth_concentration(read_sheet(spark, data_dir))
+    return tiers.wealth_concentration(read_sheet(spark, data_dir), rules)
 
 
-def approx_wealth_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_wealth_tiers(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Tiers from approximate cut points, so that equal wealth means equal tier."""
-    return tiers.approx_tiers(read_sheet(spark, data_dir))
+    return tiers.approx_tiers(read_sheet(spark, data_dir), rules)
 
 
-def _tiered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tiers.tiered_customers(read_sheet(spark, data_dir))
+def _tiered(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    return tiers.tiered_customers(read_sheet(spark, data_dir), rules)

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.jobs.refresh import StoredPortfolio, by_sending_time
+from tierwise.jobs.history import StoredHistory, write_month_ends
+from tierwise.jobs.refresh import StoredPortfolio, by_sending_time, republish
 from tierwise.plans import refresh
 from tierwise.plans.layout import pack
+from tierwise.rules import DEFAULT_RULES, Rules
+from tierwise.schema import SHEET_COLUMNS
 from tierwise.sources.inputs import UPDATES, read_sheet, read_updates, table_path
 from tierwise.sources.storage import fresh_folder
 from tierwise.streaming import crossings, customers, enrichment, penetration, quality
@@ -13,45 +16,85 @@ from tierwise.streaming.feed import replay
 BATCHES = 3
 
 
-def merge_portfolio_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_portfolio_updates(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The stored portfolio after all updates: changed rows merged, joiners in and leavers out."""
     portfolio = StoredPortfolio(spark, fresh_folder(spark, "refresh"))
     portfolio.start_from(read_sheet(spark, data_dir))
     for batch in by_sending_time(read_updates(spark, data_dir), BATCHES):
         portfolio.merge(batch)
-    return pack(portfolio.customers())
+    return pack(portfolio.customers(rules))
 
 
-def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_published_portfolio(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The portfolio as published at a fixed path after the updates, cleaned and tiered afresh."""
+    sheet, updates = read_sheet(spark, data_dir), read_updates(spark, data_dir)
+    return pack(republish(sheet, updates, fresh_folder(spark, "published"), rules))
+
+
+def customer_history(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every version of each customer, with its period of validity and the columns that changed."""
+    history = StoredHistory(spark, fresh_folder(spark, "history"))
+    history.start_from(read_sheet(spark, data_dir))
+    for batch in by_sending_time(read_updates(spark, data_dir), BATCHES):
+        history.add(batch)
+    return history.versions(rules).drop(*set(SHEET_COLUMNS) - {"customer_id", "wealth"})
+
+
+def month_end_portfolio_trend(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Customers, investors and wealth per age band and tier, as they stood at each month's end."""
+    sheet, updates = read_sheet(spark, data_dir), read_updates(spark, data_dir)
+    return write_month_ends(sheet, updates, fresh_folder(spark, "month-ends"), rules)
+
+
+def tier_migration(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many customers the updates move between each two wealth tiers."""
-    return refresh.tier_migration(read_sheet(spark, data_dir), read_updates(spark, data_dir))
+    return refresh.tier_migration(read_sheet(spark, data_dir), read_updates(spark, data_dir), rules)
 
 
-def stream_enrich_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_updates(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Updates cleaned and enriched on arrival, with the medians and tiers of the sheet."""
     sheet, output = read_sheet(spark, data_dir), fresh_folder(spark, "enriched-updates")
-    return enrichment.run(_replayed(spark, data_dir), sheet, output).read()
+    return enrichment.run(_replayed(spark, data_dir), sheet, output, rules).read()
 
 
-def stream_latest_customer_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_customer_state(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each customer's current state, however late or often updates came."""
-    return customers.run(_replayed(spark, data_dir), fresh_folder(spark, "customer-state")).rows()
+    output = fresh_folder(spark, "customer-state")
+    return customers.run(_replayed(spark, data_dir), output, rules).rows()
 
 
-def stream_product_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_product_penetration(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Product penetration by each customer's latest update."""
-    return penetration.run(_replayed(spark, data_dir), fresh_folder(spark, "penetration")).read()
+    output = fresh_folder(spark, "penetration")
+    return penetration.run(_replayed(spark, data_dir), output, rules).read()
 
 
-def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_quality(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Missing data, placeholder codes and lateness among the updates, per day."""
-    return quality.run(_replayed(spark, data_dir), fresh_folder(spark, "daily-quality")).rows()
+    output = fresh_folder(spark, "daily-quality")
+    return quality.run(_replayed(spark, data_dir), output, rules).rows()
 
 
-def stream_tier_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tier_crossings(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each update that took a customer's wealth across a tier threshold, up or down."""
     sheet, output = read_sheet(spark, data_dir), fresh_folder(spark, "crossings")
-    return crossings.standing(crossings.run(_replayed(spark, data_dir), sheet, output))
+    return crossings.standing(crossings.run(_replayed(spark, data_dir), sheet, output, rules))
 
 
 def _replayed(spark: SparkSession, data_dir: str) -> DataFrame:

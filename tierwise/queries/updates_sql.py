@@ -1,10 +1,12 @@
 """What the merges and streams of updates end with, stated in DuckDB SQL."""
 
+from tierwise.queries.cleaning_sql import ENRICH_PORTFOLIO
 from tierwise.queries.common_sql import (
     AGE_BAND,
     ARRAYS,
     N_INVESTMENTS,
     SHEET_AND_UPDATES,
+    TIER_LABELS,
     amount_of,
     tier_of,
 )
@@ -33,6 +35,69 @@ SELECT customer_id, tenure, age, wealth, income, income_level, spend_text, {ARRA
 FROM merged WHERE tenure IS DISTINCT FROM 9999
 """
 
+
+def _enriched(rows: str) -> str:
+    """Give the statement that enriches the customers of a subquery, ties going by their key."""
+    sheet = f"(SELECT customer_id AS sheet_row, * FROM ({rows}) WHERE tenure IS DISTINCT FROM 9999)"
+    return ENRICH_PORTFOLIO.replace("portfolio_rows", sheet)
+
+
+REFRESH_PUBLISHED_PORTFOLIO = f"""
+SELECT * EXCLUDE (sheet_row) FROM ({_enriched(f"{_MERGED} FROM merged")})
+JOIN ({_MERGED} SELECT customer_id, origin, update_id FROM merged) USING (customer_id)
+"""
+
+_STATES = f"""{_MERGED},
+states AS (
+    SELECT * FROM initial UNION ALL BY NAME
+    SELECT * FROM updates WHERE customer_id IS NOT NULL
+    QUALIFY update_id = max(update_id) OVER (PARTITION BY customer_id, effective_at)
+)"""
+
+_IN_ORDER = "WINDOW past AS (PARTITION BY customer_id ORDER BY effective_at NULLS FIRST)"
+_CHANGES = ", ".join(
+    f"if({column} IS DISTINCT FROM lag({column}) OVER past, '{column}', NULL)"
+    for column in sorted(SHEET_COLUMNS)
+)
+
+CUSTOMER_HISTORY = f"""{_STATES},
+compared AS (
+    SELECT *, if(row_number() OVER past > 1, concat_ws(',', {_CHANGES}), NULL) AS changed_columns
+    FROM states {_IN_ORDER}
+)
+SELECT customer_id, row_number() OVER past AS version, update_id, effective_at AS valid_from,
+       lead(effective_at) OVER past AS valid_to, tenure IS DISTINCT FROM 9999 AS is_customer,
+       wealth, changed_columns
+FROM compared WHERE changed_columns IS DISTINCT FROM '' {_IN_ORDER}
+"""
+
+_MONTH_END = "last_day(make_timestamp(epoch_us(effective_at)))"
+
+MONTH_END_PORTFOLIO_TREND = f"""{_STATES},
+standing AS (
+    SELECT *
+    FROM (SELECT DISTINCT {_MONTH_END} AS month_end FROM states WHERE update_id IS NOT NULL)
+    JOIN states ON coalesce({_MONTH_END} <= month_end, true)
+    QUALIFY row_number() OVER (
+        PARTITION BY month_end, customer_id ORDER BY effective_at DESC NULLS LAST) = 1
+),
+placed AS (
+    SELECT * REPLACE (
+        coalesce(nullif(age, 0), median(nullif(age, 0)) OVER (PARTITION BY month_end)) AS age
+    ), {tier_of("wealth", 5, tie="customer_id", within="PARTITION BY month_end")} AS tier
+    FROM standing WHERE tenure IS DISTINCT FROM 9999
+),
+rungs AS (
+    SELECT month_end, tier, lead(min(wealth)) OVER (PARTITION BY month_end ORDER BY tier) AS above
+    FROM placed WHERE tier IS NOT NULL GROUP BY month_end, tier
+)
+SELECT month_end, coalesce({AGE_BAND}, 'Unbanded') AS age_band,
+       coalesce({TIER_LABELS}[tier], 'Untiered') AS tier_label, count(*) AS customers,
+       count(*) FILTER ({N_INVESTMENTS} > 0) AS investors, coalesce(sum(wealth), 0) AS total_wealth,
+       coalesce(sum(above - wealth), 0) AS total_gap, avg(tenure) AS mean_tenure
+FROM placed LEFT JOIN rungs USING (month_end, tier) GROUP BY ALL
+"""
+
 TIER_MIGRATION = f"""{_MERGED},
 earlier AS (
     SELECT customer_id, wealth, {tier_of("wealth", 5, tie="customer_id")} AS tier

@@ -5,32 +5,53 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.jobs import workbooks as jobs
-from tierwise.operators.frames import spread
 from tierwise.operators.profiling import null_counts
-from tierwise.plans.layout import pack
+from tierwise.plans.layout import pack, pack_by_type
+from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.sources import export, listing, workbooks
 from tierwise.sources.files import restore_archive
-from tierwise.sources.inputs import read_archive, read_sheet
-from tierwise.sources.storage import checkpoint, fresh_folder
+from tierwise.sources.inputs import read_archive, read_catalog, read_sheet
+from tierwise.sources.storage import fresh_folder
 from tierwise.streaming import workbooks as arrivals
 from tierwise.streaming.feed import Inbox
 
+ROWS_TO_OPEN_QUICKLY = 12_500
 
-def workbooks_to_enriched_export(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def workbooks_to_enriched_export(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The whole job, from delivered workbooks to exported ones; gives the export as read back."""
     folder, _ = _delivery(spark, data_dir)
-    return pack(jobs.enrich_workbooks(spark, folder, fresh_folder(spark, "enriched")).read())
+    return pack(jobs.enrich_workbooks(spark, folder, fresh_folder(spark, "enriched"), rules).read())
+
+
+def workbooks_to_reports(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The whole analysis, from delivered workbooks to thirteen tables; gives a total of each."""
+    folder, _ = _delivery(spark, data_dir)
+    catalog, output = read_catalog(spark, data_dir), fresh_folder(spark, "reports")
+    return jobs.report_on_workbooks(folder, catalog, output, rules)
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all workbooks as one typed table, each with its file and position."""
-    return pack(jobs.ingest(_delivered(spark, data_dir), fresh_folder(spark, "ingest")))
+    loaded = jobs.ingest(_delivered(spark, data_dir), fresh_folder(spark, "ingest"))
+    return pack(loaded.drop("sheet_row"))
+
+
+def convert_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all workbooks with every delivered column, in an array per inferred type."""
+    folder, _ = _delivery(spark, data_dir)
+    converted = jobs.convert_workbooks(spark, folder, fresh_folder(spark, "convert"))
+    return pack_by_type(converted, keep=workbooks.ORIGIN)
 
 
 def export_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sheet, exported as workbooks and read back."""
-    sheet = spread(read_sheet(spark, data_dir))
-    return pack(export.export_workbooks(sheet, fresh_folder(spark, "export")).read())
+    sheet, output = read_sheet(spark, data_dir), fresh_folder(spark, "export")
+    return pack(export.export_workbooks(sheet, output, ROWS_TO_OPEN_QUICKLY).read())
 
 
 def discover_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,16 +71,17 @@ def workbook_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and missing values of every delivered column, loaded without a declared schema."""
-    with workbooks.load(_archived(spark, data_dir)) as load:
-        profile = null_counts(load.rows.drop("file_name", "source_row"))
-        return checkpoint(profile.select("column_name", "data_type", "null_count", "row_count"))
+    rows = workbooks.load(_archived(spark, data_dir)).rows.drop(*workbooks.ORIGIN)
+    return null_counts(rows).select("column_name", "data_type", "null_count", "row_count")
 
 
-def stream_ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_workbooks(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The load log after the workbooks have been streamed in, in three batches."""
     folder, files = _delivery(spark, data_dir)
     inbox = Inbox(folder, files_per_batch=math.ceil(files / 3))
-    return arrivals.run(spark, inbox, fresh_folder(spark, "arrivals")).read()
+    return arrivals.run(spark, inbox, fresh_folder(spark, "arrivals"), rules).read()
 
 
 def _archived(spark: SparkSession, data_dir: str) -> listing.Workbooks:

@@ -4,39 +4,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.jobs import extracts
 from tierwise.plans import young
+from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.sources.inputs import read_sheet
 from tierwise.sources.storage import fresh_folder
 
 
-def young_investment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def young_investment_share(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The size of the young cohort and the share of it that invests."""
-    return young.investment_share(_cohort(spark, data_dir))
+    return young.investment_share(_cohort(spark, data_dir, rules))
 
 
-def young_investment_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def young_investment_histogram(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How many investment products young customers hold."""
-    return young.investment_histogram(_cohort(spark, data_dir))
+    return young.investment_histogram(_cohort(spark, data_dir, rules))
 
 
-def young_gateway_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def young_gateway_products(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The products through which young customers enter investing."""
-    return young.gateway_products(_cohort(spark, data_dir))
+    return young.gateway_products(_cohort(spark, data_dir, rules))
 
 
-def young_investment_mixes(spark: SparkSession, data_dir: str) -> DataFrame:
+def young_investment_mixes(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The exact product combinations of young investors."""
-    return young.investment_mixes(_cohort(spark, data_dir))
+    return young.investment_mixes(_cohort(spark, data_dir, rules))
 
 
-def young_cohort_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def young_cohort_extract(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The young cohort with its account, card and savings flags, written as a campaign table."""
-    return extracts.write_young_cohort(read_sheet(spark, data_dir), fresh_folder(spark, "cohort"))
+    return extracts.write_young_cohort(
+        read_sheet(spark, data_dir), fresh_folder(spark, "cohort"), rules
+    )
 
 
-def young_investor_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def young_investor_feature_auc(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How well each single trait tells young investors from other young customers."""
-    return young.trait_auc(_cohort(spark, data_dir))
+    return young.trait_auc(_cohort(spark, data_dir, rules))
 
 
-def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    return young.young_cohort(read_sheet(spark, data_dir))
+def _cohort(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    return young.young_cohort(read_sheet(spark, data_dir), rules)

@@ -3,7 +3,7 @@
 Spark formats each row as XML and every task zips its rows into as many workbooks as they need. A
 task attempt writes under names of its own, and only the files of attempts that succeeded are then
 renamed to ".xlsx", so neither a retry nor a stop leaves a partial or doubled workbook. An export is
-one write of a ``Table``, and replaces the one before it only when complete.
+``Published``: once complete, it takes the place of the one before it.
 """
 
 import logging
@@ -23,7 +23,7 @@ from tierwise.functions import sqltext
 from tierwise.sources import storage, xlsx
 from tierwise.sources.files import open_folder
 from tierwise.sources.listing import Workbooks
-from tierwise.sources.tables import Table
+from tierwise.sources.published import Published
 from tierwise.sources.workbooks import read_strictly
 from tierwise.tasks import send_with_tasks
 
@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 ROWS_PER_WORKBOOK = 250_000
 # Keeps a sheet of very long texts below the size at which a plain ZIP entry ends.
 XML_BYTES_PER_WORKBOOK = 2**30
-MANIFEST = "manifest"
+MANIFEST = "_manifest"
 MANIFEST_SCHEMA = "file_name string, size_bytes bigint, row_count bigint"
 
 _TEXT_OPEN, _TEXT_CLOSE = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
@@ -79,18 +79,18 @@ def export_workbooks(
     xml = df.selectExpr(f"binary(concat({', '.join(map(_cell_xml, df.schema))})) AS cells")
     header = "".join(_TEXT_OPEN + escape(column) + _TEXT_CLOSE for column in df.columns).encode()
 
-    with Table(spark, folder).writing() as target:
-        storage.make_folder(spark, target)
-        uri = storage.full_uri(spark, target)
-        pending = _write_pending(xml, uri, header, rows_per_workbook)
-        _rename_pending(pending, uri).write.parquet(f"{target}/{MANIFEST}")
+    with Published(spark, folder).writing() as edition:
+        uri = storage.full_uri(spark, edition.staging)
+        staged = _rename_pending(_write_pending(xml, uri, header, rows_per_workbook), uri)
+        name = F.concat(F.lit(edition.published_name("")), "file_name")
+        manifest = storage.checkpoint(staged.withColumn("file_name", name))
+        manifest.write.json(f"{edition.staging}/{MANIFEST}")
 
-    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{storage.unglob(target)}/{MANIFEST}")
-    export = Export(target, manifest, dict(df.dtypes))
+    export = Export(folder, manifest, dict(df.dtypes))
     if log.isEnabledFor(logging.INFO):
         for file in manifest.toLocalIterator():
             log.info("%s: %d rows", file.file_name, file.row_count)
-        log.info("exported %d rows to %s", export.row_count(), target)
+        log.info("exported %d rows to %s", export.row_count(), folder)
     return export
 
 

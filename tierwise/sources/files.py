@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from tierwise.operators.frames import spread
 from tierwise.sources import storage
 from tierwise.tasks import send_with_tasks
 
@@ -38,7 +37,7 @@ def restore_archive(archive: DataFrame, folder: str) -> int:
                 file_system.move(pending, f"{root}/{name}")
             yield batch.select(["file_name"])
 
-    files = spread(archive.select("file_name", "content"))
+    files = archive.select("file_name", "content")
     return files.mapInArrow(write_files, "file_name string").count()
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.operators.joins import lookup, measure
-from tierwise.sources.storage import checkpoint
+from tierwise.sources.storage import checkpoint, folder_bytes
 from tierwise.sources.tables import Table
 
 
@@ -14,7 +14,8 @@ class KeyedTable(Table):
 
     An upsert writes only its own rows, so it costs the size of the batch and not of the table.
     ``resolve`` reduces versions to one row per ``key``; by default they are copies. It is applied
-    on reading, and the result is written out whole once ``compact_after`` batches have piled up.
+    on reading. The result is written out whole only once ``compact_after`` batches have piled up
+    and also outweigh the last whole write, so rewriting costs at most twice what the batches did.
     """
 
     def __init__(
@@ -33,8 +34,10 @@ class KeyedTable(Table):
     def upsert(self, changes: DataFrame, tag: str | None = None) -> None:
         """Merge in a batch of changes, unless this tag is merged already."""
         self.append(self.resolve(changes), tag)
-        if len(self.current_writes()) > self.compact_after:
-            self.replace(self.rows(), tag)
+        if len(writes := self.current_writes()) > self.compact_after:
+            base, *added = (folder_bytes(self.spark, write.folder) for write in writes)
+            if sum(added) >= base:
+                self.replace(self.rows(), tag)
 
     def rows(self) -> DataFrame:
         """Read the current row of every key.

@@ -1,19 +1,20 @@
 """Finding XLSX workbooks, in a folder or in an archive table."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import batched
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierwise.operators.frames import small_table, union_all
 from tierwise.operators.ranking import number_rows
 from tierwise.sources import storage
-from tierwise.sources.files import open_folder
-from tierwise.tasks import send_with_tasks
 
 SUFFIX = ".xlsx"
+FILES_PER_PAGE = 100_000
+
+_LISTING = "file_name string, size_bytes bigint"
 
 
 @dataclass(frozen=True)
@@ -44,19 +45,17 @@ def find_workbooks(spark: SparkSession, folder: str) -> Workbooks:
     Raises:
         FileNotFoundError: If there is none.
     """
-    if storage.count_matches(spark, storage.unglob(folder)):
-        reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}")
-        listed = names_and_sizes(reader.load(storage.unglob(folder)))
-        files = storage.checkpoint(listed.union(overlooked_files(spark, folder)))
-        if not files.isEmpty():
-            return Workbooks(folder, files)
-    raise FileNotFoundError(f"no {SUFFIX} file in {folder}")
+    files = _stored_listing(spark, storage.list_files(spark, folder, SUFFIX))
+    if files is None:
+        raise FileNotFoundError(f"no {SUFFIX} file in {folder}")
+    return Workbooks(folder, files)
 
 
 def archived_workbooks(archive: DataFrame) -> Workbooks:
     """Take the workbooks of a table of ``file_name`` and ``content``.
 
-    A table has no listing to hold in memory, so it can have far more files than a folder.
+    A table needs no listing, so it can have far more files than a folder. They are unpacked by the
+    tasks that scan it.
     """
     named = archive.where(F.col("file_name").endswith(SUFFIX))
     size = F.octet_length("content").cast("bigint").alias("size_bytes")
@@ -70,19 +69,18 @@ def names_and_sizes(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
-    """List the workbooks that Spark's file sources pass over: empty or hidden-looking ones."""
-    uri = storage.full_uri(spark, folder)
-
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = open_folder(uri)
-        for file in file_system.get_file_info(fs.FileSelector(root)):
-            name = file.base_name
-            hidden = name.startswith(".") or (name.startswith("_") and "=" not in name)
-            if file.is_file and name.endswith(SUFFIX) and (hidden or file.size == 0):
-                yield pa.record_batch({"file_name": [name], "size_bytes": [file.size]})
-
-    return spark.range(0, 1, 1, 1).mapInArrow(list_files, "file_name string, size_bytes bigint")
+def overlooked_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    """List the workbooks, if any, that Spark's file sources pass over: empty or hidden ones."""
+    overlooked = (
+        (name, size)
+        for name, size in storage.list_files(spark, folder, SUFFIX)
+        if not size or name.startswith(".") or (name.startswith("_") and "=" not in name)
+    )
+    return _stored_listing(spark, overlooked)
 
 
-send_with_tasks(__name__)
+def _stored_listing(spark: SparkSession, files: Iterable[tuple[str, int]]) -> DataFrame | None:
+    """Put a listing into the shared folder page by page, so that it is never held whole."""
+    pages = (small_table(spark, page, _LISTING) for page in batched(files, FILES_PER_PAGE))
+    stored = [storage.checkpoint(page.coalesce(1)) for page in pages]
+    return union_all(stored) if stored else None

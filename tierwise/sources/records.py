@@ -1,15 +1,18 @@
-"""Unpacking workbooks in tasks.
+"""Unpacking workbooks in tasks, each in one piece.
 
-Each data row gives a record with ``file_name``, ``source_row`` and ``cells``. Each file, or piece
-of one, ends with a closing record that has no ``source_row``, and either the ``headers`` or the
-``problem`` that makes it unreadable. Rows read before a problem showed are not taken back here.
+Each data row gives a record with ``file_name``, ``source_row``, ``cells`` and ``task_row``, which
+counts the task's rows from 1. Each file ends with a closing record that has no ``source_row``, and
+either its ``headers`` and ``data_rows`` or the ``problem`` that makes it unreadable. An unreadable
+file gives no rows.
 
 The first tab is read, the texts in row 1 are the headers, and the leftmost of equal headers counts.
 Error cells and empty texts are empty, and a row of empty cells is no row.
 """
 
+import marshal
+import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import batched
+from itertools import batched, count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,11 +27,6 @@ from tierwise.tasks import send_with_tasks
 BYTES_PER_TASK = 32 * 2**20
 RECORDS_PER_BATCH = 1024
 
-# A workbook that would hold up the whole job is shared between tasks. Each of them has to unzip
-# it again, so pieces are neither tiny nor many.
-MIN_PIECE_BYTES = 2**17
-MAX_PIECES = 16
-
 _Layout = Callable[[Mapping[str, int], xlsx.Cells], list]
 
 
@@ -58,66 +56,70 @@ def _records(workbooks: Workbooks, lay_out: _Layout, cell_type: pa.DataType) ->
             "file_name": pa.string(),
             "source_row": pa.int64(),
             "cells": pa.list_(cell_type),
+            "task_row": pa.int64(),
             "headers": pa.list_(pa.string()),
+            "data_rows": pa.int64(),
             "problem": pa.string(),
         }
     )
 
-    def unpack_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for share in _fetched(batches, uri) for record in _unpack(share, lay_out))
-        for chunk in batched(records, RECORDS_PER_BATCH):
+    def unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count(1)
+        files = (_unpack(*file, lay_out, numbers) for file in _fetched(batches, uri))
+        for chunk in batched((record for file in files for record in file), RECORDS_PER_BATCH):
             yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
-    return _shares(workbooks.files).mapInArrow(unpack_shares, from_arrow_schema(schema))
+    files = _dealt_out(workbooks.files) if uri else workbooks.files.select("file_name", "content")
+    return files.mapInArrow(unpack_files, from_arrow_schema(schema))
 
 
-def _shares(files: DataFrame) -> DataFrame:
-    """Deal the files out to tasks, each as one ``piece`` or, if it is outsized, as several."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """Deal the names of files out to tasks, in order across and within them."""
     total = files.agg(F.sum("size_bytes")).first()[0] or 0
-    piece_bytes = max(MIN_PIECE_BYTES, total // (2 * cores))
-    pieces = f"int(least(greatest(rint(size_bytes / {piece_bytes}), 1), {MAX_PIECES}))"
-    tasks = 1 + total // BYTES_PER_TASK
-    return (
-        # Every partition deals its rows out in turn, which is even only if it has many of them.
-        files.coalesce(tasks)
-        .withColumn("pieces", F.expr(pieces))
-        .withColumn("piece", F.expr("explode(sequence(0, pieces - 1))"))
-        .repartition(max(tasks, cores))
-    )
+    tasks = max(1 + total // BYTES_PER_TASK, files.sparkSession.sparkContext.defaultParallelism)
+    names = files.select("file_name")
+    return names.repartitionByRange(tasks, "file_name").sortWithinPartitions("file_name")
 
 
-def _fetched(batches: Iterator[pa.RecordBatch], folder_uri: str | None) -> Iterator[dict]:
-    """Give each share with its file's ``content``.
+def _fetched(batches: Iterator[pa.RecordBatch], uri: str | None) -> Iterator[tuple[str, bytes]]:
+    """Give each file's name and content, from the folder at ``uri`` or else from its own row.
 
     A storage error says nothing about the file, so it fails the task, which Spark retries.
     """
-    shares = (share for batch in batches for share in batch.to_pylist())
-    if folder_uri is None:
-        yield from shares
+    files = (file for batch in batches for file in batch.to_pylist())
+    if uri is None:
+        yield from ((file["file_name"], file["content"]) for file in files)
         return
-    file_system, root = open_folder(folder_uri)
-    for share in shares:
-        with file_system.open_input_file(f"{root}/{share['file_name']}") as source:
+    file_system, root = open_folder(uri)
+    for file in files:
+        with file_system.open_input_file(f"{root}/{file['file_name']}") as source:
             content = source.read()
-        yield {**share, "content": content}
+        yield file["file_name"], content
 
 
-def _unpack(share: dict, lay_out: _Layout) -> Iterator[tuple]:
-    name = share["file_name"]
+def _unpack(name: str, content: bytes, lay_out: _Layout, numbers: Iterator[int]) -> Iterator[tuple]:
     headers: dict[str, int] = {}
-    try:
-        for number, cells in xlsx.read_rows(share["content"], share["piece"], share["pieces"]):
+
+    def data_rows() -> Iterator[tuple]:
+        for number, cells in xlsx.read_rows(content):
             if number == 1:
                 for column, (kind, text) in sorted(cells.items()):
                     if kind == "text":
                         headers.setdefault(text, column)
             elif cells:
-                yield name, number, lay_out(headers, cells), None, None
+                yield number, lay_out(headers, cells)
+
+    # Damage may show only at the end, so rows are held back, compressed to about the file's size.
+    try:
+        chunks = batched(data_rows(), RECORDS_PER_BATCH)
+        held = [(len(chunk), zlib.compress(marshal.dumps(chunk), 1)) for chunk in chunks]
     except xlsx.DAMAGE as error:
-        yield name, None, None, None, f"{type(error).__name__}: {error}"
-    else:
-        yield name, None, None, list(headers), None
+        yield name, None, None, None, None, None, f"{type(error).__name__}: {error}"
+        return
+    for _, packed in held:
+        for source_row, cells in marshal.loads(zlib.decompress(packed)):
+            yield name, source_row, cells, next(numbers), None, None, None
+    yield name, None, None, None, list(headers), sum(rows for rows, _ in held), None
 
 
 send_with_tasks(__name__, xlsx.__name__)

@@ -3,7 +3,10 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from tierwise.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MOVES_PER_THREAD = 64
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Give the folder for checkpoints and working tables.
@@ -40,6 +45,25 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stash(df: DataFrame, purpose: str) -> DataFrame:
+    """Do the same as Parquet, for a wide table that is read a few columns at a time."""
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(unglob(folder))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new name under ``parent``, and remove just that one after the block."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def unglob(path: str) -> str:
     """Escape a path so that Spark's readers do not take its brackets or stars as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -56,10 +80,38 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(_glob(spark, pattern))
 
 
-def file_size(spark: SparkSession, file: str) -> int:
-    """Give the length of a file in bytes."""
-    file_system, path = _resolve(spark, file)
-    return file_system.getFileStatus(path).getLen()
+def list_files(spark: SparkSession, folder: str, suffix: str) -> Iterator[tuple[str, int]]:
+    """Give the name and size of the files in a folder that end so, fetching them page by page."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.isDirectory(path):
+        return
+    entries = file_system.listStatusIterator(path)
+    while entries.hasNext():
+        entry = entries.next()
+        if (name := entry.getPath().getName()).endswith(suffix) and entry.isFile():
+            yield name, entry.getLen()
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Add up the sizes of all files under a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def move_all(
+    spark: SparkSession, files: Iterable[str], folder: str, new_name: Callable[[str], str]
+) -> None:
+    """Move files into a folder, many at a time, under new names that nothing there has yet."""
+
+    def move(some: Sequence[str]) -> None:
+        make_folder(spark, folder)
+        for file in some:
+            file_system, target = _resolve(spark, f"{folder}/{new_name(file.rpartition('/')[2])}")
+            if not file_system.rename(_resolve(spark, file)[1], target):
+                raise OSError(f"cannot move {file} to {folder}")
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(move, batched(files, _MOVES_PER_THREAD)))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

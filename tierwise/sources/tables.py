@@ -1,4 +1,4 @@
-"""Published Parquet tables that a stopped job cannot leave half written.
+"""Parquet tables that grow batch by batch, and that a stopped job cannot leave half written.
 
 Every write goes to a new numbered folder inside the table's folder and counts only once its marker
 file exists. The table is its last complete "full" folder plus the complete "add" folders after

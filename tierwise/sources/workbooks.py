@@ -1,7 +1,6 @@
 """Loading, checking and inferring the types of XLSX workbooks, from their unpacked records."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,12 +9,15 @@ from pyspark.sql import functions as F
 from tierwise.functions import sqltext
 from tierwise.functions.flags import name_list
 from tierwise.functions.parsing import parse_double, parse_integer
-from tierwise.operators.joins import lookup
+from tierwise.operators.ranking import rows_before
 from tierwise.sources import storage
 from tierwise.sources.listing import Workbooks
 from tierwise.sources.records import all_cells, cells_under
 
 MAX_COLUMNS = 16_384
+ORIGIN = ("file_name", "source_row")
+
+_SUMMARY = ("headers", "data_rows", "problem")
 
 # How cell text becomes each type that a column can be declared with.
 _PARSERS = {
@@ -32,24 +34,40 @@ class Load:
     """What reading workbooks gave.
 
     Attributes:
-        rows: ``file_name``, ``source_row`` and the cells of every row of the readable files.
+        sheet: ``sheet_row``, ``file_name``, ``source_row`` and the cells of every row of the
+            readable files. ``sheet_row`` counts from 1 without gaps; a folder's files go by name.
         files: ``file_name``, ``headers``, ``data_rows`` and ``problem``, which is null if readable.
     """
 
-    rows: DataFrame
+    sheet: DataFrame
     files: DataFrame
 
+    @property
+    def rows(self) -> DataFrame:
+        """The rows without ``sheet_row``."""
+        return self.sheet.drop("sheet_row")
+
 
-@contextmanager
-def load(workbooks: Workbooks, types: Mapping[str, str] | None = None) -> Iterator[Load]:
-    """Read workbooks once, for use within the block. An unreadable file gives no rows at all.
+def load(workbooks: Workbooks, types: Mapping[str, str] | None = None) -> Load:
+    """Read workbooks once, into typed rows in the shared folder. Unreadable files give no rows.
 
     ``types`` declares the columns, and is inferred if left out. Headers are matched exactly and in
     any order; other headers are ignored, and absent columns and cells of the wrong type are null.
     """
     types = infer_types(workbooks) if types is None else types
-    with _settled(cells_under(workbooks, list(types))) as found:
-        yield Load(_typed(found.rows, types, ["file_name", "source_row"]), found.files)
+    records = cells_under(workbooks, list(types)).withColumn("task", F.spark_partition_id())
+    cells = [f"cell_{position}" for position in range(len(types))]
+    typed = _typed(
+        records, dict(zip(cells, types.values())), [*ORIGIN, *_SUMMARY, "task", "task_row"]
+    )
+    stored = storage.stash(typed, "load")
+
+    # Tasks take the files in order, so their row counts are all that numbering needs.
+    rows = stored.where("source_row IS NOT NULL")
+    sizes = dict(rows.groupBy("task").count().collect())
+    sheet = rows.select(rows_before(sizes, "task") + F.col("task_row"), *ORIGIN, *cells)
+    own = ("sheet_row", *ORIGIN)
+    return Load(sheet.toDF(*own, *_column_names(types, own)), _summaries(stored))
 
 
 def read_strictly(workbooks: Workbooks, types: Mapping[str, str]) -> DataFrame:
@@ -57,7 +75,7 @@ def read_strictly(workbooks: Workbooks, types: Mapping[str, str]) -> DataFrame:
     failure = F.raise_error(F.concat_ws(": ", "file_name", "problem"))
     is_row = F.when(F.expr("problem IS NULL"), F.expr("source_row IS NOT NULL")).otherwise(failure)
     records = cells_under(workbooks, list(types))
-    return _typed(records.where(is_row), types, [])
+    return _typed(records.where(is_row), dict(zip(_column_names(types, ()), types.values())), [])
 
 
 def check_headers(workbooks: Workbooks, expected: Sequence[str]) -> DataFrame:
@@ -82,6 +100,21 @@ def compare_headers(files: DataFrame, expected: Sequence[str]) -> DataFrame:
 
 def infer_schema(workbooks: Workbooks) -> DataFrame:
     """Count the files and the kinds of cells under each header, and give the type that fits all."""
+    return _header_figures(workbooks).drop("first_seen")
+
+
+def infer_types(workbooks: Workbooks) -> dict[str, str]:
+    """Give the inferred SQL type of every header. An empty column is text.
+
+    Headers come in the order of the first file by name that has them, and from left to right there.
+    """
+    columns = _header_figures(workbooks).orderBy("first_seen").take(MAX_COLUMNS + 1)
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"the workbooks have more than {MAX_COLUMNS} different headers")
+    return {c.column_name: c.inferred_type.replace("empty", "string") for c in columns}
+
+
+def _header_figures(workbooks: Workbooks) -> DataFrame:
     kinds = {f"{kind}_cells": F.col("kind") == kind for kind in ("number", "boolean", "text")}
     counted = {"file_count": F.col("kind") == "header", **kinds}
     fractional = kinds["number_cells"] & parse_integer(F.col("text")).isNull()
@@ -91,50 +124,28 @@ def infer_schema(workbooks: Workbooks) -> DataFrame:
              WHEN number_cells = 0 THEN 'boolean'
              WHEN fractions = 0 THEN 'bigint'
              ELSE 'double' END"""
-    with _settled(all_cells(workbooks)) as found:
-        headers = found.files.selectExpr("explode(headers) AS column_name", "'header' AS kind")
-        return storage.checkpoint(
-            found.rows.select(F.inline("cells"))
-            .unionByName(headers, allowMissingColumns=True)
-            .groupBy("column_name")
-            .agg(
-                *(F.count_if(test).alias(count) for count, test in counted.items()),
-                F.count_if(fractional).alias("fractions"),
-            )
-            .selectExpr("column_name", *counted, f"{inferred_type} AS inferred_type")
+    headers = "transform(headers, h -> struct(h AS column_name, 'header' AS kind, '' AS text))"
+    return (
+        all_cells(workbooks)
+        .selectExpr("file_name", f"posexplode(coalesce(cells, {headers})) AS (place, cell)")
+        .select("file_name", "place", "cell.*")
+        .groupBy("file_name", "column_name")
+        .agg(
+            *(F.count_if(test).alias(count) for count, test in counted.items()),
+            F.count_if(fractional).alias("fractions"),
+            F.min(F.when(counted["file_count"], F.col("place"))).alias("place"),
         )
-
-
-def infer_types(workbooks: Workbooks) -> dict[str, str]:
-    """Give the inferred SQL type of every header, in name order. An empty column is text."""
-    columns = infer_schema(workbooks).orderBy("column_name").take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"the workbooks have more than {MAX_COLUMNS} different headers")
-    return {c.column_name: c.inferred_type.replace("empty", "string") for c in columns}
-
-
-@contextmanager
-def _settled(records: DataFrame) -> Iterator[Load]:
-    """Cache the records, and take back the rows of files that turned out damaged further on."""
-    records.persist()
-    try:
-        files = storage.checkpoint(_summaries(records))
-        rows = records.where("source_row IS NOT NULL")
-        spoiled = files.where("withdrawn_rows > 0").select("file_name")
-        if not spoiled.isEmpty():
-            rows = lookup(rows, spoiled, ["file_name"], "anti")
-        yield Load(rows, files.drop("withdrawn_rows"))
-    finally:
-        records.unpersist()
+        .groupBy("column_name")
+        .agg(
+            *(F.sum(count).alias(count) for count in (*counted, "fractions")),
+            F.min(F.struct("file_name", "place")).alias("first_seen"),
+        )
+        .selectExpr("column_name", *counted, f"{inferred_type} AS inferred_type", "first_seen")
+    )
 
 
 def _summaries(records: DataFrame) -> DataFrame:
-    return records.groupBy("file_name").agg(
-        F.expr("if(max(problem) IS NULL, first(headers, true), NULL) AS headers"),
-        F.expr("if(max(problem) IS NULL, count(source_row), NULL) AS data_rows"),
-        F.expr("if(max(problem) IS NULL, 0, count(source_row)) AS withdrawn_rows"),
-        F.expr("max(problem) AS problem"),
-    )
+    return records.where("source_row IS NULL").select("file_name", *_SUMMARY)
 
 
 def _typed(rows: DataFrame, types: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
@@ -143,7 +154,7 @@ def _typed(rows: DataFrame, types: Mapping[str, str], keep: Sequence[str]) -> Da
         raise ValueError(f"cells cannot be read as {', '.join(sorted(unknown))}")
     cells: dict[str, list[str]] = {}
     columns = []
-    for position, (column, sql_type) in enumerate(zip(_column_names(types, keep), types.values())):
+    for position, (column, sql_type) in enumerate(types.items()):
         of_type = cells.setdefault(sql_type, [])
         columns.append(f"_{sql_type}[{len(of_type)}] AS {sqltext.name(column)}")
         of_type.append(f"cells[{position}]")

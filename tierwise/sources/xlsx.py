@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 from lzma import LZMAError
 from string import digits
 from typing import IO
-from xml.etree.ElementTree import Element, ParseError, fromstring
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 from zipfile import ZIP_DEFLATED, BadZipFile, ZipFile
 
 MAX_DATA_ROWS = 1_048_575
@@ -33,7 +33,6 @@ _KINDS = {"n": "number", "b": "boolean", **dict.fromkeys(("s", "inlineStr", "str
 
 _BLOCK_BYTES = 2**13
 _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
-_SHEET_DATA = re.compile(rb"<((?:\w+:)?)sheetData\s*>")
 
 # The fixed parts of a workbook with one sheet.
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -64,25 +63,17 @@ _PACKAGE = {
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 
 
-def read_rows(content: bytes, piece: int = 0, pieces: int = 1) -> Iterator[tuple[int, Cells]]:
-    """Stream the numbered rows of the first sheet in tab order. Formulas give their stored value.
-
-    Several tasks can share a sheet, each taking one of its ``pieces``. All of them get row 1.
-    """
+def read_rows(content: bytes) -> Iterator[tuple[int, Cells]]:
+    """Stream the numbered rows of the first tab. Formulas give their stored value."""
     with ZipFile(io.BytesIO(content)) as package:
         sheet, strings = _first_sheet(package)
         columns: dict[str, int] = {}
         number = 0
-        for run, document in _row_documents(package.open(sheet)):
-            mine = run % pieces == piece
-            if not mine and number:
-                continue
-            for row in fromstring(document).iterfind("{*}sheetData/{*}row"):
-                previous, number = number, int(row.get("r", number + 1))
-                if not previous < number < 2**31:
-                    raise ValueError(f"row {number} follows row {previous}")
-                if mine or number == 1:
-                    yield number, _cells(row, strings, columns)
+        for row in _children(package.open(sheet), "*/{*}sheetData", "{*}row"):
+            previous, number = number, int(row.get("r", number + 1))
+            if not previous < number < 2**31:
+                raise ValueError(f"row {number} follows row {previous}")
+            yield number, _cells(row, strings, columns)
 
 
 def write_rows(target: IO[bytes], rows: Iterable[bytes]) -> int:
@@ -105,7 +96,8 @@ def _first_sheet(package: ZipFile) -> tuple[str, list[str]]:
     links = _links(package, workbook)
     tab = fromstring(package.read(workbook)).findall("{*}sheets/{*}sheet")[0]
     link = [value for attribute, value in tab.items() if attribute.endswith("}id")][0]
-    shared = fromstring(package.read(links["sharedStrings"])) if "sharedStrings" in links else ()
+    part = links.get("sharedStrings")
+    shared = _children(package.open(part), "*", "{*}si") if part else ()
     return links[link], [_rich_text(item) for item in shared]
 
 
@@ -119,24 +111,22 @@ def _links(package: ZipFile, part: str) -> dict[str, str]:
     return links
 
 
-def _row_documents(sheet: IO[bytes]) -> Iterator[tuple[int, bytes]]:
-    """Cut a sheet's XML between rows into small documents, so memory stays flat.
+def _children(xml: IO[bytes], parent_path: str, tag: str) -> Iterator[Element]:
+    """Give an element's children as they are parsed and then let them go, so memory stays flat.
 
-    Each comes with a run number. A new run starts where a row states its own number, which makes
-    it readable without the runs before it.
+    Taking them from the growing tree is much quicker than an event for every cell would be.
     """
-    run, pending = 0, b""
-    while block := sheet.read(max(_BLOCK_BYTES, len(pending))):
-        pending += block
-        # A comment or CDATA section could hide a false end of row, so the rest stays whole.
-        if (opening := _SHEET_DATA.search(pending)) and b"<!" not in pending:
-            prefix = opening[1]
-            rows, row_end, rest = pending.rpartition(b"</%brow>" % prefix)
-            if row_end:
-                yield run, rows + row_end + b"</%bsheetData></%bworksheet>" % (prefix, prefix)
-                run += rest.lstrip().startswith(b"<%brow r=" % prefix)
-                pending = pending[: opening.end()] + rest
-    yield run, pending
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
+    while block := xml.read(_BLOCK_BYTES):
+        parser.feed(block)
+        if (parent := document.find(parent_path)) is not None and len(parent):
+            unfinished = parent[-1]
+            yield from (child for child in parent.findall(tag) if child is not unfinished)
+            del parent[:-1]
+    parser.close()
+    if (parent := document.find(parent_path)) is not None:
+        yield from parent.findall(tag)
 
 
 def _cells(row: Element, strings: list[str], columns: dict[str, int]) -> Cells:

@@ -1,6 +1,6 @@
 """Reporting each time a customer's wealth crosses a published tier threshold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.operators.joins import lookup
@@ -10,8 +10,13 @@ from tierwise.plans.cleaning import is_customer
 from tierwise.plans.refresh import RECENCY, keyed_updates
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.sources.keyed import KeyedTable
+from tierwise.sources.tables import Table
 from tierwise.streaming.baseline import frozen_ladder
 from tierwise.streaming.runner import drain
+from tierwise.streaming.state import with_remembered
+
+# History files are sorted by bucket, so Parquet's statistics skip the pages of all other buckets.
+HISTORY_BUCKETS = 1024
 
 
 def run(
@@ -19,27 +24,29 @@ def run(
 ) -> KeyedTable:
     """Keep the table ``tier_crossings`` current; ``standing`` reads it.
 
-    A late update takes its place in the customer's ``tier_history``. It may be a crossing itself,
-    and may add, change or withdraw that of the update after it. Only those two rows are written.
+    The state store remembers each customer's last step, which is all that an update on time needs.
+    A late one takes its place in ``tier_history``, of which only its customer's bucket is read. It
+    may be a crossing itself, and may add, change or withdraw that of the update after it. Only
+    those two rows are written.
     """
     spark = updates.sparkSession
     ladder = frozen_ladder(sheet, output, rules)
     crossings = KeyedTable(spark, f"{output}/tier_crossings", "update_id", _last_revision)
-    history = KeyedTable(spark, f"{output}/tier_history", "update_id")
+    history = Table(spark, f"{output}/tier_history")
 
     def record(batch: DataFrame, tag: str) -> None:
+        arrived = batch.where("NOT remembered").drop("remembered")
         # Crossings go first, because they need the history as it was before this batch.
         if not crossings.has(tag):
-            known = history.read() if history.exists() else None
-            crossings.upsert(_revisions(batch, known), tag)
-        history.upsert(batch, tag)
+            crossings.upsert(_revisions(arrived, _known_steps(batch, history)), tag)
+        history.append(arrived.withColumn("bucket", _bucket()).sortWithinPartitions("bucket"), tag)
 
     tiered = (
         keyed_updates(updates)
         .where(is_customer(rules) & F.col("wealth").isNotNull())
         .select("customer_id", *RECENCY, ladder.tier(F.col("wealth")).alias("tier"), "wealth")
     )
-    drain(tiered, f"{crossings.folder}/progress", record)
+    drain(with_remembered(tiered, "tier"), f"{crossings.folder}/progress", record)
     return crossings
 
 
@@ -59,7 +66,22 @@ def standing(crossings: KeyedTable) -> DataFrame:
     )
 
 
-def _revisions(batch: DataFrame, known: DataFrame | None) -> DataFrame:
+def _bucket() -> Column:
+    return F.pmod(F.hash("customer_id"), F.lit(HISTORY_BUCKETS))
+
+
+def _known_steps(batch: DataFrame, history: Table) -> DataFrame:
+    """Give the remembered steps, and the history of the buckets in which an update came late."""
+    recency, remembered = F.struct(*RECENCY), F.col("remembered")
+    is_late = F.min(F.when(~remembered, recency)) <= F.max(F.when(remembered, recency))
+    late = batch.groupBy("customer_id").agg(is_late.alias("is_late")).where("is_late")
+    known = batch.where(remembered).drop("remembered")
+    if buckets := ", ".join(str(row[0]) for row in late.select(_bucket()).distinct().collect()):
+        return known.unionByName(history.read().where(f"bucket IN ({buckets})").drop("bucket"))
+    return known
+
+
+def _revisions(batch: DataFrame, known: DataFrame) -> DataFrame:
     """Give new updates that change tier, and known ones that now follow a new update.
 
     Of a customer's history before the batch's earliest update only the last step matters, so all
@@ -67,11 +89,10 @@ def _revisions(batch: DataFrame, known: DataFrame | None) -> DataFrame:
     """
     step = "struct(effective_at, update_id, tier, wealth) AS step"
     steps = batch.selectExpr("customer_id", "update_id AS slot", step, "true AS is_new")
-    if known is not None:
-        touched = batch.groupBy("customer_id").agg(F.min("effective_at").alias("since"))
-        slot = "if(effective_at < since, NULL, update_id)"
-        relevant = lookup(known, touched, ["customer_id"], "inner")
-        steps = steps.union(relevant.selectExpr("customer_id", slot, step, "false"))
+    touched = batch.groupBy("customer_id").agg(F.min("effective_at").alias("since"))
+    slot = "if(effective_at < since, NULL, update_id)"
+    relevant = lookup(known, touched, ["customer_id"], "inner")
+    steps = steps.union(relevant.selectExpr("customer_id", slot, step, "false"))
     distinct = (
         steps.groupBy("customer_id", "slot")
         .agg(F.max("step").alias("step"), F.bool_and("is_new").alias("is_new"))

@@ -10,8 +10,8 @@ from tierwise.plans.refresh import RECENCY, keyed_updates
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import INVESTMENTS
 from tierwise.sources.keyed import KeyedTable
-from tierwise.streaming.feed import first_arrivals
 from tierwise.streaming.runner import drain
+from tierwise.streaming.state import first_arrivals
 
 
 def run(updates: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> KeyedTable:

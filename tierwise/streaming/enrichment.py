@@ -8,8 +8,8 @@ from tierwise.plans.enrichment import age_band, with_investments
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.sources.tables import Table
 from tierwise.streaming.baseline import Ladder, frozen_fills, frozen_ladder
-from tierwise.streaming.feed import first_arrivals
 from tierwise.streaming.runner import drain
+from tierwise.streaming.state import first_arrivals
 from tierwise.tasks import together
 
 
@@ -37,13 +37,23 @@ def run(updates: DataFrame, sheet: DataFrame, output: str, rules: Rules = DEFAUL
     spark = updates.sparkSession
     enriched = Table(spark, f"{output}/enriched_updates")
     quarantine = Table(spark, f"{output}/non_customer_updates")
+    fills, ladder = together(
+        spark,
+        lambda: frozen_fills(sheet, output, rules),
+        lambda: frozen_ladder(sheet, output, rules),
+    )
 
-    def append_once(rows: DataFrame, table: Table) -> None:
-        drain(first_arrivals(rows), f"{table.folder}/progress", table.append)
-
-    def enrich() -> None:
-        fills, ladder = frozen_fills(sheet, output, rules), frozen_ladder(sheet, output, rules)
-        append_once(enrich_updates(updates, fills, ladder, rules), enriched)
-
-    together(spark, enrich, lambda: append_once(cleaning.non_customers(updates, rules), quarantine))
+    def append(batch: DataFrame, tag: str) -> None:
+        together(
+            spark,
+            lambda: enriched.append(batch.where("leaver IS NULL").drop("leaver"), tag),
+            lambda: quarantine.append(batch.where("leaver IS NOT NULL").select("leaver.*"), tag),
+        )
+
+    # Only those who left are shuffled with all their columns.
+    leavers = cleaning.non_customers(updates, rules).selectExpr("update_id", "struct(*) AS leaver")
+    both = enrich_updates(updates, fills, ladder, rules).unionByName(
+        leavers, allowMissingColumns=True
+    )
+    drain(first_arrivals(both), f"{enriched.folder}/progress", append)
     return enriched

@@ -4,7 +4,6 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierwise.functions import sqltext
 from tierwise.schema import UPDATE_TYPES
@@ -32,8 +31,8 @@ class Inbox:
 
 
 def update_stream(spark: SparkSession, inbox: Inbox) -> DataFrame:
-    """Read the updates that arrive in a folder, with their declared schema."""
-    return inbox.stream(spark, "parquet", sqltext.ddl(UPDATE_TYPES))
+    """Read the updates that arrive in a folder or its subfolders, with their declared schema."""
+    return inbox.stream(spark, "parquet", sqltext.ddl(UPDATE_TYPES), recursiveFileLookup="true")
 
 
 def replay(spark: SparkSession, table: str, batches: int) -> DataFrame:
@@ -41,26 +40,10 @@ def replay(spark: SparkSession, table: str, batches: int) -> DataFrame:
 
     It is read where it lies. Only a table with too few files is first copied into more of them.
     """
-    files = storage.count_matches(spark, f"{storage.unglob(table)}/*.parquet")
+    updates = spark.read.parquet(storage.unglob(table), recursiveFileLookup=True)
+    files = len(updates.inputFiles())
     if files < batches:
-        updates = spark.read.parquet(storage.unglob(table))
         table = storage.fresh_folder(spark, "inbox")
         files = max(batches, spark.sparkContext.defaultParallelism)
         updates.repartition(files).write.parquet(table)
     return update_stream(spark, Inbox(table, math.ceil(files / batches)))
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Pass each distinct row on once, in the batch that first brings it.
-
-    There is no watermark, because a repeat may come any time later. ``dropDuplicates`` would send
-    every copy of a row to one task, while this aggregate merges copies before the shuffle. A row is
-    new if it has been seen at only one batch time, which Spark keeps across restarts.
-    """
-    return (
-        stream.withColumn("_seen", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_seen") == F.max("_seen")).alias("_new"))
-        .where("_new")
-        .drop("_new")
-    )

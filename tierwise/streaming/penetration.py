@@ -6,45 +6,36 @@ from pyspark.sql import functions as F
 from tierwise.functions.flags import held_mask
 from tierwise.functions.numeric import ratio
 from tierwise.operators.frames import union_all
-from tierwise.operators.joins import lookup
 from tierwise.operators.rows import latest_per_key
 from tierwise.plans.cleaning import is_customer
 from tierwise.plans.refresh import RECENCY, keyed_updates
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import FLAGS
-from tierwise.sources.keyed import KeyedTable
-from tierwise.sources.storage import checkpoint
 from tierwise.sources.tables import Table
 from tierwise.streaming.runner import drain
+from tierwise.streaming.state import with_remembered
+
+# The basket of someone who is no longer a customer.
+_LEFT = -1
 
 
 def run(updates: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> Table:
     """Publish the table ``live_penetration`` after each batch.
 
-    The report moves by the difference that the batch's customers make, so the others are not
-    counted again. ``latest_baskets`` remembers what each customer was last counted with.
+    The report moves by the difference that the batch's customers make, so the others are not read
+    at all. The state store remembers the basket that each customer was last counted with.
     """
-    spark = updates.sparkSession
-    report = Table(spark, f"{output}/live_penetration")
-    baskets = KeyedTable(spark, f"{output}/latest_baskets", "customer_id", _latest)
-
-    def revised(batch: DataFrame) -> DataFrame:
-        if not baskets.exists():
-            return _totalled(_counts(_latest(batch), 1))
-        touched = batch.select("customer_id").distinct()
-        before = checkpoint(_latest(lookup(baskets.read(), touched, ["customer_id"], "semi")))
-        after = _latest(before.unionByName(batch))
-        return _totalled(report.read().drop("share"), _counts(before, -1), _counts(after, 1))
+    report = Table(updates.sparkSession, f"{output}/live_penetration")
 
     def publish(batch: DataFrame, tag: str) -> None:
-        # The report goes first, because it needs the baskets as they were before this batch.
         if not report.has(tag):
-            report.replace(revised(batch), tag)
-        baskets.upsert(batch, tag)
+            so_far = [report.read().drop("share")] if report.exists() else []
+            moves = _counts(batch.where("remembered"), -1), _counts(_latest(batch), 1)
+            report.replace(_totalled(*moves, *so_far), tag)
 
-    basket = F.when(is_customer(rules), held_mask(FLAGS)).alias("basket")
+    basket = F.when(is_customer(rules), held_mask(FLAGS)).otherwise(_LEFT).alias("basket")
     stream = keyed_updates(updates).select("customer_id", *RECENCY, basket)
-    drain(stream, f"{report.folder}/progress", publish)
+    drain(with_remembered(stream, "basket"), f"{report.folder}/progress", publish)
     return report
 
 
@@ -53,10 +44,11 @@ def _latest(baskets: DataFrame) -> DataFrame:
 
 
 def _counts(baskets: DataFrame, sign: int) -> DataFrame:
-    """Count holders per product, to add or to take away. Someone who left has a null basket."""
+    """Count holders per product, to add or to take away."""
     holders = (f"'{flag}', count_if(getbit(basket, {bit}) = 1)" for bit, flag in enumerate(FLAGS))
     return (
-        baskets.selectExpr(f"map({', '.join(holders)}) AS holders", "count(basket) AS customers")
+        baskets.where(F.col("basket") != _LEFT)
+        .selectExpr(f"map({', '.join(holders)}) AS holders", "count(basket) AS customers")
         .selectExpr("explode(holders) AS (product, holders)", "customers")
         .selectExpr("product", f"{sign} * holders AS holders", f"{sign} * customers AS customers")
     )

@@ -7,8 +7,8 @@ from tierwise.plans.refresh import with_effective_time
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import SCORES
 from tierwise.sources.keyed import KeyedTable
-from tierwise.streaming.feed import first_arrivals
 from tierwise.streaming.runner import drain
+from tierwise.streaming.state import first_arrivals
 
 SECONDS_PER_DAY = 24 * 60 * 60
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.session import set_where_unset, single_machine_settings
 from tierwise.sources import storage
 
-# Streams remember every update they have seen, so their state belongs on disk and not on the heap.
+# Streams remember the id of every update, so their state belongs on disk and not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -2,13 +2,14 @@
 
 import logging
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierwise.jobs.workbooks import load_sheets
 from tierwise.plans.cleaning import is_customer
 from tierwise.rules import DEFAULT_RULES, Rules
-from tierwise.schema import SHEET_TYPES
 from tierwise.sources import listing, workbooks
 from tierwise.sources.storage import checkpoint
 from tierwise.sources.tables import Table
@@ -21,10 +22,17 @@ log = logging.getLogger(__name__)
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def run(spark: SparkSession, inbox: Inbox, output: str, rules: Rules = DEFAULT_RULES) -> Table:
+def run(
+    spark: SparkSession,
+    inbox: Inbox,
+    output: str,
+    rules: Rules = DEFAULT_RULES,
+    headers: Mapping[str, str] | None = None,
+) -> Table:
     """Append the rows of new workbooks to ``arrived_rows``, and a line for each to ``load_log``.
 
-    Files must appear in the folder whole, by a move or a finished upload.
+    Files must appear in the folder whole, by a move or a finished upload. ``headers`` gives the
+    header of each sheet column that the workbooks call by another name.
     """
     rows, load_log = Table(spark, f"{output}/arrived_rows"), Table(spark, f"{output}/load_log")
 
@@ -32,13 +40,12 @@ def run(spark: SparkSession, inbox: Inbox, output: str, rules: Rules = DEFAULT_R
         if rows.has(tag) and load_log.has(tag):
             return
         # Spark repeats a batch's files if any name has a pattern character, such as a bracket.
-        arrived = listing.Workbooks(inbox.folder, files.distinct())
-        with workbooks.load(arrived, SHEET_TYPES) as load:
-            together(
-                spark,
-                lambda: rows.append(load.rows, tag),
-                lambda: load_log.append(_log_lines(load, rules), tag),
-            )
+        load = load_sheets(listing.Workbooks(inbox.folder, files.distinct()), headers)
+        together(
+            spark,
+            lambda: rows.append(load.rows, tag),
+            lambda: load_log.append(_log_lines(load, rules), tag),
+        )
 
     pattern = f"*{listing.SUFFIX}"
     arrivals = inbox.stream(spark, "binaryFile", _BINARY_FILE, pathGlobFilter=pattern)
@@ -56,6 +63,8 @@ def _load_overlooked(folder: str, lists: Table, load_log: Table, load_files: Han
     for stored in lists.current_writes():
         load_files(lists.read(), stored.tag)
     overlooked = listing.overlooked_files(lists.spark, folder)
+    if overlooked is None:
+        return
     if load_log.exists():
         overlooked = overlooked.join(load_log.read(), "file_name", "anti")
     if not (overlooked := checkpoint(overlooked)).isEmpty():
