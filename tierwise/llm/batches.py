@@ -5,13 +5,22 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.llm.arrays import balanced_slices, runs_of
+from tierwise.session import set_where_unset
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send Python at most 8 MB at a time, unless the session has a limit of its own.
+
+    A batch of the default size would lie in the JVM's and the worker's memory several times over.
+    """
+    set_where_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"})
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """Count the bytes of each text or binary value. Null has none."""
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)

@@ -3,40 +3,50 @@
 Where no piece can cross a whitespace marker, a text's ids are those of its marked words in turn,
 and each distinct word of the corpus needs segmenting only once:
 
-1. A task normalises a block of texts and cuts it into chunks. It stores the block's distinct
-   chunks, and for every position the number of its chunk.
+1. A task normalises a block of texts and cuts it into chunks. The block's *outline* holds the
+   number of the chunk at every position.
 2. The distinct chunks of all blocks are dealt into buckets by hash. A bucket segments each of its
    chunks once, and answers every block that asked.
-3. The answers are joined to their block, which looks up the ids position by position.
+3. The answers are joined to the outline, which looks up the ids position by position.
 
-Rows are compressed packets of many chunks, because a row per word would shuffle several times the
-corpus. Even the most frequent word travels only once per block.
+Rows are packets of many chunks, because a row per word would shuffle several times the corpus.
+Even the most frequent word travels only once per block.
 """
 
 import math
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
 from tierwise.llm.arrays import balanced_slices, runs_of
-from tierwise.llm.batches import Batches, by_bytes, byte_lengths, text_bytes
-from tierwise.llm.frames import column, settle
+from tierwise.llm.batches import Batches, by_bytes, limit_arrow_batches, text_bytes
+from tierwise.llm.frames import column
 from tierwise.llm.vocabularies import MARKER, text_pieces
 from tierwise.llm.words import Words
 
-_BLOCKS = (
-    "docs array<bigint>, chunk_counts binary, codes binary, homes binary,"
-    " questions array<struct<bucket: bigint, lengths: binary, chunks: binary>>"
+# A packet is addressed ``to`` a bucket, by a negative number, and then has ``chunks``. Otherwise it
+# is the outline of a block, with its rows' ``docs`` and, packed, three arrays of ``numbers``.
+_PACKET = pa.schema(
+    {
+        "to": pa.int64(),
+        "block": pa.int64(),
+        "chunks": pa.binary(),
+        "docs": pa.list_(pa.int64()),
+        "numbers": pa.list_(pa.binary()),
+    }
 )
-_ANSWERS = "block bigint, bucket bigint, lengths binary, ids binary"
-_SLICE_BYTES = 2**20
+_ANSWERS = "to bigint, bucket bigint, ids binary"
+_SLICE_BYTES = 2**19
+# This byte ends each chunk in a packet. UTF-8 never uses it.
+_END = 0xFF
 
 # Appended to a model, this protobuf record overrides its normaliser (field 3) with: no character
 # map (2), no dummy prefix (3), no trimming of whitespace (4).
@@ -47,59 +57,62 @@ def encode(
     docs: DataFrame,
     model_path: str | Path,
     *,
-    block_bytes: int = 2**25,
+    decode_too: bool = False,
+    block_bytes: int = 2**23,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Give each row its id and the ``ids`` of its whole text, without begin or end ids.
 
-    A model with pieces that cross words is refused. Null and empty texts have no ids. Every row is
+    ``decode_too`` adds what ``decode`` would, without sending the ids to Python a second time. A
+    model with pieces that cross words is refused. Null and empty texts have no ids. Every row is
     encoded, whether its id is null or repeated, and other columns play no part.
     """
-    content = Path(model_path).read_bytes()
-    may_cut = cut_table(SentencePieceProcessor(model_proto=content))
-    shipped = docs.sparkSession.sparkContext.broadcast(content)
-    texts = docs.select(
-        column(id_column).cast("bigint").alias("id"), column(text_column).alias("text")
-    )
-    # A bucket gets at most as many chunks as a quarter of a block's text has.
-    buckets = math.ceil(
-        4 * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes
+    spark, content = docs.sparkSession, Path(model_path).read_bytes()
+    limit_arrow_batches(spark)
+    model, segmenter = (
+        spark.sparkContext.broadcast(SentencePieceProcessor(model_proto=proto))
+        for proto in (content, content + _NO_NORMALIZER)
     )
+    may_cut = cut_table(model.value)
+    texts = docs.select(column(id_column).cast("bigint"), column(text_column)).toDF("id", "text")
+    # A bucket then gets about half as many chunks as a block has distinct ones.
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0]
+    buckets = math.ceil(2 * (total or 1) / block_bytes)
+    result = pa.schema({"id": pa.int64(), "ids": pa.list_(pa.int32())})
+    if decode_too:
+        result = result.append(pa.field("decoded", pa.string()))
 
     def split(batches: Batches) -> Batches:
-        model = SentencePieceProcessor(model_proto=shipped.value)
-        for block in by_bytes(batches, "text", block_bytes):
-            yield _split_block(block, model, may_cut, buckets)
-
-    def segment(questions: pa.Table) -> pa.Table:
-        model = SentencePieceProcessor(model_proto=shipped.value + _NO_NORMALIZER)
-        return _segment_bucket(questions, model)
-
-    blocks = settle(
-        texts.mapInArrow(split, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
-    )
-    answers = (
-        blocks.select("block", F.inline("questions"))
-        .groupBy("bucket")
-        .applyInArrow(segment, _ANSWERS)
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("bucket", "lengths", "ids")).alias("answers"))
-    )
-    answered = blocks.drop("questions").join(answers.hint("merge"), "block", "left")
-    return answered.mapInArrow(_assemble, "id bigint, ids array<int>").toDF(id_column, "ids")
+        first = TaskContext.get().partitionId() << 32
+        for block, rows in enumerate(by_bytes(batches, "text", block_bytes), first):
+            yield from _split_block(block, rows, model.value, may_cut, buckets)
+
+    def assemble(outline: pa.Table, answers: pa.Table) -> pa.Table:
+        encoded = _assemble(outline, answers, model.value.vocab_size())
+        if decode_too:
+            encoded = (b.append_column("decoded", _decode(b["ids"], model.value)) for b in encoded)
+        return pa.Table.from_batches(encoded, result)
+
+    # Sorting makes a retried task cut the same blocks. Buckets and outlines share one exchange, so
+    # the texts are cut only once; each of its two readers passes over the other's packets.
+    in_order = texts.sortWithinPartitions("id", "text")
+    packets = in_order.mapInArrow(split, from_arrow_schema(_PACKET)).repartition("to").groupBy("to")
+    answers = packets.applyInArrow(lambda asked: _segment(asked, segmenter.value), _ANSWERS)
+    joined = packets.cogroup(answers.groupBy("to"))
+    encoded = joined.applyInArrow(assemble, from_arrow_schema(result))
+    return encoded.withColumnRenamed("id", id_column)
 
 
 def decode(encoded: DataFrame, model_path: str | Path, *, ids_column: str = "ids") -> DataFrame:
     """Add ``decoded``, the text of each row's ids. Null and empty lists give an empty text."""
-    shipped = encoded.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
+    limit_arrow_batches(encoded.sparkSession)
+    model = SentencePieceProcessor(model_proto=Path(model_path).read_bytes())
+    shipped = encoded.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = SentencePieceProcessor(model_proto=shipped.value)
-        for lists in batches:
-            rows = (ids.values.to_numpy() if ids.is_valid else () for ids in lists)
-            yield pa.array([model.decode(ids) if len(ids) else "" for ids in rows], pa.string())
+    def decoded(lists: pa.Array) -> pa.Array:
+        return _decode(lists, shipped.value)
 
     return encoded.withColumn("decoded", decoded(column(ids_column)))
 
@@ -138,88 +151,94 @@ def _chunks(
 
 
 def _split_block(
-    block: pa.RecordBatch, model: SentencePieceProcessor, may_cut: np.ndarray, buckets: int
-) -> pa.RecordBatch:
+    block: int,
+    rows: pa.RecordBatch,
+    model: SentencePieceProcessor,
+    may_cut: np.ndarray,
+    buckets: int,
+) -> Batches:
+    """Give a block's packets to the buckets, and then its outline."""
     slices = (
-        _chunks(rows["text"], model, may_cut) for rows in by_bytes([block], "text", _SLICE_BYTES)
+        _chunks(some["text"], model, may_cut) for some in by_bytes([rows], "text", _SLICE_BYTES)
     )
-    chunks, chunk_counts = zip(*slices)
-    coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
-    # Giving the frequent chunks the small numbers makes the positions compress well.
-    by_frequency = np.argsort(-np.bincount(coded.indices), kind="stable")
-    codes = np.argsort(by_frequency).astype(np.uint32)[coded.indices]
+    chunks, per_text = zip(*slices)
+    coded = pa.concat_arrays(chunks).dictionary_encode()
+    codes = coded.indices.to_numpy()
+    # Giving the frequent chunks the small numbers makes the outline compress well.
+    by_frequency = np.argsort(-np.bincount(codes), kind="stable")
+    codes = np.argsort(by_frequency).astype(np.int32)[codes]
     distinct = coded.dictionary.take(by_frequency)
 
     data, borders = text_bytes(distinct)
     hashes = Words(data, borders[:-1], np.diff(borders), np.array([len(distinct)])).hashes()
     homes = (hashes % buckets).astype(np.int64)
     by_home = np.argsort(homes, kind="stable")
-    questions = []
-    for start, count in zip(*runs_of(homes[by_home])):
-        asked = distinct.take(by_home[start : start + count])
-        packed = _pack(byte_lengths(asked)), zstandard.compress(text_bytes(asked)[0])
-        questions.append((homes[by_home[start]], *packed))
-    question = pa.struct({"bucket": pa.int64(), "lengths": pa.binary(), "chunks": pa.binary()})
-    return pa.record_batch(
-        {
-            "docs": pa.ListArray.from_arrays([0, len(block)], block["id"]),
-            "chunk_counts": [_pack(np.concatenate(chunk_counts))],
-            "codes": [_pack(codes)],
-            "homes": [_pack(homes)],
-            "questions": pa.array([questions], pa.list_(question)),
-        }
+    starts, _ = runs_of(homes[by_home])
+    asked = _packets(*text_bytes(distinct.take(by_home)), starts, _END)
+    unused = [pa.nulls(len(starts), _PACKET.field(name).type) for name in ("docs", "numbers")]
+    yield pa.record_batch(
+        [~homes[by_home[starts]], np.full(len(starts), block), asked, *unused], schema=_PACKET
     )
+    numbers = [_pack(np.concatenate(per_text)), _pack(codes), _pack(homes)]
+    outline = {"to": block, "docs": rows["id"].to_pylist(), "numbers": numbers}
+    yield pa.RecordBatch.from_pylist([outline], _PACKET)
 
 
-def _segment_bucket(questions: pa.Table, model: SentencePieceProcessor) -> pa.Table:
-    asked = [
-        _strings(_unpack(question["lengths"]), zstandard.decompress(question["chunks"]))
-        for question in questions.to_pylist()
-    ]
-    coded = pa.concat_arrays(asked).dictionary_encode()
-    table = pa.array(
-        model.encode(coded.dictionary.to_pylist(), num_threads=1), pa.list_(pa.int32())
-    )
-    borders = np.cumsum([len(chunks) for chunks in asked])[:-1]
-    answers = [table.take(codes) for codes in np.split(coded.indices.to_numpy(), borders)]
-    return pa.table(
-        {
-            "block": questions["block"],
-            "bucket": questions["bucket"],
-            "lengths": [_pack(pc.list_value_length(ids).to_numpy()) for ids in answers],
-            "ids": [_pack(ids.flatten().to_numpy()) for ids in answers],
-        }
-    )
+def _segment(packets: pa.Table, model: SentencePieceProcessor) -> pa.Table:
+    """Segment each distinct chunk of a bucket once, and answer every packet in its own order."""
+    packets = packets.filter(pc.is_valid(packets["chunks"]))
+    data, borders, starts = _unpacked(packets["chunks"], _END)
+    coded = _strings(np.diff(borders), data).dictionary_encode()
+    chunks = coded.dictionary.to_pylist()
+    table = pa.array(model.encode(chunks, num_threads=1) if chunks else [], pa.list_(pa.int32()))
+    ids = table.take(coded.indices)
+    answers = _packets(ids.values.to_numpy(), ids.offsets.to_numpy(), starts, model.vocab_size())
+    return pa.table({"to": packets["block"], "bucket": ~packets["to"].to_numpy(), "ids": answers})
+
+
+def _assemble(outline: pa.Table, answers: pa.Table, vocabulary: int) -> Batches:
+    """Look up the ids at every position of a block."""
+    if not outline["numbers"][0].is_valid:
+        return
+    per_text, codes, homes = map(_unpack, outline["numbers"][0].as_py())
+    ids, borders, _ = _unpacked(answers.sort_by("bucket")["ids"], vocabulary)
+    by_code = np.argsort(np.argsort(homes, kind="stable"))
+    table = pa.ListArray.from_arrays(borders.astype(np.int32), ids.astype(np.int32)).take(by_code)
+
+    docs, positions = outline["docs"][0].values, _offsets(per_text)
+    for rows in balanced_slices(per_text, _SLICE_BYTES // 4):
+        edges = positions[rows.start : rows.stop + 1]
+        found = table.take(codes[edges[0] : edges[-1]])
+        lists = pa.ListArray.from_arrays(found.offsets.take(edges - edges[0]), found.values)
+        yield pa.record_batch({"id": docs[rows], "ids": lists})
+
+
+def _decode(lists: pa.Array, model: SentencePieceProcessor) -> pa.Array:
+    rows = (ids.values.to_numpy() if ids.is_valid else () for ids in lists)
+    return pa.array([model.decode(ids) if len(ids) else "" for ids in rows], pa.string())
+
+
+def _packets(values: np.ndarray, borders: np.ndarray, starts: np.ndarray, end: int) -> pa.Array:
+    """Close each sequence with ``end``, and make a packet of those from each of ``starts`` on."""
+    closed = np.insert(values.astype(np.min_scalar_type(end)), borders[1:], end)
+    sizes = np.diff(borders[starts] + starts, append=len(closed)) * closed.itemsize
+    return _strings(sizes, closed).view(pa.binary())
 
 
-def _assemble(batches: Batches) -> Batches:
-    for block in (
-        batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))
-    ):
-        answers = sorted(block["answers"] or (), key=lambda answer: answer["bucket"])
-        lengths, ids = (
-            np.concatenate([np.zeros(0, np.int32), *(_unpack(answer[name]) for answer in answers)])
-            for name in ("lengths", "ids")
-        )
-        by_home = np.argsort(_unpack(block["homes"]), kind="stable")
-        table = pa.ListArray.from_arrays(_offsets(lengths), ids).take(np.argsort(by_home))
-
-        docs, counts = pa.array(block["docs"], pa.int64()), _unpack(block["chunk_counts"])
-        codes, borders = _unpack(block["codes"]), _offsets(counts)
-        for rows in balanced_slices(counts, _SLICE_BYTES // 4):
-            edges = borders[rows.start : rows.stop + 1]
-            by_position = table.take(codes[edges[0] : edges[-1]])
-            lists = pa.ListArray.from_arrays(
-                by_position.offsets.take(edges - edges[0]), by_position.values
-            )
-            yield pa.record_batch({"id": docs[rows], "ids": lists})
+def _unpacked(packets: pa.ChunkedArray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Undo ``_packets``, giving the values, the sequences' borders and each packet's first one."""
+    data, offsets = text_bytes(packets.combine_chunks())
+    closed = data.view(np.min_scalar_type(end))
+    ends = np.flatnonzero(closed == end)
+    starts = np.searchsorted(ends, offsets[:-1] // closed.itemsize)
+    return closed[closed != end], np.append(0, ends - np.arange(len(ends))), starts
 
 
 def _offsets(lengths: np.ndarray) -> np.ndarray:
     return np.append(0, np.cumsum(lengths)).astype(np.int32)
 
 
-def _strings(lengths: np.ndarray, data: np.ndarray | bytes) -> pa.Array:
+def _strings(lengths: np.ndarray, data: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(_offsets(lengths)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.string(), len(lengths), buffers)
 

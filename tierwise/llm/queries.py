@@ -87,9 +87,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
-    model = tokenizer_file(PIECE_BPE)
-    encoded = pieces.encode(read_documents(spark, data_dir), model)
-    return pieces.decode(encoded, model).select(
+    docs = read_documents(spark, data_dir)
+    return pieces.encode(docs, tokenizer_file(PIECE_BPE), decode_too=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
