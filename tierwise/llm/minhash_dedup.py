@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.arrays import is_first, runs_of
-from tierwise.llm.batches import Batches, by_bytes, map_groups, text_bytes
+from tierwise.llm.batches import Batches, by_bytes, limit_arrow_batches, map_groups, text_bytes
 from tierwise.llm.components import LINKS, connected_components, link_batch, with_components
 from tierwise.llm.frames import column, settle, unpack_row, whole_row
 from tierwise.llm.shingles import CirculantMinHash, Similarity, merge_linked, shingle_sets
@@ -50,6 +50,7 @@ def near_duplicates(
     length are used whole. Repeated rows each get a row, and rows that share an id share a
     component. Other columns play no part.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(
         column(id_column).cast("bigint").alias("id"),
         F.xxhash64(column(text_column)).alias("text_hash"),

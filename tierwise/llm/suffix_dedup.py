@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.llm.arrays import eight_grams, is_first, ranges, runs_of
-from tierwise.llm.batches import Batches, map_groups, text_bytes
+from tierwise.llm.batches import Batches, limit_arrow_batches, map_groups, text_bytes
 from tierwise.llm.frames import column, settle, unpack_row, whole_row
 from tierwise.llm.suffix_array import repeated_windows
 from tierwise.operators.frames import union_all
@@ -62,6 +62,7 @@ def find_repeats(
     """
     if min_bytes < 8:
         raise ValueError("repeats must have at least 8 bytes")
+    limit_arrow_batches(docs.sparkSession)
     text = column(text_column)
     keys = column(id_column).cast("bigint").alias("id"), F.xxhash64(text).alias("text_hash")
     texts = docs.where(F.octet_length(text) >= min_bytes).select(

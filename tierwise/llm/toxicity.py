@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.arrays import balanced_slices, starts_of
-from tierwise.llm.batches import byte_lengths
+from tierwise.llm.batches import byte_lengths, limit_arrow_batches
 from tierwise.llm.frames import column
 from tierwise.llm.toxicity_model import Settings, ToxicityModel, train
 
@@ -70,6 +70,7 @@ def score(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text") -
     Nothing is shuffled. Null texts and those without words score 0, and equal texts score alike.
     Every row is kept with all its columns, but for an earlier ``score``.
     """
+    limit_arrow_batches(docs.sparkSession)
     shipped = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
 
     @F.arrow_udf("double")
