@@ -51,14 +51,20 @@ FROM components
 
 REPEATED_PASSAGES = """
 WITH texts AS (SELECT doc_id, hex(encode(coalesce(text, ''))) AS digits FROM documents),
+excerpts AS (
+    SELECT doc_id, first, digits[2 * first + 1:2 * first + 1000] AS digits
+    FROM (SELECT *, unnest(range(0, strlen(digits) // 2, 100)) AS first FROM texts)
+),
 suffixes AS (
-    SELECT doc_id, unnest(list_transform(range(len(digits) // 2), lambda i: {
-        'place': i, 'byte': digits[2 * i + 1:2 * i + 2],
-        'ahead': if(2 * i + 800 <= strlen(digits), hash(digits[2 * i + 1:2 * i + 800]), NULL)
-    }), recursive := true)
-    FROM texts
+    SELECT doc_id, first + i AS place, substr(digits, 2 * i + 1, 2) AS byte,
+           if(2 * i + 800 <= strlen(digits), hash(substr(digits, 2 * i + 1, 800)), NULL) AS ahead
+    FROM (SELECT *, unnest(range(least(strlen(digits) // 2, 100))) AS i FROM excerpts)
+),
+counted AS (
+    SELECT *,
+           ahead IN (SELECT ahead FROM suffixes GROUP BY ahead HAVING count(ahead) > 1) AS repeats
+    FROM suffixes
 ),
-counted AS (SELECT *, count(ahead) OVER (PARTITION BY ahead) > 1 AS repeats FROM suffixes),
 covered AS (
     SELECT *, coalesce(place - max(place) FILTER (repeats) OVER along < 400, false) AS removed
     FROM counted WINDOW along AS (PARTITION BY doc_id ORDER BY place)
