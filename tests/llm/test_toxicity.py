@@ -98,8 +98,9 @@ def test_without_toxic_examples_nothing_is_toxic(spark, marks):
 
 def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "train", lambda texts, labels, settings: sorted(labels))
-    docs = documents(spark, [(n, f"{n:010d}") for n in range(200)])
+    docs = documents(spark, [(n, f"{n % 20:010d}") for n in range(200)])
     marks = small_table(spark, [(n, n % 2) for n in range(200)], LABELS)
+    assert toxicity.fit(docs, marks) == [0] * 10 + [1] * 10
     assert toxicity.fit(docs, marks, sample_rows=8) == [0] * 6 + [1] * 2
     assert toxicity.fit(docs, marks, sample_bytes=40) == [0, 0, 0, 1]
 

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from tierwise.llm.arrays import balanced_slices, starts_of
 from tierwise.llm.batches import byte_lengths, limit_arrow_batches
-from tierwise.llm.frames import column
+from tierwise.llm.frames import column, settle
 from tierwise.llm.toxicity_model import Settings, ToxicityModel, train
 
 DEFAULT_SETTINGS = Settings()
 
 _BATCH_BYTES = 2**21
-_TEXT_KEY = ["id", "text_hash"]
 
 
 def fit(
@@ -36,31 +35,25 @@ def fit(
     both is reserved for toxic documents. Nothing but the text is an input of the model.
 
     Labels that are null, other than 0 and 1, or for a null or unknown id are ignored, as are null
-    and empty texts. A document labelled both ways is toxic, and repeated rows count once.
+    and empty texts. Equal texts count once, and as toxic if they are labelled both ways.
     """
-    text = column(text_column)
-    texts = docs.select(
-        column(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text")
-    )
-    marks = (
-        labels.select(
-            column(id_column).alias("id"), column(label_column).cast("int").alias("label")
-        )
-        .where("label IN (0, 1)")
-        .groupBy("id")
+    doc_id, text = column(id_column).alias("id"), F.make_valid_utf8(column(text_column))
+    texts = docs.select(doc_id, F.xxhash64(text).alias("lot"), text.alias("text"))
+    sizes = texts.select("id", "lot", F.octet_length("text").alias("size")).where("size > 0")
+    marks = labels.select(doc_id, column(label_column).cast("int").alias("label"))
+    labelled = settle(
+        sizes.join(marks.where("label IN (0, 1)").distinct().hint("merge"), "id")
+        .groupBy("lot", "size")
         .agg(F.max("label").alias("label"))
     )
-    sizes = texts.select(*_TEXT_KEY, F.octet_length("text").alias("size")).where("size > 0")
-    labelled = sizes.distinct().join(marks.hint("merge"), "id")
 
     def draw(label: int, share: float) -> pa.Table:
-        lots = labelled.where(F.col("label") == label).orderBy(F.xxhash64(*_TEXT_KEY), *_TEXT_KEY)
-        drawn = lots.limit(int(sample_rows * share)).toArrow()
+        in_order = labelled.where(F.col("label") == label).orderBy("lot")
+        drawn = in_order.limit(int(sample_rows * share)).toArrow()
         return drawn.filter(starts_of(drawn["size"].to_numpy()) < sample_bytes * share)
 
     drawn = docs.sparkSession.createDataFrame(pa.concat_tables([draw(0, 0.75), draw(1, 0.25)]))
-    sample = texts.join(F.broadcast(drawn), _TEXT_KEY).dropDuplicates(_TEXT_KEY).toArrow()
-    sample = sample.sort_by([("text_hash", "ascending"), ("label", "ascending")])
+    sample = texts.join(F.broadcast(drawn), "lot").dropDuplicates(["lot"]).toArrow().sort_by("lot")
     return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings)
 
 
@@ -82,4 +75,4 @@ def score(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text") -
                 scores[rows] = scorer.score(texts[rows])
             yield pa.array(scores)
 
-    return docs.withColumn("score", toxicity(column(text_column)))
+    return docs.withColumn("score", toxicity(F.make_valid_utf8(column(text_column))))

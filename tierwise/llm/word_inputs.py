@@ -36,7 +36,7 @@ class Windows(NamedTuple):
     start: np.ndarray
     length: np.ndarray
 
-    def codes(self, tokens: Tokens, chosen: np.ndarray | slice, width: int) -> np.ndarray:
+    def codes(self, tokens: Tokens, chosen: np.ndarray, width: int) -> np.ndarray:
         """Give the words of some windows as (step, window), with -1 after a short one's end."""
         steps = np.arange(width)[:, None]
         codes = tokens.codes.take(self.start[chosen] + steps, mode="clip")
@@ -57,18 +57,18 @@ class Evidence(NamedTuple):
 
 def tokenize(texts: pa.Array) -> Tokens:
     """Lower-case texts and number their runs of letters and digits. Null has none."""
-    hashes, per_text, features = [], [], []
+    hashes, per_text, all_ends = [], [], []
     for rows in list(balanced_slices(byte_lengths(texts), 2**20)) or [slice(0)]:
         data, offsets = text_bytes(pc.utf8_lower(texts[rows]))
         words = find_words(data, offsets, _in_word(data))
         hashes.append(words.hashes())
         per_text.append(words.per_text)
-        features.append(_ends(words))
+        all_ends.append(_ends(words))
     coded = pa.array(np.concatenate(hashes)).dictionary_encode()
     codes = coded.indices.to_numpy()
     example = np.empty(len(coded.dictionary), np.int64)
     example[codes] = np.arange(len(codes))
-    ends = np.concatenate(features)[example]
+    ends = np.concatenate(all_ends)[example]
     dropped_bits = 8 * np.arange(_GRAM_LENGTHS, dtype=np.uint64)
     grams = np.hstack([ends[:, :1] >> dropped_bits, ends[:, 1:] << dropped_bits])
     grams = scramble(scramble(grams) + np.arange(grams.shape[1], dtype=np.uint64))
@@ -115,9 +115,8 @@ def weigh_evidence(
 
     overall = ratios(np.ones(len(labels), bool))
     evidence = Evidence(coded.dictionary.to_numpy()[overall > 0], overall[overall > 0])
-    return evidence, [
-        _strongest(ratios(folds != fold)[features]) for fold in range(folds.max() + 1)
-    ]
+    unseen = [_strongest(ratios(folds != fold)[features]) for fold in range(folds.max() + 1)]
+    return evidence, unseen
 
 
 def _strongest(ratios: np.ndarray) -> np.ndarray:
