@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "one",
     "  two  words ",
     "It's 12,345.67 €, isn't it?\n\n\nYes.\r\n",
-    "nul\x00byte and no break, thin space and᠎ more​ ﻿ end\x1c \x85 x",
+    "nul\x00byte and no\u00a0break, thin\u2009space and\u180e more\u200b \ufeff end\x1c \x85 x",
     "漢字だけの文章です。🙂🙃 ﬁ é",
     "<|endoftext|> <s>inside</s> <unk> a▁marker ▁▁ <|endoftext|>\n",
     "gap" + " " * 40 + "end",

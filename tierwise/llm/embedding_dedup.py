@@ -121,10 +121,8 @@ def _compare(meeting: pa.Table, threshold: float) -> pa.Table:
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         roots = least_reachable(len(ids), roots[left], roots[right])[roots]
-    tally = {
-        "fingerprint": meeting["fingerprint"], "links": links, "node": ids, "parent": ids[roots]
-    }
-    return pa.table(tally).filter(links > 0)
+    tally = {"links": links, "node": ids, "parent": ids[roots]}
+    return pa.table({"fingerprint": meeting["fingerprint"], **tally}).filter(links > 0)
 
 
 def linked_pairs(
@@ -158,9 +156,8 @@ def _rotate(units: np.ndarray) -> _Rotated:
     axes = np.linalg.svd(np.linalg.qr(units, mode="r"), full_matrices=False)[2]
     steps = [units @ some.T for some in np.array_split(axes, min(_STEPS, len(axes)))]
     energies = np.stack([np.square(step).sum(axis=1) for step in steps])
-    return _Rotated(
-        steps, [np.sqrt(energies[done + 1 :].sum(axis=0)) for done in range(len(steps))]
-    )
+    suffix_norms = [np.sqrt(energies[done + 1 :].sum(axis=0)) for done in range(len(steps))]
+    return _Rotated(steps, suffix_norms)
 
 
 def _tiles(order: np.ndarray, chosen: np.ndarray) -> list[np.ndarray]:

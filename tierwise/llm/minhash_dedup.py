@@ -26,6 +26,7 @@ from tierwise.llm.shingles import CirculantMinHash, Similarity, merge_linked, sh
 from tierwise.operators.joins import lookup, measure
 
 DEFAULT_SIMILARITY = Similarity()
+TILE_SHINGLES = 2**19
 
 _BATCH_BYTES = 2**20
 _SIGNED = "id bigint, text_hash bigint, size bigint, digest binary, bands array<bigint>"
@@ -38,7 +39,7 @@ def near_duplicates(
     docs: DataFrame,
     similarity: Similarity = DEFAULT_SIMILARITY,
     *,
-    tile_shingles: int = 2**19,
+    tile_shingles: int = TILE_SHINGLES,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -50,12 +51,35 @@ def near_duplicates(
     length are used whole. Repeated rows each get a row, and rows that share an id share a
     component. Other columns play no part.
     """
-    limit_arrow_batches(docs.sparkSession)
-    texts = docs.select(
-        column(id_column).cast("bigint").alias("id"),
-        F.xxhash64(column(text_column)).alias("text_hash"),
-        column(text_column).alias("text"),
+    return _group(_keyed(docs, id_column, text_column), similarity, tile_shingles).select(
+        F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "kept"
     )
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    similarity: Similarity = DEFAULT_SIMILARITY,
+    *,
+    tile_shingles: int = TILE_SHINGLES,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Keep, with all columns, the least id of each group. Rows equal in id and text stay once."""
+    rows = _keyed(docs, id_column, text_column)
+    dropped = settle(_group(rows, similarity, tile_shingles).where("NOT kept").select(*_TEXT_KEY))
+    distinct = rows.drop("text").dropDuplicates(_TEXT_KEY)
+    return unpack_row(distinct.join(dropped.hint("merge"), _TEXT_KEY, "anti"), {})
+
+
+def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    doc_id, text = column(id_column).cast("bigint"), column(text_column)
+    return docs.select(whole_row(), doc_id, F.xxhash64(text), text).toDF("row", *_TEXT_KEY, "text")
+
+
+def _group(rows: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+    """Give each row's key with its set's ``size``, its ``component_id`` and ``kept``."""
+    limit_arrow_batches(rows.sparkSession)
+    texts = rows.drop("row")
     signed = settle(texts.mapInArrow(lambda batches: _sign(batches, similarity), _SIGNED))
     linkable = signed.where("id IS NOT NULL AND size > 0")
     first = F.min(F.struct(*_TEXT_KEY, "size", "bands")).alias("first")
@@ -76,25 +100,7 @@ def near_duplicates(
         unsettled = _unsettled(candidates, forest, similarity, tile_shingles)
         links = _verify(_strays_with_all(unsettled, tile_shingles), similarity)
         forest = connected_components(links.unionByName(forest))
-    return with_components(signed, forest).select(
-        F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "kept"
-    )
-
-
-def drop_near_duplicates(
-    docs: DataFrame,
-    similarity: Similarity = DEFAULT_SIMILARITY,
-    *,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """Keep, with all columns, the least id of each group. Rows equal in id and text stay once."""
-    groups = near_duplicates(docs, similarity, id_column=id_column, text_column=text_column)
-    dropped = groups.where("NOT kept").select(column(id_column).alias("id"))
-    keys = column(id_column).cast("bigint"), F.xxhash64(column(text_column))
-    rows = docs.select(whole_row(), *(key.alias(name) for key, name in zip(keys, _TEXT_KEY)))
-    kept = rows.join(settle(dropped).hint("merge"), "id", "anti")
-    return unpack_row(kept.dropDuplicates(_TEXT_KEY), {})
+    return with_components(signed, forest)
 
 
 def _sign(batches: Batches, similarity: Similarity) -> Batches:
