@@ -7,8 +7,9 @@ change their tokens.
 """
 
 import json
+import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +20,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tierwise.llm.arrays import balanced_slices, starts_of
-from tierwise.llm.batches import byte_lengths
+from tierwise.llm.batches import byte_lengths, limit_arrow_batches
 from tierwise.llm.frames import column
 from tierwise.llm.vocabularies import MARKER, text_pieces
 
-Lengths = Callable[[list[str]], list[int]]
+Model = Tokenizer | SentencePieceProcessor
 
 # The byte-level pre-tokenizer never joins whitespace to what precedes it.
 _BEFORE_WHITESPACE = re.compile(r"(?<=\S)(?=[ \t\r\n])")
@@ -50,22 +51,19 @@ def count_tokens(
     Null and empty texts count 0. Every row is kept, repeated or not, with all its columns; an
     earlier ``n_tokens`` is replaced.
     """
-    path = Path(tokenizer)
-    if path.suffix not in _FORMATS:
-        raise ValueError(f"{path.name} is neither a .json nor a .model tokenizer")
-    load, find_boundary = _FORMATS[path.suffix]
-    content = path.read_bytes()
-    boundary = find_boundary(content)
-    shipped = docs.sparkSession.sparkContext.broadcast(content)
+    model, boundary = _load(Path(tokenizer))
+    limit_arrow_batches(docs.sparkSession)
+    shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("bigint")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lengths = load(shipped.value)
+        # A task has one core. The library's own threads would each keep a cache and a heap.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for texts in batches:
             counts = np.zeros(len(texts), np.int64)
             for rows in balanced_slices(byte_lengths(texts), batch_bytes):
                 parts = [split_text(t or "", boundary, part_chars) for t in texts[rows].to_pylist()]
-                counts[rows] = _add_up(parts, lengths, batch_bytes)
+                counts[rows] = _add_up(parts, shipped.value, batch_bytes)
             yield pa.array(counts)
 
     return docs.withColumn("n_tokens", token_count(column(text_column)))
@@ -80,23 +78,34 @@ def split_text(text: str, boundary: re.Pattern | None, part_chars: int) -> list[
     return [*parts, text[start:]]
 
 
-def _add_up(texts: list[list[str]], lengths: Lengths, batch_bytes: int) -> np.ndarray:
+def _add_up(texts: list[list[str]], model: Model, batch_bytes: int) -> np.ndarray:
     """Count the tokens of texts that are given as lists of parts."""
     parts = [part for text in texts for part in text]
     batches = balanced_slices(np.array([len(part.encode()) for part in parts]), batch_bytes)
-    counts = [count for batch in batches for count in lengths(parts[batch])]
+    counts = [count for batch in batches for count in _lengths(model, parts[batch])]
     return np.add.reduceat(counts, starts_of(np.array([len(text) for text in texts])))
 
 
-def _json_lengths(content: bytes) -> Lengths:
-    tokenizer = Tokenizer.from_buffer(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda parts: [*map(len, tokenizer.encode_batch_fast(parts, add_special_tokens=False))]
+def _lengths(model: Model, parts: list[str]) -> Iterator[int]:
+    if isinstance(model, Tokenizer):
+        return map(len, model.encode_batch_fast(parts, add_special_tokens=False))
+    return map(len, model.encode(parts, num_threads=1))
 
 
-def _json_boundary(content: bytes) -> re.Pattern | None:
-    settings = json.loads(content)
+def _load(path: Path) -> tuple[Model, re.Pattern | None]:
+    """Give a tokenizer, and the pattern of its safe boundaries if they are known."""
+    if path.suffix == ".model":
+        model = SentencePieceProcessor(model_proto=path.read_bytes())
+        return model, _piece_boundary(model)
+    if path.suffix == ".json":
+        model = Tokenizer.from_buffer(content := path.read_bytes())
+        model.no_truncation()
+        model.no_padding()
+        return model, _json_boundary(json.loads(content))
+    raise ValueError(f"{path.name} is neither a .json nor a .model tokenizer")
+
+
+def _json_boundary(settings: dict) -> re.Pattern | None:
     splitter = settings.get("pre_tokenizer") or {}
     if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True):
         return None
@@ -107,15 +116,6 @@ def _json_boundary(content: bytes) -> re.Pattern | None:
     return _BEFORE_SPACE if splitter.get("add_prefix_space") else _BEFORE_WHITESPACE
 
 
-def _piece_lengths(content: bytes) -> Lengths:
-    model = SentencePieceProcessor(model_proto=content)
-    return lambda parts: [*map(len, model.encode(parts, num_threads=1))]
-
-
-def _piece_boundary(content: bytes) -> re.Pattern | None:
-    model = SentencePieceProcessor(model_proto=content)
+def _piece_boundary(model: SentencePieceProcessor) -> re.Pattern | None:
     crosses_words = any(" " in piece.lstrip(" ") for piece in text_pieces(model))
     return _LONE_SPACE if model.normalize("a") == f"{MARKER}a" and not crosses_words else None
-
-
-_FORMATS = {".json": (_json_lengths, _json_boundary), ".model": (_piece_lengths, _piece_boundary)}
