@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -16,7 +17,9 @@ from tierwise.llm.queries import BYTE_BPE, PIECE_BPE
 from tierwise.llm.vocabularies import tokenizer_file
 from tierwise.operators.frames import small_table
 
-FRAGMENTS = [*" \n\r\t\x00\x1c\x85\xa0᠎ ▁'.,-(1é漢🙂\U0010ffff", "  ", "the", "s", "ll", "..."]
+FRAGMENTS = [
+    *" \n\r\t\x00\x1c\x85\xa0\u180e\u2003▁'.,-(1é漢🙂\U0010ffff", "  ", "the", "s", "ll", "..."
+]
 awkward_text = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "</s>"])).map("".join)
 
 
@@ -48,7 +51,7 @@ def test_counts_of_split_texts_equal_those_of_whole_texts(spark, rows, piece_mod
 
 
 def test_long_texts_are_really_split():
-    boundary = token_counts._json_boundary(tokenizer_file(BYTE_BPE).read_bytes())
+    _, boundary = token_counts._load(tokenizer_file(BYTE_BPE))
     text = prose(random.Random(9), 5000)
     parts = token_counts.split_text(text, boundary, 100)
     assert "".join(parts) == text
@@ -61,6 +64,7 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, rows, piece_model, bloc
     found = pieces.decode(pieces.encode(docs, path, block_bytes=block_bytes), path)
     encoded = [(doc_id, piece_model.encode(text or "")) for doc_id, text in rows]
     assert_rows(found, [(doc_id, ids, piece_model.decode(ids)) for doc_id, ids in encoded])
+    assert "ReusedExchange" in plan_of(found)
 
 
 def test_no_piece_crosses_a_chunk(piece_model):
@@ -94,3 +98,25 @@ def test_tables_without_any_text(spark, blank):
 def test_null_ids_decode_to_nothing(spark):
     encoded = small_table(spark, [(None,)], "ids array<int>")
     assert_rows(pieces.decode(encoded, tokenizer_file(PIECE_BPE)), [(None, "")])
+
+
+def test_tasks_that_run_again_on_reordered_rows_change_nothing(spark, rows, piece_model, setting):
+    def shuffled_and_lost_once(batches):
+        for batch in batches:
+            yield batch.take(random.SystemRandom().sample(range(len(batch)), len(batch)))
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    setting("spark.sql.exchange.reuse", "false")
+    docs = documents(spark, rows[:200])
+    unsteady = docs.mapInArrow(shuffled_and_lost_once, docs.schema)
+    found = pieces.encode(unsteady, tokenizer_file(PIECE_BPE), block_bytes=2000)
+    assert_rows(found, [(doc_id, piece_model.encode(text or "")) for doc_id, text in rows[:200]])
+
+
+def test_broken_utf8_is_read_as_replacement_characters(spark, piece_model):
+    # The bytes are corrupted on purpose.
+    docs = spark.range(1).selectExpr("id AS doc_id", "string(X'61FF62') AS text")
+    path, ids = tokenizer_file(PIECE_BPE), piece_model.encode("a\ufffdb")
+    assert_rows(pieces.encode(docs, path), [(0, ids)])
+    assert_rows(token_counts.count_tokens(docs, path).select("n_tokens"), [(len(ids),)])

@@ -65,8 +65,9 @@ def encode(
     """Give each row its id and the ``ids`` of its whole text, without begin or end ids.
 
     ``decode_too`` adds what ``decode`` would, without sending the ids to Python a second time. A
-    model with pieces that cross words is refused. Null and empty texts have no ids. Every row is
-    encoded, whether its id is null or repeated, and other columns play no part.
+    model with pieces that cross words is refused. Null and empty texts have no ids, and broken
+    UTF-8 is read as U+FFFD. Every row is encoded, whether its id is null or repeated, and other
+    columns play no part.
     """
     spark, content = docs.sparkSession, Path(model_path).read_bytes()
     limit_arrow_batches(spark)
@@ -75,7 +76,8 @@ def encode(
         for proto in (content, content + _NO_NORMALIZER)
     )
     may_cut = cut_table(model.value)
-    texts = docs.select(column(id_column).cast("bigint"), column(text_column)).toDF("id", "text")
+    text = F.make_valid_utf8(column(text_column))
+    texts = docs.select(column(id_column).cast("bigint").alias("id"), text.alias("text"))
     # A bucket then gets about half as many chunks as a block has distinct ones.
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0]
     buckets = math.ceil(2 * (total or 1) / block_bytes)

@@ -48,8 +48,8 @@ def count_tokens(
     boundary after every ``part_chars`` characters. A stretch without one is encoded whole, as is
     every text of a tokenizer whose safe boundaries are unknown.
 
-    Null and empty texts count 0. Every row is kept, repeated or not, with all its columns; an
-    earlier ``n_tokens`` is replaced.
+    Null and empty texts count 0, and broken UTF-8 is read as U+FFFD. Every row is kept, repeated or
+    not, with all its columns; an earlier ``n_tokens`` is replaced.
     """
     model, boundary = _load(Path(tokenizer))
     limit_arrow_batches(docs.sparkSession)
@@ -66,7 +66,7 @@ def count_tokens(
                 counts[rows] = _add_up(parts, shipped.value, batch_bytes)
             yield pa.array(counts)
 
-    return docs.withColumn("n_tokens", token_count(column(text_column)))
+    return docs.withColumn("n_tokens", token_count(F.make_valid_utf8(column(text_column))))
 
 
 def split_text(text: str, boundary: re.Pattern | None, part_chars: int) -> list[str]:
