@@ -27,7 +27,6 @@ from tierwise.llm.batches import Batches, limit_arrow_batches, map_groups, text_
 from tierwise.llm.frames import column, settle, unpack_row, whole_row
 from tierwise.llm.suffix_array import repeated_windows
 from tierwise.operators.frames import union_all
-from tierwise.operators.joins import join_on
 
 # Ids may repeat or be null, so a text is found again by both.
 _TEXT_KEY = ["id", "text_hash"]
@@ -64,12 +63,13 @@ def find_repeats(
         raise ValueError("repeats must have at least 8 bytes")
     limit_arrow_batches(docs.sparkSession)
     text = column(text_column)
-    keys = column(id_column).cast("bigint").alias("id"), F.xxhash64(text).alias("text_hash")
+    doc_id = F.coalesce(column(id_column).cast("bigint"), F.lit(0))
+    keys = doc_id.alias("id"), F.xxhash64(text).alias("text_hash")
     texts = docs.where(F.octet_length(text) >= min_bytes).select(
         *keys, text.cast("binary").alias("text")
     )
     spans = settle(_merge(_repeated_spans(texts, min_bytes, group_bytes)))
-    marked = join_on(docs.select(whole_row(), *keys), spans.hint("merge"), _TEXT_KEY, "left")
+    marked = docs.select(whole_row(), *keys).join(spans.hint("merge"), _TEXT_KEY, "left")
     return unpack_row(marked, {"repeats": F.coalesce("repeats", F.array())})
 
 
@@ -110,9 +110,7 @@ def _repeated_spans(texts: DataFrame, length: int, group_bytes: int) -> DataFram
         whole, unsettled = _count_copies(stretches, length)
         if "bytes" not in unsettled.columns:
             cut = F.expr(f"substr(text, start + 1, windows + {length - 1})")
-            fetched = join_on(
-                texts.dropDuplicates(_TEXT_KEY), unsettled.hint("merge"), _TEXT_KEY, "inner"
-            )
+            fetched = texts.dropDuplicates(_TEXT_KEY).join(unsettled.hint("merge"), _TEXT_KEY)
             unsettled = fetched.withColumn("bytes", cut).drop("text")
         unsettled = settle(unsettled)
         fits = F.col("load") <= group_bytes if lead_range > 1 else F.lit(True)
