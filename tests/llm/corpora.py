@@ -1,13 +1,14 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.operators.frames import small_table
 
+LABELS = "doc_id bigint, toxic int"
 SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "sa", "vö", "né", "dor", "pe", "qui", "ash"]
 
 ODD_TEXTS = [
@@ -36,6 +37,21 @@ def prose(dice: random.Random, words: int) -> str:
     return " ".join("".join(dice.choices(SYLLABLES, k=dice.randint(1, 4))) for _ in range(words))
 
 
+def insults(dice: random.Random) -> str:
+    """Invent a toxic sentence, whose insults are nonsense words."""
+    return " ".join(
+        f"{prose(dice, 4)} {dice.choice(['grux', 'Blorg'])}{prose(dice, 1)}!" for _ in "abc"
+    )
+
+
+def examples(dice: random.Random, count: int) -> Iterator[tuple[str, int]]:
+    """Invent labelled texts, a fifth of them toxic."""
+    for _ in range(count):
+        toxic = dice.random() < 0.2
+        before, after = (prose(dice, dice.randrange(150)) for _ in range(2))
+        yield f"{before} {insults(dice) if toxic else ''} {after}", int(toxic)
+
+
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Make a table of ``doc_id`` and ``text``."""
     return small_table(spark, rows, "doc_id bigint, text string")

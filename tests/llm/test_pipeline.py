@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
-from tests.llm.test_toxicity import LABELS, examples, insults
+from tests.llm.corpora import LABELS, ODD_TEXTS, examples, insults, prose, with_clashing_columns
 from tierwise.operators.frames import small_table
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"

@@ -10,26 +10,20 @@ import pytest
 from pyspark import cloudpickle
 
 from tests.compare import assert_rows
-from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose, with_clashing_columns
+from tests.llm.corpora import (
+    LABELS,
+    ODD_TEXTS,
+    documents,
+    examples,
+    insults,
+    plan_of,
+    prose,
+    with_clashing_columns,
+)
 from tierwise.llm import gru, toxicity
 from tierwise.llm.word_inputs import overlapping_windows
 from tierwise.operators.frames import small_table
 
-LABELS = "doc_id bigint, toxic int"
-
-
-def insults(dice):
-    return " ".join(
-        f"{prose(dice, 4)} {dice.choice(['grux', 'Blorg'])}{prose(dice, 1)}!" for _ in "abc"
-    )
-
-
-def examples(dice, count):
-    for _ in range(count):
-        toxic = dice.random() < 0.2
-        before, after = (prose(dice, dice.randrange(150)) for _ in range(2))
-        yield f"{before} {insults(dice) if toxic else ''} {after}", int(toxic)
-
 
 @pytest.fixture(scope="module")
 def model(spark):
