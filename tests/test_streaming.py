@@ -138,14 +138,15 @@ def test_updates_on_time_never_open_the_history(spark, tmp_path, inbox, send, mo
     assert_rows(crossings.standing(table).select("from_tier", "to_tier"), [(1, 2), (2, 3)])
 
 
-def test_a_table_in_subfolders_is_replayed_where_it_lies(spark, tmp_path, monkeypatch):
+def test_a_partitioned_table_is_replayed_where_it_lies(spark, tmp_path, monkeypatch):
     for number in range(3):
-        (folder := tmp_path / "table" / f"day={number}").mkdir(parents=True)
-        pq.write_table(samples.update_table([{"update_id": number}]), folder / "part.parquet")
+        (folder := tmp_path / "table" / f"tenure={9999 - number}").mkdir(parents=True)
+        update = samples.update_table([{"update_id": number}]).drop_columns("tenure")
+        pq.write_table(update, folder / "part.parquet")
     monkeypatch.delattr(storage, "fresh_folder")
     daily = quality.run(replay(spark, str(tmp_path / "table"), batches=3), str(tmp_path))
     assert len(daily.current_writes()) == 3
-    assert_rows(daily.rows().select("n_updates"), [(3,)])
+    assert_rows(daily.rows().select("n_updates", "n_sentinel"), [(3, 1)])
 
 
 def test_enrichment_keeps_its_frozen_figures_and_quarantines_leavers(spark, tmp_path, inbox, send):

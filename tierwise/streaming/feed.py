@@ -31,8 +31,8 @@ class Inbox:
 
 
 def update_stream(spark: SparkSession, inbox: Inbox) -> DataFrame:
-    """Read the updates that arrive in a folder or its subfolders, with their declared schema."""
-    return inbox.stream(spark, "parquet", sqltext.ddl(UPDATE_TYPES), recursiveFileLookup="true")
+    """Read the updates that arrive in a folder or its partitions, with their declared schema."""
+    return inbox.stream(spark, "parquet", sqltext.ddl(UPDATE_TYPES)).select(*UPDATE_TYPES)
 
 
 def replay(spark: SparkSession, table: str, batches: int) -> DataFrame:
@@ -40,7 +40,7 @@ def replay(spark: SparkSession, table: str, batches: int) -> DataFrame:
 
     It is read where it lies. Only a table with too few files is first copied into more of them.
     """
-    updates = spark.read.parquet(storage.unglob(table), recursiveFileLookup=True)
+    updates = spark.read.parquet(storage.unglob(table))
     files = len(updates.inputFiles())
     if files < batches:
         table = storage.fresh_folder(spark, "inbox")
