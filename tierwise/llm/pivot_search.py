@@ -24,10 +24,10 @@ from tierwise.llm.arrays import is_first, ranges, runs_of
 from tierwise.llm.batches import Batches
 from tierwise.llm.frames import column, settle
 from tierwise.llm.vectors import is_finite, to_matrix
-from tierwise.operators.ranking import top_k_per_group
+from tierwise.operators.ranking import number_rows, top_k_per_group
 
 _ANNULI = (
-    "pivot bigint, inner double, outer double, norm double,"
+    "shard int, pivot bigint, inner double, outer double, norm double,"
     " ids array<bigint>, vectors array<array<bigint>>"
 )
 _VISITS = "id bigint, vector array<bigint>, bar bigint, bar_id bigint, shard int, block int"
@@ -112,15 +112,9 @@ def build_index(
         return (_annuli(batch, annulus_rows) for batch in batches)
 
     keyed = "id bigint, vector array<bigint>, pivot bigint, radius double, norm double"
-    annuli = settle(
-        rows.mapInArrow(add_keys, keyed)
-        .repartitionByRange(
-            math.ceil(count * (width or 1) / shard_values) or 1, "pivot", "radius", "id"
-        )
-        .sortWithinPartitions("pivot", "radius")
-        .mapInArrow(cut_annuli, _ANNULI)
-        .withColumn("shard", F.spark_partition_id())
-    )
+    in_order = number_rows(rows.mapInArrow(add_keys, keyed), ["pivot", "radius", "id"], "place")
+    shard = F.expr(f"int((place - 1) div {math.ceil(shard_values / centres.shape[1])})")
+    annuli = settle(in_order.withColumn("shard", shard).mapInArrow(cut_annuli, _ANNULI))
     directory = annuli.groupBy("shard", "pivot").agg(
         F.min("inner").alias("inner"), F.max("outer").alias("outer"), F.max("norm").alias("norm")
     )
@@ -189,12 +183,13 @@ def _fit_pivots(sample: np.ndarray, most: int) -> np.ndarray:
 
 
 def _annuli(rows: pa.RecordBatch, annulus_rows: int) -> pa.RecordBatch:
-    """Pack rows that are sorted by key."""
-    pivot, radius = rows["pivot"].to_numpy(), rows["radius"].to_numpy()
-    starts = np.flatnonzero(ranges(0, runs_of(pivot)[1]) % annulus_rows == 0)
+    """Pack rows that are sorted by key, so that neither shard nor pivot ever falls."""
+    shard, pivot, radius = (rows[name].to_numpy() for name in ("shard", "pivot", "radius"))
+    starts = np.flatnonzero(ranges(0, runs_of(shard + pivot)[1]) % annulus_rows == 0)
     borders = pa.array(np.append(starts, len(rows)), pa.int32())
     return pa.record_batch(
         {
+            "shard": shard[starts],
             "pivot": pivot[starts],
             "inner": radius[starts],
             "outer": np.maximum.reduceat(radius, starts),
