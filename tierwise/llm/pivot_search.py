@@ -11,7 +11,7 @@ without any clusters defeats such bounds, and then costs a blockwise scan.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tierwise.llm.arrays import is_first, ranges, runs_of
+from tierwise.llm.arrays import balanced_slices, is_first, ranges, runs_of
 from tierwise.llm.batches import Batches
 from tierwise.llm.frames import column, settle
 from tierwise.llm.vectors import is_finite, to_matrix
@@ -30,10 +31,13 @@ _ANNULI = (
     "shard int, pivot bigint, inner double, outer double, norm double,"
     " ids array<bigint>, vectors array<array<bigint>>"
 )
-_VISITS = "id bigint, vector array<bigint>, bar bigint, bar_id bigint, shard int, block int"
 _HITS = "query_id bigint, id bigint, score bigint"
 
+# The directory is broadcast. So many shards make it about 40 MB.
+MAX_SHARDS = 2**20
+
 _QUERIES_AT_ONCE = 512
+_BOUNDS_AT_ONCE = 2**16
 _PIVOT_ROUNDS = 5
 _LONG_MAX = 2**63 - 1
 
@@ -96,6 +100,8 @@ def build_index(
     """
     rows = settle(_usable(vectors, id_column, vector_column))
     count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if count * (width or 1) > MAX_SHARDS * shard_values:
+        raise ValueError(f"{count} vectors need larger shards; raise shard_values")
     sample = rows.orderBy(F.xxhash64("id"), "vector").limit(sample_rows).toArrow()
     centres = _fit_pivots(to_matrix(sample["vector"], width or 1).astype(np.float64), pivots)
 
@@ -140,7 +146,7 @@ def search(
     if k < 1:
         raise ValueError("k must be at least 1")
     asked = _usable(queries, id_column, vector_column).groupBy("id")
-    asked = settle(asked.agg(F.max("vector").alias("vector")))
+    asked = settle(_with_home(index, asked.agg(F.max("vector").alias("vector"))))
     blocks = math.ceil(asked.count() / block_rows) or 1
 
     def best(hits: DataFrame) -> DataFrame:
@@ -148,10 +154,11 @@ def search(
 
     no_bar = {"bar": -_LONG_MAX, "bar_id": _LONG_MAX}
     unbarred = asked.withColumns({name: F.lit(value) for name, value in no_bar.items()})
-    at_home = settle(_visit(index, unbarred, k, blocks, home=True))
+    at_home = settle(_visit(index, unbarred.withColumn("shard", F.col("home")), k, blocks))
     bars = best(at_home).where(F.col("place") == k)
     bars = bars.selectExpr("query_id AS id", "score AS bar", "id AS bar_id").hint("merge")
-    away = _visit(index, asked.join(bars, "id", "left").fillna(no_bar), k, blocks, home=False)
+    barred = asked.join(bars, "id", "left").fillna(no_bar)
+    away = _visit(index, _with_hopeful_shards(index, barred), k, blocks)
     return best(at_home.unionByName(away)).select(
         "query_id", F.col("place").alias("rank"), F.col("id").alias(id_column), "score"
     )
@@ -179,7 +186,8 @@ def _fit_pivots(sample: np.ndarray, most: int) -> np.ndarray:
         nearest = _distances(sample, pivots).argmin(axis=1)
         for pivot in np.unique(nearest):
             pivots[pivot] = sample[nearest == pivot].mean(axis=0)
-    return pivots
+    # Whole numbers make the keys exact, so copies get equal ones on every machine.
+    return pivots.round()
 
 
 def _annuli(rows: pa.RecordBatch, annulus_rows: int) -> pa.RecordBatch:
@@ -200,17 +208,51 @@ def _annuli(rows: pa.RecordBatch, annulus_rows: int) -> pa.RecordBatch:
     )
 
 
-def _visit(index: PivotIndex, queries: DataFrame, k: int, blocks: int, home: bool) -> DataFrame:
-    """Find the hits above each query's bar, in its home shard or else in all other hopeful ones."""
+def _with_home(index: PivotIndex, queries: DataFrame) -> DataFrame:
+    """Add ``home``: the shard that holds a query's own key, or one nearest to it."""
+    pivots = index.pivots
+
+    def nearest(batch: pa.RecordBatch, shells: Shells, shards: np.ndarray) -> tuple:
+        matrix = to_matrix(batch["vector"], pivots.shape[1]).astype(np.float64)
+        own_pivot = _distances(matrix, pivots).argmin(axis=1)[:, None] == shells.pivot
+        gap = np.where(own_pivot, shells.reach(matrix, pivots)[0], np.inf)
+        return np.arange(len(batch)), shards[gap.argmin(axis=1)]
+
+    return _routed(index, queries, nearest, "home")
+
+
+def _with_hopeful_shards(index: PivotIndex, queries: DataFrame) -> DataFrame:
+    """Repeat each query for every other ``shard`` in which it could reach its ``bar``."""
     pivots = index.pivots
+
+    def hopeful(batch: pa.RecordBatch, shells: Shells, shards: np.ndarray) -> tuple:
+        best = shells.reach(to_matrix(batch["vector"], pivots.shape[1]), pivots)[1]
+        home, bar = (batch[name].to_numpy()[:, None] for name in ("home", "bar"))
+        starts, _ = runs_of(shards)
+        within_reach = np.maximum.reduceat(best, starts, axis=1) >= bar
+        rows, columns = np.nonzero(within_reach & (shards[starts] != home))
+        return rows, shards[starts][columns]
+
+    return _routed(index, queries, hopeful, "shard")
+
+
+def _routed(index: PivotIndex, queries: DataFrame, choose: Callable, name: str) -> DataFrame:
+    """Let ``choose`` pair a few queries at a time with shards, which are added as ``name``."""
     directory = queries.sparkSession.sparkContext.broadcast(index.directory)
 
     def route(batches: Batches) -> Batches:
-        for batch in batches if len(directory.value) else ():
-            for start in range(0, len(batch), _QUERIES_AT_ONCE):
-                yield from _route(
-                    batch.slice(start, _QUERIES_AT_ONCE), directory.value, pivots, home
-                )
+        shells, shards = Shells.of(directory.value), directory.value["shard"].to_numpy()
+        for batch in batches if len(shards) else ():
+            for some in balanced_slices(np.full(len(batch), len(shards)), _BOUNDS_AT_ONCE):
+                rows, chosen = choose(batch[some], shells, shards)
+                yield batch[some].take(rows).append_column(name, pa.array(chosen))
+
+    return queries.mapInArrow(route, StructType([*queries.schema]).add(name, "integer"))
+
+
+def _visit(index: PivotIndex, visits: DataFrame, k: int, blocks: int) -> DataFrame:
+    """Find each query's best hits in its ``shard``, from its ``bar`` up."""
+    pivots = index.pivots
 
     def search_shard(visitors: pa.Table, annuli: pa.Table) -> pa.Table:
         hits = [
@@ -219,38 +261,15 @@ def _visit(index: PivotIndex, queries: DataFrame, k: int, blocks: int, home: boo
         ]
         return pa.concat_tables(hits)
 
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-    visits = queries.select("id", "vector", "bar", "bar_id", block.alias("block"))
     annuli = index.annuli.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     return (
-        visits.mapInArrow(route, _VISITS)
+        visits.withColumn("block", F.pmod(F.hash("id"), F.lit(blocks)))
         .groupBy("shard", "block")
         .cogroup(annuli.groupBy("shard", "block"))
         .applyInArrow(search_shard, _HITS)
     )
 
 
-def _route(
-    queries: pa.RecordBatch, directory: pa.Table, pivots: np.ndarray, home: bool
-) -> Iterator[pa.RecordBatch]:
-    shells, shards = Shells.of(directory), directory["shard"].to_numpy()
-    matrix = to_matrix(queries["vector"], pivots.shape[1]).astype(np.float64)
-    gap, best = shells.reach(matrix, pivots)
-    own_pivot = _distances(matrix, pivots).argmin(axis=1)[:, None] == shells.pivot
-    homes = shards[np.where(own_pivot, gap, np.inf).argmin(axis=1)]
-    starts = np.flatnonzero(is_first(shards))
-    visited = homes[:, None] == shards[starts]
-    if not home:
-        bars = queries["bar"].to_numpy()[:, None]
-        visited = ~visited & (np.maximum.reduceat(best, starts, axis=1) >= bars)
-    rows, columns = np.nonzero(visited)
-    for start in range(0, len(rows), 2**13):
-        some = slice(start, start + 2**13)
-        yield queries.take(rows[some]).add_column(
-            4, "shard", pa.array(shards[starts][columns[some]])
-        )
-
-
 def _expand_annuli(queries: pa.Table, annuli: pa.Table, pivots: np.ndarray, k: int) -> pa.Table:
     """Search one shard for a few queries, opening an annulus only for those it could serve."""
     ids, matrix = queries["id"].to_numpy(), to_matrix(queries["vector"], pivots.shape[1])
