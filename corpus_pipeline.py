@@ -1,7 +1,7 @@
 """From raw documents to token ids for training: filter, deduplicate twice, mix and encode.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but
-the last return the columns they were given, whatever those are, and all accept an empty table.
+the last return the columns of ``documents`` and any further ones, and all accept an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
