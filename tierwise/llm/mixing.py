@@ -64,10 +64,11 @@ class Mix:
         Rows that agree in id, source and text are represented by one of them.
         """
         holds_middle = "size div 2 BETWEEN first_word AND first_word + words - 1"
-        times = self._taken_excerpts().where(holds_middle).groupBy(*_DOCUMENT).count()
-        taken = join_on(
-            self.rows.dropDuplicates(_DOCUMENT), times.hint("merge"), _DOCUMENT, "inner"
-        )
+        # As one struct the key matches nulls too, and the texts need just one shuffle.
+        key = F.struct(*_DOCUMENT).alias("document")
+        times = self._taken_excerpts().where(holds_middle).groupBy(key).count()
+        rows = self.rows.select(key, "row").dropDuplicates(["document"])
+        taken = rows.join(times.hint("merge"), "document")
         return unpack_row(taken.select("row", F.explode(F.sequence(F.lit(1), "count"))), {})
 
     def _taken_excerpts(self) -> DataFrame:
