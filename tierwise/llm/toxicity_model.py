@@ -101,9 +101,7 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Settings) -> ToxicityMo
     evidence, unseen = weigh_evidence(tokens, labels, folds)
     model = ToxicityModel(settings, evidence, embeddings, weights)
     windows = overlapping_windows(tokens.per_text, settings.window, settings.stride)
-    lessons = _Lessons(
-        model, tokens, windows, labels[windows.text], folds[windows.text], np.stack(unseen)
-    )
+    lessons = _Lessons(model, tokens, windows, labels[windows.text], folds[windows.text], unseen)
     optimiser, steps = gru.Adam(weights), settings.rounds * settings.steps
     for done in range(settings.rounds):
         worst = lessons.worst_windows(by_network=done > 0)

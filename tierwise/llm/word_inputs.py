@@ -1,14 +1,15 @@
 """What a text classifier sees of a word: the word, its character n-grams, and their evidence."""
 
+from bisect import bisect
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tierwise.llm.arrays import balanced_slices, eight_grams, ranges, scramble, starts_of
+from tierwise.llm.arrays import balanced_slices, eight_grams, is_first, ranges, scramble, starts_of
 from tierwise.llm.batches import byte_lengths, text_bytes
-from tierwise.llm.words import Words, find_words, sequence_hashes
+from tierwise.llm.words import find_words
 
 # A word's features are hashes of itself, and of its first and of its last 3 to 8 bytes.
 _LONGEST_GRAM = 8
@@ -57,22 +58,19 @@ class Evidence(NamedTuple):
 
 def tokenize(texts: pa.Array) -> Tokens:
     """Lower-case texts and number their runs of letters and digits. Null has none."""
-    hashes, per_text, all_ends = [], [], []
-    for rows in list(balanced_slices(byte_lengths(texts), 2**20)) or [slice(0)]:
-        data, offsets = text_bytes(pc.utf8_lower(texts[rows]))
-        words = find_words(data, offsets, _in_word(data))
-        hashes.append(words.hashes())
-        per_text.append(words.per_text)
-        all_ends.append(_ends(words))
-    coded = pa.array(np.concatenate(hashes)).dictionary_encode()
-    codes = coded.indices.to_numpy()
-    example = np.empty(len(coded.dictionary), np.int64)
-    example[codes] = np.arange(len(codes))
-    ends = np.concatenate(all_ends)[example]
+    slices = list(balanced_slices(byte_lengths(texts), 2**20)) or [slice(0)]
+    codes, per_text, spellings = zip(*(_distinct_words(texts[rows]) for rows in slices))
+    firsts = starts_of(np.array([len(some) for some in spellings]))
+    spellings = np.concatenate(spellings)
+    recoded, examples = _number(spellings[:, 0])
+    codes = np.concatenate([recoded[first:][some] for first, some in zip(firsts, codes)])
+
+    word, start, end = np.hsplit(spellings[examples], 3)
     dropped_bits = 8 * np.arange(_GRAM_LENGTHS, dtype=np.uint64)
-    grams = np.hstack([ends[:, :1] >> dropped_bits, ends[:, 1:] << dropped_bits])
-    grams = scramble(scramble(grams) + np.arange(grams.shape[1], dtype=np.uint64))
-    return Tokens(codes, np.concatenate(per_text), np.column_stack([coded.dictionary, grams]))
+    features = np.hstack([word, start >> dropped_bits, end << dropped_bits])
+    for slot, values in enumerate(features.T):
+        values[:] = scramble(scramble(values) + slot)
+    return Tokens(codes, np.concatenate(per_text), features)
 
 
 def overlapping_windows(per_text: np.ndarray, width: int, stride: int) -> Windows:
@@ -86,37 +84,49 @@ def overlapping_windows(per_text: np.ndarray, width: int, stride: int) -> Window
 
 def weigh_evidence(
     tokens: Tokens, labels: np.ndarray, folds: np.ndarray
-) -> tuple[Evidence, list[np.ndarray]]:
+) -> tuple[Evidence, np.ndarray]:
     """Learn the evidence from all texts, and give each fold its words' evidence from the others.
 
     A network must be trained on the latter, or every rare word would seem to prove its own text's
     label. A word counts once between the same neighbours, so that copies prove nothing either.
     """
-    context = sequence_hashes(np.roll(tokens.features[tokens.codes, 0], 1), 3)
-    counted = np.unique(context, return_index=True)[1]
+    counts = _count_words(tokens, folds * 2 + labels, 2 * (folds.max() + 1))
+    unseen = np.zeros((len(counts) // 2, len(tokens.features), EVIDENCE_INPUTS), np.float32)
+    leaning = []
+    for slot, values in enumerate(tokens.features.T):
+        features, of_word = np.unique(values, return_inverse=True)
+        seen = np.array([np.bincount(of_word, some).astype(np.float32) for some in counts])
+        seen = seen.reshape(-1, 2, len(features))
+        total, group = seen.sum(axis=0), bisect(_FEATURE_GROUPS, slot) - 1
+        for own, strongest in zip(seen, unseen[:, :, group]):
+            np.maximum(strongest, _ratios(*total - own)[of_word], out=strongest)
+        overall = _ratios(*total)
+        leaning.append((features[overall > 0], overall[overall > 0]))
+    return Evidence(*map(np.concatenate, zip(*leaning))), unseen
+
+
+def _count_words(tokens: Tokens, classes: np.ndarray, n_classes: int) -> list[np.ndarray]:
+    """Count each word in each class of texts, once between the same two neighbours."""
+    words = len(tokens.features)
+    context = np.roll(tokens.codes, 1).astype(np.int64)
+    for neighbour in (tokens.codes, np.roll(tokens.codes, -1)):
+        context *= words
+        context += neighbour
+    order = np.argsort(context, kind="stable")
+    context.sort()
+    counted = order[is_first(context)]
     codes = tokens.codes[counted]
-    text = np.repeat(np.arange(len(labels), dtype=np.int32), tokens.per_text)[counted]
-    coded = pa.array(tokens.features.ravel()).dictionary_encode()
-    features = coded.indices.to_numpy().reshape(tokens.features.shape)
-
-    def ratios(known: np.ndarray) -> np.ndarray:
-        per_word = [
-            np.bincount(codes[(known & (labels == label))[text]], minlength=len(features))
-            for label in (0, 1)
-        ]
-        share = (per_word[1].sum() + 1) / (np.sum(per_word) + 2)
-        against, in_favour = (
-            np.bincount(features.ravel(), np.repeat(counts, features.shape[1]))
-            for counts in per_word
-        )
-        # A feature's first sighting is free, as most rare words are seen just once.
-        ratio = np.log1p(np.maximum(in_favour - 1, 0) / share) - np.log1p(against / (1 - share))
-        return np.maximum(ratio - _NOISE, 0).astype(np.float32)
-
-    overall = ratios(np.ones(len(labels), bool))
-    evidence = Evidence(coded.dictionary.to_numpy()[overall > 0], overall[overall > 0])
-    unseen = [_strongest(ratios(folds != fold)[features]) for fold in range(folds.max() + 1)]
-    return evidence, unseen
+    owners = np.repeat(classes.astype(np.int8), tokens.per_text)[counted]
+    return [
+        np.bincount(codes[owners == c], minlength=words).astype(np.int32) for c in range(n_classes)
+    ]
+
+
+def _ratios(against: np.ndarray, in_favour: np.ndarray) -> np.ndarray:
+    share = (in_favour.sum() + 1) / (in_favour.sum() + against.sum() + 2)
+    # A feature's first sighting is free, as most rare words are seen just once.
+    ratio = np.log1p(np.maximum(in_favour - 1, 0) / share) - np.log1p(against / (1 - share))
+    return np.maximum(ratio - _NOISE, 0)
 
 
 def _strongest(ratios: np.ndarray) -> np.ndarray:
@@ -133,9 +143,25 @@ def _in_word(data: np.ndarray) -> np.ndarray:
     return in_word
 
 
-def _ends(words: Words) -> np.ndarray:
-    """Give each word's first eight bytes, aligned left, and its last eight, aligned right."""
-    grams, kept = eight_grams(words.data), np.minimum(words.lengths, _LONGEST_GRAM)
+def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give the words' numbers, their count per text, and how each distinct one is spelled.
+
+    That is its hash, its first eight bytes aligned left, and its last eight aligned right.
+    """
+    data, offsets = text_bytes(pc.utf8_lower(texts))
+    words = find_words(data, offsets, _in_word(data))
+    hashes = words.hashes()
+    codes, examples = _number(hashes)
+    starts, lengths = words.starts[examples], words.lengths[examples]
+    grams, kept = eight_grams(data), np.minimum(lengths, _LONGEST_GRAM)
     spare_bits = (64 - 8 * kept).astype(np.uint64)
-    first = grams[words.starts] >> spare_bits << spare_bits
-    return np.column_stack([first, grams[words.starts + words.lengths - kept] >> spare_bits])
+    ends = grams[starts] >> spare_bits << spare_bits, grams[starts + lengths - kept] >> spare_bits
+    return codes, words.per_text, np.column_stack([hashes[examples], *ends])
+
+
+def _number(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number equal values alike, and give a position of each number."""
+    coded = pa.array(values).dictionary_encode()
+    codes, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+    examples[codes] = np.arange(len(codes))
+    return codes, examples
