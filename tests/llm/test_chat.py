@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, plan_of, with_clashing_columns
 from tierwise.llm import chat
+from tierwise.operators import joins
 from tierwise.operators.frames import small_table
 
 EVENTS = "conv_id int, turn int, message_id int, seq int, kind string, role string, text string"
@@ -99,6 +100,23 @@ def test_an_endless_conversation_is_shared_between_tasks(spark, many_partitions)
     assert chats.select(F.spark_partition_id()).distinct().count() > 4
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_digests_do_not_depend_on_how_conversations_are_cut(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    turns = {1: [0, 1], 2: list(range(9)), 3: [6], 4: [None], 5: [-8, 0], None: [0, 5, None]}
+    events = [
+        (conv_id, turn, 0, 0, "message", "assistant", f"said {turn}")
+        for conv_id, own in turns.items()
+        for turn in own
+    ]
+    audited = chat.audit(chat.format_chats(small_table(spark, events, EVENTS), part_turns=4))
+    expected = [
+        (conv_id, len(own), sha256("".join(f"said {turn}" for turn in own)))
+        for conv_id, own in turns.items()
+    ]
+    assert_rows(audited.select("conv_id", "n_turns", "loss_sha256"), expected)
+
+
 def test_empty_log(spark):
     assert chat.audit(chat.format_chats(small_table(spark, [], EVENTS))).count() == 0
 

@@ -22,6 +22,9 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierwise.operators.joins import lookup, measure
+from tierwise.sources.storage import checkpoint
+
 _RESTARTS = ("message", "edit", "regenerate")
 _KINDS = (*_RESTARTS, "delta", "delete")
 _PART = ("conv_id", "part")
@@ -183,32 +186,43 @@ def format_chats(
 def audit(chats: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Read rendered chats back, and digest each conversation's turns and masked text.
 
-    SHA-256 cannot be taken in parts, so this check, unlike the rendering, joins a conversation's
-    text into one value.
+    A conversation that has only part 0 is digested in the task that rendered it. SHA-256 cannot be
+    taken in parts, so each of the others is shuffled again and joined into one value.
     """
-    formatted = F.col("formatted")
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    part = F.struct(
-        F.isnull("part").alias("unplaced"),
-        "part",
-        F.array_join(lines, "").alias("transcript"),
-        template.loss_text(formatted, F.col("loss_spans")).alias("loss"),
+    later_parts = chats.where(~F.col("part").eqNullSafe(0))
+    continued = measure(checkpoint(later_parts.select("conv_id").distinct()))
+    short, long = (
+        _read_back(lookup(chats, continued, ["conv_id"], how), template) for how in ("anti", "semi")
     )
-    conversations = (
-        chats.withColumn("turns", template.turns(formatted))
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length(formatted)).alias("formatted_chars"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
-        )
-    )
-    loss = F.array_join("parts.loss", "")
+    conversations = short.drop("part").unionByName(_join_parts(long))
     return conversations.select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("bigint").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def _read_back(chats: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Give each part's counts, its ``transcript`` of roles and texts, and its ``loss`` text."""
+    formatted = F.col("formatted")
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return chats.withColumn("turns", template.turns(formatted)).select(
+        *_PART,
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.length(formatted).cast("bigint").alias("formatted_chars"),
+        F.array_join(lines, "").alias("transcript"),
+        template.loss_text(formatted, F.col("loss_spans")).alias("loss"),
+    )
+
+
+def _join_parts(parts: DataFrame) -> DataFrame:
+    """Add up the counts of each conversation's parts, and join their texts, the null part last."""
+    part = F.struct(F.isnull("part").alias("unplaced"), "part", "transcript", "loss")
+    in_order = F.sort_array(F.collect_list(part))
+    return parts.groupBy("conv_id").agg(
+        *(F.sum(count).alias(count) for count in ("n_turns", "formatted_chars")),
+        *(F.array_join(in_order[text], "").alias(text) for text in ("transcript", "loss")),
+    )
