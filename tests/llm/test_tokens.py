@@ -1,6 +1,7 @@
 """Token counts and SentencePiece ids, against the libraries applied to whole texts."""
 
 import random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -67,6 +68,23 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, rows, piece_model, bloc
     assert "ReusedExchange" in plan_of(found)
 
 
+def test_a_bucket_may_arrive_in_many_batches(spark, rows, piece_model, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    found = pieces.encode(documents(spark, rows[:200]), tokenizer_file(PIECE_BPE), block_bytes=2000)
+    assert_rows(found, [(doc_id, piece_model.encode(text or "")) for doc_id, text in rows[:200]])
+
+
+def test_a_bucket_answers_as_it_reads_and_segments_each_chunk_once(piece_model):
+    asked = [b" the\xff cat\xff", b" dog\xff the\xff", b" cat\xff"]
+    batches = (pa.record_batch({"to": [-1], "block": [0], "chunks": [some]}) for some in asked)
+    model = Mock(wraps=piece_model)
+    answers = pieces._segment(batches, model)
+    next(answers)
+    assert model.encode.call_count == 1
+    assert len(list(answers)) == 2
+    assert [call.args[0] for call in model.encode.call_args_list] == [[" the", " cat"], [" dog"]]
+
+
 def test_no_piece_crosses_a_chunk(piece_model):
     may_cut = pieces.cut_table(piece_model)
     content = tokenizer_file(PIECE_BPE).read_bytes()

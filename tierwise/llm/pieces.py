@@ -10,7 +10,7 @@ and each distinct word of the corpus needs segmenting only once:
 3. The answers are joined to the outline, which looks up the ids position by position.
 
 Rows are packets of many chunks, because a row per word would shuffle several times the corpus.
-Even the most frequent word travels only once per block.
+Even the most frequent word travels only once per block, and its bucket is never held whole.
 """
 
 import math
@@ -90,6 +90,9 @@ def encode(
         for block, rows in enumerate(by_bytes(batches, "text", block_bytes), first):
             yield from _split_block(block, rows, model.value, may_cut, buckets)
 
+    def segment(bucket: Batches) -> Batches:
+        return _segment(bucket, segmenter.value)
+
     def assemble(outline: pa.Table, answers: pa.Table) -> pa.Table:
         encoded = _assemble(outline, answers, model.value.vocab_size())
         if decode_too:
@@ -100,7 +103,7 @@ def encode(
     # the texts are cut only once; each of its two readers passes over the other's packets.
     in_order = texts.sortWithinPartitions("id", "text")
     packets = in_order.mapInArrow(split, from_arrow_schema(_PACKET)).repartition("to").groupBy("to")
-    answers = packets.applyInArrow(lambda asked: _segment(asked, segmenter.value), _ANSWERS)
+    answers = packets.applyInArrow(segment, _ANSWERS)
     joined = packets.cogroup(answers.groupBy("to"))
     encoded = joined.applyInArrow(assemble, from_arrow_schema(result))
     return encoded.withColumnRenamed("id", id_column)
@@ -186,16 +189,29 @@ def _split_block(
     yield pa.RecordBatch.from_pylist([outline], _PACKET)
 
 
-def _segment(packets: pa.Table, model: SentencePieceProcessor) -> pa.Table:
-    """Segment each distinct chunk of a bucket once, and answer every packet in its own order."""
-    packets = packets.filter(pc.is_valid(packets["chunks"]))
-    data, borders, starts = _unpacked(packets["chunks"], _END)
-    coded = _strings(np.diff(borders), data).dictionary_encode()
-    chunks = coded.dictionary.to_pylist()
-    table = pa.array(model.encode(chunks, num_threads=1) if chunks else [], pa.list_(pa.int32()))
-    ids = table.take(coded.indices)
-    answers = _packets(ids.values.to_numpy(), ids.offsets.to_numpy(), starts, model.vocab_size())
-    return pa.table({"to": packets["block"], "bucket": ~packets["to"].to_numpy(), "ids": answers})
+def _segment(bucket: Batches, model: SentencePieceProcessor) -> Batches:
+    """Segment each distinct chunk of a bucket once, and answer every packet in its own order.
+
+    Packets are answered as they arrive, so only the table of distinct chunks stays in memory.
+    """
+    known, table = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+    end = model.vocab_size()
+    for batch in bucket:
+        packets = batch.filter(pc.is_valid(batch["chunks"]))
+        if not len(packets):
+            continue
+        data, borders, starts = _unpacked(packets["chunks"], _END)
+        chunks = _strings(np.diff(borders), data)
+        coded = pa.concat_arrays([known, chunks]).dictionary_encode()
+        if unseen := coded.dictionary[len(known) :].to_pylist():
+            segmented = pa.array(model.encode(unseen, num_threads=1), table.type)
+            table = pa.concat_arrays([table, segmented])
+        ids = table.take(coded.indices[len(known) :])
+        known = coded.dictionary
+        answers = _packets(ids.values.to_numpy(), ids.offsets.to_numpy(), starts, end)
+        yield pa.record_batch(
+            {"to": packets["block"], "bucket": ~packets["to"].to_numpy(), "ids": answers}
+        )
 
 
 def _assemble(outline: pa.Table, answers: pa.Table, vocabulary: int) -> Batches:
@@ -203,7 +219,7 @@ def _assemble(outline: pa.Table, answers: pa.Table, vocabulary: int) -> Batches:
     if not outline["numbers"][0].is_valid:
         return
     per_text, codes, homes = map(_unpack, outline["numbers"][0].as_py())
-    ids, borders, _ = _unpacked(answers.sort_by("bucket")["ids"], vocabulary)
+    ids, borders, _ = _unpacked(answers.sort_by("bucket")["ids"].combine_chunks(), vocabulary)
     by_code = np.argsort(np.argsort(homes, kind="stable"))
     table = pa.ListArray.from_arrays(borders.astype(np.int32), ids.astype(np.int32)).take(by_code)
 
@@ -227,9 +243,9 @@ def _packets(values: np.ndarray, borders: np.ndarray, starts: np.ndarray, end: i
     return _strings(sizes, closed).view(pa.binary())
 
 
-def _unpacked(packets: pa.ChunkedArray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _unpacked(packets: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Undo ``_packets``, giving the values, the sequences' borders and each packet's first one."""
-    data, offsets = text_bytes(packets.combine_chunks())
+    data, offsets = text_bytes(packets)
     closed = data.view(np.min_scalar_type(end))
     ends = np.flatnonzero(closed == end)
     starts = np.searchsorted(ends, offsets[:-1] // closed.itemsize)
