@@ -140,6 +140,13 @@ def test_odds_ratios_equal_newtons_method(spark, folder):
     assert found == pytest.approx(dict(zip(design.columns, np.exp(weights))), rel=1e-7)
 
 
+def test_odds_ratios_do_not_depend_on_a_traits_unit(cohort):
+    richest = cohort.agg(F.max(F.abs("wealth"))).first()[0]
+    extreme = {"wealth": F.col("wealth") / richest * 1.7e308, "income": F.col("income") * 1e-300}
+    found = dict(investors.odds_ratios(cohort.withColumns(extreme)).collect())
+    assert found == pytest.approx(dict(investors.odds_ratios(cohort).collect()), rel=1e-6)
+
+
 def test_predicted_income_beats_the_median(spark, data_dir, caplog):
     caplog.set_level(logging.INFO, "tierwise")
     rows = queries.income_model_imputation(spark, data_dir).toPandas().set_index("sheet_row")

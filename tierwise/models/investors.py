@@ -1,7 +1,7 @@
 """Predicting and explaining which young customers invest."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.ml import Estimator, PipelineModel
@@ -167,7 +167,7 @@ def odds_ratios(cohort: DataFrame) -> DataFrame:
     coefficients, leaving the intercept free. It is empty unless investors and others both occur.
     """
     rows = checkpoint(cohort.select(LABEL, *EXPLAINED_TRAITS))
-    rows = impute_median(rows, EXPLAINED_TRAITS)
+    rows = _within_one(impute_median(rows, EXPLAINED_TRAITS), EXPLAINED_TRAITS)
     label, *traits = column_report(
         rows,
         [LABEL, *EXPLAINED_TRAITS],
@@ -191,6 +191,12 @@ def odds_ratios(cohort: DataFrame) -> DataFrame:
     return small_table(cohort.sparkSession, ratios, "feature string, odds_ratio double")
 
 
+def _within_one(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Divide each column by its largest magnitude, so that no sum or square of it overflows."""
+    peaks = rows.agg(*(F.max(F.abs(column)) for column in columns)).first()
+    return rows.withColumns({name: F.col(name) / (peak or 1) for name, peak in zip(columns, peaks)})
+
+
 def _scored_test_rows(cohort: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
     scored = cohort.where("split = 'test'")
     for name, model in models.items():
