@@ -5,7 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.compare import assert_rows
+from tests.samples import hours, make_sheet, make_updates
+from tierwise.jobs.history import write_month_ends
 from tierwise.operators import joins
+from tierwise.operators.rows import latest_per_key
 from tierwise.queries import cleaning, products, profiles, tiers, workbooks
 
 
@@ -48,6 +52,30 @@ def test_only_file_names_are_shuffled_on_the_way_to_the_export(
     assert re.findall(r"Exchange (\w+\(\w+)", "".join(written)) == ["rangepartitioning(file_name"]
 
 
+def test_rows_are_shuffled_once_for_all_month_ends(spark, tmp_path, written):
+    sheet = make_sheet(spark, [{"customer_id": key} for key in (1, 2, 2, None)])
+    days = ((1, 3), (1, 2), (3, 40), (1, 70), (3, 71))
+    updates = [{"customer_id": key, "changed_at": hours(24 * day)} for key, day in days]
+    write_month_ends(sheet, make_updates(spark, updates), str(tmp_path))
+    assert sum("Exchange" in plan for plan in written) == 1
+
+    months = spark.read.parquet(str(tmp_path / "month_ends"))
+    expected = [
+        *((1, 1, "updated", 1), (1, 2, "sheet", None)),
+        *((2, 1, "updated", 1), (2, 2, "sheet", None), (2, 3, "inserted", 3)),
+        *((3, 1, "updated", 4), (3, 2, "sheet", None), (3, 3, "inserted", 5)),
+    ]
+    found = months.selectExpr("month(month_end)", "customer_id", "origin", "update_id")
+    assert_rows(found, expected)
+
+
+def test_latest_rows_are_cut_down_and_narrowed_before_the_shuffle(spark, tmp_path, plan_of):
+    path = str(tmp_path / "rows")
+    spark.range(9).selectExpr("id % 2 AS key", "id", "-id AS unread").write.parquet(path)
+    plan = plan_of(latest_per_key(spark.read.parquet(path), "key", ["id"]).select("id"))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*1, Partial", plan) and "unread" not in plan
+
+
 def test_archived_workbooks_are_unpacked_where_they_are_scanned(spark, data_dir, plan_of):
     plan = plan_of(workbooks.infer_workbook_schema(spark, data_dir))
     assert plan.count("FileScan") == 1 and "Exchange" not in plan.partition("MapInArrow")[2]

@@ -1,6 +1,9 @@
 """Keeping past states: every version of each customer, and the portfolio at each month's end."""
 
 import logging
+from datetime import date
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +18,12 @@ from tierwise.schema import ROW_TYPES, UPDATE_TYPES
 from tierwise.sources.keyed import KeyedTable
 from tierwise.sources.published import Published
 from tierwise.sources.storage import stash
+from tierwise.tasks import together
 
 log = logging.getLogger(__name__)
 
+MONTHS_AT_ONCE = 3
+
 
 class StoredHistory:
     """The table ``customer_history`` in an output folder.
@@ -62,23 +68,25 @@ def write_month_ends(
 ) -> DataFrame:
     """Publish the enriched portfolio for each month with updates, and give the segments' totals.
 
-    A month lies at ``month_ends/month_end=<date>``, where a rerun replaces it. Each builds on the
-    one before, but has its own medians and tiers.
+    A month lies at ``month_ends/month_end=<date>``, where a rerun replaces it. The versions of all
+    months are chosen once, and each month picks its own and has its own medians and tiers.
     """
     require_columns(sheet, ROW_TYPES)
     require_columns(updates, UPDATE_TYPES)
     spark = sheet.sparkSession
     changes, month_end = refresh.update_versions(updates), history.month_end("effective_at")
-    standing = refresh.sheet_versions(sheet)
-    totals = [small_table(spark, [], history.TREND_SCHEMA)]
-    for (day,) in sorted(changes.select(month_end).distinct().collect()):
-        merged = refresh.winning_versions(standing.unionByName(changes.where(month_end == day)))
-        standing = stash(merged, "month-end")
+    states = stash(history.month_end_states(sheet, updates), "month-end-states")
+
+    def publish(day: date) -> DataFrame:
         enriched = Published(spark, f"{output}/month_ends/month_end={day}").replace(
-            refresh.enriched_portfolio(standing, rules)
+            refresh.enriched_portfolio(history.standing_at(states, day), rules)
         )
         log.info("the portfolio had %d customers on %s", enriched.count(), day)
-        totals.append(history.segment_totals(enriched).withColumn("month_end", F.lit(day)))
+        return history.segment_totals(enriched).withColumn("month_end", F.lit(day))
+
+    totals = [small_table(spark, [], history.TREND_SCHEMA)]
+    for days in batched(sorted(changes.select(month_end).distinct().collect()), MONTHS_AT_ONCE):
+        totals += together(spark, *(partial(publish, day) for (day,) in days))
     return union_all(totals)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions import sqltext
@@ -25,9 +25,14 @@ def latest_per_key(
 
     ``extra`` names aggregates over all of a key's rows, which replace columns of the same name.
     Each task reduces its own rows first, so a very busy key sends one row per task to the shuffle.
+    Without ``extra`` the rows are ranked and not aggregated, which copies less and lets Spark leave
+    out the columns that no later step reads.
     """
     keys = [key] if isinstance(key, str) else key
     others = [sqltext.name(column) for column in df.columns if column not in (*keys, *extra)]
+    if not extra and not df.isStreaming:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+        return df.withColumn("_place", place).where("_place = 1").select(*keys, *others)
     latest = F.max_by(F.expr(f"struct({', '.join(others)})"), F.struct(*order)).alias("_latest")
     aggregates = (value.alias(column) for column, value in extra.items())
     return df.groupBy(*keys).agg(latest, *aggregates).select(*keys, "_latest.*", *extra)

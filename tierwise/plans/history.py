@@ -1,6 +1,8 @@
 """Customers over time: their versions, and the portfolio at each month's end."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions import sqltext
@@ -10,6 +12,7 @@ from tierwise.operators.ranking import number_rows, previous_value
 from tierwise.operators.rows import latest_per_key
 from tierwise.plans.cleaning import is_customer
 from tierwise.plans.enrichment import UNBANDED
+from tierwise.plans.refresh import RECENCY, sheet_versions, update_versions
 from tierwise.plans.segments import UNTIERED
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.schema import SHEET_COLUMNS
@@ -75,6 +78,34 @@ def month_end(instant: str) -> Column:
     return F.last_day(F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int")))
 
 
+def month_end_states(sheet: DataFrame, updates: DataFrame) -> DataFrame:
+    """Give each customer's sheet version and their last version of every month with an update.
+
+    A version stands from the month's end ``since`` up to, but not at, the month's end ``until``.
+    Null leaves that side open.
+    """
+    changes = update_versions(updates).withColumn("since", month_end("effective_at"))
+    first_changes = changes.groupBy("customer_id").agg(F.min("since").alias("until"))
+    starting = sheet_versions(sheet).join(first_changes.hint("merge"), "customer_id", "left")
+
+    listed = sheet.select("customer_id").distinct().withColumn("in_sheet", F.lit(True))
+    by_month = Window.partitionBy("customer_id").orderBy("since")
+    updated = (
+        latest_per_key(changes.drop("in_sheet"), ["customer_id", "since"], RECENCY)
+        .withColumn("until", F.lead("since").over(by_month))
+        .join(listed.hint("merge"), "customer_id", "left")
+        .fillna(False, ["in_sheet"])
+    )
+    return starting.unionByName(updated, allowMissingColumns=True)
+
+
+def standing_at(states: DataFrame, day: date) -> DataFrame:
+    """Pick from ``month_end_states`` each customer's version at the end of one month."""
+    begun = F.col("since").isNull() | (F.col("since") <= day)
+    lasting = F.col("until").isNull() | (F.col("until") > day)
+    return states.where(begun & lasting).drop("since", "until")
+
+
 def segment_totals(enriched: DataFrame) -> DataFrame:
     """Count customers and investors, and add up wealth and gaps, per age band and tier."""
     band = fill_constant(F.col("age_band"), UNBANDED).alias("age_band")
