@@ -25,6 +25,7 @@ from tierwise.sources.files import open_folder
 from tierwise.sources.listing import Workbooks
 from tierwise.sources.published import Published
 from tierwise.sources.workbooks import read_strictly
+from tierwise.sources.xlsx import TEXT_CLOSE, TEXT_OPEN
 from tierwise.tasks import send_with_tasks
 
 log = logging.getLogger(__name__)
@@ -35,8 +36,6 @@ XML_BYTES_PER_WORKBOOK = 2**30
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = "file_name string, size_bytes bigint, row_count bigint"
 
-_TEXT_OPEN, _TEXT_CLOSE = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
-
 # What a cell must spell as _xHHHH_: characters that XML cannot hold or would turn into line feeds,
 # and an underscore that could be taken for the start of such a spelling.
 _NEEDS_ESCAPE = r"[\x00-\x08\x0B-\x1F\x{FFFE}\x{FFFF}]|_(?=x[0-9A-Fa-f]{4})"
@@ -77,7 +76,7 @@ def export_workbooks(
         raise ValueError(f"a workbook holds 1 to {xlsx.MAX_DATA_ROWS} data rows")
     spark = df.sparkSession
     xml = df.selectExpr(f"binary(concat({', '.join(map(_cell_xml, df.schema))})) AS cells")
-    header = "".join(_TEXT_OPEN + escape(column) + _TEXT_CLOSE for column in df.columns).encode()
+    header = "".join(TEXT_OPEN + escape(column) + TEXT_CLOSE for column in df.columns).encode()
 
     with Published(spark, folder).writing() as edition:
         uri = storage.full_uri(spark, edition.staging)
@@ -107,7 +106,7 @@ def _cell_xml(field: StructField) -> str:
         cell = f"concat('<c><v>', {value}, '</v></c>')"
     else:
         text = f"left(nullif(string({value}), ''), {xlsx.MAX_TEXT_LENGTH})"
-        cell = f"concat('{_TEXT_OPEN}', {_escaped(text)}, '{_TEXT_CLOSE}')"
+        cell = f"concat('{TEXT_OPEN}', {_escaped(text)}, '{TEXT_CLOSE}')"
     return f"coalesce({cell}, '<c/>')"
 
 

@@ -12,14 +12,15 @@ Error cells and empty texts are empty, and a row of empty cells is no row.
 import marshal
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import batched, count
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tierwise.sources import storage, xlsx
+from tierwise.sources import compact, storage, xlsx
 from tierwise.sources.files import open_folder
 from tierwise.sources.listing import Workbooks
 from tierwise.tasks import send_with_tasks
@@ -29,6 +30,9 @@ RECORDS_PER_BATCH = 1024
 
 _Layout = Callable[[Mapping[str, int], xlsx.Cells], list]
 
+# Some records of one file, column by column. The columns that are left out are null.
+_Chunk = dict[str, Sequence]
+
 
 def cells_under(workbooks: Workbooks, wanted: Sequence[str]) -> DataFrame:
     """Give records whose ``cells`` are the stored texts under these headers, in this order."""
@@ -36,7 +40,7 @@ def cells_under(workbooks: Workbooks, wanted: Sequence[str]) -> DataFrame:
     def lay_out(headers: Mapping[str, int], cells: xlsx.Cells) -> list:
         return [cell and cell[1] for cell in map(cells.get, map(headers.get, wanted))]
 
-    return _records(workbooks, lay_out, pa.string())
+    return _records(workbooks, lay_out, pa.string(), wanted)
 
 
 def all_cells(workbooks: Workbooks) -> DataFrame:
@@ -49,7 +53,13 @@ def all_cells(workbooks: Workbooks) -> DataFrame:
     return _records(workbooks, lay_out, cell_type)
 
 
-def _records(workbooks: Workbooks, lay_out: _Layout, cell_type: pa.DataType) -> DataFrame:
+def _records(
+    workbooks: Workbooks,
+    lay_out: _Layout,
+    cell_type: pa.DataType,
+    wanted: Sequence[str] | None = None,
+) -> DataFrame:
+    """Unpack the files. If only the texts under ``wanted`` count, compact ones go in blocks."""
     uri = workbooks.folder and storage.full_uri(workbooks.files.sparkSession, workbooks.folder)
     schema = pa.schema(
         {
@@ -64,10 +74,18 @@ def _records(workbooks: Workbooks, lay_out: _Layout, cell_type: pa.DataType) ->
     )
 
     def unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count(1)
-        files = (_unpack(*file, lay_out, numbers) for file in _fetched(batches, uri))
-        for chunk in batched((record for file in files for record in file), RECORDS_PER_BATCH):
-            yield pa.record_batch(list(zip(*chunk)), schema=schema)
+        next_row = 1
+        for name, content in _fetched(batches, uri):
+            in_blocks = wanted is not None and compact.is_compact(content)
+            chunks = _unpack_compact(content, wanted) if in_blocks else _unpack(content, lay_out)
+            for chunk in chunks:
+                size = 1
+                if "source_row" in chunk:
+                    size = len(chunk["source_row"])
+                    chunk["task_row"] = np.arange(next_row, next_row + size)
+                    next_row += size
+                blank = {field.name: pa.nulls(size, field.type) for field in schema}
+                yield pa.record_batch(blank | chunk | {"file_name": pa.repeat(name, size)}, schema)
 
     files = _dealt_out(workbooks.files) if uri else workbooks.files.select("file_name", "content")
     return files.mapInArrow(unpack_files, from_arrow_schema(schema))
@@ -97,15 +115,13 @@ def _fetched(batches: Iterator[pa.RecordBatch], uri: str | None) -> Iterator[tup
         yield file["file_name"], content
 
 
-def _unpack(name: str, content: bytes, lay_out: _Layout, numbers: Iterator[int]) -> Iterator[tuple]:
+def _unpack(content: bytes, lay_out: _Layout) -> Iterator[_Chunk]:
     headers: dict[str, int] = {}
 
     def data_rows() -> Iterator[tuple]:
         for number, cells in xlsx.read_rows(content):
             if number == 1:
-                for column, (kind, text) in sorted(cells.items()):
-                    if kind == "text":
-                        headers.setdefault(text, column)
+                headers.update(_headers(cells))
             elif cells:
                 yield number, lay_out(headers, cells)
 
@@ -114,12 +130,30 @@ def _unpack(name: str, content: bytes, lay_out: _Layout, numbers: Iterator[int])
         chunks = batched(data_rows(), RECORDS_PER_BATCH)
         held = [(len(chunk), zlib.compress(marshal.dumps(chunk), 1)) for chunk in chunks]
     except xlsx.DAMAGE as error:
-        yield name, None, None, None, None, None, f"{type(error).__name__}: {error}"
+        yield {"problem": [f"{type(error).__name__}: {error}"]}
         return
     for _, packed in held:
-        for source_row, cells in marshal.loads(zlib.decompress(packed)):
-            yield name, source_row, cells, next(numbers), None, None, None
-    yield name, None, None, None, list(headers), sum(rows for rows, _ in held), None
+        source_rows, cells = zip(*marshal.loads(zlib.decompress(packed)))
+        yield {"source_row": source_rows, "cells": cells}
+    yield {"headers": [list(headers)], "data_rows": [sum(rows for rows, _ in held)]}
+
+
+def _unpack_compact(content: bytes, wanted: Sequence[str]) -> Iterator[_Chunk]:
+    _, first_row = next(xlsx.read_rows(content))
+    headers, data_rows = _headers(first_row), 0
+    for source_rows, cells in compact.read_rows(content, [headers.get(name, 0) for name in wanted]):
+        if len(source_rows):
+            data_rows += len(source_rows)
+            yield {"source_row": source_rows, "cells": cells}
+    yield {"headers": [list(headers)], "data_rows": [data_rows]}
+
+
+def _headers(first_row: xlsx.Cells) -> dict[str, int]:
+    headers: dict[str, int] = {}
+    for column, (kind, text) in sorted(first_row.items()):
+        if kind == "text":
+            headers.setdefault(text, column)
+    return headers
 
 
-send_with_tasks(__name__, xlsx.__name__)
+send_with_tasks(__name__, compact.__name__, xlsx.__name__)
