@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_rows
 from tests.samples import hours, make_sheet, make_updates
-from tierwise.jobs.history import write_month_ends
+from tierwise.jobs.history import StoredHistory, write_month_ends
 from tierwise.operators import joins
 from tierwise.operators.rows import latest_per_key
 from tierwise.queries import cleaning, products, profiles, tiers, workbooks
@@ -53,17 +53,18 @@ def test_only_file_names_are_shuffled_on_the_way_to_the_export(
 
 
 def test_rows_are_shuffled_once_for_all_month_ends(spark, tmp_path, written):
-    sheet = make_sheet(spark, [{"customer_id": key} for key in (1, 2, 2, None)])
+    sheet = make_sheet(spark, [{"customer_id": key} for key in (1, 2, 2, 4, None)])
     days = ((1, 3), (1, 2), (3, 40), (1, 70), (3, 71))
     updates = [{"customer_id": key, "changed_at": hours(24 * day)} for key, day in days]
     write_month_ends(sheet, make_updates(spark, updates), str(tmp_path))
-    assert sum("Exchange" in plan for plan in written) == 1
+    assert sum(bool(re.search(r"\bExchange", plan)) for plan in written) == 1
 
     months = spark.read.parquet(str(tmp_path / "month_ends"))
     expected = [
         *((1, 1, "updated", 1), (1, 2, "sheet", None)),
         *((2, 1, "updated", 1), (2, 2, "sheet", None), (2, 3, "inserted", 3)),
         *((3, 1, "updated", 4), (3, 2, "sheet", None), (3, 3, "inserted", 5)),
+        *((month, 4, "sheet", None) for month in (1, 2, 3)),
     ]
     found = months.selectExpr("month(month_end)", "customer_id", "origin", "update_id")
     assert_rows(found, expected)
@@ -76,6 +77,13 @@ def test_latest_rows_are_cut_down_and_narrowed_before_the_shuffle(spark, tmp_pat
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*1, Partial", plan) and "unread" not in plan
 
 
+def test_a_batch_of_history_takes_one_shuffle(spark, tmp_path, written):
+    history = StoredHistory(spark, str(tmp_path))
+    history.start_from(make_sheet(spark, [{"customer_id": 1}]))
+    history.add(make_updates(spark, [{"customer_id": key, "wealth": 1.0} for key in (1, 2)]))
+    assert re.findall(r"\bExchange (\w+\(\w+)", written[-1]) == ["hashpartitioning(customer_id"]
+
+
 def test_archived_workbooks_are_unpacked_where_they_are_scanned(spark, data_dir, plan_of):
     plan = plan_of(workbooks.infer_workbook_schema(spark, data_dir))
     assert plan.count("FileScan") == 1 and "Exchange" not in plan.partition("MapInArrow")[2]

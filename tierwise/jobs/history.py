@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierwise.operators.columns import require_columns
 from tierwise.operators.frames import small_table, union_all
-from tierwise.operators.joins import lookup
+from tierwise.operators.joins import rows_with_keys
 from tierwise.operators.rows import latest_per_key
 from tierwise.plans import history, refresh
 from tierwise.rules import DEFAULT_RULES, Rules
@@ -50,10 +50,7 @@ class StoredHistory:
         """Add a batch, correcting periods for late updates. Batches may overlap or come again."""
         require_columns(updates, UPDATE_TYPES)
         arrived = refresh.update_versions(updates).select(*history.STATE_COLUMNS)
-        touched = arrived.select("customer_id").distinct()
-        known = lookup(
-            self.states.read().select(*arrived.columns), touched, ["customer_id"], "semi"
-        )
+        known = rows_with_keys(self.states.read().select(*arrived.columns), arrived, "customer_id")
         revision = F.lit(self.states.current_writes()[-1].number)
         numbered = history.number_versions(known.unionByName(arrived))
         self.states.upsert(numbered.withColumn("revision", revision))

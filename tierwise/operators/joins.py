@@ -16,6 +16,10 @@ BROADCAST_BYTES = 32 * 2**20
 HOT_ROWS = 50_000
 HOT_KEYS = 1000
 
+# The filter that stands in for any number of keys: blocks of 64-bit words, 8 MB at most.
+FILTER_BLOCKS = 2**16
+_BLOCK_WORDS = 16
+
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 
 
@@ -81,6 +85,32 @@ def lookup(
     return join_on(spread, entries, [*on, "_salt"], how).drop("_salt")
 
 
+def sift(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Keep all rows whose integer ``key`` occurs in ``keys``, and few others, without a shuffle.
+
+    Each key sets a bit in a broadcast filter of bounded size. A fuller one only keeps more others.
+    """
+    digest = f"xxhash64(bigint({sqltext.name(key)}))"
+    bit = f"shiftleft(1L, int({digest} & 63))"
+    word = f"pmod(shiftright({digest}, 6), {_BLOCK_WORDS})"
+    block = F.expr(f"pmod(shiftright({digest}, 32), {FILTER_BLOCKS})").alias("_block")
+    words = sqltext.array(f"bit_or(if({word} = {n}, {bit}, 0L))" for n in range(_BLOCK_WORDS))
+    blocks = checkpoint(keys.groupBy(block).agg(F.expr(words).alias("_words")))
+    marked = rows.select("*", block).join(F.broadcast(blocks), "_block")
+    return marked.where(f"(_words[int({word})] & {bit}) != 0").drop("_block", "_words")
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose integer ``key`` occurs in ``keys``, where that is a small part of them.
+
+    If the keys are too many to broadcast, sifting keeps most other rows out of the join's shuffle.
+    """
+    wanted = measure(checkpoint(keys.select(key).distinct()))
+    if not wanted.is_small:
+        rows = sift(rows, wanted.df, key)
+    return lookup(rows, wanted, [key], "semi")
+
+
 def _row_bytes(df: DataFrame) -> Column:
     """Estimate the memory one row takes in a broadcast hash table."""
     terms = [f"{24 + 8 * len(df.columns)}L"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierwise.functions import sqltext
 from tierwise.functions.missing import fill_constant
-from tierwise.operators.joins import lookup
+from tierwise.operators.joins import lookup, measure
 from tierwise.operators.ranking import number_rows, previous_value
 from tierwise.operators.rows import latest_per_key
 from tierwise.plans.cleaning import is_customer
@@ -25,38 +25,30 @@ TREND_SCHEMA = (
     " total_wealth double, total_gap double, mean_tenure double"
 )
 
+# The most states of one customer that a single task is given.
+STATES_PER_TASK = 50_000
+
+_IS_VERSION = "changed_columns IS DISTINCT FROM ''"
+
 
 def number_versions(states: DataFrame) -> DataFrame:
     """Put all states of some customers in order, and add what makes each a version.
 
     The sheet's state has no ``effective_at`` and comes first. Of simultaneous updates the greatest
     id counts. A state equal to the one before it gets no ``version``, but is kept, because a late
-    update may yet come between them. Nothing gathers a customer's states in one task.
+    update may yet come between them. Most customers take one shuffle. The states of those who have
+    very many are not gathered in one task, but sliced by time.
 
     Returns:
         The states with ``changed_columns``, ``version`` and ``valid_to``.
     """
-    distinct = checkpoint(latest_per_key(states.select(*STATE_COLUMNS), STATE_KEY, ["update_id"]))
-    packed = distinct.select(*STATE_KEY, "update_id", F.struct(*SHEET_COLUMNS).alias("now"))
-    differing = (
-        f"if(now.{column} <=> before.{column}, NULL, {sqltext.text(column)})"
-        for column in sorted(SHEET_COLUMNS)
-    )
-    changes = f"if(before IS NULL, NULL, concat_ws(',', {', '.join(differing)})) AS changed_columns"
-    compared = previous_value(packed, ["customer_id"], ["effective_at"], "now", "before")
-    compared = checkpoint(compared.selectExpr("now.*", "effective_at", "update_id", changes))
-
-    is_version = F.expr("changed_columns IS DISTINCT FROM ''")
-    placed = number_rows(compared.where(is_version), STATE_KEY, "place")
-    firsts = placed.groupBy("customer_id").agg(F.min("place").alias("first"))
-    successors = placed.selectExpr("customer_id", "place - 1 AS place", "effective_at AS valid_to")
-    return (
-        lookup(placed, firsts, ["customer_id"])
-        .join(successors.hint("merge"), ["customer_id", "place"], "left")
-        .withColumn("version", F.expr("place - first + 1"))
-        .drop("place", "first")
-        .unionByName(compared.where(~is_version), allowMissingColumns=True)
-    )
+    states = states.select(*STATE_COLUMNS)
+    sizes = states.groupBy("customer_id").count()
+    busy = measure(checkpoint(sizes.where(F.col("count") > STATES_PER_TASK).drop("count")))
+    if not busy.rows:
+        return _number_by_customer(states)
+    ordinary = _number_by_customer(lookup(states, busy, ["customer_id"], "anti"))
+    return ordinary.unionByName(_number_in_slices(lookup(states, busy, ["customer_id"], "semi")))
 
 
 def versions(states: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -82,7 +74,8 @@ def month_end_states(sheet: DataFrame, updates: DataFrame) -> DataFrame:
     """Give each customer's sheet version and their last version of every month with an update.
 
     A version stands from the month's end ``since`` up to, but not at, the month's end ``until``.
-    Null leaves that side open.
+    Null leaves that side open. The result is cheap to read again: contested versions are chosen
+    once and stored, and most rows of customers with a single state come straight from the sheet.
     """
     changes = update_versions(updates).withColumn("since", month_end("effective_at"))
     first_changes = changes.groupBy("customer_id").agg(F.min("since").alias("until"))
@@ -117,3 +110,51 @@ def segment_totals(enriched: DataFrame) -> DataFrame:
         F.expr("coalesce(sum(gap), 0) AS total_gap"),
         F.expr("avg(tenure) AS mean_tenure"),
     )
+
+
+def _number_by_customer(states: DataFrame) -> DataFrame:
+    """Number the states with windows that all share one shuffle and one sort."""
+    in_time = "PARTITION BY customer_id ORDER BY effective_at"
+    distinct = latest_per_key(states.repartition("customer_id"), STATE_KEY, ["update_id"])
+    paired = _packed(distinct).selectExpr("*", f"lag(now) OVER ({in_time}) AS before")
+    version = f"count_if({_IS_VERSION}) OVER ({in_time} ROWS UNBOUNDED PRECEDING)"
+    valid_to = f"lead(if({_IS_VERSION}, effective_at, NULL)) IGNORE NULLS OVER ({in_time})"
+    return _compared(paired).selectExpr(
+        "*",
+        f"if({_IS_VERSION}, {valid_to}, NULL) AS valid_to",
+        f"if({_IS_VERSION}, {version}, NULL) AS version",
+    )
+
+
+def _number_in_slices(states: DataFrame) -> DataFrame:
+    """Number the states with range sorts, which spread each customer over many tasks."""
+    distinct = checkpoint(latest_per_key(states, STATE_KEY, ["update_id"]))
+    paired = previous_value(_packed(distinct), ["customer_id"], ["effective_at"], "now", "before")
+    compared = checkpoint(_compared(paired))
+
+    is_version = F.expr(_IS_VERSION)
+    placed = number_rows(compared.where(is_version), STATE_KEY, "place")
+    firsts = placed.groupBy("customer_id").agg(F.min("place").alias("first"))
+    successors = placed.selectExpr("customer_id", "place - 1 AS place", "effective_at AS valid_to")
+    return (
+        lookup(placed, firsts, ["customer_id"])
+        .join(successors.hint("merge"), ["customer_id", "place"], "left")
+        .withColumn("version", F.expr("place - first + 1"))
+        .drop("place", "first")
+        .unionByName(compared.where(~is_version), allowMissingColumns=True)
+    )
+
+
+def _packed(states: DataFrame) -> DataFrame:
+    return states.select(*STATE_KEY, "update_id", F.struct(*SHEET_COLUMNS).alias("now"))
+
+
+def _compared(paired: DataFrame) -> DataFrame:
+    """Unpack the state ``now``, and name the columns in which it differs from ``before``."""
+    differing = (
+        f"if(now.{column} <=> before.{column}, NULL, {sqltext.text(column)})"
+        for column in sorted(SHEET_COLUMNS)
+    )
+    changes = f"if(before IS NULL, NULL, concat_ws(',', {', '.join(differing)})) AS changed_columns"
+    values = (f"now.{column}" for column in SHEET_COLUMNS if column != "customer_id")
+    return paired.selectExpr("customer_id", *values, "effective_at", "update_id", changes)
