@@ -1,15 +1,18 @@
 """The corpus queries on the sample tables, against SQL, the tokenizers or their promises."""
 
 import hashlib
+import random
 import zlib
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.compare import assert_rows, assert_same_table, rows_of
+from tests.llm.corpora import prose
 from tierwise.llm import queries, queries_sql
 from tierwise.llm.vocabularies import tokenizer_file
 
@@ -34,6 +37,34 @@ def test_query_matches_sql(spark, data_dir, name):
     assert_same_table(getattr(queries, name)(spark, data_dir), expected)
 
 
+def test_repeated_passages_give_the_text_that_is_left(spark, tmp_path):
+    # Made up for the test. In UTF-8, é and ĩ end in the same byte, and ä and ö begin with one.
+    dice = random.Random(3)
+    passage, unique, short = prose(dice, 80), prose(dice, 80), prose(dice, 20)
+    size = len(passage.encode())
+    cases = [
+        (f"one<{passage}>two", size, 1, b"one<>two", "one<>two"),
+        (f"[{passage}|{passage}]", 2 * size, 2, b"[|]", "[|]"),
+        (f"é{passage}ä!", size + 2, 1, b"\xc3\xa4!", "é!"),
+        (f"ĩ{passage}ö?", size + 2, 1, b"\xc4\xb6?", "ĩ?"),
+        (passage, size, 1, b"", ""),
+        *((text, 0, 0, text.encode(), text) for text in (unique, short, short, "")),
+        (None, 0, 0, b"", None),
+    ]
+    docs = pa.table({"doc_id": range(len(cases)), "text": [text for text, *_ in cases]})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    expected = [
+        (doc_id, len((text or "").encode()), removed, spans, hashlib.sha256(kept).hexdigest(), rest)
+        for doc_id, (text, removed, spans, kept, rest) in enumerate(cases)
+    ]
+    found = queries.repeated_passages(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    assert_rows(found, expected)
+    with duckdb.connect() as database:
+        database.register("documents", docs)
+        assert_same_table(found, database.sql(queries_sql.REPEATED_PASSAGES).to_arrow_table())
+
+
 def test_token_counts(spark, data_dir, texts):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(queries.BYTE_BPE)))
     encoded = tokenizer.encode_batch([*texts.values()])

@@ -70,13 +70,18 @@ covered AS (
     FROM counted WINDOW along AS (PARTITION BY doc_id ORDER BY place)
 ),
 runs AS (
-    SELECT *, removed AND NOT lag(removed, 1, false) OVER along AS opens
+    SELECT *, removed AND NOT lag(removed, 1, false) OVER along AS opens,
+           last_value(if(byte BETWEEN '80' AND 'BF', NULL, removed) IGNORE NULLS) OVER along
+               AS character_removed
     FROM covered WINDOW along AS (PARTITION BY doc_id ORDER BY place)
 )
 SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (removed) AS n_removed,
        count(*) FILTER (opens) AS n_spans,
        sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), '')))
-           AS kept_sha256
+           AS kept_sha256,
+       if(count(documents.text) = 0, NULL, decode(unhex(
+           coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT character_removed), '')
+       ))) AS text
 FROM documents LEFT JOIN runs USING (doc_id) GROUP BY doc_id
 """
 
